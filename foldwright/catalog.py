@@ -1,21 +1,21 @@
-"""The ready-made jobs by name, and the SQL that states what some of them return."""
+"""The ready-made jobs by name, and the SQL that states what the exact ones return."""
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
 from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from foldwright import plans, streaming
+from foldwright import streaming
+from foldwright.plans import households, images, missing_values, passengers, policies, scores
+
+SUBJECTS = (missing_values, passengers, policies, households, images, scores, streaming)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in ``plans`` and ``streaming`` that its module lists in ``JOBS``."""
-    return {}
+    """Every job that the command line can run."""
+    return {name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__}
 
 
 def equivalent_sql() -> dict[str, str]:

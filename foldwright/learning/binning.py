@@ -30,14 +30,15 @@ class Binning:
         cuts = np.array([len(values) - 1 for values in self.values], dtype=np.intp)
         self.first_cut = np.cumsum(cuts) - cuts
         self.column_of_cut = np.repeat(np.arange(len(columns)), cuts)
+        self.feature_of_cut = self.feature_of_column[self.column_of_cut]
         self.bin_of_cut = np.arange(cuts.sum()) - self.first_cut[self.column_of_cut]
         self.end_of_column = np.cumsum(cuts)[self.column_of_cut]
-        self.usable = np.ones(len(columns), dtype=bool)
+        self.usable = np.arange(len(columns))
 
     def limited_to(self, features: Sequence[int]) -> Binning:
         """The same layout, in which only the columns of the given features are counted and cut."""
         limited = copy.copy(self)
-        limited.usable = np.isin(self.feature_of_column, features)
+        limited.usable = np.flatnonzero(np.bincount(features, minlength=self.features)[self.feature_of_column])
         return limited
 
     @classmethod

@@ -59,7 +59,11 @@ class Block:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A checkpointed table with one ``block`` per row. Cases are dealt out by the hash of their features."""
+    """A checkpointed table with one ``block`` per row.
+
+    Pooled cases are dealt out by their features, which keeps equal ones together. Unpooled cases go by their key,
+    as any number of them may be equal.
+    """
 
     table: DataFrame
     count: int
@@ -81,7 +85,8 @@ class Blocks:
             block = Block(key[0].as_py(), x, row, *columns, table["case"].combine_chunks())
             return pa.table({"block": [pickle.dumps(block)]})
 
-        dealt = cases.table.withColumn("number", F.pmod(F.xxhash64("features"), F.lit(count)).cast("int"))
+        dealt_by = F.xxhash64("features" if cases.pooled else "case")
+        dealt = cases.table.withColumn("number", F.pmod(dealt_by, F.lit(count)).cast("int"))
         tasks = min(count, max(spark.sparkContext.defaultParallelism, count // 16))
         grouped = dealt.repartitionById(tasks, "number").groupBy("number")
         table = checkpoint(grouped.applyInArrow(pack_block, "block binary"))

@@ -3,24 +3,51 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Generator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
 from foldwright.learning.binning import Binning
 from foldwright.learning.learners import AddToMargin, Rows, Space, SummingLearner, Total, Training, sigmoid, softmax
-from foldwright.learning.trees import TreeRules, Trees, grow, importances
+from foldwright.learning.trees import TreeRules, Trees, feature_gains, grow, paired
 
 # A Newton step in a leaf of confidently misjudged rows is unbounded, so it is held to this many log-odds.
 _LONGEST_STEP = 10.0
 
+Growing = Generator[Total, np.ndarray, Trees]
+
 
 def _probabilities(margins: np.ndarray) -> np.ndarray:
     return sigmoid(margins) if len(margins) == 1 else softmax(margins, axis=0)
 
 
+class _Derivatives(NamedTuple):
+    """The log loss's negative gradient and curvature at the current margins, over the rows drawn in a round."""
+
+    residual: np.ndarray
+    curvature: np.ndarray
+    count: np.ndarray
+
+
+def _derivatives(class_weights: np.ndarray, row_share: float, seed: tuple, rows: Rows) -> _Derivatives:
+    def compute() -> _Derivatives:
+        counts = rows.w if row_share == 1 else _drawn_counts(rows.w, row_share, rows.random(*seed))
+        weights, chances = counts * class_weights[rows.y], _probabilities(rows.margin)
+        truth = rows.y if len(chances) == 1 else rows.y == np.arange(len(chances))[:, None]
+        return _Derivatives(weights * (truth - chances), weights * np.maximum(chances * (1 - chances), 1e-16), counts)
+
+    return rows.cached("derivatives", compute, seed)
+
+
+def _drawn_counts(counts: np.ndarray, share: float, random: np.random.Generator) -> np.ndarray:
+    drawn, pooled = (random.random(len(counts)) < share).astype(float), counts > 1
+    drawn[pooled] = random.binomial(counts[pooled].astype(np.int64), share)
+    return drawn
+
+
 @dataclass(frozen=True)
 class BoostedModel:
     """Starting margins and one set of trees per round: a single tree for two classes, else one per class."""
@@ -32,11 +59,20 @@ class BoostedModel:
     def margins(self, x: np.ndarray, rounds: int | None = None) -> np.ndarray:
         return sum((trees.predict(x) for trees in self.stages[:rounds]), self.base[:, None] + np.zeros(len(x)))
 
-    def predict(self, x: np.ndarray, rounds: int | None = None) -> np.ndarray:
-        return _probabilities(self.margins(x, rounds)).T
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        return _probabilities(self.margins(x)).T
+
+    def predict_variants(self, x: np.ndarray, variants: Sequence[Mapping[str, int]]) -> np.ndarray:
+        """The scores after each variant's number of ``rounds``."""
+        margins, scores = self.margins(x, 0), dict.fromkeys(variant["rounds"] for variant in variants)
+        for rounds, trees in enumerate(self.stages, 1):
+            margins += trees.predict(x)
+            if rounds in scores:
+                scores[rounds] = _probabilities(margins).T
+        return np.hstack([scores[variant["rounds"]] for variant in variants])
 
-    def importances(self) -> np.ndarray:
-        return importances(self.stages, self.binning)
+    def gains(self) -> np.ndarray:
+        return feature_gains(self.stages, self.binning)
 
 
 @dataclass(frozen=True)
@@ -61,22 +97,25 @@ class _Boosting(SummingLearner):
     nested = {"rounds": max}
 
     @abstractmethod
-    def rules(self, space: Space) -> TreeRules: ...
+    def _grow(self, binning: Binning, derivatives: Callable[[Rows], _Derivatives], seed: tuple) -> Growing:
+        """One round's trees, with a full Newton step in each leaf."""
 
     def train(self, space: Space) -> Training:
         counts = yield Total(lambda rows: np.bincount(rows.y, rows.w, space.classes))
-        rules, weights = self.rules(space), self._weights(counts)
+        weights = self._weights(counts)
         priors = np.log(counts * weights + 1e-6)
         model = self.start or BoostedModel(space.binning, np.diff(priors) if space.classes == 2 else priors)
         yield AddToMargin(lambda rows: model.margins(rows.x))
         features, stages = self.features or range(space.features), list(model.stages)
         binning = space.binning.limited_to(features)
         for number in range(len(stages), self.rounds):
-            derivatives = partial(_derivatives, weights, self.row_share, rules.criterion, (self.seed, number))
-            columns = None if self.column_share == 1 else self._drawn_columns(binning, features, number)
-            trees = yield from grow(binning, rules, derivatives, (self.seed, number), columns)
+            seed = (self.seed, number)
+            if self.column_share < 1:
+                shuffled = np.random.default_rng([*seed, 1]).permutation(features)
+                binning = space.binning.limited_to(shuffled[: max(1, int(self.column_share * len(features)))])
+            trees = yield from self._grow(binning, partial(_derivatives, weights, self.row_share, seed), seed)
             stages.append(replace(trees, value=self.rate * trees.value.clip(-_LONGEST_STEP, _LONGEST_STEP)))
-            yield AddToMargin(lambda rows, latest=stages[-1]: latest.predict(rows.x))
+            yield AddToMargin(lambda rows, latest=stages[-1]: latest.value[latest.leaves_of(rows)])
         return replace(model, stages=stages)
 
     def _weights(self, counts: np.ndarray) -> np.ndarray:
@@ -84,22 +123,10 @@ class _Boosting(SummingLearner):
             return counts.mean() / np.maximum(counts, 1)
         return np.array(self.class_weights or np.ones(len(counts)))
 
-    def _drawn_columns(self, binning: Binning, features: Sequence[int], number: int) -> np.ndarray:
-        shuffled = np.random.default_rng([self.seed, number, 1]).permutation(features)
-        return np.isin(binning.feature_of_column, shuffled[: max(1, int(self.column_share * len(features)))])
-
-
-def _derivatives(class_weights: np.ndarray, row_share: float, criterion: str, seed: tuple, rows: Rows) -> np.ndarray:
-    counts = rows.w if row_share == 1 else rows.random(*seed).binomial(rows.w.astype(np.int64), row_share)
-    weights, chances = counts * class_weights[rows.y], _probabilities(rows.margin)
-    truth = rows.y if len(chances) == 1 else rows.y == np.arange(len(chances))[:, None]
-    sums = [weights * (truth - chances), weights * np.maximum(chances * (1 - chances), 1e-16)]
-    return np.array(sums + [np.broadcast_to(counts, chances.shape)] if criterion == "residual" else sums)
-
 
 @dataclass(frozen=True)
 class GradientBoosting(_Boosting):
-    """Friedman's (2001) method: trees fit the residuals, and each leaf then takes a Newton step.
+    """Friedman's (2001) method: trees fit the residuals by least squares, and each leaf then takes a Newton step.
 
     ``feature_share`` is the share of the features that is tried at each split.
     """
@@ -107,9 +134,18 @@ class GradientBoosting(_Boosting):
     smallest_leaf: int = 1
     feature_share: float = 1.0
 
-    def rules(self, space: Space) -> TreeRules:
-        tried = max(1, int(self.feature_share * space.features))
-        return TreeRules("residual", self.depth, self.smallest_leaf, features_per_split=tried)
+    def _grow(self, binning: Binning, derivatives: Callable[[Rows], _Derivatives], seed: tuple) -> Growing:
+        def residuals(rows: Rows) -> np.ndarray:
+            found = derivatives(rows)
+            return paired(found.residual, found.count)
+
+        def curvatures(rows: Rows) -> np.ndarray:
+            return np.bincount(trees.leaves_of(rows).ravel(), derivatives(rows).curvature.ravel(), len(trees.value))
+
+        tried = max(1, int(self.feature_share * binning.features))
+        rules = TreeRules("squares", self.depth, self.smallest_leaf, features_per_split=tried)
+        trees = yield from grow(binning, rules, residuals, seed)
+        return replace(trees, value=trees.value * trees.size / np.maximum((yield Total(curvatures)), 1e-9))
 
 
 @dataclass(frozen=True)
@@ -124,6 +160,11 @@ class RegularisedBoosting(_Boosting):
     l1: float = 0.0
     l2: float = 1.0
 
-    def rules(self, space: Space) -> TreeRules:
+    def _grow(self, binning: Binning, derivatives: Callable[[Rows], _Derivatives], seed: tuple) -> Growing:
+        def gradients(rows: Rows) -> np.ndarray:
+            found = derivatives(rows)
+            return paired(found.residual, found.curvature)
+
         gain = max(self.smallest_gain, 1e-6)
-        return TreeRules("newton", self.depth, self.smallest_child_weight, smallest_gain=gain, l1=self.l1, l2=self.l2)
+        rules = TreeRules("squares", self.depth, self.smallest_child_weight, smallest_gain=gain, l1=self.l1, l2=self.l2)
+        return grow(binning, rules, gradients, seed)

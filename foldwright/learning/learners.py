@@ -41,10 +41,11 @@ class Rows:
         """A generator that repeats its draws whenever this block is processed again."""
         return np.random.default_rng([self.block, *seed])
 
-    def cached(self, key: Any, compute: Callable[[], Any]) -> Any:
-        if key not in self.cache:
-            self.cache[key] = compute()
-        return self.cache[key]
+    def cached(self, name: str, compute: Callable[[], Any], owner: object = None) -> Any:
+        """Compute a value once, and again whenever it is asked for on behalf of another object."""
+        if name not in self.cache or self.cache[name][0] is not owner:
+            self.cache[name] = owner, compute()
+        return self.cache[name][1]
 
 
 class Total(NamedTuple):
@@ -82,12 +83,12 @@ class SummingLearner(ABC):
     same code trains on any number of them, and the requests of many fits can share one pass over the table.
 
     A learner with ``bins`` gets binned features. ``nested`` names the settings whose smaller models can be read
-    off a larger one, with the function that picks the larger; its model's ``predict`` takes them as keywords.
+    off a larger one, with the function that picks the larger; its model scores them in ``predict_variants``.
     """
 
     bins: int | None = None
     nested: ClassVar[Mapping[str, Callable]] = {}
-    fits_per_pass: ClassVar[int] = 20
+    fits_per_pass: int = 20
 
     @abstractmethod
     def train(self, space: Space) -> Training: ...

@@ -41,7 +41,8 @@ class Job(NamedTuple):
 
 def run_jobs(blocks: Blocks, jobs: Sequence[Job], note: Note | None = None) -> tuple[DataFrame, dict[int, Any]]:
     """Train and score every job. Returns the scores by ``job`` number, and what ``note`` says of each model."""
-    if blocks.size_in_bytes <= small_table_bytes(blocks.table.sparkSession):
+    enough_fits = 2 * len(jobs) >= blocks.count
+    if enough_fits and blocks.size_in_bytes <= small_table_bytes(blocks.table.sparkSession):
         return _run_side_by_side(blocks, jobs, note)
     scores, notes = [], {}
     for wave in _waves(jobs):

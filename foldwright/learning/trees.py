@@ -1,7 +1,8 @@
 """Decision trees grown level by level from histograms that are summed over the blocks (Panda et al., 2009).
 
-One routine serves forests and boosting. Every row carries a target sum g and a weight h, and a leaf predicts
-g / h: label counts and row counts give class shares, loss gradients and curvatures give Newton steps.
+One routine serves forests and boosting. Every row carries a target and a weight, and a leaf predicts the ratio of
+their sums: label counts over row counts give class shares, loss gradients over curvatures give Newton steps. The
+two are kept as the real and imaginary part of one number, which halves the number of scattered additions.
 """
 
 from __future__ import annotations
@@ -21,17 +22,24 @@ _SMALLEST_SHARE = 2.0**-15
 # Sums are found by subtraction, so a weight below this share of the whole counts as none.
 _NOISE = 1e-10
 _TIE = 0.5e-12
+_ADDITIONS_AT_ONCE = 2048
 
 Targets = Callable[[Rows], np.ndarray]
 
 
+def paired(targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Targets and weights by tree and row, in the form that :func:`grow` takes."""
+    sums = np.empty(np.atleast_2d(targets).shape, dtype=complex)
+    sums.real, sums.imag = targets, weights
+    return sums
+
+
 @dataclass(frozen=True)
 class TreeRules:
-    """When and how nodes are split.
+    """When and how nodes are split. The smallest leaf and split are measured in weight.
 
-    ``criterion`` is 'gini' or 'entropy' for 0/1 labels, 'newton' for the second-order gain of Chen and Guestrin
-    (2016), or 'residual' for Friedman's squared error, which needs row counts as a third sum. The smallest leaf
-    and split are measured in the last of the sums.
+    ``criterion`` is 'gini' or 'entropy' where the targets count a 0/1 label, and 'squares' where they are
+    gradients. The penalties ``l1`` and ``l2`` shrink the leaves as in Chen and Guestrin (2016).
     """
 
     criterion: str = "gini"
@@ -45,19 +53,20 @@ class TreeRules:
     l2: float = 0.0
 
     def value(self, sums: np.ndarray) -> np.ndarray:
-        return self._shrunk(sums[0]) / np.maximum(sums[1] + self.l2, 1e-12)
+        return self._shrunk(sums.real) / np.maximum(sums.imag + self.l2, 1e-12)
 
     def merit(self, sums: np.ndarray) -> np.ndarray:
         """A split's gain is the merit of its two sides less that of the whole."""
         if self.criterion == "entropy":
-            share = np.clip(sums[0] / sums[1], 1e-15, 1 - 1e-15)
-            return sums[1] * (share * np.log(share) + (1 - share) * np.log1p(-share))
-        return np.square(self._shrunk(sums[0])) / (sums[-1] + self.l2)
+            share = np.clip(sums.real / sums.imag, 1e-15, 1 - 1e-15)
+            return sums.imag * (share * np.log(share) + (1 - share) * np.log1p(-share))
+        return np.square(self._shrunk(sums.real)) / (sums.imag + self.l2)
 
-    def may_split(self, sums: np.ndarray, depth: int, whole: float) -> np.ndarray:
-        large = sums[-1] >= max(self.smallest_split, 2 * self.smallest_leaf, whole * _SMALLEST_SHARE)
-        mixed = np.minimum(sums[0], sums[1] - sums[0]) > whole * _NOISE
-        return large & (depth != self.depth) & (mixed | (self.criterion in ("newton", "residual")))
+    def may_split(self, sums: np.ndarray, whole: float) -> np.ndarray:
+        large = sums.imag >= max(self.smallest_split, 2 * self.smallest_leaf, whole * _SMALLEST_SHARE)
+        if self.criterion == "squares":
+            return large
+        return large & (np.minimum(sums.real, sums.imag - sums.real) > whole * _NOISE)
 
     def _shrunk(self, total: np.ndarray) -> np.ndarray:
         return total - np.clip(total, -self.l1, self.l1) if self.l1 else total
@@ -68,10 +77,11 @@ class Trees:
     """Trees in shared node arrays. The first ``count`` nodes are the roots.
 
     A row goes to node ``left`` if its bin in ``column`` is at most ``threshold``, else to the node after that.
-    A leaf's ``left`` is 0. ``gains`` sums the splits' gains per column.
+    A leaf sends every row to itself. ``size`` is a node's weight, and ``gains`` sums the splits' gains per column.
     """
 
     count: int
+    depth: int
     left: np.ndarray
     column: np.ndarray
     threshold: np.ndarray
@@ -79,29 +89,45 @@ class Trees:
     size: np.ndarray
     gains: np.ndarray
 
-    def predict(self, x: np.ndarray, smallest_split: float = 0) -> np.ndarray:
-        """Each tree's value for each row, treating nodes below ``smallest_split`` as leaves."""
-        left = np.where(self.size >= smallest_split, self.left, 0) if smallest_split else self.left
-        node = np.repeat(np.arange(self.count), len(x))
-        start, cells = np.tile(np.arange(len(x)) * x.shape[1], self.count), x.ravel()
-        moving = np.flatnonzero(left.take(node))
-        while len(moving):
-            at = node.take(moving)
-            at = left.take(at) + (cells.take(start.take(moving) + self.column.take(at)) > self.threshold.take(at))
-            node[moving] = at
-            moving = moving.compress(left.take(at) > 0)
-        return self.value.take(node).reshape(self.count, len(x))
-
-
-def importances(ensemble: Sequence[Trees], binning: Binning) -> np.ndarray:
-    """Each feature's share of the gain of all splits; equal shares if nothing was gained."""
+    @property
+    def is_split(self) -> np.ndarray:
+        return self.left != np.arange(len(self.left))
+
+    def leaves(self, x: np.ndarray) -> np.ndarray:
+        """Each tree's leaf for each row."""
+        left, column, cells = self.left.astype(np.intp), self.column.astype(np.intp), x.ravel()
+        node, start = np.arange(self.count).repeat(len(x)), np.tile(np.arange(len(x)) * x.shape[1], self.count)
+        moving = slice(None)
+        for level in range(self.depth):
+            if level and level % 8 == 0:
+                moving = np.flatnonzero(left[node] != node)
+            at = node[moving]
+            node[moving] = left[at] + (cells[start[moving] + column[at]] > self.threshold[at])
+        return node.reshape(self.count, len(x))
+
+    def leaves_of(self, rows: Rows) -> np.ndarray:
+        """The leaves of a block's rows, which the requests that follow the growing of a tree share."""
+        return rows.cached("leaves", lambda: self.leaves(rows.x), self.left)
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        return self.value[self.leaves(x)]
+
+    def pruned_values(self, smallest_split: float) -> np.ndarray:
+        """The node values with which the trees predict as if no node below ``smallest_split`` had been split."""
+        value, undone = self.value.copy(), np.flatnonzero(self.is_split & (self.size < smallest_split))
+        for _ in range(min(self.depth, int(smallest_split))):
+            value[self.left[undone]] = value[self.left[undone] + 1] = value[undone]
+        return value
+
+
+def feature_gains(ensemble: Sequence[Trees], binning: Binning) -> np.ndarray:
+    """The summed gain of all splits on each feature."""
     gains = sum((trees.gains for trees in ensemble), np.zeros(len(binning.values)))
-    per_feature = np.bincount(binning.feature_of_column, gains, binning.features)
-    return per_feature / per_feature.sum() if per_feature.any() else np.full(binning.features, 1 / binning.features)
+    return np.bincount(binning.feature_of_column, gains, binning.features)
 
 
 class _Level(NamedTuple):
-    """How rows move one level down. ``left`` is -1 where they are not needed any more.
+    """Per node of a level: its left child's number in the next level, or -1 for a leaf, and its split.
 
     ``histogram`` numbers the nodes of the next level that are counted; their siblings follow by subtraction.
     """
@@ -112,144 +138,142 @@ class _Level(NamedTuple):
     histogram: np.ndarray
 
 
-def grow(
-    binning: Binning,
-    rules: TreeRules,
-    targets: Targets,
-    seed: tuple[int, ...],
-    columns: np.ndarray | None = None,
-) -> Generator[Total, np.ndarray, Trees]:
+def grow(binning: Binning, rules: TreeRules, targets: Targets, seed: tuple) -> Generator[Total, np.ndarray, Trees]:
     """Grow several trees at once, with one request per level.
 
-    ``targets`` gives a block's sums by kind, tree and row. ``seed`` must differ between the calls of one fit.
-    ``columns`` masks the binned columns that may be used.
+    ``targets`` gives a block's :func:`paired` sums. ``seed`` must differ between the calls of one fit.
     """
-    random, levels, splits = np.random.default_rng(seed), [], []
+    random, levels, gains = np.random.default_rng(seed), [], np.zeros(len(binning.values))
     sums = _sums_above_cuts((yield Total(partial(_histograms, binning, targets, seed, ()))), binning)
-    totals = [sums[..., 0]]
-    whole, count, first = totals[0][-1].max(), sums.shape[1], 0
-    frontier = np.flatnonzero(rules.may_split(totals[0], 0, whole))
-    sums = sums[:, frontier]
+    totals, whole = [sums[:, 0]], sums[:, 0].imag.max()
+    (frontier,) = rules.may_split(totals[0], whole).nonzero()
+    sums = sums[frontier]
     while len(frontier):
-        chosen, cut, gain = _best_cuts(sums, binning, rules, whole, random, columns)
-        right, width = sums[:, chosen, cut + 1], totals[-1].shape[1]
-        totals.append(np.stack([sums[:, chosen, 0] - right, right], axis=-1).reshape(len(sums), -1))
-        parent, left = frontier[chosen], 2 * np.arange(len(chosen))
-        splits.append((first + parent, first + width + left, cut, gain))
-        first += width
-
-        is_open = rules.may_split(totals[-1], len(splits), whole)
-        going = np.flatnonzero(is_open[left] | is_open[left + 1])
-        if not len(going):
-            break
-        parent, left, cut = parent[going], left[going], cut[going]
-        smaller = left + (totals[-1][-1, left + 1] < totals[-1][-1, left])
-        level = _Level(*np.full((3, width), -1), np.full(len(is_open), -1))
-        level.left[parent], level.histogram[smaller] = left, np.arange(len(going))
+        chosen, cut, gain = _best_cuts(sums, binning, rules, whole, random)
+        right, parent, left = sums[chosen, cut + 1], frontier[chosen], np.arange(0, 2 * len(chosen), 2)
+        children = np.empty(2 * len(chosen), dtype=complex)
+        children[0::2], children[1::2] = sums[chosen, 0] - right, right
+        level = _Level(*np.full((3, len(totals[-1])), -1), np.full(len(children), -1))
+        level.left[parent] = left
         level.column[parent], level.threshold[parent] = binning.column_of_cut[cut], binning.bin_of_cut[cut]
+        gains += np.bincount(binning.column_of_cut[cut], gain, len(gains))
         levels.append(level)
+        totals.append(children)
+
+        is_open = rules.may_split(children, whole)
+        (going,) = (is_open[0::2] | is_open[1::2]).nonzero()
+        if len(levels) == rules.depth or not len(going):
+            break
+        smaller = (left + (children.imag[1::2] < children.imag[0::2]))[going]
+        level.histogram[smaller] = np.arange(len(going))
         counted = _sums_above_cuts((yield Total(partial(_histograms, binning, targets, seed, tuple(levels)))), binning)
-        small, large = np.flatnonzero(is_open[smaller]), np.flatnonzero(is_open[smaller ^ 1])
+        small, large = is_open[smaller], is_open[smaller ^ 1]
         frontier = np.concatenate([smaller[small], smaller[large] ^ 1])
-        siblings = sums.take(chosen[going[large]], axis=1) - counted.take(large, axis=1)
-        sums = np.concatenate([counted.take(small, axis=1), siblings], axis=1)
+        siblings = sums[chosen[going[large]]]
+        siblings -= counted[large]
+        sums = np.concatenate([counted[small], siblings])
+    return _assemble(levels, totals, rules, np.maximum(gains, 0))
+
 
-    totals = np.concatenate(totals, axis=1)
-    left, column, threshold = np.zeros((3, totals.shape[1]), dtype=np.int32)
-    gains = np.zeros(len(binning.values))
-    for node, child, cut, gain in splits:
-        left[node], column[node], threshold[node] = child, binning.column_of_cut[cut], binning.bin_of_cut[cut]
-        np.add.at(gains, binning.column_of_cut[cut], np.maximum(gain, 0))
-    return Trees(count, left, column, threshold, rules.value(totals), totals[-1].astype(np.float32), gains)
+def _assemble(levels: Sequence[_Level], totals: Sequence[np.ndarray], rules: TreeRules, gains: np.ndarray) -> Trees:
+    widths, sums = [len(level) for level in totals], np.concatenate(totals)
+    splits = [level[:3] for level in levels] + [np.full((3, widths[-1]), -1)]
+    left, column, threshold = np.concatenate(splits, axis=1, dtype=np.int32)
+    (leaf,) = (left < 0).nonzero()
+    left += np.cumsum(widths, dtype=np.int32).repeat(widths)
+    left[leaf], column[leaf], threshold[leaf] = leaf, 0, np.iinfo(np.int32).max
+    depth = np.count_nonzero(widths) - 1
+    return Trees(widths[0], depth, left, column, threshold, rules.value(sums), sums.imag.astype(np.float32), gains)
 
 
 def _best_cuts(
-    sums: np.ndarray,
-    binning: Binning,
-    rules: TreeRules,
-    whole: float,
-    random: np.random.Generator,
-    columns: np.ndarray | None,
+    sums: np.ndarray, binning: Binning, rules: TreeRules, whole: float, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nodes worth splitting with their cuts and gains. Ties go to the earlier column, then the lower cut."""
-    size, above = sums[-1, :, :1], sums[-1, :, 1:]
-    divides = (above > whole * _NOISE) & (above < size - whole * _NOISE)
-    if columns is not None:
-        divides &= columns[binning.column_of_cut]
-    node, cut = np.divmod(np.flatnonzero(divides), max(1, divides.shape[1]))
-    if len(node) and rules.features_per_split and rules.features_per_split < binning.features:
+    total, above = sums[:, 0].copy(), sums.imag[:, 1:].copy()
+    (divides,) = ((above > whole * _NOISE) & (above < total.imag[:, None] - whole * _NOISE)).ravel().nonzero()
+    if not len(divides):
+        return divides, divides, np.empty(0)
+    node = divides // above.shape[1]
+    cut = divides - node * above.shape[1]
+    if rules.features_per_split and rules.features_per_split < binning.features:
         # Features are drawn in random order: the agreed number, and more until one of them varies in the node.
-        order = random.random((len(size), binning.features), dtype=np.float32)
-        drawn = order.take(node * binning.features + binning.feature_of_column[binning.column_of_cut].take(cut))
-        last = np.partition(order, rules.features_per_split - 1, axis=1)[:, rules.features_per_split - 1]
-        starts = _run_starts(node)
+        order, starts = random.random((len(total), binning.features), dtype=np.float32), _run_starts(node)
+        drawn = order.ravel()[node * binning.features + binning.feature_of_cut[cut]]
+        order.partition(rules.features_per_split - 1)
+        last = order[:, rules.features_per_split - 1].copy()
         last[node[starts]] = np.maximum(last[node[starts]], np.minimum.reduceat(drawn, starts))
-        tried = np.flatnonzero(drawn <= last.take(node))
-        node, cut = node.take(tried), cut.take(tried)
-    if len(node) and rules.random_cuts:
-        starts = _run_starts(node * len(binning.values) + binning.column_of_cut.take(cut))
+        (tried,) = (drawn <= last[node]).nonzero()
+        node, cut = node[tried], cut[tried]
+    if rules.random_cuts:
+        starts = _run_starts(node * len(binning.values) + binning.column_of_cut[cut])
         tried = starts + (random.random(len(starts)) * (np.append(starts[1:], len(node)) - starts)).astype(np.intp)
-        node, cut = node.take(tried), cut.take(tried)
-
-    flat = sums.reshape(len(sums), -1)
-    both, right = flat.take(node * sums.shape[2], axis=1), flat.take(node * sums.shape[2] + cut + 1, axis=1)
-    gain = rules.merit(both - right) + rules.merit(right) - rules.merit(both)
-    worthy = (np.minimum(right[-1], both[-1] - right[-1]) >= rules.smallest_leaf) & (gain > rules.smallest_gain)
-    node, cut, gain = node[worthy], cut[worthy], gain[worthy]
-    best = np.full(len(size), -np.inf)
+        node, cut = node[tried], cut[tried]
+
+    both, right = total[node], sums[node, cut + 1]
+    left = both - right
+    gain = rules.merit(left) + rules.merit(right) - rules.merit(both)
+    gain[np.minimum(left.imag, right.imag) < rules.smallest_leaf] = -np.inf
+    best = np.full(len(total), -np.inf)
     np.maximum.at(best, node, gain)
-    leading = np.flatnonzero(gain >= best.take(node) - whole * _TIE)
+    (leading,) = ((gain >= best[node] - whole * _TIE) & (gain > rules.smallest_gain)).nonzero()
     winner = leading[_run_starts(node[leading])]
     return node[winner], cut[winner], gain[winner]
 
 
 def _run_starts(keys: np.ndarray) -> np.ndarray:
-    changes = np.ones(len(keys), dtype=bool)
-    changes[1:] = keys[1:] != keys[:-1]
+    changes = np.empty(len(keys), dtype=bool)
+    changes[:1], changes[1:] = True, keys[1:] != keys[:-1]
     return changes.nonzero()[0]
 
 
 def _sums_above_cuts(histograms: np.ndarray, binning: Binning) -> np.ndarray:
     """Keep each node's total in place 0, and put into place c + 1 the sum of the bins above cut c."""
-    totals = histograms[..., 0].copy()
-    histograms[..., 0] = 0
-    running = histograms.cumsum(axis=-1)
-    np.subtract(running.take(binning.end_of_column, axis=-1), running[..., :-1], out=histograms[..., 1:])
-    histograms[..., 0] = totals
+    running = histograms.cumsum(axis=1)
+    np.subtract(running.take(binning.end_of_column, axis=1, mode="clip"), running[:, :-1], out=histograms[:, 1:])
     return histograms
 
 
 def _histograms(binning: Binning, targets: Targets, seed: tuple, levels: Sequence[_Level], rows: Rows) -> np.ndarray:
-    """One block's sums by kind, counted node and bin. Runs in a task, and resumes from the level above if cached."""
+    """One block's sums by counted node and bin. Runs in a task, and resumes from the level above if cached."""
     if rows.cache.get("seed") == seed:
-        sums, entry, row, node, depth = rows.cache["descent"]
+        sums, row, node, nodes, depth = rows.cache["descent"]
     else:
         sums = targets(rows)
-        entry = np.flatnonzero(sums[-1] > 0)
-        (node, row), depth = np.divmod(entry, max(1, len(rows.x))), 0
+        nodes, depth, (entry,) = len(sums), 0, (sums.imag > 0).ravel().nonzero()
+        node = entry // max(1, len(rows.x))
+        sums, row = sums.ravel()[entry], entry - node * len(rows.x)
     for level in levels[depth:]:
-        going = np.flatnonzero(level.left.take(node) >= 0)
-        if len(going) < len(node):
-            entry, row, node = entry.take(going), row.take(going), node.take(going)
-        bins = rows.x.take(row * rows.x.shape[1] + level.column.take(node))
-        node = level.left.take(node) + (bins > level.threshold.take(node))
-    rows.cache.update(seed=seed, descent=(sums, entry, row, node, len(levels)))
-
-    nodes, width = sums.shape[1], len(binning.column_of_cut) + 1
+        left = level.left[node]
+        if left.min(initial=0) < 0:
+            (going,) = (left >= 0).nonzero()
+            sums, row, node, left = sums[going], row[going], node[going], left[going]
+        node = left + (rows.x.ravel()[row * rows.x.shape[1] + level.column[node]] > level.threshold[node])
+    rows.cache.update(seed=seed, descent=(sums, row, node, nodes, len(levels)))
+
     if levels:
-        nodes, node = levels[-1].histogram.max() + 1, levels[-1].histogram.take(node)
-        counted = np.flatnonzero(node >= 0)
-        entry, row, node = entry.take(counted), row.take(counted), node.take(counted)
-    places = rows.cached("places", lambda: _occupied_places(rows.x, binning)).take(row, axis=0) + node[:, None] * width
-    histograms = np.empty((len(sums), nodes, width))
-    for histogram, amounts in zip(histograms, sums.reshape(len(sums), -1).take(entry, axis=1)):
-        histogram[:] = np.bincount(places.ravel(), amounts.repeat(places.shape[1]), histogram.size).reshape(nodes, width)
-        histogram[:, 0] = np.bincount(node, amounts, nodes)
-    return histograms
+        nodes, node = levels[-1].histogram.max() + 1, levels[-1].histogram[node]
+        (counted,) = (node >= 0).nonzero()
+        sums, row, node = sums[counted], row[counted], node[counted]
+    width, together = len(binning.column_of_cut) + 1, _ADDITIONS_AT_ONCE // max(1, len(row)) + 1
+    places = rows.cached("places", lambda: _occupied_places(rows.x, binning), binning)
+    histograms = np.zeros(nodes * width, dtype=complex)
+    starts, repeated = node * width, sums[None].repeat(min(together, len(places)), axis=0).ravel()
+    for first in range(0, len(places), together):
+        filled = (places[first : first + together].take(row, axis=1, mode="clip") + starts).ravel()
+        np.add.at(histograms, filled, repeated[: len(filled)])
+    histograms[::width] = 0
+    np.add.at(histograms, starts, sums)
+    return histograms.reshape(nodes, width)
 
 
 def _occupied_places(x: np.ndarray, binning: Binning) -> np.ndarray:
-    """Each row's histogram places, padded with 0. Lowest bins are never needed, which skips most indicators."""
-    places = np.where((x > 0) & binning.usable, x + binning.first_cut.astype(np.int32), 0)
-    places.sort(axis=1)
-    return np.ascontiguousarray(places[:, places.any(axis=0)])
+    """The rows' histogram places, a row per column, padded with 0.
+
+    Lowest bins are never needed, so with sparse indicators a row has far fewer places than there are features.
+    """
+    bins, place_type = x.T[binning.usable], np.min_scalar_type(len(binning.column_of_cut))
+    places = (bins + binning.first_cut[binning.usable, None].astype(place_type)) * (bins > 0)
+    if 2 * np.count_nonzero(bins) < bins.size:
+        places = np.sort(places.T.astype(np.int32, order="C")).T
+    return places[places.any(axis=1)].astype(place_type, order="C")

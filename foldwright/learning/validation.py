@@ -138,16 +138,24 @@ def leaderboard(report: DataFrame) -> DataFrame:
     return local_table(report.sparkSession, records, "model string, cv_mean double, cv_std double, place int")
 
 
-def note_importances(model: Model) -> np.ndarray | None:
-    """A note for :func:`cross_fit` that keeps the feature importances of tree models."""
-    return model.importances() if hasattr(model, "importances") else None
+def note_gains(model: Model) -> np.ndarray | None:
+    """A note for :func:`cross_fit` that keeps a tree model's gain per feature."""
+    return model.gains() if hasattr(model, "gains") else None
+
+
+def ranked_shares(features: Sequence[str], gains: np.ndarray) -> list[tuple[str, float, int]]:
+    """Each feature with its share of the gains and its place, ties going by name. Without gains all share alike."""
+    shares = gains / gains.sum() if gains.any() else np.full(len(gains), 1 / len(gains))
+    ranked = sorted(zip(features, shares.tolist()), key=lambda pair: (-pair[1], pair[0]))
+    return [(name, share, place) for place, (name, share) in enumerate(ranked, 1)]
 
 
 def importance_table(cases: Cases, notes: Mapping[tuple[str, int], np.ndarray | None], fit: int = 0) -> DataFrame:
-    """One fit's noted importances by model and feature, with their ``place`` by descending importance and name."""
-    records = []
-    for (model, number), shares in notes.items():
-        if number == fit and shares is not None:
-            ranked = sorted(zip(cases.names, shares.tolist()), key=lambda pair: (-pair[1], pair[0]))
-            records += [(model, name, share, place) for place, (name, share) in enumerate(ranked, 1)]
+    """One fit's noted gains as each model's ``importance`` and ``place`` per feature."""
+    records = [
+        (model, *entry)
+        for (model, number), gains in notes.items()
+        if number == fit and gains is not None
+        for entry in ranked_shares(cases.names, gains)
+    ]
     return local_table(cases.table.sparkSession, records, "model string, feature string, importance double, place int")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from foldwright.functions.sql_text import quoted
 from foldwright.session import rows_per_task, small_table_bytes
@@ -17,13 +18,15 @@ _MOST_HOT_KEYS = 10_000
 
 
 def measured_bytes(frame: DataFrame) -> int:
-    """The size of a table of numbers, texts and flat numeric arrays, from one pass over its values."""
+    """The size of a table of numbers, texts, and arrays of numbers or of numeric structs, from one pass."""
     sizes = [f"{8 * len(frame.columns)}L"]
-    for name, kind in frame.dtypes:
-        if kind in ("string", "binary"):
-            sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")
-        elif kind.startswith("array"):
-            sizes.append(f"8 * coalesce(array_size({quoted(name)}), 0)")
+    for field in frame.schema:
+        name, kind = quoted(field.name), field.dataType
+        if isinstance(kind, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length({name}), 0)")
+        elif isinstance(kind, ArrayType):
+            numbers = len(kind.elementType) if isinstance(kind.elementType, StructType) else 1
+            sizes.append(f"{8 * numbers}L * coalesce(array_size({name}), 0)")
     return frame.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 
 

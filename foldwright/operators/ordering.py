@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -110,8 +112,7 @@ def keys_at_ranks(
     }
     while unfinished := [search for group in searches.values() for search in group if search.key is None]:
         bits = min(63, max((search.high - search.low).bit_length() for search in unfinished))
-        prefixes = {end >> bits for search in unfinished for end in (search.low, search.high)}
-        nearby = keyed.where(f"shiftright(key, {bits}) IN ({', '.join(map(str, prefixes))})")
+        nearby = keyed.where(reduce(or_, [_near(name, group, bits) for name, group in searches.items()]))
         counted = nearby.groupBy("stratum", F.shiftright("key", max(0, bits - _BITS_PER_PASS))).agg(*span)
         buckets = defaultdict(list)
         for name, _, low, high, rows in sorted(counted.collect(), key=lambda row: row.low):
@@ -121,3 +122,9 @@ def keys_at_ranks(
             for name, group in searches.items()
         }
     return {name: [search.key for search in group] for name, group in searches.items()}
+
+
+def _near(stratum: Any, searches: Sequence[_Search], bits: int) -> Column:
+    """The stratum's keys that share all but the last ``bits`` bits with either end of an unfinished search."""
+    prefixes = {end >> bits for search in searches if search.key is None for end in (search.low, search.high)}
+    return F.col("stratum").eqNullSafe(stratum) & F.shiftright("key", bits).isin(sorted(prefixes))

@@ -1 +1,38 @@
 """Jobs on the members of households in a poverty study, from raw answers to predictions for household heads."""
+
+from foldwright.plans.households.aggregates import (
+    household_aggregates,
+    household_region_aggregates,
+    household_user_functions,
+)
+from foldwright.plans.households.audits import (
+    household_column_audit,
+    household_count_agreement,
+    household_rent_density,
+    household_top_correlations,
+)
+from foldwright.plans.households.heads import household_head_feature_ranking
+from foldwright.plans.households.members import (
+    household_flag_products,
+    household_named_ratios,
+    household_ratio_grid,
+    household_repair,
+)
+from foldwright.plans.households.models import household_contribution_selection, household_poverty_classifier
+
+__all__ = [
+    "household_aggregates",
+    "household_column_audit",
+    "household_contribution_selection",
+    "household_count_agreement",
+    "household_flag_products",
+    "household_head_feature_ranking",
+    "household_named_ratios",
+    "household_poverty_classifier",
+    "household_ratio_grid",
+    "household_region_aggregates",
+    "household_rent_density",
+    "household_repair",
+    "household_top_correlations",
+    "household_user_functions",
+]

@@ -1 +1,28 @@
 """Jobs on pictures stored as array columns: handwritten digits and satellite radar scenes."""
+
+from foldwright.plans.images.digit_networks import (
+    digit_autoencoder,
+    digit_conv_training_history,
+    digit_deep_conv_classifier,
+    digit_dense_classifier,
+    digit_network_scoring,
+)
+from foldwright.plans.images.digits import digit_image_load, digit_principal_components, digit_shuffled_batches
+from foldwright.plans.images.radar import load_scene_documents, radar_array_selection, radar_channel_stack
+from foldwright.plans.images.radar_network import radar_iceberg_classifier, score_radar_scenes
+
+__all__ = [
+    "digit_autoencoder",
+    "digit_conv_training_history",
+    "digit_deep_conv_classifier",
+    "digit_dense_classifier",
+    "digit_image_load",
+    "digit_network_scoring",
+    "digit_principal_components",
+    "digit_shuffled_batches",
+    "load_scene_documents",
+    "radar_array_selection",
+    "radar_channel_stack",
+    "radar_iceberg_classifier",
+    "score_radar_scenes",
+]

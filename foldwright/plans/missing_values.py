@@ -11,6 +11,8 @@ from foldwright.operators.profiling import missing_profile
 from foldwright.sources.tables import read_table
 from foldwright.workspace import concurrently
 
+__all__ = ["missing_value_profile"]
+
 _TABLES = ("passengers_train", "passengers_test", "members_train", "members_test")
 
 

@@ -1 +1,123 @@
 """Jobs on ship passenger lists, from raw CSV lines to survival predictions."""
+
+from foldwright.plans.passengers.charts import (
+    passenger_age_box_stats,
+    passenger_age_density,
+    passenger_age_histogram,
+    passenger_age_violins,
+    passenger_facet_counts,
+    passenger_fare_density_histogram,
+    passenger_pair_grid,
+    passenger_quantile_and_width_bins,
+    passenger_survival_intervals,
+)
+from foldwright.plans.passengers.classifiers import (
+    passenger_adaboost_rounds,
+    passenger_linear_discriminant,
+    passenger_logistic_regression,
+    passenger_naive_bayes_cv,
+)
+from foldwright.plans.passengers.cleaning import (
+    passenger_age_group_median,
+    passenger_fitted_fills,
+    passenger_outlier_rows,
+)
+from foldwright.plans.passengers.comparisons import (
+    passenger_classifier_leaderboard,
+    passenger_ensemble_comparison,
+    passenger_feature_importance,
+    passenger_model_comparison,
+)
+from foldwright.plans.passengers.exploration import (
+    passenger_correlation_matrix,
+    passenger_crosstab,
+    passenger_cumulative_survival,
+    passenger_exploration_report,
+    passenger_grouped_summary,
+    passenger_null_patterns,
+    passenger_text_summary,
+    passenger_title_profile,
+    passenger_value_counts,
+)
+from foldwright.plans.passengers.features import (
+    passenger_banded_features,
+    passenger_onehot_features,
+    passenger_stacking_features,
+    passenger_text_tokens,
+)
+from foldwright.plans.passengers.ingest import passenger_csv_ingest, passenger_csv_type_inference
+from foldwright.plans.passengers.neighbours import (
+    passenger_approximate_neighbours,
+    passenger_nearest_neighbours,
+    passenger_neighbour_sweep,
+)
+from foldwright.plans.passengers.saved_model import passenger_saved_model_scoring, score_saved_model
+from foldwright.plans.passengers.splits import (
+    passenger_ordered_folds,
+    passenger_stacked_positions,
+    passenger_stratified_split,
+)
+from foldwright.plans.passengers.stacking import (
+    custom_learner_validation,
+    passenger_out_of_fold_features,
+    passenger_stacking_submission,
+)
+from foldwright.plans.passengers.tuning import (
+    passenger_banded_tuning,
+    passenger_grid_search,
+    passenger_learning_curves,
+    passenger_voting_submission,
+)
+
+__all__ = [
+    "custom_learner_validation",
+    "passenger_adaboost_rounds",
+    "passenger_age_box_stats",
+    "passenger_age_density",
+    "passenger_age_group_median",
+    "passenger_age_histogram",
+    "passenger_age_violins",
+    "passenger_approximate_neighbours",
+    "passenger_banded_features",
+    "passenger_banded_tuning",
+    "passenger_classifier_leaderboard",
+    "passenger_correlation_matrix",
+    "passenger_crosstab",
+    "passenger_csv_ingest",
+    "passenger_csv_type_inference",
+    "passenger_cumulative_survival",
+    "passenger_ensemble_comparison",
+    "passenger_exploration_report",
+    "passenger_facet_counts",
+    "passenger_fare_density_histogram",
+    "passenger_feature_importance",
+    "passenger_fitted_fills",
+    "passenger_grid_search",
+    "passenger_grouped_summary",
+    "passenger_learning_curves",
+    "passenger_linear_discriminant",
+    "passenger_logistic_regression",
+    "passenger_model_comparison",
+    "passenger_naive_bayes_cv",
+    "passenger_nearest_neighbours",
+    "passenger_neighbour_sweep",
+    "passenger_null_patterns",
+    "passenger_onehot_features",
+    "passenger_ordered_folds",
+    "passenger_out_of_fold_features",
+    "passenger_outlier_rows",
+    "passenger_pair_grid",
+    "passenger_quantile_and_width_bins",
+    "passenger_saved_model_scoring",
+    "passenger_stacked_positions",
+    "passenger_stacking_features",
+    "passenger_stacking_submission",
+    "passenger_stratified_split",
+    "passenger_survival_intervals",
+    "passenger_text_summary",
+    "passenger_text_tokens",
+    "passenger_title_profile",
+    "passenger_value_counts",
+    "passenger_voting_submission",
+    "score_saved_model",
+]

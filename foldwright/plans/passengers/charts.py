@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.numeric import band
 from foldwright.operators import distributions
-from foldwright.operators.summaries import QUARTILES, describe
+from foldwright.operators.summaries import QUARTILES, describe, value_counts
 from foldwright.plans.passengers.coding import AGE_EDGES, FARE_EDGES, is_female, port_code, relatives
+from foldwright.plans.passengers.features import BANDED_FEATURES, passenger_banded_features
 from foldwright.sources.tables import read_both, read_table
 
 
@@ -34,6 +35,23 @@ def passenger_age_box_stats(spark: SparkSession, source: str) -> DataFrame:
     return distributions.box_stats(read_both(spark, source, "passengers"), "age", ["sex", "pclass"])
 
 
+def passenger_age_density(spark: SparkSession, source: str) -> DataFrame:
+    """Estimate the distribution of age among survivors and the others, and within each travel class."""
+    groups = "stack(2, 'survived', survived, 'pclass', pclass) AS (feature, level)"
+    ages = read_table(spark, source, "passengers_train").selectExpr("age", groups)
+    return distributions.kernel_density(ages, "age", ["feature", "level"], reach=3).drop(*QUARTILES)
+
+
+def passenger_facet_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Count passengers and survivors per level of each banded feature, within every travel class and sex."""
+    facets = ["pclass", "sex"]
+    features = [name for name in BANDED_FEATURES if name not in facets]
+    counts = value_counts(passenger_banded_features(spark, source), features, facets, "int", survivors="survived")
+    return counts.selectExpr(
+        "column_name AS feature", "value AS level", *facets, "n", "survivors", "survivors / n AS survival_rate"
+    )
+
+
 def passenger_age_violins(spark: SparkSession, source: str) -> DataFrame:
     """Outline split violins of age per class and survival; the widths of a class's halves follow their counts."""
     passengers, half = read_table(spark, source, "passengers_train"), ["pclass", "survived"]

@@ -70,7 +70,7 @@ def passenger_adaboost_rounds(spark: SparkSession, source: str) -> DataFrame:
     model = Classifier.fit(_basic_cases(read_table(spark, source, "passengers_train")), learner).model
     trace = []
     for number, stage in enumerate(model.stages, 1):
-        if stage.error and stage.tree.left[0]:
+        if stage.error and stage.tree.depth:
             column = stage.tree.column[0]
             feature = BASIC_FEATURES[model.binning.feature_of_column[column]]
             threshold = int(model.binning.values[column][stage.tree.threshold[0]])

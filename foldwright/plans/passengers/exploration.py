@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.functions.numeric import log_or_zero
+from foldwright.functions.text import dotted_word
+from foldwright.operators.correlation import correlation_matrix
 from foldwright.operators.distributions import rates_below
 from foldwright.operators.frames import stack_splits, union_all
 from foldwright.operators.profiling import crosstab, describe_categories, missing_profile, null_patterns, ranked_values
 from foldwright.operators.summaries import describe, moments, value_counts
-from foldwright.plans.passengers.coding import relatives
+from foldwright.plans.passengers.coding import is_female, relatives
+from foldwright.plans.passengers.features import BANDED_FEATURES, passenger_banded_features
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import read_both, read_pair, read_table
 from foldwright.workspace import concurrently
@@ -46,6 +49,23 @@ def passenger_crosstab(spark: SparkSession, source: str) -> DataFrame:
     return crosstab(read_table(spark, source, "passengers_train"), ["embarked", "pclass"], ["sex", "survived"])
 
 
+def passenger_title_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Give the women, men, mean age and survival rate per title, to decide which titles to merge and what age to assume."""
+    passengers = read_table(spark, source, "passengers_train")
+    return passengers.groupBy(dotted_word(F.col("name")).alias("title")).agg(
+        F.sum(is_female()).alias("women"),
+        F.sum(1 - is_female()).alias("men"),
+        F.count_if(F.col("age").isNull()).alias("missing_ages"),
+        F.avg("age").alias("mean_age"),
+        F.avg("survived").alias("survival_rate"),
+    )
+
+
+def passenger_correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
+    """Correlate survival and the ten banded features with each other, to find features that repeat one another."""
+    return correlation_matrix(passenger_banded_features(spark, source), ["survived", *BANDED_FEATURES])
+
+
 def passenger_cumulative_survival(spark: SparkSession, source: str) -> DataFrame:
     """Trace the survival rate of everyone younger than each age, which shows how far children were favoured."""
     return _survival_below_age(read_table(spark, source, "passengers_train"))

@@ -1 +1,52 @@
 """Jobs on car insurance policies, of which few have a claim. Repeated rows count once unless a job says otherwise."""
+
+from foldwright.plans.policies.boosting import policy_boosted_cv_submission, policy_boosting_round_search
+from foldwright.plans.policies.features import (
+    policy_category_crosses,
+    policy_dummy_columns,
+    policy_fold_target_encoding,
+    policy_polynomial_features,
+    policy_sentinel_impute,
+    policy_standard_scaling,
+    policy_target_encoding,
+    policy_variance_screen,
+)
+from foldwright.plans.policies.ingest import load_policy_files, policy_duplicate_rows
+from foldwright.plans.policies.profiles import (
+    policy_approximate_profile,
+    policy_column_metadata,
+    policy_correlation_matrix,
+    policy_group_regression,
+    policy_level_claim_rates,
+    policy_numeric_summary,
+    policy_sentinel_profile,
+)
+from foldwright.plans.policies.samples import policy_random_sample, policy_shuffled_folds, policy_undersample
+from foldwright.plans.policies.selection import policy_forest_feature_selection, policy_model_input
+
+__all__ = [
+    "load_policy_files",
+    "policy_approximate_profile",
+    "policy_boosted_cv_submission",
+    "policy_boosting_round_search",
+    "policy_category_crosses",
+    "policy_column_metadata",
+    "policy_correlation_matrix",
+    "policy_dummy_columns",
+    "policy_duplicate_rows",
+    "policy_fold_target_encoding",
+    "policy_forest_feature_selection",
+    "policy_group_regression",
+    "policy_level_claim_rates",
+    "policy_model_input",
+    "policy_numeric_summary",
+    "policy_polynomial_features",
+    "policy_random_sample",
+    "policy_sentinel_impute",
+    "policy_sentinel_profile",
+    "policy_shuffled_folds",
+    "policy_standard_scaling",
+    "policy_target_encoding",
+    "policy_undersample",
+    "policy_variance_screen",
+]

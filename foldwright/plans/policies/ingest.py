@@ -2,39 +2,41 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.operators.frames import spread, stack_splits
 from foldwright.plans.policies.tables import FEATURES, MISSING
-from foldwright.sources.csv_files import read_csv_with_marker
+from foldwright.sources.csv_files import read_csv_header, read_csv_with_marker
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.schemas import TABLES
-from foldwright.sources.tables import check_same_features, read_pair, read_table
+from foldwright.sources.tables import check_same_features, read_table
 from foldwright.workspace import concurrently, stage
 
-
-def load_policy_files(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
-    """Read headed training and test CSV files as one table, with null for every missing-value marker."""
-    return stack_splits(
-        read_csv_with_marker(spark, train_path, TABLES["policies_train"], FEATURES, MISSING),
-        read_csv_with_marker(spark, test_path, TABLES["policies_test"], FEATURES, MISSING),
-    )
+_TABLES = ("policies_train", "policies_test")
 
 
-def policy_csv_sentinel_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Export both policy tables as CSV files and load those with their schema, turning -1 into null.
+def export_policy_files(train: DataFrame, test: DataFrame, outputs: Outputs) -> None:
+    """Write both policy tables as folders of headed CSV files, as :func:`load_policy_files` reads them."""
+    exports = [
+        partial(outputs.csv, f"{table}.csv", spread(policies.selectExpr(*TABLES[table]), "id"))
+        for table, policies in zip(_TABLES, (train, test))
+    ]
+    concurrently(outputs.spark, *exports)
 
-    Writes ``policies_train.csv`` and ``policies_test.csv``. Repeated rows are kept.
-    """
-    (train, test), outputs = read_pair(spark, source, "policies"), Outputs(spark, output)
-    check_same_features(train, test, "target")
 
-    def export(table: str, policies: DataFrame) -> str:
-        return outputs.csv(f"{table}.csv", spread(policies.select(*TABLES[table]), "id"))
+def load_policy_files(spark: SparkSession, source: str) -> DataFrame:
+    """Load the training and test CSV files as one table, with null for every -1. Repeated rows are kept.
 
-    paths = concurrently(spark, lambda: export("policies_train", train), lambda: export("policies_test", test))
-    return load_policy_files(spark, *paths)
+    The test files must have the training files' columns, except for the target.
+    """
+    paths = {table: f"{source}/{table}.csv" for table in _TABLES}
+    check_same_features(*[read_csv_header(spark, path) for path in paths.values()], "target")
+    return stack_splits(
+        *[read_csv_with_marker(spark, path, TABLES[table], FEATURES, MISSING) for table, path in paths.items()]
+    )
 
 
 def policy_duplicate_rows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -26,6 +26,11 @@ def score_macro_f1(spark: SparkSession, source: str) -> DataFrame:
     return metrics.macro_f1(outcomes(read_table(spark, source, "prediction_log")), EVALUATION)
 
 
+def score_log_loss(spark: SparkSession, source: str) -> DataFrame:
+    """Give the log loss and accuracy of every model, epoch and split: the learning curves of the logged runs."""
+    return metrics.loss_and_accuracy(outcomes(read_table(spark, source, "prediction_log")), EVALUATION)
+
+
 def score_normalized_gini(spark: SparkSession, source: str) -> DataFrame:
     """Measure exactly how well each two-class model ranks positive cases above negative ones."""
     scores = two_class_scores(read_table(spark, source, "prediction_log"))

@@ -19,6 +19,11 @@ def read_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> Da
     return reader.csv(path, schema=ddl(schema)) if schema else reader.csv(path, inferSchema=True)
 
 
+def read_csv_header(spark: SparkSession, path: str) -> DataFrame:
+    """The files' columns as a table without rows. Only the first line is read."""
+    return spark.read.options(**_DIALECT).csv(path).limit(0)
+
+
 def read_csv_with_marker(
     spark: SparkSession, path: str, schema: Schema, columns: Collection[str], marker: int
 ) -> DataFrame:

@@ -7,9 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwright.operators.frames import local_table
 from foldwright.sources.csv_files import write_csv
 from foldwright.sources.json_documents import write_documents
-from foldwright.workspace import ScratchFolder, concurrently
+from foldwright.workspace import ScratchFolder, concurrently, exists
 
 
 class Outputs:
@@ -32,6 +33,16 @@ class Outputs:
         stored = self.spark.read.schema(frame.schema).parquet(self.path(name))
         return stored.select(*frame.columns) if partition_by else stored
 
+    def read(self, name: str, schema: str) -> DataFrame:
+        """A table that earlier runs may have written; without rows if none has."""
+        if exists(self.spark, self.path(name)):
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        return local_table(self.spark, [], schema)
+
+    def is_whole(self, name: str) -> bool:
+        """Whether a table has been written to its end."""
+        return exists(self.spark, self.path(f"{name}/_SUCCESS"))
+
     def tables(self, **frames: DataFrame) -> dict[str, DataFrame]:
         """Write independent tables side by side."""
         writes = [partial(self.table, name, frame) for name, frame in frames.items()]

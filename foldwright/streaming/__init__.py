@@ -3,3 +3,13 @@
 Each run works through the files that are there and then stops. A later run with the same ``output`` folder goes
 on from the stream's checkpoint, so the jobs can be scheduled, stopped and restarted without losing or doubling rows.
 """
+
+from foldwright.streaming.metrics import stream_running_metrics
+from foldwright.streaming.passengers import stream_passenger_upsert
+from foldwright.streaming.policies import stream_policy_preparation
+
+__all__ = [
+    "stream_passenger_upsert",
+    "stream_policy_preparation",
+    "stream_running_metrics",
+]

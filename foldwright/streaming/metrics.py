@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from foldwright.operators.metrics import loss_and_accuracy
 from foldwright.plans.scores.log import EVALUATION, outcomes
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import stream_table
@@ -17,16 +17,11 @@ def stream_running_metrics(spark: SparkSession, source: str, output: str | None
     No entry is too late and none may count twice, so there is no watermark: the stream remembers the key of every
     entry, spread evenly over the state store. Each batch rewrites the small ``metrics`` table from that state.
     """
-    right, outputs = F.count_if(F.col("predicted") == F.col("truth")), Outputs(spark, output)
-    metrics = outcomes(stream_table(spark, source, "prediction_log")).groupBy(*EVALUATION).agg(
-        F.count("*").alias("n"),
-        right.alias("correct"),
-        (right / F.count("*")).alias("accuracy"),
-        F.avg("loss").alias("log_loss"),
-    )
+    outputs = Outputs(spark, output)
+    metrics = loss_and_accuracy(outcomes(stream_table(spark, source, "prediction_log")), EVALUATION)
 
     def store(current: DataFrame, batch_id: int) -> None:
         outputs.table("metrics", current)
 
     catch_up(metrics.writeStream.outputMode("complete").foreachBatch(store), outputs)
-    return spark.read.schema(metrics.schema).parquet(outputs.path("metrics"))
+    return outputs.read("metrics", metrics.schema.toNullable().toDDL())

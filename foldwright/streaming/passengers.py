@@ -35,4 +35,4 @@ def stream_passenger_upsert(
             batch.unpersist()
 
     catch_up(records.writeStream.foreachBatch(apply_batch), outputs)
-    return table.read(spark).drop("exported_at")
+    return table.read().drop("exported_at")

@@ -11,14 +11,14 @@ from foldwright.plans.policies.tables import VEHICLE_MODEL, training_policies
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import stream_table
 from foldwright.streaming.progress import catch_up
-from foldwright.workspace import checkpoint, concurrently, exists
+from foldwright.workspace import checkpoint, concurrently
 
 _ENCODED = f"{VEHICLE_MODEL}_te"
 
 
 def _saved_preparation(spark: SparkSession, source: str, outputs: Outputs) -> tuple[Fills, TargetEncoding]:
     """Load the fills and the encoding, fitting and saving them first if no earlier run has."""
-    if not all(exists(spark, outputs.path(f"{name}/_SUCCESS")) for name in ("fills", "encoding")):
+    if not (outputs.is_whole("fills") and outputs.is_whole("encoding")):
         train = checkpoint(training_policies(spark, source, [*FILLED, VEHICLE_MODEL]))
         fills, encoding = concurrently(spark, lambda: fit_fills(train), lambda: fit_vehicle_encoding(train))
         outputs.tables(fills=fills.to_table(spark), encoding=encoding.to_table())
@@ -41,4 +41,4 @@ def stream_policy_preparation(spark: SparkSession, source: str, output: str | No
 
     arriving = stream_table(spark, source, "policies_test").select("id", *FILLED, VEHICLE_MODEL)
     catch_up(arriving.writeStream.foreachBatch(append_batch), outputs)
-    return spark.read.parquet(outputs.path("prepared")).drop("batch")
+    return outputs.read("prepared", f"{arriving.drop(VEHICLE_MODEL).schema.toDDL()}, {_ENCODED} double").drop("batch")

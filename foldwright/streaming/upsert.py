@@ -5,13 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldwright.operators.frames import local_table
 from foldwright.sources.outputs import Outputs
-from foldwright.workspace import exists
 
 
 @dataclass(frozen=True)
@@ -29,8 +27,8 @@ class UpsertTable:
     version: Sequence[str]
     buckets: int
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._stored(spark, self.name).drop("bucket")
+    def read(self) -> DataFrame:
+        return self._stored(self.name).drop("bucket")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Stage the merged buckets in full, then replace them in the table.
@@ -38,9 +36,9 @@ class UpsertTable:
         Replacing folders is not atomic. If a run stops halfway, the replayed batch finds its staged buckets and
         replaces them again, without relying on the half-replaced table.
         """
-        spark, staging = batch.sparkSession, f"{self.name}_staging"
-        staged = self._stored(spark, staging, "batch_id bigint")
-        if not exists(spark, self.outputs.path(f"{staging}/_SUCCESS")) or staged.where(f"batch_id = {batch_id}").isEmpty():
+        staging = f"{self.name}_staging"
+        staged = self._stored(staging, "batch_id bigint")
+        if not self.outputs.is_whole(staging) or staged.where(f"batch_id = {batch_id}").isEmpty():
             merged = self._merged(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             staged = self.outputs.table(staging, merged.hint("rebalance", "bucket"))
         writer = staged.drop("batch_id").write.partitionBy("bucket").option("partitionOverwriteMode", "dynamic")
@@ -49,10 +47,9 @@ class UpsertTable:
     def _merged(self, batch: DataFrame) -> DataFrame:
         arrived = batch.withColumn("bucket", F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
         touched = [row.bucket for row in arrived.select("bucket").distinct().collect()]
-        current = self._stored(batch.sparkSession, self.name).where(F.col("bucket").isin(touched))
+        current = self._stored(self.name).where(F.col("bucket").isin(touched))
         newest = F.max_by(F.struct(*arrived.columns), F.struct(*self.version)).alias("newest")
         return arrived.unionByName(current).groupBy(self.key).agg(newest).select("newest.*")
 
-    def _stored(self, spark: SparkSession, name: str, *more_columns: str) -> DataFrame:
-        path, schema = self.outputs.path(name), ", ".join([self.schema.toNullable().toDDL(), "bucket int", *more_columns])
-        return spark.read.schema(schema).parquet(path) if exists(spark, path) else local_table(spark, [], schema)
+    def _stored(self, name: str, *more_columns: str) -> DataFrame:
+        return self.outputs.read(name, ", ".join([self.schema.toNullable().toDDL(), "bucket int", *more_columns]))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from foldwright.sources.schemas import TABLES
 
@@ -70,3 +73,31 @@ def auc(labels, scores) -> float:
     labels, ranks = np.asarray(labels) == 1, pd.Series(np.asarray(scores)).rank().to_numpy()
     positives, negatives = labels.sum(), (~labels).sum()
     return (ranks[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
+def majority_share(labels) -> float:
+    """The accuracy of always predicting the commonest label."""
+    return pd.Series(np.asarray(labels)).value_counts(normalize=True).max()
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
