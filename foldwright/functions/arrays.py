@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 
 def is_complete(values: Column, length: int) -> Column:
-    """Whether an array has exactly ``length`` elements, none of them null. Never null itself."""
-    return F.coalesce((F.array_size(values) == length) & ~F.exists(values, lambda x: x.isNull()), F.lit(False))
+    """Whether an array of numbers has exactly ``length`` elements, none of them null. Never null itself."""
+    # The search for an absent value gives null exactly if there is a null; unlike ``exists`` it is compiled.
+    has_null = F.array_contains(F.array_remove(values, 0), 0).isNull()
+    return F.array_size(values).eqNullSafe(length) & ~has_null
 
 
 def filled_count(values: Column) -> Column:

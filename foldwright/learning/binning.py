@@ -44,7 +44,8 @@ class Binning:
     @classmethod
     def fit(cls, cases: Cases, bins: int) -> Binning:
         """Cut between all values of a feature that has at most ``bins``, and between exact quantiles otherwise."""
-        cells = cases.table.where(F.col("part") != UNLABELLED).selectExpr("posexplode(features) AS (feature, value)", "weight")
+        labelled = cases.table.where(F.col("part") != UNLABELLED)
+        cells = labelled.selectExpr("posexplode(features) AS (feature, value)", "weight")
         counts = cells.groupBy("feature", "value").agg(F.sum("weight").alias("n"))
         amounts = {"n": F.expr("IF(value IS NULL, 0, n)"), "levels": F.expr("int(value IS NOT NULL)")}
         kept = running_totals(counts, ["feature"], ["value"], amounts).where(
@@ -65,7 +66,7 @@ class Binning:
         """Bin a matrix in which NaN stands for null. Cuts lie halfway between the kept values."""
         widest = max(map(len, self.values), default=0)
         binned = np.empty((len(features), len(self.values)), dtype=np.min_scalar_type(widest))
-        for column, (feature, null_value, values) in enumerate(zip(self.feature_of_column, self.null_values, self.values)):
-            filled = np.where(np.isnan(features[:, feature]), null_value, features[:, feature])
+        for column, (feature, values) in enumerate(zip(self.feature_of_column, self.values)):
+            filled = np.where(np.isnan(features[:, feature]), self.null_values[column], features[:, feature])
             binned[:, column] = np.searchsorted((values[:-1] + values[1:]) / 2, filled)
         return binned

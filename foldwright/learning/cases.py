@@ -70,7 +70,8 @@ class Cases:
             }
         )
         if pooled:
-            table = rows.groupBy("features", "part", "label").agg(F.min(key).alias("case"), F.count("*").alias("weight"))
+            alike = rows.groupBy("features", "part", "label")
+            table = alike.agg(F.min(key).alias("case"), F.count("*").alias("weight"))
         else:
             table = rows.selectExpr("features", "part", "label", f"{key} AS case", "1L AS weight")
         table = checkpoint(table)

@@ -149,7 +149,8 @@ def _run_side_by_side(blocks: Blocks, jobs: Sequence[Job], note: Note | None) ->
                 scores = block.scores(number, fit, model)
                 yield scores
             if note:
-                yield pa.RecordBatch.from_pylist([{"job": number, "note": cloudpickle.dumps(note(model))}], scores.schema)
+                noted = {"job": number, "note": cloudpickle.dumps(note(model))}
+                yield pa.RecordBatch.from_pylist([noted], scores.schema)
 
     copies = blocks.table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     results = checkpoint(copies.repartitionById(lanes, "lane").mapInArrow(run_lane, blocks.score_schema))

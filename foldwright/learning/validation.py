@@ -58,7 +58,8 @@ def cross_fit(cases: Cases, learners: Mapping[str, Learner], fits: Sequence[Fit]
         if isinstance(learner, SummingLearner):
             by_bins[learner.bins].append(name)
     runs = [partial(run_table, name) for name, learner in learners.items() if isinstance(learner, TableLearner)]
-    results = concurrently(cases.table.sparkSession, *runs, *[partial(run_summing, *group) for group in by_bins.items()])
+    runs += [partial(run_summing, bins, names) for bins, names in by_bins.items()]
+    results = concurrently(cases.table.sparkSession, *runs)
     notes = {label: value for result in results for label, value in result.notes.items()}
     return Fitted(union_all(result.scores for result in results), notes)
 
@@ -121,7 +122,8 @@ def fold_report(scores: DataFrame, metric: Metric = accuracy, name: str = "accur
         F.sum(right * (1 - label)).alias("true_negatives"),
         metric(label, probability, weight).alias(name),
     )
-    model = Window.partitionBy("model").orderBy("fold").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    model = Window.partitionBy("model").orderBy("fold")
+    model = model.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return folds.withColumns({"cv_mean": F.avg(name).over(model), "cv_std": F.stddev_pop(name).over(model)})
 
 

@@ -6,12 +6,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldwright.functions.sql_text import aliased, array_of, literal, quoted
+from foldwright.workspace import file_size
+
+_BYTES_PER_BUSY_CORE = 2 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -54,7 +57,18 @@ def long_form(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 
     An aggregate over this form has a plan of constant size and takes one scan, however wide the table is.
     """
-    return frame.select(*keep, F.posexplode(vector_of(columns, dtype)).alias("position", "value"))
+    return _exploded(frame.select(*keep, vector_of(columns, dtype).alias("_values")))
+
+
+def by_column(frame: DataFrame, columns: Sequence[str]) -> GroupedData:
+    """The long form grouped by ``position``. A row of nulls is added, so that no group is ever absent."""
+    nulls = frame.sparkSession.range(0, 1, 1, 1).selectExpr(f"array_repeat(double(NULL), {len(columns)})")
+    return _exploded(frame.select(vector_of(columns).alias("_values")).union(nulls)).groupBy("position")
+
+
+def _exploded(frame: DataFrame) -> DataFrame:
+    """The array is a column of its own, as Spark compiles a wide projection but interprets a wide generator."""
+    return frame.selectExpr("*", "posexplode(_values) AS (position, value)").drop("_values")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -73,6 +87,9 @@ def collect_small(frame: DataFrame, what: str, limit: int = 100_000) -> list[Row
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Deal a scan of only a few files out to all cores before costly per-row work. Larger scans stay as they are."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if len(frame.inputFiles()) >= cores else frame.repartition(cores, key)
+    """Before costly per-row work, deal a scan out to all cores if its files are too small for Spark to split."""
+    spark, files = frame.sparkSession, frame.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(files) > cores or sum(file_size(spark, path) for path in files) > cores * _BYTES_PER_BUSY_CORE:
+        return frame
+    return frame.repartition(cores, key)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from foldwright.functions.sql_text import array_of, literal, quoted
-from foldwright.operators.frames import collect_small, local_table, long_form, name_at
+from foldwright.operators.frames import by_column, collect_small, local_table, name_at
 from foldwright.operators.ordering import running_totals
 from foldwright.operators.summaries import QUARTILES, value_counts, with_every_column
 from foldwright.workspace import checkpoint
@@ -88,21 +88,19 @@ def distinct_counts(frame: DataFrame) -> DataFrame:
     return named.groupBy("column_name").agg(F.sum("n").alias("distinct_values"))
 
 
-def approximate_profile(
-    frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rank_error: float = 0.0005
-) -> DataFrame:
+def approximate_profile(frame: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
     """Exact n, minimum and maximum with sketched quartiles and distinct counts: one scan, fixed-size state."""
     value = F.col("value")
     quartiles = F.percentile_approx(value, list(QUARTILES.values()), round(1 / rank_error))
     distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14))
-    figures = long_form(frame, columns, by).groupBy(*by, "position").agg(
+    figures = by_column(frame, columns).agg(
         F.count(value).alias("n"),
         F.min(value).alias("minimum"),
         *[F.get(quartiles, place).alias(name) for place, name in enumerate(QUARTILES)],
         F.max(value).alias("maximum"),
         distinct.alias("distinct_estimate"),
     )
-    return figures.select(*by, name_at(columns, "position").alias("column_name"), *figures.columns[len(by) + 1 :])
+    return figures.select(name_at(columns, "position").alias("column_name"), *figures.columns[1:])
 
 
 def level_rates(frame: DataFrame, columns: Sequence[str], label: str, dtype: str = "string") -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.operators.frames import local_table, long_form, name_at
+from foldwright.operators.frames import by_column, local_table, long_form, name_at
 from foldwright.operators.ordering import running_totals
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -78,8 +78,7 @@ def moments(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     n, constant = F.count("value"), F.min("value") == F.max("value")
     correction = F.try_divide(F.sqrt(n * (n - 1.0)), n - 2)
-    every_column = frame.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id)", "double(NULL)")
-    figures = long_form(frame, columns).union(every_column).groupBy("position").agg(
+    figures = by_column(frame, columns).agg(
         n.alias("n"),
         F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
         F.when(constant, 0.0).otherwise(F.var_pop("value")).alias("variance"),

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,24 +58,24 @@ class RowFunction:
 class GroupFunction:
     """Adds the column ``name`` by reducing one column to a single value per group.
 
-    The function gets the group's distinct values and how often each occurs. That says everything about an
-    unordered group, and Spark can count it before the shuffle. For a group with more distinct values than one
+    The function gets two arrays: the group's distinct values and how often each occurs. That says everything about
+    an unordered group, and Spark can count it before the shuffle. For a group with more distinct values than one
     task should hold, ``condense`` must say how to shrink a piece of it to a few values and counts that stand for
     the piece: its two extremes for a range, say, or its mean and size for an average.
     """
 
     name: str
     column: str
-    function: Callable[[pd.Series, pd.Series], Any]
+    function: Callable[[np.ndarray, np.ndarray], Any]
     result_type: str
-    condense: Callable[[pd.Series, pd.Series], tuple[Sequence, Sequence[int]]] | None = None
+    condense: Callable[[np.ndarray, np.ndarray], tuple[Sequence, Sequence[int]]] | None = None
 
     def apply(self, frame: DataFrame, group: str, row_key: str) -> DataFrame:
         ship_package(frame.sparkSession)
 
         @F.pandas_udf(self.result_type)
         def per_group(values: pd.Series, counts: pd.Series) -> pd.Series:
-            return pd.Series([self.function(pd.Series(v), pd.Series(n)) for v, n in zip(values, counts)])
+            return pd.Series([self.function(*group) for group in zip(values, counts)])
 
         entries = F.sort_array(F.collect_list(F.struct("value", "n")))
         groups = self._bounded_counts(frame, group).groupBy(group).agg(entries.alias("entries"))
@@ -85,7 +86,7 @@ class GroupFunction:
         """The value counts, condensed until every group's fit in a task."""
 
         def condense_piece(piece: pd.DataFrame) -> pd.DataFrame:
-            values, counts = self.condense(piece["value"], piece["n"])
+            values, counts = self.condense(piece["value"].to_numpy(), piece["n"].to_numpy())
             return pd.DataFrame({group: piece[group].iloc[0], "value": list(values), "n": list(counts)})
 
         limit, before = rows_per_task(frame.sparkSession), float("inf")

@@ -38,7 +38,8 @@ WITH stacked AS (
         UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (split, id, idhogar, regions, target, tamhog))))
 ), by_household AS (
     SELECT split, idhogar, name, described,
-        avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min, max(value) AS max,
+        if(min(value) = max(value), min(value), avg(value)) AS mean,
+        stddev_samp(value) AS std, min(value) AS min, max(value) AS max,
         coalesce(sum(value), 0) AS sum, count(value) AS count, max(value) - min(value) AS range
     FROM cells
     WHERE counted OR described

@@ -28,8 +28,11 @@ WITH stacked AS (
     SELECT split, id, name, value FROM pairs
     UNION ALL
     SELECT split, id, p.name || '_x_' || c.name, p.value * c.value
-    FROM (SELECT *, CASE crossed WHEN 'epared etecho' THEN 'eviv' WHEN 'wall floor' THEN 'roof' END AS family FROM pairs) p
+    FROM (
+        SELECT *, CASE crossed WHEN 'epared etecho' THEN 'eviv' WHEN 'wall floor' THEN 'roof' END AS family FROM pairs
+    ) p
     JOIN flags c USING (split, id, family)
 )
 SELECT split, id, coalesce(active, []) AS active
-FROM stacked LEFT JOIN (SELECT split, id, list(name ORDER BY name) AS active FROM products GROUP BY ALL) USING (split, id)
+FROM stacked
+LEFT JOIN (SELECT split, id, list(name ORDER BY name) AS active FROM products GROUP BY ALL) USING (split, id)

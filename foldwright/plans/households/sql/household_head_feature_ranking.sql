@@ -73,7 +73,9 @@ WITH stacked AS (
     SELECT split, id, name, value FROM pairs
     UNION ALL
     SELECT split, id, p.name || '_x_' || c.name, p.value * c.value
-    FROM (SELECT *, CASE crossed WHEN 'epared etecho' THEN 'eviv' WHEN 'wall floor' THEN 'roof' END AS family FROM pairs) p
+    FROM (
+        SELECT *, CASE crossed WHEN 'epared etecho' THEN 'eviv' WHEN 'wall floor' THEN 'roof' END AS family FROM pairs
+    ) p
     JOIN flags c USING (split, id, family)
 ), own AS (
     SELECT split, id, name, value FROM cells
@@ -86,14 +88,16 @@ WITH stacked AS (
         AND regexp_full_match(b.name, 'adult|hogar_.*|r4..|hhsize')
 ), by_household AS (
     SELECT split, idhogar, name, described,
-        avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min, max(value) AS max,
+        if(min(value) = max(value), min(value), avg(value)) AS mean,
+        stddev_samp(value) AS std, min(value) AS min, max(value) AS max,
         coalesce(sum(value), 0) AS sum, count(value) AS count, max(value) - min(value) AS range
     FROM cells
     WHERE counted OR described
     GROUP BY split, idhogar, name, described
 ), by_region AS (
     SELECT split, idhogar, region_no, flag, name,
-        avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min, max(value) AS max,
+        if(min(value) = max(value), min(value), avg(value)) AS mean,
+        stddev_samp(value) AS std, min(value) AS min, max(value) AS max,
         coalesce(sum(value), 0) AS sum, count(value) AS count, max(value) - min(value) AS range
     FROM (SELECT *, unnest(range(1, 7)) AS region_no, unnest(regions) AS flag FROM cells WHERE counted)
     GROUP BY split, idhogar, region_no, flag, name

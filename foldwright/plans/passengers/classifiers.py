@@ -28,7 +28,8 @@ def _basic_cases(passengers: DataFrame, fold: Column | None = None) -> Cases:
 def _linear_scores(passengers: DataFrame, model: LinearModel) -> DataFrame:
     *weights, intercept = model.coefficients.tolist()
     margin = sum((weight * F.col(name) for weight, name in zip(weights, BASIC_FEATURES)), F.lit(intercept))
-    scored = with_basic_features(passengers).select("passengerid", finite_or(sigmoid(margin), None).alias("probability"))
+    probability = finite_or(sigmoid(margin), None).alias("probability")
+    scored = with_basic_features(passengers).select("passengerid", probability)
     return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
 
 
@@ -40,7 +41,8 @@ def passenger_logistic_regression(spark: SparkSession, source: str, output: str
     train, test = read_pair(spark, source, "passengers")
     model = Classifier.fit(_basic_cases(train), Logistic(c=1.0)).model
     terms = [(term, value, model.converged) for term, value in zip([*BASIC_FEATURES, "intercept"], model.coefficients)]
-    Outputs(spark, output).table("coefficients", local_table(spark, terms, "term string, value double, converged boolean"))
+    coefficients = local_table(spark, terms, "term string, value double, converged boolean")
+    Outputs(spark, output).table("coefficients", coefficients)
     return _linear_scores(test, model)
 
 

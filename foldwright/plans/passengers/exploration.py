@@ -50,7 +50,7 @@ def passenger_crosstab(spark: SparkSession, source: str) -> DataFrame:
 
 
 def passenger_title_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Give the women, men, mean age and survival rate per title, to decide which titles to merge and what age to assume."""
+    """Give the women, men, mean age and survival rate per title, to see which titles to merge and how old they are."""
     passengers = read_table(spark, source, "passengers_train")
     return passengers.groupBy(dotted_word(F.col("name")).alias("title")).agg(
         F.sum(is_female()).alias("women"),
@@ -106,7 +106,8 @@ def passenger_exploration_report(spark: SparkSession, source: str, output: str |
 
 
 def _missing_figures(passengers: DataFrame) -> DataFrame:
-    return missing_profile(passengers).selectExpr("column_name AS item", "'percent' AS level", "missing_percent AS value")
+    profile = missing_profile(passengers)
+    return profile.selectExpr("column_name AS item", "'percent' AS level", "missing_percent AS value")
 
 
 def _summary_figures(tables: Sequence[DataFrame]) -> list[DataFrame]:

@@ -100,7 +100,9 @@ class WideFeatures:
         marked = mark_outliers(train)
         passengers = stack_splits(marked.where("NOT outlier").select(*train.columns), test)
         aged, fares = concurrently(
-            train.sparkSession, lambda: fill_age_from_similar(passengers), lambda: Fills.fit(passengers, median=["fare"])
+            train.sparkSession,
+            lambda: fill_age_from_similar(passengers),
+            lambda: Fills.fit(passengers, median=["fare"]),
         )
         titled = fares.transform(aged).withColumn("name", text.phrase_after_comma(F.col("name")))
         columns = [column.alias(name) for name, column in _wide_columns().items()]

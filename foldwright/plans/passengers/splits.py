@@ -18,6 +18,11 @@ FOLDS = 10
 _ROWS_AT_EACH_END = 5
 
 
+def plain_folds(passengers: DataFrame, count: int = FOLDS) -> Column:
+    """Folds that are consecutive runs of ids."""
+    return folds(passengers, "passengerid", count)
+
+
 def balanced_folds(passengers: DataFrame, count: int = FOLDS) -> Column:
     """Unshuffled folds that each have the same share of survivors."""
     return folds(passengers, "passengerid", count, stratify="survived")
@@ -43,12 +48,15 @@ def passenger_stacked_positions(spark: SparkSession, source: str) -> DataFrame:
 def passenger_ordered_folds(spark: SparkSession, source: str) -> DataFrame:
     """Assign ten unshuffled folds by id, both over all passengers and separately for survivors and the others."""
     passengers = read_table(spark, source, "passengers_train")
-    plain, balanced = concurrently(spark, lambda: folds(passengers, "passengerid", FOLDS), lambda: balanced_folds(passengers))
+    plain, balanced = concurrently(spark, lambda: plain_folds(passengers), lambda: balanced_folds(passengers))
     return passengers.select("passengerid", "survived", plain.alias("fold"), balanced.alias("stratified_fold"))
 
 
 def passenger_stratified_split(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Split labelled passengers 70 to 30 at random, keeping the share of survivors. Writes ``train`` and ``holdout``."""
+    """Split labelled passengers 70 to 30 at random, keeping the share of survivors.
+
+    Writes both sides, as ``train`` and ``holdout``.
+    """
     passengers = read_table(spark, source, "passengers_train")
     held_out = in_holdout(passengers)
     Outputs(spark, output).tables(train=passengers.where(~held_out), holdout=passengers.where(held_out))

@@ -7,5 +7,6 @@ WITH stacked AS (
     FROM stacked
 )
 SELECT split, passengerid, coalesce(age, of_group, of_all) AS age,
-    CASE WHEN medians.age IS NOT NULL THEN 'observed' WHEN of_group IS NOT NULL THEN 'group' ELSE 'overall' END AS source
+    CASE WHEN medians.age IS NOT NULL THEN 'observed' WHEN of_group IS NOT NULL THEN 'group' ELSE 'overall' END
+        AS source
 FROM medians

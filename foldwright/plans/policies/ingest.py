@@ -13,7 +13,7 @@ from foldwright.sources.csv_files import read_csv_header, read_csv_with_marker
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.schemas import TABLES
 from foldwright.sources.tables import check_same_features, read_table
-from foldwright.workspace import concurrently, stage
+from foldwright.workspace import concurrently
 
 _TABLES = ("policies_train", "policies_test")
 
@@ -42,8 +42,9 @@ def load_policy_files(spark: SparkSession, source: str) -> DataFrame:
 def policy_duplicate_rows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count the training policies by how often their whole row is stored. Writes ``distinct_policies``."""
     policies = read_table(spark, source, "policies_train")
-    counted = stage(policies.groupBy(*policies.columns).agg(F.count("*").alias("copies")))
-    Outputs(spark, output).table("distinct_policies", counted.drop("copies"))
+    Outputs(spark, output).table("distinct_policies", policies.distinct())
+    # To count copies, the id and a hash of the row are shuffled in place of all 59 columns.
+    counted = policies.groupBy("id", F.xxhash64("*")).agg(F.count("*").alias("copies"))
     return counted.groupBy("copies").agg(
         F.count("*").alias("policies"), F.sum(F.col("copies") - 1).alias("surplus_rows"), F.min("id").alias("first_id")
     )

@@ -23,7 +23,8 @@ def write_documents(
     A document cannot be split between tasks, so a larger table gets more documents, not longer ones.
     """
     documents = max(1, math.ceil(frame.count() / records_per_document))
-    tasks = max(frame.sparkSession.sparkContext.defaultParallelism, documents // 100)
-    records = frame.select(F.pmod(F.xxhash64(key), F.lit(documents)).alias("document"), F.struct("*").alias("record"))
-    texts = records.repartition(tasks, "document").groupBy("document").agg(F.to_json(F.collect_list("record")))
-    texts.drop("document").write.option("maxRecordsPerFile", 1).mode(mode).text(path)
+    tasks = min(documents, max(frame.sparkSession.sparkContext.defaultParallelism, documents // 100))
+    document = F.pmod(F.xxhash64(key), F.lit(documents)).cast("int").alias("document")
+    records = frame.select(document, F.struct("*").alias("record")).repartitionById(tasks, "document")
+    texts = records.groupBy("document").agg(F.to_json(F.collect_list("record"))).drop("document")
+    texts.write.option("maxRecordsPerFile", 1).mode(mode).text(path)

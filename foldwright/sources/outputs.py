@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwright.operators.frames import local_table
 from foldwright.sources.csv_files import write_csv
 from foldwright.sources.json_documents import write_documents
-from foldwright.workspace import ScratchFolder, concurrently, exists
+from foldwright.workspace import ScratchFolder, concurrently, exists, make_folder
 
 
 class Outputs:
-    """Named outputs of one job. A rerun replaces outputs of the same name and touches nothing else.
+    """Named outputs of one job. Without a folder, they go to a new one under ``spark.checkpoint.dir``.
 
-    Without a folder, the outputs go to a new one under ``spark.checkpoint.dir``.
+    Each name is recorded under ``_outputs`` when it is first written. A rerun replaces only outputs recorded there,
+    and refuses to write over anything else.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -26,10 +27,19 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path of an output that is about to be written."""
+        record = self.path(f"_outputs/{name}")
+        if not exists(self.spark, record):
+            if exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} is not an output of an earlier run and will not be replaced")
+            make_folder(self.spark, record)
+        return self.path(name)
+
     def table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return a scan of it, so that later steps don't compute it again."""
         writer = frame.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-        writer.mode("overwrite").parquet(self.path(name))
+        writer.mode("overwrite").parquet(self.claim(name))
         stored = self.spark.read.schema(frame.schema).parquet(self.path(name))
         return stored.select(*frame.columns) if partition_by else stored
 
@@ -50,10 +60,10 @@ class Outputs:
 
     def csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write headed CSV files and return their folder."""
-        write_csv(frame, self.path(name), partition_by, mode="overwrite")
+        write_csv(frame, self.claim(name), partition_by, mode="overwrite")
         return self.path(name)
 
     def documents(self, name: str, frame: DataFrame, key: str) -> str:
         """Write JSON documents and return their folder."""
-        write_documents(frame, self.path(name), key, mode="overwrite")
+        write_documents(frame, self.claim(name), key, mode="overwrite")
         return self.path(name)

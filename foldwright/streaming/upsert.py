@@ -42,7 +42,7 @@ class UpsertTable:
             merged = self._merged(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             staged = self.outputs.table(staging, merged.hint("rebalance", "bucket"))
         writer = staged.drop("batch_id").write.partitionBy("bucket").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.outputs.path(self.name))
+        writer.mode("overwrite").parquet(self.outputs.claim(self.name))
 
     def _merged(self, batch: DataFrame) -> DataFrame:
         arrived = batch.withColumn("bucket", F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = _hadoop_path(spark, location)
+    file_system.mkdirs(path)
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file that ``DataFrame.inputFiles`` has named."""
+    file_system, path = _hadoop_path(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:

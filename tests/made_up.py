@@ -175,7 +175,8 @@ def members(households: int, seed: int) -> list[dict]:
         shared |= {name: int(random.integers(4)) for name in counts}
         shared |= {name: random.choice(texts) for name in ("edjefe", "edjefa", "dependency")}
         shared |= {"target": level, "rooms": 2 * level + int(random.integers(2)), "overcrowding": 0.1, "hacapo": 1}
-        shared |= {"sqbdependency": random.choice([-1.0, 0.0, 0.25]), "idhogar": f"{'hH'[household % 2]}{household // 2}"}
+        shared["sqbdependency"] = random.choice([-1.0, 0.0, 0.25])
+        shared["idhogar"] = f"{'hH'[household % 2]}{household // 2}"
         shared |= {name: random.choice([None, None, 0.0, 1.1, 250.0]) for name in ("v2a1", "v18q1", "meaneduc")}
         for place in range(households if household == 0 else int(random.integers(1, 4))):
             own = answers(["civil_status", "relation", "education"] + ["region"] * (household % 9 == 0))
@@ -187,7 +188,7 @@ def members(households: int, seed: int) -> list[dict]:
 
 
 def codebook() -> list[dict]:
-    entries = [("V2A1", "rent"), ("v2a1", "Rent, monthly"), ("v2a1", "rent"), ("rooms ", "x"), ("age", None), ("zz", "é")]
+    entries = [("V2A1", "rent"), ("v2a1", "Rent, é"), ("v2a1", "rent"), ("rooms ", "x"), ("age", None), ("zz", "y")]
     return [{"variable_name": name, "variable_description": text} for name, text in entries]
 
 
@@ -199,9 +200,10 @@ def radar_scenes(count: int = 64) -> list[dict]:
         row, column = random.integers(10, 55, 2)
         bands[: 2 - iceberg, row : row + 9, column : column + 9] += 20
         first, second = bands.reshape(2, -1).tolist()
-        rows.append({"scene_id": number, "band_1": first, "band_2": second, "is_iceberg": iceberg if number > 9 else None})
+        label = iceberg if number > 9 else None
+        rows.append({"scene_id": number, "band_1": first, "band_2": second, "is_iceberg": label})
     sound = rows[-1]
-    faults = [{"band_1": None}, {"band_2": sound["band_2"][:100]}, {"band_1": [None, *sound["band_1"][1:]]}, {"band_2": []}]
+    faults = [{"band_1": None}, {"band_2": second[:100]}, {"band_1": [None, *first[1:]]}, {"band_2": []}]
     return rows + [{**sound, **change, "scene_id": 100 + place} for place, change in enumerate([*faults, {}])]
 
 
@@ -213,14 +215,16 @@ def digit_images(count: int = 480) -> list[dict]:
         picture[4 + 2 * label : 6 + 2 * label, random.integers(2, 6) : 14 + label] = 255
         split = "test" if number % 6 == 0 else "train"
         rows.append({"image_id": number, "split": split, "label": label, "pixels": picture.ravel().tolist()})
-    changes = [{"pixels": None}, {"pixels": [1] * 783}, {"pixels": [None] + [1] * 783}, {"pixels": [0] * 784}, {"label": None}, {}]
+    changes = [{"pixels": pixels} for pixels in (None, [1] * 783, [None] + [1] * 783, [0] * 784)]
+    changes += [{"label": None}, {}]
     copies = [{**original, **change} for original in rows[:2] for change in changes]
     return rows + [{**copy, "image_id": 1000 + place} for place, copy in enumerate(copies)]
 
 
 def network_weights() -> list[dict]:
     random, rows = np.random.default_rng(9), []
-    layers = {"conv1": (16, 1, 5, 5), "conv2": (32, 16, 5, 5), "conv3": (64, 32, 5, 5), "dense1": (100, 576), "dense2": (10, 100)}
+    layers = {"conv1": (16, 1, 5, 5), "conv2": (32, 16, 5, 5), "conv3": (64, 32, 5, 5)}
+    layers |= {"dense1": (100, 576), "dense2": (10, 100)}
     for layer, full in layers.items():
         for name, shape in ((f"{layer}_weight", full), (f"{layer}_bias", full[:1])):
             rows.append({"tensor": name, "shape": shape, "weights": random.normal(0, 0.08, shape).ravel().tolist()})

@@ -49,7 +49,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order; floating-point values may differ by rounding."""
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type) and not field.type.num_fields]
+    exact = [f.name for f in actual.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:
         _assert_same_values(actual[name], expected[name], name)
@@ -65,7 +65,7 @@ def _assert_same_values(actual: pa.ChunkedArray, expected: pa.ChunkedArray, name
     if pa.types.is_floating(actual.type):
         np.testing.assert_allclose(actual.to_numpy(), expected.to_numpy(), rtol=1e-8, atol=1e-10, err_msg=name)
     else:
-        assert actual.equals(expected), f"{name} differs: {actual.filter(pc.not_equal(actual, expected))[:5].to_pylist()}"
+        assert actual.filter(pc.not_equal(actual, expected))[:5].to_pylist() == [], f"values differ in {name}"
 
 
 def auc(labels, scores) -> float:

@@ -26,11 +26,13 @@ def test_three_title_rules_differ(apply):
 
 
 def test_code_prefix(apply):
-    assert apply(text.code_prefix, ["12345", "A/5. 77", "W./C. 9", "12\n", " ./ "], "string") == ["X", "A5", "WC", "12\n", ""]
+    codes = ["12345", "A/5. 77", "W./C. 9", "12\n", " ./ "]
+    assert apply(text.code_prefix, codes, "string") == ["X", "A5", "WC", "12\n", ""]
 
 
 def test_yes_no_number_takes_only_plain_numbers(apply):
-    assert apply(text.yes_no_number, ["yes", "no", "2.5", "Yes", ".5", "1e3"], "string") == [1, 0, 2.5, None, None, None]
+    answers = ["yes", "no", "2.5", "Yes", ".5", "1e3"]
+    assert apply(text.yes_no_number, answers, "string") == [1, 0, 2.5, None, None, None]
 
 
 def test_fixed_decimals_rounds_every_half_up(spark):
@@ -40,15 +42,18 @@ def test_fixed_decimals_rounds_every_half_up(spark):
 
 
 def test_fixed_decimals_never_prints_an_exponent(apply):
-    assert apply(lambda x: text.fixed_decimals(x, 6), [4e-5, 1e-9, 1.0], "double") == ["0.000040", "0.000000", "1.000000"]
+    printed = apply(lambda x: text.fixed_decimals(x, 6), [4e-5, 1e-9, 1.0], "double")
+    assert printed == ["0.000040", "0.000000", "1.000000"]
 
 
 def test_bands_are_closed_on_the_right(apply):
-    assert apply(lambda x: numeric.band(x, [16, 32]), [0.0, 16.0, 16.5, 32.0, 80.0, None], "double") == [0, 0, 1, 1, 2, None]
+    values = [0.0, 16.0, 16.5, 32.0, 80.0, None]
+    assert apply(lambda x: numeric.band(x, [16, 32]), values, "double") == [0, 0, 1, 1, 2, None]
 
 
 def test_recode_can_keep_unlisted_values(apply):
-    assert apply(lambda x: numeric.recode(x, {"Miss": ["Mlle", "Ms"]}, x), ["Ms", "Mr", None], "string") == ["Miss", "Mr", None]
+    merged = apply(lambda x: numeric.recode(x, {"Miss": ["Mlle", "Ms"]}, x), ["Ms", "Mr", None], "string")
+    assert merged == ["Miss", "Mr", None]
 
 
 def test_guarded_arithmetic(apply):
@@ -60,7 +65,8 @@ def test_guarded_arithmetic(apply):
 
 def test_array_functions(apply):
     assert apply(arrays.argmax, [[0.2, 0.4, 0.4], None], "array<double>") == [1, None]
-    assert apply(lambda x: arrays.is_complete(x, 2), [[1, 2], [1], [1, None], None], "array<int>") == [True, False, False, False]
+    complete = apply(lambda x: arrays.is_complete(x, 2), [[0, 2], [0, 0], [1], [0, None], None], "array<int>")
+    assert complete == [True, True, False, False, False]
     assert apply(lambda x: arrays.reshape(x, 2, 3), [list(range(6))], "array<int>") == [[[0, 1, 2], [3, 4, 5]]]
     assert apply(lambda x: arrays.crop(x, 3, [1], [2, 0]), [list(range(6))], "array<int>") == [[5, 3]]
 

@@ -17,7 +17,7 @@ from foldwright.learning.gaussian import LinearDiscriminant, NaiveBayes
 from foldwright.learning.learners import Rows, Space, sigmoid
 from foldwright.learning.linear import Logistic, SupportVectors
 from foldwright.learning.training import train_on
-from foldwright.networks.layers import Convolution, Dense, MaxPool, Rectify
+from foldwright.networks.layers import Convolution, MaxPool, Rectify, dense_stack
 from foldwright.networks.network import GradientSteps, Network, class_loss, reconstruction_loss
 
 RANDOM = np.random.default_rng(0)
@@ -83,17 +83,22 @@ def test_boosting_takes_newton_steps_on_exhaustive_trees(regularised):
         for leaf in exhaustive_tree(np.arange(len(X)), residuals, *rules):
             total = residuals[leaf].sum()
             margins[leaf] += 0.3 * np.sign(total) * max(abs(total) - l1, 0) / (curvatures[leaf].sum() + l2)
-    penalised = RegularisedBoosting(5, 0.3, class_weights=(1, 1.6), smallest_child_weight=6, smallest_gain=4, l1=2, l2=1.3)
+    penalties = {"smallest_child_weight": 6, "smallest_gain": 4, "l1": l1, "l2": l2}
+    penalised = RegularisedBoosting(5, 0.3, class_weights=(1, 1.6), **penalties)
     model = fit(penalised if regularised else GradientBoosting(5, 0.3, smallest_leaf=6), SLOPED)
     np.testing.assert_allclose(model.margins(X)[0], margins, atol=1e-6)
 
 
-@pytest.mark.parametrize("learner", [*TREE_LEARNERS, SupportVectors(gamma=0.1, c=10), DenseNetwork(epochs=150, rate=0.01)])
+@pytest.mark.parametrize(
+    "learner", [*TREE_LEARNERS, SupportVectors(gamma=0.1, c=10), DenseNetwork(epochs=150, rate=0.01)]
+)
 def test_flexible_learners_find_a_ring(learner):
     assert held_out_accuracy(learner, RING) > 0.9
 
 
-@pytest.mark.parametrize("learner", [Logistic(), SupportVectors("linear"), NaiveBayes(), LinearDiscriminant(), AdaBoost()])
+@pytest.mark.parametrize(
+    "learner", [Logistic(), SupportVectors("linear"), NaiveBayes(), LinearDiscriminant(), AdaBoost()]
+)
 def test_simple_learners_find_a_slope(learner):
     assert held_out_accuracy(learner, SLOPED) > 0.83
 
@@ -153,7 +158,8 @@ def test_contributions_are_shapley_values():
     def shapley(output, feature):
         subsets = [known for size in range(4) for known in combinations(set(range(4)) - {feature}, size)]
         return sum(
-            (expected(trees, output, (*known, feature)) - expected(trees, output, known)) / (4 * math.comb(3, len(known)))
+            (expected(trees, output, (*known, feature)) - expected(trees, output, known))
+            / (4 * math.comb(3, len(known)))
             for trees in model.stages
             for known in subsets
         )
@@ -164,7 +170,7 @@ def test_contributions_are_shapley_values():
 
 @pytest.mark.parametrize("loss, outputs", [(class_loss, 3), (reconstruction_loss, 162)])
 def test_backpropagation_agrees_with_finite_differences(loss, outputs):
-    layers = [Convolution(2, 3, 3), Rectify(), Convolution(3, 2, 3), MaxPool(), Dense(8, 5), Rectify(), Dense(5, outputs)]
+    layers = [Convolution(2, 3, 3), Rectify(), Convolution(3, 2, 3), MaxPool(), *dense_stack([8, 5, outputs])]
     network, random = Network(layers, loss), np.random.default_rng(2)
     x, labels = random.random((4, 9, 9, 2)), np.array([0, 1, 2, 1])
     before = network.initial_parameters(0, bias=0.1).astype(float)

@@ -1,7 +1,6 @@
 """Operators on small tables with known answers, empty tables included."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,7 +70,8 @@ def test_histogram_agrees_with_its_own_edges(spark):
 def test_equal_edges_merge(spark):
     table = local_table(spark, [(1.0, 7.0, 1), (1.0, 7.0, 0), (3.0, 7.0, 1)], "x double, y double, label int")
     bins = distributions.rates_by_bin(table, {"x": [1.0, 1.0, 2.0, 2.5, 3.0], "y": [7.0, 7.0]}, "label")
-    assert sorted(map(tuple, bins.collect())) == [("x", 0, 1, 2, 2, 0.5), ("x", 1, 2, 2.5, 0, None), ("x", 2, 2.5, 3, 1, 1)]
+    expected = [("x", 0, 1, 2, 2, 0.5), ("x", 1, 2, 2.5, 0, None), ("x", 2, 2.5, 3, 1, 1)]
+    assert sorted(map(tuple, bins.collect())) == expected
 
 
 def test_fills_break_ties_downwards_and_survive_saving(spark):
@@ -149,11 +149,11 @@ def test_neighbours_agree_with_brute_force_across_cells(spark, task_rows):
 
 
 def test_group_function_condenses_a_large_group_or_refuses_it(spark, as_if_huge):
-    def mean(values: pd.Series, counts: pd.Series) -> float:
+    def mean(values: np.ndarray, counts: np.ndarray) -> float:
         return np.average(values, weights=counts)
 
     table = spark.range(600).selectExpr("id", "int(id < 500) AS g", "double(id) AS x")
-    condensing = GroupFunction("m", "x", mean, "double", lambda values, counts: ([mean(values, counts)], [counts.sum()]))
+    condensing = GroupFunction("m", "x", mean, "double", lambda values, n: ([mean(values, n)], [n.sum()]))
     assert local(condensing.apply(table, "g", "id"), "id").m.tolist() == pytest.approx([249.5] * 500 + [549.5] * 100)
     with pytest.raises(ValueError, match="condense"):
         GroupFunction("m", "x", mean, "double").apply(table, "g", "id")

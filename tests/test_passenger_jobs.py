@@ -52,14 +52,14 @@ def test_ingest_sets_bad_lines_aside_and_checks_headers(spark, odd_source, tmp_p
 def test_a_rerun_replaces_the_report(spark, odd_source, sample_source, tmp_path, train):
     for source in (sample_source, odd_source):
         jobs.passenger_exploration_report(spark, source, str(tmp_path))
-    assert len(list(tmp_path.iterdir())) == 9
+    assert len(list(tmp_path.glob("*/_SUCCESS"))) == 9
     assert stored(tmp_path, "ticket_frequencies").n.sum() == len(train)
     assert stored(tmp_path, "sex_by_survival").query("kind == 'total'").n.tolist() == [len(train)]
 
 
 def test_bootstrap_intervals_are_near_the_binomial_quantiles(spark, odd_source, train):
     intervals = local(jobs.passenger_survival_intervals(spark, odd_source), "embarked", "pclass", "sex")
-    assert intervals.rate.tolist() == pytest.approx(train.groupby(["embarked", "pclass", "sex"]).survived.mean().tolist())
+    np.testing.assert_allclose(intervals.rate, train.groupby(["embarked", "pclass", "sex"]).survived.mean())
     for n, rate, lo, hi in intervals[["n", "rate", "lo", "hi"]].itertuples(index=False):
         cumulative = np.cumsum([math.comb(n, k) * rate**k * (1 - rate) ** (n - k) for k in range(n + 1)])
         assert [lo * n, hi * n] == pytest.approx(np.searchsorted(cumulative, [0.025, 0.975]), abs=1.01)
@@ -92,7 +92,8 @@ def test_stacking_features_follow_their_rules(spark, odd_source, train, unlabell
 
 def test_logistic_regression_reaches_the_optimum(spark, odd_source, tmp_path, train, unlabelled):
     scored = local(jobs.passenger_logistic_regression(spark, odd_source, str(tmp_path)), "passengerid")
-    x, coefficients, penalty = np.column_stack([basic_features(train), np.ones(len(train))]), np.zeros(7), np.diag([1] * 6 + [0])
+    x = np.column_stack([basic_features(train), np.ones(len(train))])
+    coefficients, penalty = np.zeros(7), np.diag([1] * 6 + [0])
     for _ in range(30):
         chances = 1 / (1 + np.exp(-x @ coefficients))
         gradient = x.T @ (chances - train.survived) + penalty @ coefficients
@@ -161,7 +162,7 @@ def test_model_comparison(spark, odd_source, tmp_path, train, good_accuracy):
     folds = local(jobs.passenger_model_comparison(spark, odd_source, str(tmp_path)), "model", "fold")
     assert folds.positives.tolist() == [part.sum() for part in np.array_split(train.survived.to_numpy(), 10)] * 7
     assert (folds.cv_mean > good_accuracy).all()
-    np.testing.assert_allclose(folds.cv_std, folds.groupby("model").accuracy.transform(lambda scores: scores.std(ddof=0)))
+    np.testing.assert_allclose(folds.cv_std, folds.groupby("model").accuracy.transform("std", ddof=0))
     assert stored(tmp_path, "holdout_accuracy").n.tolist() == [math.ceil(0.3 * len(train))] * 7
     assert stored(tmp_path, "confusion_matrices").n.sum() == 7 * len(train)
     assert stored(tmp_path, "leaderboard").sort_values("place").cv_mean.is_monotonic_decreasing
@@ -172,8 +173,10 @@ def test_ensemble_comparison(spark, odd_source, tmp_path, train, good_accuracy):
     accuracies = predictions.eval("predicted == survived").groupby(predictions.model).mean()
     assert len(predictions) == 6 * len(train) and (accuracies > good_accuracy).all()
     features = local(jobs.passenger_banded_features(spark, odd_source)).drop(columns="survived")
-    assert predictions.merge(features).groupby(["model", "fold", *features.columns[1:]]).probability.nunique().max() == 1
-    assert len(stored(tmp_path, "mean_accuracy")) == 6 and stored(tmp_path, "adaboost_confusion_matrix").n.sum() == len(train)
+    alike = predictions.merge(features).groupby(["model", "fold", *features.columns[1:]])
+    assert alike.probability.nunique().max() == 1
+    assert len(stored(tmp_path, "mean_accuracy")) == 6
+    assert stored(tmp_path, "adaboost_confusion_matrix").n.sum() == len(train)
 
 
 def test_importance_finds_the_planted_features(spark, odd_source):
@@ -197,17 +200,18 @@ def test_grid_search_marks_and_refits_the_best_setting(spark, odd_source, tmp_pa
     assert (stored(tmp_path, "probabilities").split == "train").sum() == best.n
 
 
-def first_and_last(searches, cheap):
-    """The same searches over the two ends of one setting each, and one value of the others."""
+def first_and_last(searches, varied):
+    """The same searches over both ends of the varied settings, and the first value of the others."""
     grids = {
-        name: {key: [values[0], values[-1]] if key in cheap else [values[0]] for key, values in grid.items()}
+        name: {key: [values[0], values[-1]] if key in varied else [values[0]] for key, values in grid.items()}
         for name, (_, grid) in searches.items()
     }
     return {name: (learner, grids[name]) for name, (learner, _) in searches.items()}
 
 
 def test_banded_tuning(spark, odd_source, good_accuracy):
-    trials = local(jobs.passenger_banded_tuning(spark, odd_source, first_and_last(BANDED_SEARCHES, {"c", "trees", "rate"})))
+    searches = first_and_last(BANDED_SEARCHES, {"c", "trees", "rate"})
+    trials = local(jobs.passenger_banded_tuning(spark, odd_source, searches))
     best = trials[trials.best].set_index("model").cv_mean.sort_index()
     assert len(trials) == 8 and best.equals(trials.groupby("model").cv_mean.max()) and (best > good_accuracy).all()
 

@@ -64,10 +64,12 @@ def test_scenes_survive_a_json_round_trip(spark, odd_source, tmp_path):
 
 
 def test_a_rerun_replaces_its_own_outputs_only(spark, tmp_path):
-    (tmp_path / "keep.txt").write_text("not an output")
+    (tmp_path / "notes").write_text("not an output")
     for rows in (5, 2):
         Outputs(spark, str(tmp_path)).table("t", spark.range(rows).selectExpr("id", "id AS part"), ["part"])
-    assert len(stored(tmp_path, "t")) == 2 and (tmp_path / "keep.txt").exists()
+    with pytest.raises(FileExistsError):
+        Outputs(spark, str(tmp_path)).table("notes", spark.range(1))
+    assert len(stored(tmp_path, "t")) == 2 and (tmp_path / "notes").read_text() == "not an output"
 
 
 def test_removing_repeats_reads_only_the_needed_columns(spark, odd_source):

@@ -68,7 +68,7 @@ def test_shared_passes_give_the_same_models_as_side_by_side_fits(spark, table):
 
 
 def test_no_label_reaches_the_scores_of_its_own_fold(table):
-    learners = {"forest": Forest(trees=5), "boosting": RegularisedBoosting(5), "logistic": Logistic(), "knn": Neighbours()}
+    learners = {"forest": Forest(5), "boosting": RegularisedBoosting(5), "logistic": Logistic(), "knn": Neighbours()}
     flipped = table.withColumn("y", F.expr("IF(fold = 0, 1 - y, y)"))
     same = np.isclose(row_scores(table, learners), row_scores(flipped, learners))
     assert same[FOLD == 0].all() and not same[FOLD != 0].all(axis=0).any()
