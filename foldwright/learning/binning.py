@@ -64,8 +64,8 @@ class Binning:
 
     def apply(self, features: np.ndarray) -> np.ndarray:
         """Bin a matrix in which NaN stands for null. Cuts lie halfway between the kept values."""
-        widest = max(map(len, self.values), default=0)
-        binned = np.empty((len(features), len(self.values)), dtype=np.min_scalar_type(widest))
+        features, widest = np.asfortranarray(features), max(map(len, self.values), default=0)
+        binned = np.empty((len(features), len(self.values)), dtype=np.min_scalar_type(widest), order="F")
         for column, (feature, values) in enumerate(zip(self.feature_of_column, self.values)):
             filled = np.where(np.isnan(features[:, feature]), self.null_values[column], features[:, feature])
             binned[:, column] = np.searchsorted((values[:-1] + values[1:]) / 2, filled)

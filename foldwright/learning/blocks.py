@@ -14,42 +14,59 @@ from pyspark.sql import functions as F
 
 from foldwright.arrow import to_lists, to_matrix
 from foldwright.learning.binning import Binning
-from foldwright.learning.cases import Cases, Fit
+from foldwright.learning.cases import UNLABELLED, Cases, Fit
 from foldwright.learning.learners import Model, Rows, Space
+from foldwright.session import values_per_block
 from foldwright.workspace import checkpoint, ship_package
 
-VALUES_PER_BLOCK = "spark.foldwright.valuesPerBlock"
+_BLOCKS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
 class Block:
-    """The distinct feature rows ``x`` of some cases, and each case's ``row`` in it, part, label and weight."""
+    """The distinct features ``x`` and labels ``y`` of some cases, and each case's ``row`` there, part and weight.
+
+    Binned features are stored column by column, as trees read them.
+    """
 
     number: int
     x: np.ndarray
+    y: np.ndarray
     row: np.ndarray
     part: np.ndarray
-    label: np.ndarray
     weight: np.ndarray
     case: pa.Array
 
-    def rows(self, parts: Iterable[int], classes: int) -> Rows:
-        """The cases of some parts, merged where their features and label are equal."""
-        chosen = np.isin(self.part, list(parts))
-        counts = np.bincount(self.row[chosen] * classes + self.label[chosen], self.weight[chosen])
-        present = np.flatnonzero(counts)
-        return Rows(self.number, self.x[present // classes], present % classes, counts[present].astype(float))
+    @classmethod
+    def of(cls, number: int, cases: pa.Table, binning: Binning | None) -> Block:
+        """Rows are ordered by their values alone, so random draws over them repeat in every run."""
+        features, labels = to_matrix(cases["features"]), cases["label"].to_numpy()
+        x = binning.apply(features) if binning else features
+        records = np.hstack([np.ascontiguousarray(x).view(np.uint8), labels[:, None].view(np.uint8)])
+        _, first, row = np.unique(records.view(f"V{records.shape[1]}").ravel(), return_index=True, return_inverse=True)
+        x = np.asarray(x[first], order="F" if binning else "C")
+        per_case = cases["part"].to_numpy(), cases["weight"].to_numpy(), cases["case"].combine_chunks()
+        return cls(number, x, labels[first], row.astype(np.int32), *per_case)
+
+    def rows(self, parts: Iterable[int]) -> Rows:
+        """The rows of some parts. If they are most of the block, the others stay in with weight 0 to save a copy."""
+        weights = np.bincount(self.row, self.weight * np.isin(self.part, list(parts)), len(self.y))
+        present = np.flatnonzero(weights)
+        if 4 * len(present) > 3 * len(weights):
+            return Rows(self.number, self.x, self.y, weights)
+        x = np.asarray(self.x[present], order="F" if np.isfortran(self.x) else "C")
+        return Rows(self.number, x, self.y[present], weights[present])
 
     def scores(self, job: int, fit: Fit, model: Model) -> pa.RecordBatch:
-        """Score a fit's cases. Equal features are scored once, so their scores are exactly equal."""
+        """The model's scores for the cases that a fit scores."""
         chosen = np.flatnonzero(np.isin(self.part, list(fit.score)))
         distinct, place = np.unique(self.row[chosen], return_inverse=True)
-        scores = model.predict(self.x[distinct])[place] if len(chosen) else np.empty((0, 1))
+        scores = model.predict(np.asfortranarray(self.x[distinct]))[place] if len(chosen) else np.empty((0, 1))
         columns = {
             "job": np.full(len(chosen), job, dtype=np.int32),
             "case": self.case.take(chosen),
             "part": self.part[chosen],
-            "label": self.label[chosen],
+            "label": self.y[self.row[chosen]],
             "weight": self.weight[chosen],
             "scores": to_lists(scores.astype(float)),
             "note": pa.nulls(len(chosen), pa.binary()),
@@ -59,41 +76,46 @@ class Block:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A checkpointed table with one ``block`` per row.
+    """A checkpointed table with one ``block`` and its ``number`` per row. The first ``labelled`` are for training.
 
     Pooled cases are dealt out by their features, which keeps equal ones together. Unpooled cases go by their key,
     as any number of them may be equal.
     """
 
     table: DataFrame
-    count: int
+    labelled: int
     size_in_bytes: int
     space: Space
     score_schema: str
 
     @classmethod
     def pack(cls, cases: Cases, bins: int | None) -> Blocks:
+        if not cases.labelled:
+            raise ValueError("there are no labelled rows to learn from")
         spark = cases.table.sparkSession
         ship_package(spark)
         binning = Binning.fit(cases, bins) if bins else None
-        count = max(1, math.ceil(cases.count * len(cases.names) / int(spark.conf.get(VALUES_PER_BLOCK, "2500000"))))
+        cases_per_block = values_per_block(spark) / len(cases.names)
+        labelled = math.ceil(cases.labelled / cases_per_block)
+        unlabelled = math.ceil((cases.count - cases.labelled) / cases_per_block)
 
         def pack_block(key: tuple, table: pa.Table) -> pa.Table:
-            features = to_matrix(table["features"])
-            x, row = _distinct_rows(binning.apply(features) if binning else features)
-            columns = [table[name].to_numpy() for name in ("part", "label", "weight")]
-            block = Block(key[0].as_py(), x, row, *columns, table["case"].combine_chunks())
-            return pa.table({"block": [pickle.dumps(block)]})
-
-        dealt_by = F.xxhash64("features" if cases.pooled else "case")
-        dealt = cases.table.withColumn("number", F.pmod(dealt_by, F.lit(count)).cast("int"))
-        tasks = min(count, max(spark.sparkContext.defaultParallelism, count // 16))
-        grouped = dealt.repartitionById(tasks, "number").groupBy("number")
-        table = checkpoint(grouped.applyInArrow(pack_block, "block binary"))
-        size = table.select(F.sum(F.octet_length("block"))).first()[0] or 0
+            return pa.table({"number": key, "block": [pickle.dumps(Block.of(key[0].as_py(), table, binning))]})
+
+        lot = F.xxhash64("features" if cases.pooled else "case")
+        number = F.when(F.col("part") != UNLABELLED, F.pmod(lot, F.lit(labelled)))
+        number = number.otherwise(labelled + F.pmod(lot, F.lit(unlabelled or 1))).cast("int")
+        tasks = min(labelled + unlabelled, max(spark.sparkContext.defaultParallelism, labelled // _BLOCKS_PER_TASK))
+        dealt = cases.table.withColumn("number", number).repartitionById(tasks, "number")
+        table = checkpoint(dealt.groupBy("number").applyInArrow(pack_block, "number int, block binary"))
+        size = table.select(F.sum(F.octet_length("block"))).first()[0]
         case_type = dict(cases.table.dtypes)["case"]
         schema = f"job int, case {case_type}, part int, label int, weight bigint, scores array<double>, note binary"
-        return cls(table, count, size, Space(len(cases.names), cases.classes, binning), schema)
+        return cls(table, labelled, size, Space(len(cases.names), cases.classes, binning), schema)
+
+    @property
+    def for_training(self) -> DataFrame:
+        return self.table.where(F.col("number") < self.labelled).select("block")
 
 
 def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Block, pa.RecordBatch]]:
@@ -101,12 +123,3 @@ def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Block, pa.Reco
     for batch in batches:
         for place in range(len(batch)):
             yield pickle.loads(batch["block"][place].as_buffer()), batch.slice(place, 1)
-
-
-def _distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows in an order that depends only on their values, and each row's place among them."""
-    if not matrix.shape[1]:
-        return matrix[:1], np.zeros(len(matrix), dtype=np.int32)
-    as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
-    _, first, place = np.unique(as_bytes, return_index=True, return_inverse=True)
-    return matrix[first], place.astype(np.int32)

@@ -43,7 +43,8 @@ def _derivatives(class_weights: np.ndarray, row_share: float, seed: tuple, rows:
 
 
 def _drawn_counts(counts: np.ndarray, share: float, random: np.random.Generator) -> np.ndarray:
-    drawn, pooled = (random.random(len(counts)) < share).astype(float), counts > 1
+    drawn, single, pooled = np.zeros(len(counts)), np.flatnonzero(counts == 1), np.flatnonzero(counts > 1)
+    drawn[single] = random.random(len(single)) < share
     drawn[pooled] = random.binomial(counts[pooled].astype(np.int64), share)
     return drawn
 

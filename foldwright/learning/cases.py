@@ -43,6 +43,7 @@ class Cases:
     names: Sequence[str]
     classes: int
     count: int
+    labelled: int
     pooled: bool
 
     @classmethod
@@ -75,10 +76,12 @@ class Cases:
         else:
             table = rows.selectExpr("features", "part", "label", f"{key} AS case", "1L AS weight")
         table = checkpoint(table)
-        count, strays = table.select(F.count("*"), F.count_if(~F.col("label").between(UNLABELLED, classes - 1))).first()
-        if strays:
+        count, labelled, valid = table.selectExpr(
+            "count(*)", f"count_if(part != {UNLABELLED})", f"count_if(label BETWEEN 0 AND {classes - 1})"
+        ).first()
+        if valid != labelled:
             raise ValueError(f"labels must be null or from 0 to {classes - 1}")
-        return cls(rows, table, key, list(names), classes, count, pooled)
+        return cls(rows, table, key, list(names), classes, count, labelled, pooled)
 
     def check_complete(self) -> None:
         """Raise if any feature is null. Of the learners, only trees can do without a value."""

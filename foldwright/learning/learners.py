@@ -24,7 +24,7 @@ class TableLearner(ABC):
 
 @dataclass
 class Rows:
-    """One block's share of a fit's training data: features ``x``, labels ``y`` and row counts ``w``.
+    """One block's share of a fit's training data: features ``x``, labels ``y`` and row counts ``w``, maybe 0.
 
     ``margin`` is the sum of everything added so far by :class:`AddToMargin`. ``cache`` may be emptied between
     any two requests.

@@ -17,7 +17,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ from foldwright.operators.frames import union_all
 from foldwright.session import small_table_bytes
 from foldwright.workspace import ScratchFolder, checkpoint
 
-_ADDITIONS_BETWEEN_SAVES = 10
+_ADDITIONS_BETWEEN_SAVES = 12
 
 Note = Callable[[Model], Any]
 
@@ -41,7 +41,7 @@ class Job(NamedTuple):
 
 def run_jobs(blocks: Blocks, jobs: Sequence[Job], note: Note | None = None) -> tuple[DataFrame, dict[int, Any]]:
     """Train and score every job. Returns the scores by ``job`` number, and what ``note`` says of each model."""
-    enough_fits = 2 * len(jobs) >= blocks.count
+    enough_fits = 2 * len(jobs) >= blocks.labelled
     if enough_fits and blocks.size_in_bytes <= small_table_bytes(blocks.table.sparkSession):
         return _run_side_by_side(blocks, jobs, note)
     scores, notes = [], {}
@@ -68,12 +68,11 @@ class _Margins(NamedTuple):
 
     fits: Mapping[int, Fit]
     additions: Mapping[int, list[AddToMargin]]
-    classes: int
 
     def restore(self, block: Block, stored: pa.RecordBatch) -> Iterator[tuple[int, Rows]]:
         saved = pickle.loads(stored["margins"][0].as_buffer()) if "margins" in stored.column_names else {}
         for number, additions in self.additions.items():
-            rows = block.rows(self.fits[number].train, self.classes)
+            rows = block.rows(self.fits[number].train)
             rows.margin = saved.get(number, 0.0)
             for addition in additions:
                 rows.margin = rows.margin + addition.of(rows)
@@ -83,8 +82,8 @@ class _Margins(NamedTuple):
 def _train_in_shared_passes(blocks: Blocks, jobs: Mapping[int, Job]) -> dict[int, Model]:
     """Advance all fits in step. Tasks keep no state, so a lost one is simply run again."""
     trainings = {number: job.learner.train(blocks.space) for number, job in jobs.items()}
-    margins = _Margins({n: job.fit for n, job in jobs.items()}, {n: [] for n in jobs}, blocks.space.classes)
-    table, folder, answers, models = blocks.table, None, dict.fromkeys(jobs), {}
+    margins = _Margins({n: job.fit for n, job in jobs.items()}, {n: [] for n in jobs})
+    table, folder, answers, models = blocks.for_training, None, dict.fromkeys(jobs), {}
     while answers:
         requests = {}
         for number, answer in answers.items():
@@ -102,7 +101,7 @@ def _train_in_shared_passes(blocks: Blocks, jobs: Mapping[int, Job]) -> dict[int
             margins = margins._replace(additions={number: [] for number in margins.additions})
             if outdated:
                 outdated.discard()
-        answers = add_up(_partial_totals(table, margins, requests), blocks.count) if requests else {}
+        answers = add_up(_partial_totals(table, margins, requests), blocks.labelled) if requests else {}
     if folder:
         folder.discard()
     return models
@@ -138,13 +137,15 @@ def _score(blocks: Blocks, jobs: Mapping[int, Job], models: Mapping[int, Model])
 
 
 def _run_side_by_side(blocks: Blocks, jobs: Sequence[Job], note: Note | None) -> tuple[DataFrame, dict[int, Any]]:
-    lanes, space = min(len(jobs), blocks.table.sparkSession.sparkContext.defaultParallelism), blocks.space
+    lanes = min(len(jobs), blocks.table.sparkSession.sparkContext.defaultParallelism)
+    space, labelled = blocks.space, blocks.labelled
 
-    def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run_lane(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = sorted((block for block, _ in unpacked(batches)), key=lambda block: block.number)
-        for number in range(TaskContext.get().partitionId(), len(jobs), lanes) if table else ():
+        for number in range(key[0].as_py(), len(jobs), lanes):
             learner, fit = jobs[number]
-            model = train_on(learner.train(space), [block.rows(fit.train, space.classes) for block in table])
+            rows = [block.rows(fit.train) for block in table if block.number < labelled]
+            model = train_on(learner.train(space), rows)
             for block in table:
                 scores = block.scores(number, fit, model)
                 yield scores
@@ -153,7 +154,8 @@ def _run_side_by_side(blocks: Blocks, jobs: Sequence[Job], note: Note | None) ->
                 yield pa.RecordBatch.from_pylist([noted], scores.schema)
 
     copies = blocks.table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    results = checkpoint(copies.repartitionById(lanes, "lane").mapInArrow(run_lane, blocks.score_schema))
+    by_lane = copies.repartitionById(lanes, "lane").groupBy("lane")
+    results = checkpoint(by_lane.applyInArrow(run_lane, blocks.score_schema))
     noted = results.where("note IS NOT NULL").select("job", "note").collect() if note else []
     return results.where("note IS NULL").drop("note"), {number: pickle.loads(payload) for number, payload in noted}
 

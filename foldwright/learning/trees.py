@@ -22,6 +22,7 @@ _SMALLEST_SHARE = 2.0**-15
 # Sums are found by subtraction, so a weight below this share of the whole counts as none.
 _NOISE = 1e-10
 _TIE = 0.5e-12
+_FEW_NODES = 64
 _ADDITIONS_AT_ONCE = 2048
 
 Targets = Callable[[Rows], np.ndarray]
@@ -94,15 +95,20 @@ class Trees:
         return self.left != np.arange(len(self.left))
 
     def leaves(self, x: np.ndarray) -> np.ndarray:
-        """Each tree's leaf for each row."""
-        left, column, cells = self.left.astype(np.intp), self.column.astype(np.intp), x.ravel()
-        node, start = np.arange(self.count).repeat(len(x)), np.tile(np.arange(len(x)) * x.shape[1], self.count)
-        moving = slice(None)
+        """Each tree's leaf for each row. For a few splits it is quickest to compare whole columns."""
+        if len(self.left) <= _FEW_NODES:
+            node = np.arange(self.count, dtype=np.uint8)[:, None].repeat(len(x), axis=1)
+            for split in self.is_split.nonzero()[0].tolist():
+                goes_right = (x[:, self.column[split]] > int(self.threshold[split])).view(np.uint8)
+                node += (node == split).view(np.uint8) * (goes_right + int(self.left[split] - split))
+            return node
+        left, start, cells = self.left.astype(np.intp), self.column.astype(np.intp) * len(x), x.ravel("F")
+        node, row, moving = np.arange(self.count).repeat(len(x)), np.tile(np.arange(len(x)), self.count), slice(None)
         for level in range(self.depth):
             if level and level % 8 == 0:
                 moving = np.flatnonzero(left[node] != node)
             at = node[moving]
-            node[moving] = left[at] + (cells[start[moving] + column[at]] > self.threshold[at])
+            node[moving] = left[at] + (cells[start[at] + row[moving]] > self.threshold[at])
         return node.reshape(self.count, len(x))
 
     def leaves_of(self, rows: Rows) -> np.ndarray:
@@ -248,7 +254,7 @@ def _histograms(binning: Binning, targets: Targets, seed: tuple, levels: Sequenc
         if left.min(initial=0) < 0:
             (going,) = (left >= 0).nonzero()
             sums, row, node, left = sums[going], row[going], node[going], left[going]
-        node = left + (rows.x.ravel()[row * rows.x.shape[1] + level.column[node]] > level.threshold[node])
+        node = left + (rows.x.ravel("F")[(level.column * len(rows.x))[node] + row] > level.threshold[node])
     rows.cache.update(seed=seed, descent=(sums, row, node, nodes, len(levels)))
 
     if levels:
@@ -273,7 +279,10 @@ def _occupied_places(x: np.ndarray, binning: Binning) -> np.ndarray:
     Lowest bins are never needed, so with sparse indicators a row has far fewer places than there are features.
     """
     bins, place_type = x.T[binning.usable], np.min_scalar_type(len(binning.column_of_cut))
-    places = (bins + binning.first_cut[binning.usable, None].astype(place_type)) * (bins > 0)
-    if 2 * np.count_nonzero(bins) < bins.size:
-        places = np.sort(places.T.astype(np.int32, order="C")).T
-    return places[places.any(axis=1)].astype(place_type, order="C")
+    places, occupied = bins.astype(place_type), bins > 0
+    places += binning.first_cut[binning.usable, None].astype(place_type)
+    places *= occupied
+    if 2 * np.count_nonzero(occupied) >= bins.size:
+        return places
+    places = np.sort(places.T.astype(np.int32, order="C")).T
+    return places[len(places) - occupied.sum(axis=0).max() :].astype(place_type, order="C")

@@ -73,8 +73,6 @@ class Classifier:
 
     @classmethod
     def fit(cls, cases: Cases, learner: SummingLearner, parts: Sequence[int] = (0,)) -> Classifier:
-        if not cases.count:
-            raise ValueError("there are no rows to learn from")
         blocks = Blocks.pack(cases, learner.bins)
         _, models = run_jobs(blocks, [Job(learner, Fit(parts))], note=lambda model: model)
         return cls(models[0], blocks.space.binning)

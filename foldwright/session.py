@@ -1,4 +1,4 @@
-"""Session defaults and the two size settings that switch operators between strategies."""
+"""Session defaults and the size settings that switch operators between strategies."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.foldwright.rowsPerTask"
 SMALL_TABLE_BYTES = "spark.foldwright.smallTableBytes"
+VALUES_PER_BLOCK = "spark.foldwright.valuesPerBlock"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -38,3 +39,8 @@ def rows_per_task(spark: SparkSession) -> int:
 def small_table_bytes(spark: SparkSession) -> int:
     """Measured size up to which a lookup or count table may be copied to every task that needs it."""
     return int(spark.conf.get(SMALL_TABLE_BYTES, str(32 << 20)))
+
+
+def values_per_block(spark: SparkSession) -> int:
+    """How many feature values are packed into one matrix for training."""
+    return int(spark.conf.get(VALUES_PER_BLOCK, "2000000"))

@@ -5,8 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from foldwright.learning.blocks import VALUES_PER_BLOCK
-from foldwright.session import ROWS_PER_TASK, SMALL_TABLE_BYTES, build_session
+from foldwright.session import ROWS_PER_TASK, SMALL_TABLE_BYTES, VALUES_PER_BLOCK, build_session
 from tests import made_up
 from tests.support import settings
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from foldwright.learning.adaboost import AdaBoost
 from foldwright.learning.binning import Binning
-from foldwright.learning.blocks import VALUES_PER_BLOCK
 from foldwright.learning.boosting import GradientBoosting, RegularisedBoosting
 from foldwright.learning.cases import Cases, fold_fits
 from foldwright.learning.dense_network import DenseNetwork
@@ -20,7 +19,7 @@ from foldwright.learning.neighbour_votes import BaggedNeighbours, Neighbours
 from foldwright.learning.tuning import grid_search, learning_curves
 from foldwright.learning.validation import Classifier, cross_fit, fold_report
 from foldwright.operators.frames import local_table
-from foldwright.session import SMALL_TABLE_BYTES
+from foldwright.session import SMALL_TABLE_BYTES, VALUES_PER_BLOCK
 from tests.support import auc, local, settings
 
 RANDOM = np.random.default_rng(0)
@@ -54,7 +53,7 @@ def test_shared_passes_give_the_same_models_as_side_by_side_fits(spark, table):
         "extra_trees": extra_trees(trees=5, depth=3),
         "adaboost": AdaBoost(rounds=4),
         "boosting": GradientBoosting(rounds=3, depth=2),
-        "past_two_saves": RegularisedBoosting(rounds=22, depth=2, row_share=0.8, column_share=0.7),
+        "past_two_saves": RegularisedBoosting(rounds=25, depth=2, row_share=0.8, column_share=0.7),
         "logistic": Logistic(),
         "svm": SupportVectors(waves=10),
         "naive_bayes": NaiveBayes(),
