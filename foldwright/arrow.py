@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from foldwright.workspace import checkpoint
 
 PARTIAL_SUMS = "key int, origin int, array binary"
-_FAN_IN = 32
+_WIDEST_FAN_IN = 32
+_BYTES_RECEIVED = 256 << 20
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -49,11 +50,13 @@ def partial_sums(origin: int, arrays: Mapping[int, np.ndarray]) -> pa.RecordBatc
     return pa.record_batch(columns)
 
 
-def add_up(partials: DataFrame, origins: int | None = None) -> dict[int, np.ndarray]:
-    """Sum the tasks' arrays per key in a tree, so that no process receives more than 32 arrays of one key.
+def add_up(partials: DataFrame, origins: int | None = None, bytes_each: int = 0) -> dict[int, np.ndarray]:
+    """Sum the tasks' arrays per key in a tree, so that no process receives the arrays of more than 32 tasks.
 
-    Passing the number of ``origins``, where it is known, saves counting them.
+    Passing the number of ``origins`` saves counting them. ``bytes_each`` estimates what one task sends; the
+    larger that is, the narrower the tree.
     """
+    fan_in = min(max(_BYTES_RECEIVED // (bytes_each + 1), 2), _WIDEST_FAN_IN)
 
     def add_group(group: tuple, table: pa.Table) -> pa.Table:
         return pa.Table.from_batches([partial_sums(group[1].as_py(), _sum_by_key(table))])
@@ -61,9 +64,9 @@ def add_up(partials: DataFrame, origins: int | None = None) -> dict[int, np.ndar
     if origins is None:
         partials = checkpoint(partials)
         origins = partials.select(F.max("origin") + 1).first()[0] or 0
-    while origins > _FAN_IN:
-        branches = partials.withColumn("branch", F.expr(f"origin DIV {_FAN_IN}"))
-        origins = math.ceil(origins / _FAN_IN)
+    while origins > fan_in:
+        branches = partials.withColumn("branch", F.expr(f"origin DIV {fan_in}"))
+        origins = math.ceil(origins / fan_in)
         partials = branches.groupBy("key", "branch").applyInArrow(add_group, PARTIAL_SUMS)
     return _sum_by_key(partials.toArrow())
 

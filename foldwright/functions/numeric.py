@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -22,20 +22,23 @@ def none_set(flags: Sequence[str]) -> Column:
     return flag(reduce(and_, [F.col(name) == 0 for name in flags]))
 
 
+def first_match(branches: Iterable[tuple[Column, object]], default: object) -> Column:
+    """The result of the first condition that holds, or the default; there may be no branches at all."""
+    result = None
+    for condition, value in branches:
+        result = F.when(condition, value) if result is None else result.when(condition, value)
+    return F.lit(default) if result is None else result.otherwise(default)
+
+
 def band(value: Column, edges: Sequence[float]) -> Column:
     """The number of ascending edges strictly below a value, so bands are closed on the right. Null stays null."""
-    result = F.when(value.isNull(), F.lit(None).cast("int"))
-    for number, edge in enumerate(edges):
-        result = result.when(value <= edge, number)
-    return result.otherwise(len(edges))
+    bands = [(value <= edge, number) for number, edge in enumerate(edges)]
+    return first_match([*bands, (value.isNotNull(), len(edges))], None)
 
 
 def recode(value: Column, codes: Mapping[object, Sequence[object]], default: object = None) -> Column:
     """Replace listed values by their code. Pass the column itself as ``default`` to keep the other values."""
-    result = F.when(F.lit(False), default)
-    for code, values in codes.items():
-        result = result.when(value.isin(*values), code)
-    return result.otherwise(default)
+    return first_match([(value.isin(*values), code) for code, values in codes.items()], default)
 
 
 def log_or_zero(value: Column) -> Column:

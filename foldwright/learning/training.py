@@ -30,6 +30,7 @@ from foldwright.session import small_table_bytes
 from foldwright.workspace import ScratchFolder, checkpoint
 
 _ADDITIONS_BETWEEN_SAVES = 12
+_LANES_PER_CORE = 3
 
 Note = Callable[[Model], Any]
 
@@ -41,8 +42,7 @@ class Job(NamedTuple):
 
 def run_jobs(blocks: Blocks, jobs: Sequence[Job], note: Note | None = None) -> tuple[DataFrame, dict[int, Any]]:
     """Train and score every job. Returns the scores by ``job`` number, and what ``note`` says of each model."""
-    enough_fits = 2 * len(jobs) >= blocks.labelled
-    if enough_fits and blocks.size_in_bytes <= small_table_bytes(blocks.table.sparkSession):
+    if blocks.size_in_bytes <= small_table_bytes(blocks.table.sparkSession):
         return _run_side_by_side(blocks, jobs, note)
     scores, notes = [], {}
     for wave in _waves(jobs):
@@ -101,7 +101,9 @@ def _train_in_shared_passes(blocks: Blocks, jobs: Mapping[int, Job]) -> dict[int
             margins = margins._replace(additions={number: [] for number in margins.additions})
             if outdated:
                 outdated.discard()
-        answers = add_up(_partial_totals(table, margins, requests), blocks.labelled) if requests else {}
+        # From one level of a tree to the next, the sums can at most double in size.
+        size = 2 * sum(answer.nbytes for answer in answers.values() if answer is not None)
+        answers = add_up(_partial_totals(table, margins, requests), blocks.labelled, size) if requests else {}
     if folder:
         folder.discard()
     return models
@@ -137,7 +139,7 @@ def _score(blocks: Blocks, jobs: Mapping[int, Job], models: Mapping[int, Model])
 
 
 def _run_side_by_side(blocks: Blocks, jobs: Sequence[Job], note: Note | None) -> tuple[DataFrame, dict[int, Any]]:
-    lanes = min(len(jobs), blocks.table.sparkSession.sparkContext.defaultParallelism)
+    lanes = min(len(jobs), _LANES_PER_CORE * blocks.table.sparkSession.sparkContext.defaultParallelism)
     space, labelled = blocks.space, blocks.labelled
 
     def run_lane(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -69,7 +69,8 @@ def _attach_by_level(frame: DataFrame, levels: Lookup, names: Mapping[str, str],
     for column, name in names.items():
         own = levels.table.where(F.col("column_name") == column)
         own = own.select(F.col("value").alias(column), F.col("code").alias(name))
-        frame = Lookup(own, levels.small).attach(frame, [column], row_key)
+        lookup = Lookup(own, small=True) if levels.small else Lookup.of_stored(own)
+        frame = lookup.attach(frame, [column], row_key)
     return frame
 
 

@@ -67,8 +67,11 @@ def by_column(frame: DataFrame, columns: Sequence[str]) -> GroupedData:
 
 
 def _exploded(frame: DataFrame) -> DataFrame:
-    """The array is a column of its own, as Spark compiles a wide projection but interprets a wide generator."""
-    return frame.selectExpr("*", "posexplode(_values) AS (position, value)").drop("_values")
+    """Explode an array that was computed beforehand: Spark compiles a wide projection but interprets a wide generator.
+
+    The arrays are never empty; the outer form only keeps Spark from computing them twice to make sure.
+    """
+    return frame.selectExpr("*", "posexplode_outer(_values) AS (position, value)").drop("_values")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

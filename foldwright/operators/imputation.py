@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwright.functions.numeric import finite_or
 from foldwright.functions.randomness import random_integer
 from foldwright.functions.sql_text import literal, quoted
 from foldwright.operators.frames import local_table, with_expressions
@@ -18,6 +19,11 @@ from foldwright.operators.summaries import describe
 from foldwright.workspace import concurrently
 
 
+def non_finite_to_null(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn NaN and infinite values into null, which is the only gap that the operators know."""
+    return frame.withColumns({name: finite_or(F.col(quoted(name)), None) for name in columns})
+
+
 def marker_to_null(frame: DataFrame, columns: Sequence[str], marker: int | None) -> DataFrame:
     """Turn a number that stands for a missing value into null."""
     if marker is None:

@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwright.functions.numeric import first_match
 from foldwright.functions.randomness import shuffle_key
 from foldwright.operators.ordering import keys_at_ranks, running_totals
 
@@ -32,13 +33,13 @@ def runs(
     """
     order = F.col(key) if seed is None else shuffle_key(seed, F.col(key).cast("bigint"))
     stratum = F.col(stratify) if stratify else F.lit(0)
-    result = F.when(F.lit(False), 0)
-    for value, first_keys in keys_at_ranks(frame, order, stratum, starts).items():
-        run = F.when(F.lit(False), 0)
-        for number, first_key in enumerate(first_keys):
-            run = run.when(order < first_key, number)
-        result = result.when(stratum.eqNullSafe(value), run.otherwise(len(first_keys)))
-    return result.otherwise(0)
+    by_stratum = {
+        value: first_match([(order < first, number) for number, first in enumerate(first_keys)], len(first_keys))
+        for value, first_keys in keys_at_ranks(frame, order, stratum, starts).items()
+    }
+    if not stratify:
+        return by_stratum.get(0, F.lit(0))
+    return first_match([(stratum.eqNullSafe(value), run) for value, run in by_stratum.items()], 0)
 
 
 def folds(frame: DataFrame, key: str, count: int, stratify: str | None = None, seed: str | None = None) -> Column:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.functions.numeric import finite_or, sigmoid
+from foldwright.functions.numeric import sigmoid
 from foldwright.learning.adaboost import AdaBoost
-from foldwright.learning.cases import Cases, fold_fits
+from foldwright.learning.cases import Cases, Fit, fold_fits
 from foldwright.learning.gaussian import LinearDiscriminant, NaiveBayes
-from foldwright.learning.linear import LinearModel, Logistic
+from foldwright.learning.linear import Logistic
 from foldwright.learning.validation import Classifier, confusion_by_model, cross_fit, fold_report, predicted_label
-from foldwright.operators.frames import local_table
+from foldwright.operators.frames import local_table, vector_of
 from foldwright.plans.passengers.coding import BASIC_FEATURES, with_basic_features
 from foldwright.plans.passengers.splits import FOLDS, balanced_folds
 from foldwright.sources.outputs import Outputs
@@ -25,12 +25,8 @@ def _basic_cases(passengers: DataFrame, fold: Column | None = None) -> Cases:
     return Cases.of(with_basic_features(passengers), "passengerid", BASIC_FEATURES, "survived", fold)
 
 
-def _linear_scores(passengers: DataFrame, model: LinearModel) -> DataFrame:
-    *weights, intercept = model.coefficients.tolist()
-    margin = sum((weight * F.col(name) for weight, name in zip(weights, BASIC_FEATURES)), F.lit(intercept))
-    probability = finite_or(sigmoid(margin), None).alias("probability")
-    scored = with_basic_features(passengers).select("passengerid", probability)
-    return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
+def _with_label(scored: DataFrame) -> DataFrame:
+    return scored.selectExpr("passengerid", "probability", "int(probability > 0.5) AS predicted")
 
 
 def passenger_logistic_regression(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -43,13 +39,16 @@ def passenger_logistic_regression(spark: SparkSession, source: str, output: str
     terms = [(term, value, model.converged) for term, value in zip([*BASIC_FEATURES, "intercept"], model.coefficients)]
     coefficients = local_table(spark, terms, "term string, value double, converged boolean")
     Outputs(spark, output).table("coefficients", coefficients)
-    return _linear_scores(test, model)
+    *weights, intercept = model.coefficients.tolist()
+    margin = sum((weight * F.col(name) for weight, name in zip(weights, BASIC_FEATURES)), F.lit(intercept))
+    return _with_label(with_basic_features(test).withColumn("probability", sigmoid(margin)))
 
 
 def passenger_linear_discriminant(spark: SparkSession, source: str) -> DataFrame:
     """Classify the test passengers by the two classes' means and their pooled covariance."""
     train, test = read_pair(spark, source, "passengers")
-    return _linear_scores(test, Classifier.fit(_basic_cases(train), LinearDiscriminant()).model)
+    unscored = with_basic_features(test).withColumns({"features": vector_of(BASIC_FEATURES), "fit": F.lit(0)})
+    return _with_label(LinearDiscriminant().with_probability(unscored, _basic_cases(train), [Fit([0])]))
 
 
 def passenger_naive_bayes_cv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +9,13 @@ from foldwright.functions.numeric import log_or_zero
 from foldwright.functions.text import dotted_word
 from foldwright.operators.correlation import correlation_matrix
 from foldwright.operators.distributions import rates_below
-from foldwright.operators.frames import stack_splits, union_all
+from foldwright.operators.frames import stack_splits, tagged_union
 from foldwright.operators.profiling import crosstab, describe_categories, missing_profile, null_patterns, ranked_values
 from foldwright.operators.summaries import describe, moments, value_counts
 from foldwright.plans.passengers.coding import is_female, relatives
 from foldwright.plans.passengers.features import BANDED_FEATURES, passenger_banded_features
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import read_both, read_pair, read_table
-from foldwright.workspace import concurrently
 
 _OLDEST_THRESHOLD = 79
 
@@ -81,28 +78,23 @@ def passenger_exploration_report(spark: SparkSession, source: str, output: str |
     Writes a table per section, and ``class_by_survival``, ``sex_by_survival``, ``survival_below_age`` and
     ``ticket_frequencies``.
     """
-    (train, test), outputs = read_pair(spark, source, "passengers"), Outputs(spark, output)
+    train, test = read_pair(spark, source, "passengers")
     sections = {
         "missing": stack_splits(_missing_figures(train), _missing_figures(test)),
-        "passengers": _group_figures(train, "n"),
+        "summary": lambda: stack_splits(_summary_figures(train), _summary_figures(test)),
+        "passengers": _group_figures(train, "double(n)"),
         "survival_rate": _group_figures(train, "try_divide(survivors, n)"),
         "skewness": _skewness_figures(train),
     }
-
-    def section(name: str, figures: DataFrame) -> DataFrame:
-        columns = "split", F.lit(name).alias("section"), "item", "level", F.col("value").cast("double")
-        return outputs.table(name, figures.select(*columns))
-
-    written = concurrently(
-        spark,
-        lambda: section("summary", stack_splits(*_summary_figures([train, test]))),
-        *[lambda name=name: section(name, sections[name]) for name in sections],
-        lambda: outputs.table("class_by_survival", crosstab(train, ["pclass"], ["survived"])),
-        lambda: outputs.table("sex_by_survival", crosstab(train, ["sex"], ["survived"])),
-        lambda: outputs.table("survival_below_age", _survival_below_age(train)),
-        lambda: outputs.table("ticket_frequencies", ranked_values(train, ["ticket"])),
+    written = Outputs(spark, output).tables(
+        **sections,
+        class_by_survival=lambda: crosstab(train, ["pclass"], ["survived"]),
+        sex_by_survival=lambda: crosstab(train, ["sex"], ["survived"]),
+        survival_below_age=lambda: _survival_below_age(train),
+        ticket_frequencies=lambda: ranked_values(train, ["ticket"]),
     )
-    return union_all(written[: 1 + len(sections)])
+    figures = tagged_union("section", {name: written[name] for name in sections})
+    return figures.select("split", "section", "item", "level", "value")
 
 
 def _missing_figures(passengers: DataFrame) -> DataFrame:
@@ -110,14 +102,10 @@ def _missing_figures(passengers: DataFrame) -> DataFrame:
     return profile.selectExpr("column_name AS item", "'percent' AS level", "missing_percent AS value")
 
 
-def _summary_figures(tables: Sequence[DataFrame]) -> list[DataFrame]:
-    levels = "'count', double(n), 'mean', mean, 'std', std, 'min', minimum, 'q25', q25, 'q50', q50, 'q75', q75"
-
-    def figures(passengers: DataFrame) -> DataFrame:
-        summary = describe(passengers, ["pclass", "age", "sibsp", "parch", "fare"])
-        return summary.selectExpr("column_name AS item", f"stack(8, {levels}, 'max', maximum) AS (level, value)")
-
-    return concurrently(tables[0].sparkSession, *[lambda table=table: figures(table) for table in tables])
+def _summary_figures(passengers: DataFrame) -> DataFrame:
+    summary = describe(passengers, ["pclass", "age", "sibsp", "parch", "fare"])
+    named = summary.withColumnsRenamed({"column_name": "item", "n": "count", "minimum": "min", "maximum": "max"})
+    return named.unpivot("item", None, "level", "value")
 
 
 def _group_figures(train: DataFrame, value: str) -> DataFrame:

@@ -44,7 +44,7 @@ def policy_duplicate_rows(spark: SparkSession, source: str, output: str | None =
     policies = read_table(spark, source, "policies_train")
     Outputs(spark, output).table("distinct_policies", policies.distinct())
     # To count copies, the id and a hash of the row are shuffled in place of all 59 columns.
-    counted = policies.groupBy("id", F.xxhash64("*")).agg(F.count("*").alias("copies"))
+    counted = policies.groupBy("id", F.xxhash64(*policies.columns)).agg(F.count("*").alias("copies"))
     return counted.groupBy("copies").agg(
         F.count("*").alias("policies"), F.sum(F.col("copies") - 1).alias("surplus_rows"), F.min("id").alias("first_id")
     )

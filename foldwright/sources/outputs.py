@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,10 +53,13 @@ class Outputs:
         """Whether a table has been written to its end."""
         return exists(self.spark, self.path(f"{name}/_SUCCESS"))
 
-    def tables(self, **frames: DataFrame) -> dict[str, DataFrame]:
-        """Write independent tables side by side."""
-        writes = [partial(self.table, name, frame) for name, frame in frames.items()]
-        return dict(zip(frames, concurrently(self.spark, *writes)))
+    def tables(self, **frames: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        """Write independent tables side by side. Pass a function for one that takes Spark jobs to prepare."""
+
+        def write(name: str) -> DataFrame:
+            return self.table(name, frames[name] if isinstance(frames[name], DataFrame) else frames[name]())
+
+        return dict(zip(frames, concurrently(self.spark, *[partial(write, name) for name in frames])))
 
     def csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write headed CSV files and return their folder."""

@@ -25,11 +25,15 @@ def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
     with _SETUP:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and not context.master.startswith("local"):
+        current, configured = context.getCheckpointDir(), spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            file_system, path = _hadoop_path(spark, configured)
+            if not current or not current.startswith(f"{file_system.makeQualified(path).toString()}/"):
+                context.setCheckpointDir(configured)
+        elif not current:
+            if not context.master.startswith("local"):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="foldwright-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="foldwright-"))
     return context.getCheckpointDir()
 
 

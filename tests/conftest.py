@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", options)
+    # Each task may be tried twice, as on a cluster, so that tests can make one fail.
+    session = build_session("local[*, 2]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -13,7 +13,6 @@ from foldwright.learning.boosting import GradientBoosting, RegularisedBoosting
 from foldwright.learning.contributions import contributions, used_features
 from foldwright.learning.dense_network import DenseNetwork
 from foldwright.learning.forests import Forest, bagged_trees, decision_tree, extra_trees
-from foldwright.learning.gaussian import LinearDiscriminant, NaiveBayes
 from foldwright.learning.learners import Rows, Space, sigmoid
 from foldwright.learning.linear import Logistic, SupportVectors
 from foldwright.learning.training import train_on
@@ -96,14 +95,12 @@ def test_flexible_learners_find_a_ring(learner):
     assert held_out_accuracy(learner, RING) > 0.9
 
 
-@pytest.mark.parametrize(
-    "learner", [Logistic(), SupportVectors("linear"), NaiveBayes(), LinearDiscriminant(), AdaBoost()]
-)
+@pytest.mark.parametrize("learner", [Logistic(), SupportVectors("linear"), AdaBoost()])
 def test_simple_learners_find_a_slope(learner):
     assert held_out_accuracy(learner, SLOPED) > 0.83
 
 
-@pytest.mark.parametrize("learner", [*TREE_LEARNERS, Logistic(), SupportVectors(calibrated=True), NaiveBayes()])
+@pytest.mark.parametrize("learner", [*TREE_LEARNERS, Logistic(), SupportVectors(calibrated=True)])
 def test_one_label_and_empty_blocks_do_no_harm(learner):
     model = fit(learner, np.ones(len(X), dtype=int), slice(12), blocks=15)
     assert (model.predict(X if learner.bins else X.astype(float)) > 0.5).all()

@@ -15,9 +15,9 @@ from tests.support import assert_same_rows, local, plan_of, stored
 
 def test_a_table_may_be_a_headed_csv_file(spark, tmp_path):
     # A made-up passenger.
-    (tmp_path / "passengers_train.csv").write_text(f'{HEADER}\n1,0,3,"Ash, Mr. ""Al"" ",male,,1,0,A/5 1,7.25,,S\n')
+    (tmp_path / "passengers_train.csv").write_text(f'{HEADER}\n1,0,3,"Ash, Mr. ""Al"" ",male,NaN,1,0,A/5 1,7.25,,S\n')
     passenger = read_table(spark, str(tmp_path), "passengers_train").first()
-    assert (passenger.name, passenger.age, passenger.fare) == ('Ash, Mr. "Al" ', None, 7.25)
+    assert (passenger.name, passenger.age, passenger.fare, passenger.cabin) == ('Ash, Mr. "Al" ', None, 7.25, None)
     assert dict(read_csv(spark, str(tmp_path / "passengers_train.csv")).dtypes)["Fare"] == "double"
 
 

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from foldwright.learning.adaboost import AdaBoost
@@ -13,7 +14,7 @@ from foldwright.learning.cases import Cases, fold_fits
 from foldwright.learning.dense_network import DenseNetwork
 from foldwright.learning.early_stopping import gini_until_stop, stopping_round
 from foldwright.learning.forests import Forest, extra_trees
-from foldwright.learning.gaussian import NaiveBayes
+from foldwright.learning.gaussian import LinearDiscriminant, NaiveBayes
 from foldwright.learning.linear import Logistic, SupportVectors
 from foldwright.learning.neighbour_votes import BaggedNeighbours, Neighbours
 from foldwright.learning.tuning import grid_search, learning_curves
@@ -56,7 +57,6 @@ def test_shared_passes_give_the_same_models_as_side_by_side_fits(spark, table):
         "past_two_saves": RegularisedBoosting(rounds=25, depth=2, row_share=0.8, column_share=0.7),
         "logistic": Logistic(),
         "svm": SupportVectors(waves=10),
-        "naive_bayes": NaiveBayes(),
         "network": DenseNetwork(hidden=5, epochs=3),
     }
     with settings(spark, {VALUES_PER_BLOCK: 300}):
@@ -73,6 +73,39 @@ def test_no_label_reaches_the_scores_of_its_own_fold(table):
     assert same[FOLD == 0].all() and not same[FOLD != 0].all(axis=0).any()
 
 
+def test_training_survives_the_loss_of_a_task_in_every_pass(spark, table):
+    def failing_once(request):
+        def answer(rows):
+            if rows.block == 1 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("made-up loss of a task")
+            return request.of(rows)
+
+        return request._replace(of=answer)
+
+    class Unlucky(RegularisedBoosting):
+        def train(self, space):
+            training, answer = RegularisedBoosting(**options).train(space), None
+            try:
+                while True:
+                    answer = yield failing_once(training.send(answer))
+            except StopIteration as finished:
+                return finished.value
+
+    options = {"rounds": 2, "depth": 2, "row_share": 0.5}
+    with settings(spark, {VALUES_PER_BLOCK: 300, SMALL_TABLE_BYTES: 0}):
+        retried = row_scores(table, {"model": Unlucky()})
+        assert retried.equals(row_scores(table, {"model": RegularisedBoosting(**options)}))
+
+
+def test_gaussian_learners_find_a_slope_whatever_the_offset_and_cope_with_one_label(table):
+    learners = {"naive_bayes": NaiveBayes(), "discriminant": LinearDiscriminant()}
+    scores = row_scores(table, learners)
+    assert ((scores > 0.5).eq(Y, axis=0).mean() > 0.8).all()
+    np.testing.assert_allclose(row_scores(table.withColumn("a", F.col("a") + 1e9), learners), scores, atol=1e-6)
+    one_sided = row_scores(table.withColumn("y", F.lit(1)), learners)
+    assert one_sided.naive_bayes.eq(1).all() and one_sided.discriminant.isna().all()
+
+
 def test_equal_rows_are_pooled_and_still_all_count(spark):
     rows = spark.range(30_000).selectExpr("id", "double(id % 2) AS x", "int(id % 10 IN (0, 1, 3, 5)) AS y")
     cases = Cases.of(rows, "id", ["x"], "y")
