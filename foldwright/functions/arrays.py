@@ -8,11 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def has_null(values: Column) -> Column:
+    """Whether an array of numbers is null or holds a null."""
+    # The search for an absent value gives null exactly then; unlike ``exists`` it is compiled.
+    return F.array_contains(F.array_remove(values, 0), 0).isNull()
+
+
 def is_complete(values: Column, length: int) -> Column:
     """Whether an array of numbers has exactly ``length`` elements, none of them null. Never null itself."""
-    # The search for an absent value gives null exactly if there is a null; unlike ``exists`` it is compiled.
-    has_null = F.array_contains(F.array_remove(values, 0), 0).isNull()
-    return F.array_size(values).eqNullSafe(length) & ~has_null
+    return F.array_size(values).eqNullSafe(length) & ~has_null(values)
 
 
 def filled_count(values: Column) -> Column:

@@ -19,6 +19,7 @@ from foldwright.learning.learners import Model, Rows, Space
 from foldwright.session import values_per_block
 from foldwright.workspace import checkpoint, ship_package
 
+_MOST_CASES_PER_BLOCK = 50_000
 _BLOCKS_PER_TASK = 32
 
 
@@ -95,7 +96,7 @@ class Blocks:
         spark = cases.table.sparkSession
         ship_package(spark)
         binning = Binning.fit(cases, bins) if bins else None
-        cases_per_block = values_per_block(spark) / len(cases.names)
+        cases_per_block = min(values_per_block(spark) / len(cases.names), _MOST_CASES_PER_BLOCK)
         labelled = math.ceil(cases.labelled / cases_per_block)
         unlabelled = math.ceil((cases.count - cases.labelled) / cases_per_block)
 

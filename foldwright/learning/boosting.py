@@ -20,8 +20,8 @@ _LONGEST_STEP = 10.0
 Growing = Generator[Total, np.ndarray, Trees]
 
 
-def _probabilities(margins: np.ndarray) -> np.ndarray:
-    return sigmoid(margins) if len(margins) == 1 else softmax(margins, axis=0)
+def _probabilities(margins: np.ndarray, classes: int) -> np.ndarray:
+    return sigmoid(margins) if classes == 2 else softmax(margins, axis=0)
 
 
 class _Derivatives(NamedTuple):
@@ -35,8 +35,9 @@ class _Derivatives(NamedTuple):
 def _derivatives(class_weights: np.ndarray, row_share: float, seed: tuple, rows: Rows) -> _Derivatives:
     def compute() -> _Derivatives:
         counts = rows.w if row_share == 1 else _drawn_counts(rows.w, row_share, rows.random(*seed))
-        weights, chances = counts * class_weights[rows.y], _probabilities(rows.margin)
-        truth = rows.y if len(chances) == 1 else rows.y == np.arange(len(chances))[:, None]
+        classes = len(class_weights)
+        weights, chances = counts * class_weights[rows.y], _probabilities(rows.margin, classes)
+        truth = rows.y if classes == 2 else rows.y == np.arange(classes)[:, None]
         return _Derivatives(weights * (truth - chances), weights * np.maximum(chances * (1 - chances), 1e-16), counts)
 
     return rows.cached("derivatives", compute, seed)
@@ -51,26 +52,36 @@ def _drawn_counts(counts: np.ndarray, share: float, random: np.random.Generator)
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Starting margins and one set of trees per round: a single tree for two classes, else one per class."""
+    """Several margins, each with a ``base``, a rate and one tree per round.
+
+    There is a margin per class, except for two classes: those need just one, or one for each rate being tried.
+    """
 
     binning: Binning
+    classes: int
     base: np.ndarray
+    rates: np.ndarray
     stages: Sequence[Trees] = ()
 
     def margins(self, x: np.ndarray, rounds: int | None = None) -> np.ndarray:
-        return sum((trees.predict(x) for trees in self.stages[:rounds]), self.base[:, None] + np.zeros(len(x)))
+        return sum((self.steps(trees, x) for trees in self.stages[:rounds]), self.base[:, None] + np.zeros(len(x)))
+
+    def steps(self, trees: Trees, x: np.ndarray) -> np.ndarray:
+        """What one round's trees add to the margins."""
+        return self.rates[:, None] * trees.predict(x)
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        return _probabilities(self.margins(x)).T
+        return _probabilities(self.margins(x), self.classes).T
 
-    def predict_variants(self, x: np.ndarray, variants: Sequence[Mapping[str, int]]) -> np.ndarray:
-        """The scores after each variant's number of ``rounds``."""
-        margins, scores = self.margins(x, 0), dict.fromkeys(variant["rounds"] for variant in variants)
+    def predict_variants(self, x: np.ndarray, variants: Sequence[Mapping[str, float]]) -> np.ndarray:
+        """The two-class score at each variant's ``rate`` after its number of ``rounds``."""
+        margins, scores = self.margins(x, 0), np.empty((len(x), len(variants)))
         for rounds, trees in enumerate(self.stages, 1):
-            margins += trees.predict(x)
-            if rounds in scores:
-                scores[rounds] = _probabilities(margins).T
-        return np.hstack([scores[variant["rounds"]] for variant in variants])
+            margins += self.steps(trees, x)
+            for place, variant in enumerate(variants):
+                if variant.get("rounds", len(self.stages)) == rounds:
+                    scores[:, place] = sigmoid(margins[np.argmax(self.rates == variant.get("rate", self.rates[0]))])
+        return scores
 
     def gains(self) -> np.ndarray:
         return feature_gains(self.stages, self.binning)
@@ -82,10 +93,11 @@ class _Boosting(SummingLearner):
 
     ``class_weights`` lists a weight per class, or is 'balanced' to give all classes the same total weight.
     ``start`` is a model of fewer rounds with the same settings, from which training goes on.
+    With two classes, ``rate`` may list several rates, whose trees are then grown together.
     """
 
     rounds: int = 100
-    rate: float = 0.1
+    rate: float | Sequence[float] = 0.1
     depth: int = 3
     row_share: float = 1.0
     column_share: float = 1.0
@@ -95,7 +107,8 @@ class _Boosting(SummingLearner):
     bins: int = 32
     seed: int = 0
 
-    nested = {"rounds": max}
+    multiclass = True
+    nested = {"rounds": max, "rate": lambda rates: sorted(set(rates))}
 
     @abstractmethod
     def _grow(self, binning: Binning, derivatives: Callable[[Rows], _Derivatives], seed: tuple) -> Growing:
@@ -105,7 +118,8 @@ class _Boosting(SummingLearner):
         counts = yield Total(lambda rows: np.bincount(rows.y, rows.w, space.classes))
         weights = self._weights(counts)
         priors = np.log(counts * weights + 1e-6)
-        model = self.start or BoostedModel(space.binning, np.diff(priors) if space.classes == 2 else priors)
+        base, rates = map(np.array, np.broadcast_arrays(np.diff(priors) if space.classes == 2 else priors, self.rate))
+        model = self.start or BoostedModel(space.binning, space.classes, base, rates)
         yield AddToMargin(lambda rows: model.margins(rows.x))
         features, stages = self.features or range(space.features), list(model.stages)
         binning = space.binning.limited_to(features)
@@ -115,8 +129,8 @@ class _Boosting(SummingLearner):
                 shuffled = np.random.default_rng([*seed, 1]).permutation(features)
                 binning = space.binning.limited_to(shuffled[: max(1, int(self.column_share * len(features)))])
             trees = yield from self._grow(binning, partial(_derivatives, weights, self.row_share, seed), seed)
-            stages.append(replace(trees, value=self.rate * trees.value.clip(-_LONGEST_STEP, _LONGEST_STEP)))
-            yield AddToMargin(lambda rows, latest=stages[-1]: latest.value[latest.leaves_of(rows)])
+            stages.append(replace(trees, value=trees.value.clip(-_LONGEST_STEP, _LONGEST_STEP)))
+            yield AddToMargin(lambda rows, latest=stages[-1]: rates[:, None] * latest.value[latest.leaves_of(rows)])
         return replace(model, stages=stages)
 
     def _weights(self, counts: np.ndarray) -> np.ndarray:

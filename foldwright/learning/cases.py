@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwright.functions.arrays import has_null
 from foldwright.operators.frames import vector_of
 from foldwright.operators.joins import Lookup
 from foldwright.workspace import checkpoint
@@ -44,6 +45,7 @@ class Cases:
     classes: int
     count: int
     labelled: int
+    incomplete: int
     pooled: bool
 
     @classmethod
@@ -76,17 +78,20 @@ class Cases:
         else:
             table = rows.selectExpr("features", "part", "label", f"{key} AS case", "1L AS weight")
         table = checkpoint(table)
-        count, labelled, valid = table.selectExpr(
-            "count(*)", f"count_if(part != {UNLABELLED})", f"count_if(label BETWEEN 0 AND {classes - 1})"
+        count, labelled, valid, incomplete = table.select(
+            F.count("*"),
+            F.count_if(F.col("part") != UNLABELLED),
+            F.count_if(F.col("label").between(0, classes - 1)),
+            F.count_if(has_null(F.col("features"))),
         ).first()
         if valid != labelled:
-            raise ValueError(f"labels must be null or from 0 to {classes - 1}")
-        return cls(rows, table, key, list(names), classes, count, labelled, pooled)
+            raise ValueError(f"labels must be null or from 0 to {classes - 1}, and labelled rows need a part")
+        return cls(rows, table, key, list(names), classes, count, labelled, incomplete, pooled)
 
     def check_complete(self) -> None:
-        """Raise if any feature is null. Of the learners, only trees can do without a value."""
-        if not self.table.where(F.exists("features", lambda value: value.isNull())).isEmpty():
-            raise ValueError("some features are null")
+        """Raise if any feature is null."""
+        if self.incomplete:
+            raise ValueError(f"{self.incomplete} cases have null features, which only tree learners accept")
 
     def attach(self, results: DataFrame) -> DataFrame:
         """Add the columns of a table with one row per ``case`` and ``part`` to all the rows behind each case."""

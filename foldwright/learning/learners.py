@@ -14,7 +14,21 @@ from foldwright.learning.binning import Binning
 from foldwright.learning.cases import Cases, Fit
 
 
-class TableLearner(ABC):
+class Learner(ABC):
+    """Learners take two classes unless they are ``multiclass``. Only those with ``bins`` take null features."""
+
+    multiclass: bool = False
+    bins: int | None = None
+
+    def check(self, cases: Cases) -> None:
+        """Raise if this learner cannot learn from the cases."""
+        if cases.classes > 2 and not self.multiclass:
+            raise ValueError(f"{type(self).__name__} takes only two classes")
+        if not self.bins:
+            cases.check_complete()
+
+
+class TableLearner(Learner):
     """A learner that is written with DataFrame operations, such as a join or a ``pyspark.ml`` estimator."""
 
     @abstractmethod
@@ -76,17 +90,16 @@ class Model(Protocol):
 Training = Generator[Total | AddToMargin, np.ndarray | None, Model]
 
 
-class SummingLearner(ABC):
+class SummingLearner(Learner):
     """A learner in summation form (Chu et al., 2006): it sees the data only through sums of fixed size.
 
     ``train`` yields a request, is sent the answer and finally returns the model. Since it never holds rows, the
     same code trains on any number of them, and the requests of many fits can share one pass over the table.
 
-    A learner with ``bins`` gets binned features. ``nested`` names the settings whose smaller models can be read
-    off a larger one, with the function that picks the larger; its model scores them in ``predict_variants``.
+    A learner with ``bins`` gets binned features. ``nested`` names the settings of which one fit can serve several
+    values, each with the function that gives the value to fit; the model then scores them in ``predict_variants``.
     """
 
-    bins: int | None = None
     nested: ClassVar[Mapping[str, Callable]] = {}
     fits_per_pass: int = 20
 
@@ -94,9 +107,6 @@ class SummingLearner(ABC):
     def train(self, space: Space) -> Training: ...
 
 
-Learner = TableLearner | SummingLearner
-
-
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(margin, -700)))
 

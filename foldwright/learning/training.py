@@ -4,9 +4,9 @@ There are two plans, chosen by the table's measured size as a join strategy woul
 
 * Shared passes work at any size. The blocks stay in their partitions. Each Spark job answers the current request
   of a whole wave of fits, and only the sums are collected.
-* A count table within ``spark.foldwright.smallTableBytes`` takes less time to scan than a job takes to start,
-  and a tuning grid needs hundreds of thousands of scans. So the fits are partitioned instead, and the table is
-  shuffled to each of their tasks.
+* A table within ``spark.foldwright.smallTableBytes`` takes less time to scan than a job takes to start, and a
+  tuning grid needs hundreds of thousands of scans. So the fits run side by side instead: they are dealt into
+  lanes, and the table is shuffled to each lane.
 """
 
 from __future__ import annotations
@@ -97,7 +97,7 @@ def _train_in_shared_passes(blocks: Blocks, jobs: Mapping[int, Job]) -> dict[int
                 del margins.additions[number]
         if any(len(additions) >= _ADDITIONS_BETWEEN_SAVES for additions in margins.additions.values()):
             outdated, folder = folder, ScratchFolder(table.sparkSession, "margins")
-            table = folder.store(_with_current_margins(table, margins))
+            table = folder.store(_with_current_margins(table, margins), large_rows=True)
             margins = margins._replace(additions={number: [] for number in margins.additions})
             if outdated:
                 outdated.discard()

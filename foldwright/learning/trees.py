@@ -28,9 +28,9 @@ _ADDITIONS_AT_ONCE = 2048
 Targets = Callable[[Rows], np.ndarray]
 
 
-def paired(targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def paired(targets: np.ndarray, weights: np.ndarray, dtype: type = np.complex128) -> np.ndarray:
     """Targets and weights by tree and row, in the form that :func:`grow` takes."""
-    sums = np.empty(np.atleast_2d(targets).shape, dtype=complex)
+    sums = np.empty(np.atleast_2d(targets).shape, dtype=dtype)
     sums.real, sums.imag = targets, weights
     return sums
 
@@ -151,7 +151,7 @@ def grow(binning: Binning, rules: TreeRules, targets: Targets, seed: tuple) -> G
     """
     random, levels, gains = np.random.default_rng(seed), [], np.zeros(len(binning.values))
     sums = _sums_above_cuts((yield Total(partial(_histograms, binning, targets, seed, ()))), binning)
-    totals, whole = [sums[:, 0]], sums[:, 0].imag.max()
+    totals, whole = [sums[:, 0].astype(complex)], float(sums[:, 0].imag.max())
     (frontier,) = rules.may_split(totals[0], whole).nonzero()
     sums = sums[frontier]
     while len(frontier):
@@ -216,7 +216,7 @@ def _best_cuts(
         tried = starts + (random.random(len(starts)) * (np.append(starts[1:], len(node)) - starts)).astype(np.intp)
         node, cut = node[tried], cut[tried]
 
-    both, right = total[node], sums[node, cut + 1]
+    both, right = total.astype(complex)[node], sums[node, cut + 1].astype(complex)
     left = both - right
     gain = rules.merit(left) + rules.merit(right) - rules.merit(both)
     gain[np.minimum(left.imag, right.imag) < rules.smallest_leaf] = -np.inf
@@ -263,7 +263,7 @@ def _histograms(binning: Binning, targets: Targets, seed: tuple, levels: Sequenc
         sums, row, node = sums[counted], row[counted], node[counted]
     width, together = len(binning.column_of_cut) + 1, _ADDITIONS_AT_ONCE // max(1, len(row)) + 1
     places = rows.cached("places", lambda: _occupied_places(rows.x, binning), binning)
-    histograms = np.zeros(nodes * width, dtype=complex)
+    histograms = np.zeros(nodes * width, dtype=sums.dtype)
     starts, repeated = node * width, sums[None].repeat(min(together, len(places)), axis=0).ravel()
     for first in range(0, len(places), together):
         filled = (places[first : first + together].take(row, axis=1, mode="clip") + starts).ravel()

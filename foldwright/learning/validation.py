@@ -55,6 +55,7 @@ def cross_fit(cases: Cases, learners: Mapping[str, Learner], fits: Sequence[Fit]
 
     by_bins = defaultdict(list)
     for name, learner in learners.items():
+        learner.check(cases)
         if isinstance(learner, SummingLearner):
             by_bins[learner.bins].append(name)
     runs = [partial(run_table, name) for name, learner in learners.items() if isinstance(learner, TableLearner)]
@@ -73,6 +74,7 @@ class Classifier:
 
     @classmethod
     def fit(cls, cases: Cases, learner: SummingLearner, parts: Sequence[int] = (0,)) -> Classifier:
+        learner.check(cases)
         blocks = Blocks.pack(cases, learner.bins)
         _, models = run_jobs(blocks, [Job(learner, Fit(parts))], note=lambda model: model)
         return cls(models[0], blocks.space.binning)

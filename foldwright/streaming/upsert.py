@@ -34,13 +34,17 @@ class UpsertTable:
         """Stage the merged buckets in full, then replace them in the table.
 
         Replacing folders is not atomic. If a run stops halfway, the replayed batch finds its staged buckets and
-        replaces them again, without relying on the half-replaced table.
+        first restores the table from them.
         """
         staging = f"{self.name}_staging"
-        staged = self._stored(staging, "batch_id bigint")
-        if not self.outputs.is_whole(staging) or staged.where(f"batch_id = {batch_id}").isEmpty():
-            merged = self._merged(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            staged = self.outputs.table(staging, merged.hint("rebalance", "bucket"))
+        if self.outputs.is_whole(staging):
+            interrupted = self._stored(staging, "batch_id bigint").where(F.col("batch_id") == batch_id)
+            if not interrupted.isEmpty():
+                self._replace_buckets(interrupted)
+        merged = self._merged(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self._replace_buckets(self.outputs.table(staging, merged.hint("rebalance", "bucket")))
+
+    def _replace_buckets(self, staged: DataFrame) -> None:
         writer = staged.drop("batch_id").write.partitionBy("bucket").option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.outputs.claim(self.name))
 

@@ -48,9 +48,10 @@ class ScratchFolder:
     def path(self) -> str:
         return self._path
 
-    def store(self, frame: DataFrame) -> DataFrame:
-        """Write a table here and return a scan of it."""
-        frame.write.parquet(self._path)
+    def store(self, frame: DataFrame, large_rows: bool = False) -> DataFrame:
+        """Write a table here and return a scan of it. Rows of megabytes are laid out to be read one at a time."""
+        writer = frame.write.option("parquet.block.row.count.limit", 1) if large_rows else frame.write
+        writer.parquet(self._path)
         return self._spark.read.schema(frame.schema).parquet(self._path)
 
     def discard(self) -> None:

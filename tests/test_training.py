@@ -118,7 +118,9 @@ def test_unusable_cases_are_rejected(table):
     with pytest.raises(ValueError, match="labels"):
         Cases.of(table, "id", NAMES, "fold")
     with pytest.raises(ValueError, match="null"):
-        cases_of(table.withColumn("a", F.nullif("a", F.lit(0.0)))).check_complete()
+        Classifier.fit(cases_of(table.withColumn("a", F.nullif("a", F.lit(0.0)))), Logistic())
+    with pytest.raises(ValueError, match="two classes"):
+        cross_fit(Cases.of(table, "id", NAMES, "fold", classes=3), {"forest": Forest()}, fold_fits(3))
 
 
 def test_trees_can_send_nulls_with_the_high_values(spark):
@@ -145,12 +147,12 @@ def test_neighbour_votes_agree_with_brute_force(table):
 
 
 def test_grid_search_scores_each_setting_as_a_separate_fit_would(table):
-    cases, grid = cases_of(table), {"rounds": [1, 20], "depth": [1, 3]}
+    cases, grid = cases_of(table), {"rounds": [1, 20], "rate": [0.5, 0.01], "depth": [1, 3]}
     searches = grid_search(cases, {"boosting": (GradientBoosting(), grid), "knn": (Neighbours(), {"k": [1]})}, 3)
     trials = {str(trial.setting): trial for tried in searches.values() for trial in tried}
     separately = cross_fit(cases, {name: trial.learner for name, trial in trials.items()}, fold_fits(3))
     report = local(fold_report(separately.scores), "fold")
-    assert len(trials) == 5
+    assert len(trials) == 9
     for name, trial in trials.items():
         assert trial.fold_scores == report[report.model == name].accuracy.tolist()
 
