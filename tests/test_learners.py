@@ -161,8 +161,12 @@ def test_contributions_are_shapley_values():
             for known in subsets
         )
 
-    values = [shapley(output, feature) for output in range(3) for feature in used_features(model)]
-    np.testing.assert_allclose(contributions(model, X[5:6])[0], values, atol=1e-12)
+    found = contributions(model, X[5:6]).reshape(3, -1)
+    for output, rate in enumerate(model.rates):
+        values = [rate * shapley(output, feature) for feature in used_features(model)]
+        np.testing.assert_allclose(found[output], values, atol=1e-12)
+        mean_margin = model.base[output] + rate * sum(expected(trees, output, ()) for trees in model.stages)
+        assert mean_margin + found[output].sum() == pytest.approx(model.margins(X[5:6])[output, 0])
 
 
 @pytest.mark.parametrize("loss, outputs", [(class_loss, 3), (reconstruction_loss, 162)])

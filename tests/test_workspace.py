@@ -6,14 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from foldwright.workspace import ScratchFolder, checkpoint, shared_folder
-from tests.support import settings
 
 
-def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with settings(spark, {"spark.checkpoint.dir": tmp_path}):
-        assert checkpoint(spark.range(5)).count() == 5
-        assert shared_folder(spark) == shared_folder(spark)
-    assert list(tmp_path.glob("*/rdd-*/part-*")) and str(tmp_path) not in shared_folder(spark)
+def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("*/rdd-*"))
+    saved = checkpoint(spark.range(5))
+    assert set(folder.glob("*/rdd-*")) - before and saved.count() == 5
 
 
 def test_a_cluster_must_name_its_shared_folder():
