@@ -20,8 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--model", help="folder of a saved model, for the jobs that score with one")
     options = parser.parse_args(arguments)
     if options.job is None:
-        for name, job in jobs().items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        print("".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs().items()), end="")
         return
 
     job = jobs()[options.job]

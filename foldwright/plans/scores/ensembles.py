@@ -34,6 +34,6 @@ def prediction_file_export(spark: SparkSession, source: str, output: str | None
     log = read_table(spark, source, "prediction_log").where("array_size(scores) = 2")
     final = final_entries(log, F.get("scores", 1), "score")
     records = final.select(*RUN, F.col("case_id").alias("id"), fixed_decimals(F.col("score"), 6).alias("target"))
-    folder = Outputs(spark, output).csv("predictions", records, partition_by=RUN)
+    folder = Outputs(spark, output).prediction_files("predictions", records, partition_by=RUN)
     # An empty name becomes the default partition, which reads back as null.
     return read_csv(spark, folder, dict(records.dtypes)).fillna("", RUN).select(*records.columns)

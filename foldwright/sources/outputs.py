@@ -66,6 +66,10 @@ class Outputs:
         write_csv(frame, self.claim(name), partition_by, mode="overwrite")
         return self.path(name)
 
+    def prediction_files(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write CSV files of even size to hand on, so that a small table is one file. Returns their folder."""
+        return self.csv(name, frame.hint("rebalance", *partition_by), partition_by)
+
     def documents(self, name: str, frame: DataFrame, key: str) -> str:
         """Write JSON documents and return their folder."""
         write_documents(frame, self.claim(name), key, mode="overwrite")
