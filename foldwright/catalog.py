@@ -20,4 +20,5 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def equivalent_sql() -> dict[str, str]:
     """By job name, a DuckDB query over the input tables that returns the same rows as the job."""
-    return {path.stem: path.read_text() for path in sorted(Path(__file__).parent.rglob("*.sql"))}
+    names = jobs()
+    return {path.stem: path.read_text() for path in sorted(Path(__file__).parent.rglob("*.sql")) if path.stem in names}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
@@ -17,8 +17,8 @@ from foldwright.workspace import checkpoint
 _MOST_HOT_KEYS = 10_000
 
 
-def measured_bytes(frame: DataFrame) -> int:
-    """The size of a table of numbers, texts, and arrays of numbers or of numeric structs, from one pass."""
+def row_bytes(frame: DataFrame) -> Column:
+    """The size of a row of numbers, texts, and arrays of numbers or of numeric structs."""
     sizes = [f"{8 * len(frame.columns)}L"]
     for field in frame.schema:
         name, kind = quoted(field.name), field.dataType
@@ -27,7 +27,12 @@ def measured_bytes(frame: DataFrame) -> int:
         elif isinstance(kind, ArrayType):
             numbers = len(kind.elementType) if isinstance(kind.elementType, StructType) else 1
             sizes.append(f"{8 * numbers}L * coalesce(array_size({name}), 0)")
-    return frame.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+    return F.expr(" + ".join(sizes))
+
+
+def measured_bytes(frame: DataFrame) -> int:
+    """The size of such a table, from one pass."""
+    return frame.select(F.sum(row_bytes(frame))).first()[0] or 0
 
 
 @dataclass(frozen=True)

@@ -5,12 +5,12 @@ Everything lives in the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 from urllib.parse import unquote
@@ -22,14 +22,17 @@ _SETUP = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset. It then uses Spark's own folder, which goes when the session ends.
+    """
     context = spark.sparkContext
     with _SETUP:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get("spark.checkpoint.dir", None)
             if not folder and not context.master.startswith("local"):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="foldwright-"))
+            context.setCheckpointDir(folder or str(Path(SparkFiles.getRootDirectory()) / "shared"))
     return context.getCheckpointDir()
 
 
@@ -83,6 +86,22 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(path).getLen()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from foldwright.session import ROWS_PER_TASK, SMALL_TABLE_BYTES, VALUES_PER_BLOCK, build_session
+from foldwright.workspace import settings
 from tests import made_up
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +27,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_source() -> str:
     """The smallest of the stored data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _stored_source("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_source() -> str:
+    """A stored data set that is large enough to judge the quality of models."""
+    return _stored_source("sf0.01")
+
+
+def _stored_source(name: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(folder) / name)
 
 
 @pytest.fixture(scope="session")

@@ -16,7 +16,8 @@ from foldwright.operators.neighbours import nearest_neighbours
 from foldwright.operators.summaries import describe, moments
 from foldwright.operators.user_functions import GroupFunction
 from foldwright.session import ROWS_PER_TASK
-from tests.support import local, plan_of, settings
+from foldwright.workspace import settings
+from tests.support import local, plan_of
 
 
 @pytest.fixture

@@ -21,7 +21,8 @@ from foldwright.learning.tuning import grid_search, learning_curves
 from foldwright.learning.validation import Classifier, cross_fit, fold_report
 from foldwright.operators.frames import local_table
 from foldwright.session import SMALL_TABLE_BYTES, VALUES_PER_BLOCK
-from tests.support import auc, local, settings
+from foldwright.workspace import settings
+from tests.support import auc, local
 
 RANDOM = np.random.default_rng(0)
 X = RANDOM.normal(0, 2, (300, 3)).round()
