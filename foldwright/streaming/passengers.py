@@ -14,17 +14,14 @@ from foldwright.streaming.upsert import UpsertTable
 _VERSION = ["exported_at", "line_id"]
 
 
-def stream_passenger_upsert(
-    spark: SparkSession, source: str, output: str | None = None, buckets: int = 16
-) -> DataFrame:
+def stream_passenger_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep each passenger's most recently exported record as lists arrive, however late, and return that table.
 
-    Maintains ``passengers`` and adds each batch's bad lines to ``rejected_lines``. Choose ``buckets`` on the first
-    run such that a usual batch touches only some of them.
+    Maintains ``passengers`` and ``passengers_changes``, and adds each batch's bad lines to ``rejected_lines``.
     """
     records, outputs = parse_records(stream_table(spark, source, "passenger_lines")), Outputs(spark, output)
     schema = records.select(*PASSENGERS, *_VERSION).schema
-    table = UpsertTable(outputs, "passengers", schema, "passengerid", _VERSION, buckets)
+    table = UpsertTable(outputs, "passengers", schema, "passengerid", _VERSION)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -1,4 +1,4 @@
-"""Keep the newest row per key in a plain Parquet table."""
+"""Keep the newest row per key in plain Parquet, at a cost that follows the batch and not the table."""
 
 from __future__ import annotations
 
@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foldwright.operators.frames import local_table
 from foldwright.sources.outputs import Outputs
+from foldwright.workspace import exists, numbered_folders
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table partitioned by a hash ``bucket`` of its key. A batch rewrites only the buckets that it touches.
+    """A snapshot, ``<name>/through=<batch>``, and the changes since, ``<name>_changes/batch=<batch>``.
 
-    Of the rows with one key, the one with the highest ``version`` columns wins, so merging a batch twice or out
-    of order changes nothing. The number of buckets must stay the same for the life of the table.
+    Of the rows with one key, the one with the highest ``version`` columns wins when the table is read, so merging a
+    batch twice or out of order changes nothing. A new snapshot is written once the changes have ``compact_at``
+    times its rows, so every arriving row is written only a few times on average. A write that was cut short is
+    passed over. Snapshots and changes older than the newest snapshot are never read again and may be expired.
     """
 
     outputs: Outputs
@@ -25,35 +29,32 @@ class UpsertTable:
     schema: StructType
     key: str
     version: Sequence[str]
-    buckets: int
+    compact_at: float = 0.5
 
     def read(self) -> DataFrame:
-        return self._stored(self.name).drop("bucket")
+        snapshot, changes = self._current()
+        return self._newest(snapshot.union(changes))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Stage the merged buckets in full, then replace them in the table.
-
-        Replacing folders is not atomic. If a run stops halfway, the replayed batch finds its staged buckets and
-        first restores the table from them.
-        """
-        staging = f"{self.name}_staging"
-        if self.outputs.is_whole(staging):
-            interrupted = self._stored(staging, "batch_id bigint").where(F.col("batch_id") == batch_id)
-            if not interrupted.isEmpty():
-                self._replace_buckets(interrupted)
-        merged = self._merged(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._replace_buckets(self.outputs.table(staging, merged.hint("rebalance", "bucket")))
-
-    def _replace_buckets(self, staged: DataFrame) -> None:
-        writer = staged.drop("batch_id").write.partitionBy("bucket").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.outputs.claim(self.name))
-
-    def _merged(self, batch: DataFrame) -> DataFrame:
-        arrived = batch.withColumn("bucket", F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
-        touched = [row.bucket for row in arrived.select("bucket").distinct().collect()]
-        current = self._stored(self.name).where(F.col("bucket").isin(touched))
-        newest = F.max_by(F.struct(*arrived.columns), F.struct(*self.version)).alias("newest")
-        return arrived.unionByName(current).groupBy(self.key).agg(newest).select("newest.*")
-
-    def _stored(self, name: str, *more_columns: str) -> DataFrame:
-        return self.outputs.read(name, ", ".join([self.schema.toNullable().toDDL(), "bucket int", *more_columns]))
+        self.outputs.table(f"{self.name}_changes/batch={batch_id}", self._newest(batch))
+        snapshot, changes = self._current()
+        if changes.count() > self.compact_at * snapshot.count():
+            self.outputs.table(f"{self.name}/through={batch_id}", self._newest(snapshot.union(changes)))
+
+    def _current(self) -> tuple[DataFrame, DataFrame]:
+        snapshots = self._whole(self.name, "through", after=-1)
+        changes = self._whole(f"{self.name}_changes", "batch", after=max(snapshots, default=-1))
+        return self._scan(list(snapshots.values())[-1:]), self._scan(list(changes.values()))
+
+    def _whole(self, name: str, label: str, after: int) -> dict[int, str]:
+        spark = self.outputs.spark
+        found = numbered_folders(spark, self.outputs.path(name), label)
+        return {number: path for number, path in found.items() if number > after and exists(spark, f"{path}/_SUCCESS")}
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        spark, schema = self.outputs.spark, self.schema.toNullable().toDDL()
+        return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self.schema.names), F.struct(*self.version)).alias("newest")
+        return rows.groupBy(self.key).agg(newest).select("newest.*")

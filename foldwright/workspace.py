@@ -53,6 +53,11 @@ class ScratchFolder:
         writer.parquet(self._path)
         return self._spark.read.schema(frame.schema).parquet(self._path)
 
+    def size(self) -> int:
+        """The bytes in the files that are stored here."""
+        file_system, path = _hadoop_path(self._spark, self._path)
+        return file_system.getContentSummary(path).getLength()
+
     def discard(self) -> None:
         file_system, path = _hadoop_path(self._spark, self._path)
         file_system.delete(path, True)
@@ -80,6 +85,14 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def numbered_folders(spark: SparkSession, location: str, label: str) -> dict[int, str]:
+    """The subfolders named ``<label>=<number>``, by ascending number."""
+    file_system, path = _hadoop_path(spark, location)
+    names = [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+    numbers = sorted(int(name.removeprefix(f"{label}=")) for name in names if name.startswith(f"{label}="))
+    return {number: f"{location}/{label}={number}" for number in numbers}
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file that ``DataFrame.inputFiles`` has named."""
     file_system, path = _hadoop_path(spark, unquote(uri))

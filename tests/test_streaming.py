@@ -2,10 +2,13 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from foldwright import streaming
 from foldwright.catalog import equivalent_sql
+from foldwright.sources.outputs import Outputs
+from foldwright.streaming.upsert import UpsertTable
 from tests import made_up
 from tests.support import assert_same_rows, run_sql, stored
 
@@ -41,6 +44,19 @@ def test_upsert_survives_late_files_and_a_stop_halfway_through_a_merge(feed, tmp
     assert len(stored(tmp_path / "output", "rejected_lines")) == 15
 
 
+def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path):
+    def rows_on_disk():
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+
+    initial = spark.range(100_000).selectExpr("id", "0 AS version")
+    table = UpsertTable(Outputs(spark, str(tmp_path)), "table", initial.schema, "id", ["version"])
+    table.merge(initial, 0)
+    before = rows_on_disk()
+    table.merge(spark.range(99_950, 100_050).selectExpr("id", "1 AS version"), 1)
+    assert rows_on_disk() - before == 100
+    assert dict(table.read().groupBy("version").count().collect()) == {0: 99_950, 1: 100}
+
+
 def test_metrics_count_a_repeat_once_across_batches_and_restarts(feed, tmp_path):
     job, log = streaming.stream_running_metrics, made_up.prediction_log()
     feed(job, "prediction_log", log[1::2])
