@@ -1,15 +1,16 @@
-"""The thresholds at which trees may cut each feature. They are found without looking at any label."""
+"""The thresholds at which trees may cut each feature. Each fit finds them in its own rows, without labels."""
 
 from __future__ import annotations
 
 import copy
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from foldwright.learning.cases import UNLABELLED, Cases
+from foldwright.functions.sql_text import array_of
+from foldwright.learning.cases import Cases
 from foldwright.operators.ordering import running_totals
 
 _BEYOND_ALL_VALUES = 1e300
@@ -27,6 +28,7 @@ class Binning:
         self.feature_of_column = np.array([feature for feature, _, _ in columns], dtype=np.intp)
         self.null_values = [null_value for _, null_value, _ in columns]
         self.values = [values for _, _, values in columns]
+        self.cuts = [(values[:-1] + values[1:]) / 2 for values in self.values]
         cuts = np.array([len(values) - 1 for values in self.values], dtype=np.intp)
         self.first_cut = np.cumsum(cuts) - cuts
         self.column_of_cut = np.repeat(np.arange(len(columns)), cuts)
@@ -42,31 +44,70 @@ class Binning:
         return limited
 
     @classmethod
-    def fit(cls, cases: Cases, bins: int) -> Binning:
-        """Cut between all values of a feature that has at most ``bins``, and between exact quantiles otherwise."""
-        labelled = cases.table.where(F.col("part") != UNLABELLED)
-        cells = labelled.selectExpr("posexplode(features) AS (feature, value)", "weight")
-        counts = cells.groupBy("feature", "value").agg(F.sum("weight").alias("n"))
+    def fit(cls, cases: Cases, bins: int, trainings: Sequence[Collection[int]]) -> list[Binning]:
+        """A binning for each set of parts, from one count of the values per part.
+
+        It cuts between all values of a feature that has at most ``bins``, and between exact quantiles otherwise.
+        """
+        used = cases.table.where(F.col("part").isin(list(set().union(*trainings))))
+        cells = used.selectExpr("posexplode(features) AS (feature, value)", "part", "weight")
+        by_part = cells.groupBy("feature", "value", "part").agg(F.sum("weight").alias("n"))
+        lists = [array_of(map(str, parts), "int") for parts in trainings]
+        tests = [f"IF(array_contains({parts}, part), {number}, NULL)" for number, parts in enumerate(lists)]
+        spread = by_part.withColumn("training", F.explode(F.array_compact(F.expr(array_of(tests, "int")))))
+        counts = spread.groupBy("training", "feature", "value").agg(F.sum("n").alias("n"))
         amounts = {"n": F.expr("IF(value IS NULL, 0, n)"), "levels": F.expr("int(value IS NOT NULL)")}
-        kept = running_totals(counts, ["feature"], ["value"], amounts).where(
+        kept = running_totals(counts, ["training", "feature"], ["value"], amounts).where(
             f"CASE WHEN value IS NULL OR levels_total <= {bins} OR levels_before = 0 THEN true "
             f"ELSE (n_before + n) * {bins - 1} DIV n_total > n_before * {bins - 1} DIV n_total END"
         )
-        found = defaultdict(list)
-        for feature, value in kept.select("feature", "value").collect():
-            found[feature].append(value)
-        columns = []
-        for feature, values in sorted(found.items()):
+        found, columns = defaultdict(list), [[] for _ in trainings]
+        for row in kept.select("training", "feature", "value").toArrow().to_pylist():
+            found[row["training"], row["feature"]].append(row["value"])
+        for (training, feature), values in sorted(found.items()):
             null_values = [-_BEYOND_ALL_VALUES, _BEYOND_ALL_VALUES] if None in values else [-_BEYOND_ALL_VALUES]
-            for null_value in null_values[: len(values) - 1]:
-                columns.append((feature, null_value, np.sort([null_value if v is None else v for v in values])))
-        return cls(len(cases.names), columns)
+            for null in null_values[: len(values) - 1]:
+                columns[training].append((feature, null, np.sort([null if v is None else v for v in values])))
+        return [cls(len(cases.names), own) for own in columns]
+
+    def empty(self, rows: int) -> np.ndarray:
+        """Room for binned rows, column by column as trees read them."""
+        return np.empty((rows, len(self.values)), np.min_scalar_type(max(map(len, self.values), default=0)), order="F")
+
+    def bins_of(self, column: int, values: np.ndarray) -> np.ndarray:
+        """Bin values among which NaN stands for null. Cuts lie halfway between the kept values."""
+        return np.searchsorted(self.cuts[column], np.where(np.isnan(values), self.null_values[column], values))
 
     def apply(self, features: np.ndarray) -> np.ndarray:
-        """Bin a matrix in which NaN stands for null. Cuts lie halfway between the kept values."""
-        features, widest = np.asfortranarray(features), max(map(len, self.values), default=0)
-        binned = np.empty((len(features), len(self.values)), dtype=np.min_scalar_type(widest), order="F")
-        for column, (feature, values) in enumerate(zip(self.feature_of_column, self.values)):
-            filled = np.where(np.isnan(features[:, feature]), self.null_values[column], features[:, feature])
-            binned[:, column] = np.searchsorted((values[:-1] + values[1:]) / 2, filled)
+        """Bin a matrix of features."""
+        features, binned = np.asfortranarray(features), self.empty(len(features))
+        for column, feature in enumerate(self.feature_of_column):
+            binned[:, column] = self.bins_of(column, features[:, feature])
         return binned
+
+
+class Coding:
+    """Codes that are fine enough for several binnings, so that features are stored once for all of them.
+
+    Code 0 is null; the others number the intervals between all cuts that any of the binnings has in the feature.
+    """
+
+    def __init__(self, binnings: Sequence[Binning]):
+        cuts = [[np.empty(0)] for _ in range(binnings[0].features)]
+        for binning in binnings:
+            for feature, own in zip(binning.feature_of_column, binning.cuts):
+                cuts[feature].append(own)
+        self._cuts = [np.unique(np.concatenate(own)) for own in cuts]
+
+    def apply(self, features: np.ndarray) -> list[np.ndarray]:
+        """A column of codes for each feature, in the smallest type that holds them."""
+        return [
+            np.where(np.isnan(values), 0, np.searchsorted(cuts, values) + 1).astype(np.min_scalar_type(len(cuts) + 1))
+            for cuts, values in zip(self._cuts, np.asfortranarray(features).T)
+        ]
+
+    def bins_by_code(self, binning: Binning) -> list[np.ndarray]:
+        """For each column of one of the binnings, the bin of every code."""
+        examples = [np.concatenate([[np.nan], cuts, [_BEYOND_ALL_VALUES / 4]]) for cuts in self._cuts]
+        bin_type, features = binning.empty(0).dtype, binning.feature_of_column
+        return [binning.bins_of(column, examples[feature]).astype(bin_type) for column, feature in enumerate(features)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.arrow import to_lists, to_matrix
-from foldwright.learning.binning import Binning
+from foldwright.learning.binning import Binning, Coding
 from foldwright.learning.cases import UNLABELLED, Cases, Fit
+from foldwright.learning.draws import Draws
 from foldwright.learning.learners import Model, Rows, Space
 from foldwright.session import values_per_block
 from foldwright.workspace import checkpoint, ship_package
@@ -24,45 +25,60 @@ _BLOCKS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
-class Block:
-    """The distinct features ``x`` and labels ``y`` of some cases, and each case's ``row`` there, part and weight.
+class View:
+    """How the fits on one set of parts see the stored features: as they are, or in their own bins."""
 
-    Binned features are stored column by column, as trees read them.
-    """
+    space: Space
+    bins_by_code: Sequence[np.ndarray] = ()
+
+    def matrix(self, columns: Sequence[np.ndarray], rows: np.ndarray | slice) -> np.ndarray:
+        if (binning := self.space.binning) is None:
+            return np.column_stack([values[rows] for values in columns])
+        binned = binning.empty(len(columns[0][rows]))
+        for column, (feature, bins) in enumerate(zip(binning.feature_of_column, self.bins_by_code)):
+            binned[:, column] = bins.take(columns[feature][rows])
+        return binned
+
+
+@dataclass(frozen=True)
+class Block:
+    """The distinct feature ``columns`` and labels ``y`` of some cases, and each case's ``row`` among them."""
 
     number: int
-    x: np.ndarray
+    columns: Sequence[np.ndarray]
     y: np.ndarray
     row: np.ndarray
     part: np.ndarray
     weight: np.ndarray
+    key_hash: np.ndarray
     case: pa.Array
 
     @classmethod
-    def of(cls, number: int, cases: pa.Table, binning: Binning | None) -> Block:
-        """Rows are ordered by their values alone, so random draws over them repeat in every run."""
+    def of(cls, number: int, cases: pa.Table, coding: Coding | None) -> Block:
+        """Rows are ordered by their values alone, so sums over them repeat in every run."""
         features, labels = to_matrix(cases["features"]), cases["label"].to_numpy()
-        x = binning.apply(features) if binning else features
-        records = np.hstack([np.ascontiguousarray(x).view(np.uint8), labels[:, None].view(np.uint8)])
+        columns = coding.apply(features) if coding else list(np.asfortranarray(features).T)
+        records = np.hstack([values.view(np.uint8).reshape(len(labels), -1) for values in [*columns, labels]])
         _, first, row = np.unique(records.view(f"V{records.shape[1]}").ravel(), return_index=True, return_inverse=True)
-        x = np.asarray(x[first], order="F" if binning else "C")
-        per_case = cases["part"].to_numpy(), cases["weight"].to_numpy(), cases["case"].combine_chunks()
-        return cls(number, x, labels[first], row.astype(np.int32), *per_case)
-
-    def rows(self, parts: Iterable[int]) -> Rows:
-        """The rows of some parts. If they are most of the block, the others stay in with weight 0 to save a copy."""
-        weights = np.bincount(self.row, self.weight * np.isin(self.part, list(parts)), len(self.y))
-        present = np.flatnonzero(weights)
-        if 4 * len(present) > 3 * len(weights):
-            return Rows(self.number, self.x, self.y, weights)
-        x = np.asarray(self.x[present], order="F" if np.isfortran(self.x) else "C")
-        return Rows(self.number, x, self.y[present], weights[present])
-
-    def scores(self, job: int, fit: Fit, model: Model) -> pa.RecordBatch:
+        per_case = [cases[name].to_numpy() for name in ("part", "weight", "key_hash")]
+        distinct = [values[first] for values in columns]
+        return cls(number, distinct, labels[first], row.astype(np.int32), *per_case, cases["case"].combine_chunks())
+
+    def rows(self, parts: Iterable[int], view: View) -> Rows:
+        """The rows of some parts. If they are most of the block, the others stay in with weight 0."""
+        chosen = np.flatnonzero(np.isin(self.part, list(parts)))
+        row, present = self.row[chosen], slice(None)
+        weights = np.bincount(row, self.weight[chosen], len(self.y)).astype(float)
+        if 4 * np.count_nonzero(weights) <= 3 * len(weights):
+            present, row = np.unique(row, return_inverse=True)
+        draws = Draws(self.key_hash[chosen], self.weight[chosen], row, len(weights[present]))
+        return Rows(self.number, view.matrix(self.columns, present), self.y[present], weights[present], draws)
+
+    def scores(self, job: int, fit: Fit, model: Model, view: View) -> pa.RecordBatch:
         """The model's scores for the cases that a fit scores."""
         chosen = np.flatnonzero(np.isin(self.part, list(fit.score)))
         distinct, place = np.unique(self.row[chosen], return_inverse=True)
-        scores = model.predict(np.asfortranarray(self.x[distinct]))[place] if len(chosen) else np.empty((0, 1))
+        scores = model.predict(view.matrix(self.columns, distinct))[place] if len(chosen) else np.empty((0, 1))
         columns = {
             "job": np.full(len(chosen), job, dtype=np.int32),
             "case": self.case.take(chosen),
@@ -86,33 +102,44 @@ class Blocks:
     table: DataFrame
     labelled: int
     size_in_bytes: int
-    space: Space
+    views: Mapping[frozenset[int], View]
     score_schema: str
 
     @classmethod
-    def pack(cls, cases: Cases, bins: int | None) -> Blocks:
+    def pack(cls, cases: Cases, bins: int | None, fits: Iterable[Fit]) -> Blocks:
+        """Store the cases once for all the fits. With ``bins``, each fit gets cuts from its own training parts."""
         if not cases.labelled:
             raise ValueError("there are no labelled rows to learn from")
         spark = cases.table.sparkSession
         ship_package(spark)
-        binning = Binning.fit(cases, bins) if bins else None
+        trainings = list(dict.fromkeys(frozenset(fit.train) for fit in fits))
+        binnings = Binning.fit(cases, bins, trainings) if bins else [None] * len(trainings)
+        coding = Coding(binnings) if bins else None
+        views = {
+            parts: View(Space(len(cases.names), cases.classes, binning), coding.bins_by_code(binning) if bins else ())
+            for parts, binning in zip(trainings, binnings)
+        }
         cases_per_block = min(values_per_block(spark) / len(cases.names), _MOST_CASES_PER_BLOCK)
         labelled = math.ceil(cases.labelled / cases_per_block)
         unlabelled = math.ceil((cases.count - cases.labelled) / cases_per_block)
 
         def pack_block(key: tuple, table: pa.Table) -> pa.Table:
-            return pa.table({"number": key, "block": [pickle.dumps(Block.of(key[0].as_py(), table, binning))]})
+            return pa.table({"number": key, "block": [pickle.dumps(Block.of(key[0].as_py(), table, coding))]})
 
         lot = F.xxhash64("features" if cases.pooled else "case")
         number = F.when(F.col("part") != UNLABELLED, F.pmod(lot, F.lit(labelled)))
         number = number.otherwise(labelled + F.pmod(lot, F.lit(unlabelled or 1))).cast("int")
         tasks = min(labelled + unlabelled, max(spark.sparkContext.defaultParallelism, labelled // _BLOCKS_PER_TASK))
         dealt = cases.table.withColumn("number", number).repartitionById(tasks, "number")
+        dealt = dealt.withColumn("key_hash", F.xxhash64("case", "part"))
         table = checkpoint(dealt.groupBy("number").applyInArrow(pack_block, "number int, block binary"))
         size = table.select(F.sum(F.octet_length("block"))).first()[0]
         case_type = dict(cases.table.dtypes)["case"]
         schema = f"job int, case {case_type}, part int, label int, weight bigint, scores array<double>, note binary"
-        return cls(table, labelled, size, Space(len(cases.names), cases.classes, binning), schema)
+        return cls(table, labelled, size, views, schema)
+
+    def view(self, fit: Fit) -> View:
+        return self.views[frozenset(fit.train)]
 
     @property
     def for_training(self) -> DataFrame:

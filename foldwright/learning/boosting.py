@@ -14,9 +14,6 @@ from foldwright.learning.binning import Binning
 from foldwright.learning.learners import AddToMargin, Rows, Space, SummingLearner, Total, Training, sigmoid, softmax
 from foldwright.learning.trees import TreeRules, Trees, feature_gains, grow, paired
 
-# A Newton step in a leaf of confidently misjudged rows is unbounded, so it is held to this many log-odds.
-_LONGEST_STEP = 10.0
-
 Growing = Generator[Total, np.ndarray, Trees]
 
 
@@ -34,7 +31,7 @@ class _Derivatives(NamedTuple):
 
 def _derivatives(class_weights: np.ndarray, row_share: float, seed: tuple, rows: Rows) -> _Derivatives:
     def compute() -> _Derivatives:
-        counts = rows.w if row_share == 1 else _drawn_counts(rows.w, row_share, rows.random(*seed))
+        counts = rows.w if row_share == 1 else rows.draws.thinned(seed, row_share)
         classes = len(class_weights)
         weights, chances = counts * class_weights[rows.y], _probabilities(rows.margin, classes)
         truth = rows.y if classes == 2 else rows.y == np.arange(classes)[:, None]
@@ -43,13 +40,6 @@ def _derivatives(class_weights: np.ndarray, row_share: float, seed: tuple, rows:
     return rows.cached("derivatives", compute, seed)
 
 
-def _drawn_counts(counts: np.ndarray, share: float, random: np.random.Generator) -> np.ndarray:
-    drawn, single, pooled = np.zeros(len(counts)), np.flatnonzero(counts == 1), np.flatnonzero(counts > 1)
-    drawn[single] = random.random(len(single)) < share
-    drawn[pooled] = random.binomial(counts[pooled].astype(np.int64), share)
-    return drawn
-
-
 @dataclass(frozen=True)
 class BoostedModel:
     """Several margins, each with a ``base``, a rate and one tree per round.
@@ -94,6 +84,7 @@ class _Boosting(SummingLearner):
     ``class_weights`` lists a weight per class, or is 'balanced' to give all classes the same total weight.
     ``start`` is a model of fewer rounds with the same settings, from which training goes on.
     With two classes, ``rate`` may list several rates, whose trees are then grown together.
+    A Newton step in a leaf of confidently misjudged rows is unbounded, so it is held to ``longest_step`` log-odds.
     """
 
     rounds: int = 100
@@ -104,6 +95,7 @@ class _Boosting(SummingLearner):
     class_weights: Sequence[float] | str | None = None
     features: Sequence[int] | None = None
     start: BoostedModel | None = None
+    longest_step: float = 10.0
     bins: int = 32
     seed: int = 0
 
@@ -129,7 +121,7 @@ class _Boosting(SummingLearner):
                 shuffled = np.random.default_rng([*seed, 1]).permutation(features)
                 binning = space.binning.limited_to(shuffled[: max(1, int(self.column_share * len(features)))])
             trees = yield from self._grow(binning, partial(_derivatives, weights, self.row_share, seed), seed)
-            stages.append(replace(trees, value=trees.value.clip(-_LONGEST_STEP, _LONGEST_STEP)))
+            stages.append(replace(trees, value=trees.value.clip(-self.longest_step, self.longest_step)))
             yield AddToMargin(lambda rows, latest=stages[-1]: rates[:, None] * latest.value[latest.leaves_of(rows)])
         return replace(model, stages=stages)
 

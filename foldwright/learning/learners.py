@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from foldwright.learning.binning import Binning
 from foldwright.learning.cases import Cases, Fit
+from foldwright.learning.draws import Draws
 
 
 class Learner(ABC):
@@ -36,6 +37,14 @@ class TableLearner(Learner):
         """Make every fit and return fit, case, part, label, weight and ``scores`` for the cases it scores."""
 
 
+class ModelLearner(TableLearner):
+    """A table learner whose models can be kept, to score other tables later."""
+
+    @abstractmethod
+    def models(self, cases: Cases, fits: Sequence[Fit]) -> list[Model]:
+        """The model of each fit."""
+
+
 @dataclass
 class Rows:
     """One block's share of a fit's training data: features ``x``, labels ``y`` and row counts ``w``, maybe 0.
@@ -48,13 +57,10 @@ class Rows:
     x: np.ndarray
     y: np.ndarray
     w: np.ndarray
+    draws: Draws
     margin: np.ndarray | float = 0.0
     cache: dict = field(default_factory=dict)
 
-    def random(self, *seed: int) -> np.random.Generator:
-        """A generator that repeats its draws whenever this block is processed again."""
-        return np.random.default_rng([self.block, *seed])
-
     def cached(self, name: str, compute: Callable[[], Any], owner: object = None) -> Any:
         """Compute a value once, and again whenever it is asked for on behalf of another object."""
         if name not in self.cache or self.cache[name][0] is not owner:

@@ -1,6 +1,7 @@
 """Run many fits of summing learners on a table of blocks.
 
-There are two plans, chosen by the table's measured size as a join strategy would be. Both compute the same sums.
+There are two plans, chosen by the table's measured size as a join strategy would be. Both give the same models:
+cuts and random draws depend only on a fit's own cases, not on how these are laid out.
 
 * Shared passes work at any size. The blocks stay in their partitions. Each Spark job answers the current request
   of a whole wave of fits, and only the sums are collected.
@@ -12,7 +13,7 @@ There are two plans, chosen by the table's measured size as a join strategy woul
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.arrow import PARTIAL_SUMS, add_up, partial_sums
-from foldwright.learning.blocks import Block, Blocks, unpacked
+from foldwright.learning.blocks import Block, Blocks, View, unpacked
 from foldwright.learning.cases import Fit
 from foldwright.learning.learners import AddToMargin, Model, Rows, SummingLearner, Total, Training
 from foldwright.operators.frames import union_all
@@ -66,13 +67,13 @@ def _waves(jobs: Sequence[Job]) -> Iterator[dict[int, Job]]:
 class _Margins(NamedTuple):
     """How to rebuild each fit's rows in a task: their saved margins plus the additions made since."""
 
-    fits: Mapping[int, Fit]
+    fits: Mapping[int, tuple[Collection[int], View]]
     additions: Mapping[int, list[AddToMargin]]
 
     def restore(self, block: Block, stored: pa.RecordBatch) -> Iterator[tuple[int, Rows]]:
         saved = pickle.loads(stored["margins"][0].as_buffer()) if "margins" in stored.column_names else {}
         for number, additions in self.additions.items():
-            rows = block.rows(self.fits[number].train)
+            rows = block.rows(*self.fits[number])
             rows.margin = saved.get(number, 0.0)
             for addition in additions:
                 rows.margin = rows.margin + addition.of(rows)
@@ -81,8 +82,8 @@ class _Margins(NamedTuple):
 
 def _train_in_shared_passes(blocks: Blocks, jobs: Mapping[int, Job]) -> dict[int, Model]:
     """Advance all fits in step. Tasks keep no state, so a lost one is simply run again."""
-    trainings = {number: job.learner.train(blocks.space) for number, job in jobs.items()}
-    margins = _Margins({n: job.fit for n, job in jobs.items()}, {n: [] for n in jobs})
+    trainings = {number: job.learner.train(blocks.view(job.fit).space) for number, job in jobs.items()}
+    margins = _Margins({n: (job.fit.train, blocks.view(job.fit)) for n, job in jobs.items()}, {n: [] for n in jobs})
     table, folder, answers, models = blocks.for_training, None, dict.fromkeys(jobs), {}
     while answers:
         requests = {}
@@ -131,25 +132,27 @@ def _with_current_margins(table: DataFrame, margins: _Margins) -> DataFrame:
 
 
 def _score(blocks: Blocks, jobs: Mapping[int, Job], models: Mapping[int, Model]) -> DataFrame:
+    views = {number: blocks.view(job.fit) for number, job in jobs.items()}
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _ in unpacked(batches):
-            yield from (block.scores(number, job.fit, models[number]) for number, job in jobs.items())
+            yield from (block.scores(number, job.fit, models[number], views[number]) for number, job in jobs.items())
 
     return checkpoint(blocks.table.mapInArrow(score, blocks.score_schema))
 
 
 def _run_side_by_side(blocks: Blocks, jobs: Sequence[Job], note: Note | None) -> tuple[DataFrame, dict[int, Any]]:
     lanes = min(len(jobs), _LANES_PER_CORE * blocks.table.sparkSession.sparkContext.defaultParallelism)
-    space, labelled = blocks.space, blocks.labelled
+    views, labelled = [blocks.view(job.fit) for job in jobs], blocks.labelled
 
     def run_lane(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = sorted((block for block, _ in unpacked(batches)), key=lambda block: block.number)
         for number in range(key[0].as_py(), len(jobs), lanes):
-            learner, fit = jobs[number]
-            rows = [block.rows(fit.train) for block in table if block.number < labelled]
-            model = train_on(learner.train(space), rows)
+            (learner, fit), view = jobs[number], views[number]
+            rows = [block.rows(fit.train, view) for block in table if block.number < labelled]
+            model = train_on(learner.train(view.space), rows)
             for block in table:
-                scores = block.scores(number, fit, model)
+                scores = block.scores(number, fit, model, view)
                 yield scores
             if note:
                 noted = {"job": number, "note": cloudpickle.dumps(note(model))}

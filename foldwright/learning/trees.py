@@ -17,10 +17,8 @@ import numpy as np
 from foldwright.learning.binning import Binning
 from foldwright.learning.learners import Rows, Total
 
-# A node with less than this share of the weight is not split, so that a tree's size is bounded on any table.
-_SMALLEST_SHARE = 2.0**-15
-# Sums are found by subtraction, so a weight below this share of the whole counts as none.
-_NOISE = 1e-10
+# One request counts histograms of at most this size; a wider level takes several.
+HISTOGRAM_BYTES = 32 << 20
 _TIE = 0.5e-12
 _FEW_NODES = 64
 _ADDITIONS_AT_ONCE = 2048
@@ -35,6 +33,11 @@ def paired(targets: np.ndarray, weights: np.ndarray, dtype: type = np.complex128
     return sums
 
 
+def _noise(whole: float) -> float:
+    """Sums are found by subtraction, so a weight below this counts as none. It is always far less than one row."""
+    return min(whole * 1e-10, 0.01)
+
+
 @dataclass(frozen=True)
 class TreeRules:
     """When and how nodes are split. The smallest leaf and split are measured in weight.
@@ -64,10 +67,10 @@ class TreeRules:
         return np.square(self._shrunk(sums.real)) / (sums.imag + self.l2)
 
     def may_split(self, sums: np.ndarray, whole: float) -> np.ndarray:
-        large = sums.imag >= max(self.smallest_split, 2 * self.smallest_leaf, whole * _SMALLEST_SHARE)
+        large = sums.imag >= max(self.smallest_split, 2 * self.smallest_leaf)
         if self.criterion == "squares":
             return large
-        return large & (np.minimum(sums.real, sums.imag - sums.real) > whole * _NOISE)
+        return large & (np.minimum(sums.real, sums.imag - sums.real) > _noise(whole))
 
     def _shrunk(self, total: np.ndarray) -> np.ndarray:
         return total - np.clip(total, -self.l1, self.l1) if self.l1 else total
@@ -133,33 +136,44 @@ def feature_gains(ensemble: Sequence[Trees], binning: Binning) -> np.ndarray:
 
 
 class _Level(NamedTuple):
-    """Per node of a level: its left child's number in the next level, or -1 for a leaf, and its split.
-
-    ``histogram`` numbers the nodes of the next level that are counted; their siblings follow by subtraction.
-    """
+    """Per node of a level: its left child's number in the next level, or -1 for a leaf, and its split."""
 
     left: np.ndarray
     column: np.ndarray
     threshold: np.ndarray
-    histogram: np.ndarray
 
 
 def grow(binning: Binning, rules: TreeRules, targets: Targets, seed: tuple) -> Generator[Total, np.ndarray, Trees]:
-    """Grow several trees at once, with one request per level.
+    """Grow several trees at once, with one request per level, or several if its histograms are too large for one.
 
     ``targets`` gives a block's :func:`paired` sums. ``seed`` must differ between the calls of one fit.
     """
-    random, levels, gains = np.random.default_rng(seed), [], np.zeros(len(binning.values))
-    sums = _sums_above_cuts((yield Total(partial(_histograms, binning, targets, seed, ()))), binning)
+    draws, levels, gains = np.random.default_rng(seed).spawn(2), [], np.zeros(len(binning.values))
+    at_once = max(1, HISTOGRAM_BYTES // (np.dtype(complex).itemsize * (len(binning.column_of_cut) + 1)))
+
+    def count(nodes: np.ndarray) -> Generator[Total, np.ndarray, np.ndarray]:
+        histograms = yield Total(partial(_histograms, binning, targets, seed, tuple(levels), nodes))
+        return _sums_above_cuts(histograms, binning)
+
+    def splits(nodes: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+        chosen, cut, gain = _best_cuts(sums, binning, rules, whole, *draws)
+        return chosen, nodes[chosen], cut, gain, sums[chosen, 0], sums[chosen, cut + 1]
+
+    sums = yield from count(np.empty(0, np.intp))
     totals, whole = [sums[:, 0].astype(complex)], float(sums[:, 0].imag.max())
     (frontier,) = rules.may_split(totals[0], whole).nonzero()
     sums = sums[frontier]
     while len(frontier):
-        chosen, cut, gain = _best_cuts(sums, binning, rules, whole, random)
-        right, parent, left = sums[chosen, cut + 1], frontier[chosen], np.arange(0, 2 * len(chosen), 2)
-        children = np.empty(2 * len(chosen), dtype=complex)
-        children[0::2], children[1::2] = sums[chosen, 0] - right, right
-        level = _Level(*np.full((3, len(totals[-1])), -1), np.full(len(children), -1))
+        if sums is None:
+            found = []
+            for nodes in np.split(frontier, range(at_once, len(frontier), at_once)):
+                found.append(splits(nodes, (yield from count(nodes))))
+            chosen, parent, cut, gain, both, right = map(np.concatenate, zip(*found))
+        else:
+            chosen, parent, cut, gain, both, right = splits(frontier, sums)
+        left, children = np.arange(0, 2 * len(parent), 2), np.empty(2 * len(parent), dtype=complex)
+        children[0::2], children[1::2] = both - right, right
+        level = _Level(*np.full((3, len(totals[-1])), -1))
         level.left[parent] = left
         level.column[parent], level.threshold[parent] = binning.column_of_cut[cut], binning.bin_of_cut[cut]
         gains += np.bincount(binning.column_of_cut[cut], gain, len(gains))
@@ -171,19 +185,24 @@ def grow(binning: Binning, rules: TreeRules, targets: Targets, seed: tuple) -> G
         if len(levels) == rules.depth or not len(going):
             break
         smaller = (left + (children.imag[1::2] < children.imag[0::2]))[going]
-        level.histogram[smaller] = np.arange(len(going))
-        counted = _sums_above_cuts((yield Total(partial(_histograms, binning, targets, seed, tuple(levels)))), binning)
         small, large = is_open[smaller], is_open[smaller ^ 1]
         frontier = np.concatenate([smaller[small], smaller[large] ^ 1])
-        siblings = sums[chosen[going[large]]]
-        siblings -= counted[large]
-        sums = np.concatenate([counted[small], siblings])
+        if len(frontier) > at_once:
+            sums = None
+        elif sums is None:
+            sums = yield from count(frontier)
+        else:
+            # Only the smaller child is counted; its sibling follows by subtraction.
+            counted = yield from count(smaller)
+            siblings = sums[chosen[going[large]]]
+            siblings -= counted[large]
+            sums = np.concatenate([counted[small], siblings])
     return _assemble(levels, totals, rules, np.maximum(gains, 0))
 
 
 def _assemble(levels: Sequence[_Level], totals: Sequence[np.ndarray], rules: TreeRules, gains: np.ndarray) -> Trees:
     widths, sums = [len(level) for level in totals], np.concatenate(totals)
-    splits = [level[:3] for level in levels] + [np.full((3, widths[-1]), -1)]
+    splits = [*levels, np.full((3, widths[-1]), -1)]
     left, column, threshold = np.concatenate(splits, axis=1, dtype=np.int32)
     (leaf,) = (left < 0).nonzero()
     left += np.cumsum(widths, dtype=np.int32).repeat(widths)
@@ -193,18 +212,23 @@ def _assemble(levels: Sequence[_Level], totals: Sequence[np.ndarray], rules: Tre
 
 
 def _best_cuts(
-    sums: np.ndarray, binning: Binning, rules: TreeRules, whole: float, random: np.random.Generator
+    sums: np.ndarray,
+    binning: Binning,
+    rules: TreeRules,
+    whole: float,
+    feature_draws: np.random.Generator,
+    cut_draws: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nodes worth splitting with their cuts and gains. Ties go to the earlier column, then the lower cut."""
     total, above = sums[:, 0].copy(), sums.imag[:, 1:].copy()
-    (divides,) = ((above > whole * _NOISE) & (above < total.imag[:, None] - whole * _NOISE)).ravel().nonzero()
+    (divides,) = ((above > _noise(whole)) & (above < total.imag[:, None] - _noise(whole))).ravel().nonzero()
     if not len(divides):
         return divides, divides, np.empty(0)
     node = divides // above.shape[1]
     cut = divides - node * above.shape[1]
     if rules.features_per_split and rules.features_per_split < binning.features:
         # Features are drawn in random order: the agreed number, and more until one of them varies in the node.
-        order, starts = random.random((len(total), binning.features), dtype=np.float32), _run_starts(node)
+        order, starts = feature_draws.random((len(total), binning.features), dtype=np.float32), _run_starts(node)
         drawn = order.ravel()[node * binning.features + binning.feature_of_cut[cut]]
         order.partition(rules.features_per_split - 1)
         last = order[:, rules.features_per_split - 1].copy()
@@ -213,7 +237,7 @@ def _best_cuts(
         node, cut = node[tried], cut[tried]
     if rules.random_cuts:
         starts = _run_starts(node * len(binning.values) + binning.column_of_cut[cut])
-        tried = starts + (random.random(len(starts)) * (np.append(starts[1:], len(node)) - starts)).astype(np.intp)
+        tried = starts + (cut_draws.random(len(starts)) * (np.append(starts[1:], len(node)) - starts)).astype(np.intp)
         node, cut = node[tried], cut[tried]
 
     both, right = total.astype(complex)[node], sums[node, cut + 1].astype(complex)
@@ -240,8 +264,10 @@ def _sums_above_cuts(histograms: np.ndarray, binning: Binning) -> np.ndarray:
     return histograms
 
 
-def _histograms(binning: Binning, targets: Targets, seed: tuple, levels: Sequence[_Level], rows: Rows) -> np.ndarray:
-    """One block's sums by counted node and bin. Runs in a task, and resumes from the level above if cached."""
+def _histograms(
+    binning: Binning, targets: Targets, seed: tuple, levels: Sequence[_Level], wanted: np.ndarray, rows: Rows
+) -> np.ndarray:
+    """One block's sums by bin for the roots, or for the wanted nodes below the levels. Resumes a cached descent."""
     if rows.cache.get("seed") == seed:
         sums, row, node, nodes, depth = rows.cache["descent"]
     else:
@@ -258,7 +284,9 @@ def _histograms(binning: Binning, targets: Targets, seed: tuple, levels: Sequenc
     rows.cache.update(seed=seed, descent=(sums, row, node, nodes, len(levels)))
 
     if levels:
-        nodes, node = levels[-1].histogram.max() + 1, levels[-1].histogram[node]
+        numbers = np.full(levels[-1].left.max() + 2, -1)
+        numbers[wanted] = np.arange(len(wanted))
+        nodes, node = len(wanted), numbers[node]
         (counted,) = (node >= 0).nonzero()
         sums, row, node = sums[counted], row[counted], node[counted]
     width, together = len(binning.column_of_cut) + 1, _ADDITIONS_AT_ONCE // max(1, len(row)) + 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,11 +21,11 @@ from foldwright.functions.numeric import flag
 from foldwright.learning.binning import Binning
 from foldwright.learning.blocks import Blocks
 from foldwright.learning.cases import Cases, Fit
-from foldwright.learning.learners import Learner, Model, SummingLearner, TableLearner
+from foldwright.learning.learners import Learner, Model, ModelLearner, SummingLearner, TableLearner
 from foldwright.learning.training import Job, Note, run_jobs
 from foldwright.operators.frames import local_table, name_at, union_all
 from foldwright.operators.metrics import confusion_matrix
-from foldwright.workspace import checkpoint, concurrently
+from foldwright.workspace import checkpoint, concurrently, ship_package
 
 Metric = Callable[[Column, Column, Column], Column]
 
@@ -46,7 +46,7 @@ def cross_fit(cases: Cases, learners: Mapping[str, Learner], fits: Sequence[Fit]
     def run_summing(bins: int | None, names: list[str]) -> Fitted:
         labels = list(product(names, range(len(fits))))
         jobs = [Job(learners[name], fits[number]) for name, number in labels]
-        scores, notes = run_jobs(Blocks.pack(cases, bins), jobs, note)
+        scores, notes = run_jobs(Blocks.pack(cases, bins, fits), jobs, note)
         origin = {"model": name_at(names, F.expr(f"int(job DIV {len(fits)})")), "fit": F.col("job") % len(fits)}
         return Fitted(scores.withColumns(origin).drop("job"), {labels[job]: value for job, value in notes.items()})
 
@@ -74,10 +74,10 @@ class Classifier:
 
     @classmethod
     def fit(cls, cases: Cases, learner: SummingLearner, parts: Sequence[int] = (0,)) -> Classifier:
-        learner.check(cases)
-        blocks = Blocks.pack(cases, learner.bins)
-        _, models = run_jobs(blocks, [Job(learner, Fit(parts))], note=lambda model: model)
-        return cls(models[0], blocks.space.binning)
+        return fit_classifiers(cases, [Job(learner, Fit(parts))])[0]
+
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        return self.model.predict(self.binning.apply(features) if self.binning else features)
 
     def transform(
         self, frame: DataFrame, name: str = "scores", compute: Callable[[np.ndarray], np.ndarray] | None = None
@@ -94,6 +94,40 @@ class Classifier:
         return frame.mapInArrow(score, StructType(fields))
 
 
+def fit_classifiers(cases: Cases, jobs: Sequence[Job]) -> list[Classifier]:
+    """Train every job and keep its model, to score other tables with later."""
+
+    def run(group: ModelLearner | int | None, numbers: list[int]) -> dict[int, Classifier]:
+        fits = [Fit(jobs[number].fit.train) for number in numbers]
+        if isinstance(group, ModelLearner):
+            return {number: Classifier(model, None) for number, model in zip(numbers, group.models(cases, fits))}
+        blocks = Blocks.pack(cases, group, fits)
+        _, models = run_jobs(blocks, [Job(jobs[n].learner, fit) for n, fit in zip(numbers, fits)], lambda model: model)
+        return {n: Classifier(models[at], blocks.view(fits[at]).space.binning) for at, n in enumerate(numbers)}
+
+    groups = defaultdict(list)
+    for number, (learner, _) in enumerate(jobs):
+        learner.check(cases)
+        groups[learner if isinstance(learner, ModelLearner) else learner.bins].append(number)
+    results = ChainMap(*concurrently(cases.table.sparkSession, *[partial(run, *group) for group in groups.items()]))
+    return [results[number] for number in range(len(jobs))]
+
+
+def with_probabilities(frame: DataFrame, groups: Mapping[str, Sequence[Classifier]]) -> DataFrame:
+    """Replace ``features`` by an array for each named group: its classifiers' probabilities of label 1."""
+    ship_package(frame.sparkSession)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features, batch = to_matrix(batch["features"]), batch.drop_columns("features")
+            for name, members in groups.items():
+                batch = batch.append_column(name, to_lists(np.hstack([member.predict(features) for member in members])))
+            yield batch
+
+    added = [StructField(name, ArrayType(DoubleType())) for name in groups]
+    return frame.mapInArrow(score, StructType([*frame.drop("features").schema, *added]))
+
+
 def mean_scores(scores: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per case, part and label: each score, under the given name, averaged over the fits that scored the case."""
     # Sorting the few values first makes the rounding, and so the result, the same in every run.

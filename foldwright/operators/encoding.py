@@ -51,12 +51,31 @@ class Indicators:
         return with_expressions(frame, dict(zip(self.names, tests)))
 
     def active(self) -> Column:
-        """The sparse form: the ascending numbers of a row's indicators that are 1."""
-        branches: dict[str, list[str]] = {}
+        """The sparse form: the ascending numbers of a row's indicators that are 1.
+
+        A column's levels are one literal, so the plan has the same few expressions however many there are.
+        """
+        numbers: dict[str, dict[str, int]] = {}
         for number, (column, level) in enumerate(self.entries):
-            branches.setdefault(column, []).append(f"WHEN {literal(level)} THEN {number}")
-        numbers = [f"CASE {quoted(column)} {' '.join(cases)} END" for column, cases in branches.items()]
-        return F.array_compact(F.expr(array_of(numbers, "int")))
+            numbers.setdefault(column, {})[str(level)] = number
+        found = [
+            F.try_element_at(_literal_map(by_level), F.hex(F.col(quoted(column)).cast("string")))
+            for column, by_level in numbers.items()
+        ]
+        return F.array_compact(F.array(*found).cast("array<int>"))
+
+    def vector(self) -> Column:
+        """All indicators as one array of zeros and ones."""
+
+        def zeros_up_to(place: Column, so_far: Column) -> Column:
+            return F.concat(so_far, F.array_repeat(F.lit(0.0), place - F.size(so_far)))
+
+        return F.aggregate(
+            self.active(),
+            F.array().cast("array<double>"),
+            lambda so_far, number: F.array_append(zeros_up_to(number, so_far), 1.0),
+            lambda so_far: zeros_up_to(F.lit(len(self.entries)), so_far),
+        )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         named = zip(self.entries, self.names)
@@ -64,6 +83,12 @@ class Indicators:
         return local_table(spark, records, "number int, column_name string, level string, name string")
 
 
+def _literal_map(numbers: Mapping[str, int]) -> Column:
+    """The numbers by the hexadecimal spelling of their keys."""
+    keys = F.split(F.lit(",".join(key.encode().hex().upper() for key in numbers)), ",")
+    return F.map_from_arrays(keys, F.split(F.lit(",".join(map(str, numbers.values()))), ",").cast("array<int>"))
+
+
 def _attach_by_level(frame: DataFrame, levels: Lookup, names: Mapping[str, str], row_key: str) -> DataFrame:
     """For each column and new name, look up the column's ``code`` in a table of column_name, value and code."""
     for column, name in names.items():
@@ -74,12 +99,26 @@ def _attach_by_level(frame: DataFrame, levels: Lookup, names: Mapping[str, str],
     return frame
 
 
+@dataclass(frozen=True)
+class Codes:
+    """Each text's position among its column's sorted distinct values. Null and unseen texts get null."""
+
+    levels: Lookup
+
+    @classmethod
+    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> Codes:
+        levels = value_counts(frame, columns, dtype="string").where("value IS NOT NULL")
+        numbered = running_totals(levels, ["column_name"], ["value"], {"levels": F.lit(1)})
+        return cls(Lookup.of(numbered.selectExpr("column_name", "value", "int(levels_before) AS code")))
+
+    def transform(self, frame: DataFrame, names: Mapping[str, str], row_key: str) -> DataFrame:
+        """For each column and new name, add the code."""
+        return _attach_by_level(frame, self.levels, names, row_key)
+
+
 def with_codes(frame: DataFrame, names: Mapping[str, str], row_key: str) -> DataFrame:
-    """For each text column and new name, add the value's position among the column's sorted distinct values."""
-    levels = value_counts(frame, list(names), dtype="string").where("value IS NOT NULL")
-    numbered = running_totals(levels, ["column_name"], ["value"], {"levels": F.lit(1)})
-    codes = Lookup.of(numbered.selectExpr("column_name", "value", "int(levels_before) AS code"))
-    return _attach_by_level(frame, codes, names, row_key)
+    """Apply :class:`Codes` that are learned from the same table."""
+    return Codes.fit(frame, list(names)).transform(frame, names, row_key)
 
 
 @dataclass(frozen=True)

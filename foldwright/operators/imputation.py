@@ -118,10 +118,25 @@ class GroupFill:
         return self.groups.attach(frame, self.keys, row_key).withColumns(filled).drop("_fill")
 
 
+@dataclass(frozen=True)
+class RandomFill:
+    """Truncates a column to integers and replaces nulls by uniform draws within a standard deviation of its mean."""
+
+    column: str
+    seed: str
+    low: int | None
+    high: int | None
+
+    @classmethod
+    def fit(cls, frame: DataFrame, column: str, seed: str) -> RandomFill:
+        mean, deviation = F.avg(column), F.coalesce(F.stddev_samp(column), F.lit(0.0))
+        return cls(column, seed, *frame.select((mean - deviation).cast("int"), (mean + deviation).cast("int")).first())
+
+    def transform(self, frame: DataFrame, key: str) -> DataFrame:
+        draw = random_integer(F.lit(self.low).cast("int"), F.lit(self.high).cast("int"), self.seed, key).cast("int")
+        return frame.withColumn(self.column, F.coalesce(F.col(self.column).cast("int"), draw))
+
+
 def fill_at_random(frame: DataFrame, column: str, key: str, seed: str) -> DataFrame:
-    """Truncate a column to integers and replace nulls by uniform draws within a standard deviation of its mean."""
-    mean, deviation = F.avg(column), F.coalesce(F.stddev_samp(column), F.lit(0.0))
-    ends = frame.select((mean - deviation).cast("int"), (mean + deviation).cast("int")).first()
-    low, high = (F.lit(end).cast("int") for end in ends)
-    draw = random_integer(low, high, seed, key).cast("int")
-    return frame.withColumn(column, F.coalesce(F.col(column).cast("int"), draw))
+    """Apply a :class:`RandomFill` that is learned from the same table."""
+    return RandomFill.fit(frame, column, seed).transform(frame, key)

@@ -35,6 +35,7 @@ from foldwright.plans.passengers.exploration import (
     passenger_exploration_report,
     passenger_grouped_summary,
     passenger_null_patterns,
+    passenger_raw_correlations,
     passenger_text_summary,
     passenger_title_profile,
     passenger_value_counts,
@@ -51,6 +52,14 @@ from foldwright.plans.passengers.neighbours import (
     passenger_nearest_neighbours,
     passenger_neighbour_sweep,
 )
+from foldwright.plans.passengers.saved_ensembles import (
+    fit_passenger_stack,
+    fit_passenger_vote,
+    passenger_saved_stack_scoring,
+    passenger_saved_vote_scoring,
+    score_passenger_stack,
+    score_passenger_vote,
+)
 from foldwright.plans.passengers.saved_model import passenger_saved_model_scoring, score_saved_model
 from foldwright.plans.passengers.splits import (
     passenger_ordered_folds,
@@ -71,6 +80,8 @@ from foldwright.plans.passengers.tuning import (
 
 __all__ = [
     "custom_learner_validation",
+    "fit_passenger_stack",
+    "fit_passenger_vote",
     "passenger_adaboost_rounds",
     "passenger_age_box_stats",
     "passenger_age_density",
@@ -108,7 +119,10 @@ __all__ = [
     "passenger_outlier_rows",
     "passenger_pair_grid",
     "passenger_quantile_and_width_bins",
+    "passenger_raw_correlations",
     "passenger_saved_model_scoring",
+    "passenger_saved_stack_scoring",
+    "passenger_saved_vote_scoring",
     "passenger_stacked_positions",
     "passenger_stacking_features",
     "passenger_stacking_submission",
@@ -119,5 +133,7 @@ __all__ = [
     "passenger_title_profile",
     "passenger_value_counts",
     "passenger_voting_submission",
+    "score_passenger_stack",
+    "score_passenger_vote",
     "score_saved_model",
 ]

@@ -6,20 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.functions.numeric import sigmoid
-from foldwright.learning.adaboost import AdaBoost
 from foldwright.learning.cases import Cases, Fit, fold_fits
 from foldwright.learning.gaussian import LinearDiscriminant, NaiveBayes
-from foldwright.learning.linear import Logistic
-from foldwright.learning.validation import Classifier, confusion_by_model, cross_fit, fold_report, predicted_label
+from foldwright.learning.linear_tables import NarrowLogistic
+from foldwright.learning.stumps import boost_stumps
+from foldwright.learning.validation import confusion_by_model, cross_fit, fold_report, predicted_label
 from foldwright.operators.frames import local_table, vector_of
 from foldwright.plans.passengers.coding import BASIC_FEATURES, with_basic_features
 from foldwright.plans.passengers.splits import FOLDS, balanced_folds
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import read_pair, read_table
 
-# More bins than a count of relatives can have values, so that every occurring value is a threshold.
-_EVERY_VALUE = 1 << 16
-
 
 def _basic_cases(passengers: DataFrame, fold: Column | None = None) -> Cases:
     return Cases.of(with_basic_features(passengers), "passengerid", BASIC_FEATURES, "survived", fold)
@@ -35,7 +32,7 @@ def passenger_logistic_regression(spark: SparkSession, source: str, output: str
     Writes the weights and intercept as ``coefficients``, with whether the fit converged.
     """
     train, test = read_pair(spark, source, "passengers")
-    model = Classifier.fit(_basic_cases(train), Logistic(c=1.0)).model
+    (model,) = NarrowLogistic(c=1.0).models(_basic_cases(train), [Fit([0])])
     terms = [(term, value, model.converged) for term, value in zip([*BASIC_FEATURES, "intercept"], model.coefficients)]
     coefficients = local_table(spark, terms, "term string, value double, converged boolean")
     Outputs(spark, output).table("coefficients", coefficients)
@@ -67,15 +64,10 @@ def passenger_naive_bayes_cv(spark: SparkSession, source: str, output: str | Non
 
 def passenger_adaboost_rounds(spark: SparkSession, source: str) -> DataFrame:
     """Boost one-split trees for 200 rounds at rate 0.05, and trace each split, its error and the accuracy so far."""
-    learner = AdaBoost(rounds=200, rate=0.05, bins=_EVERY_VALUE)
-    model = Classifier.fit(_basic_cases(read_table(spark, source, "passengers_train")), learner).model
-    trace = []
-    for number, stage in enumerate(model.stages, 1):
-        if stage.error and stage.tree.depth:
-            column = stage.tree.column[0]
-            feature = BASIC_FEATURES[model.binning.feature_of_column[column]]
-            threshold = int(model.binning.values[column][stage.tree.threshold[0]])
-            left, right = (int(vote > 0) for vote in stage.tree.value[1:])
-            trace.append((number, feature, threshold, left, right, stage.error, stage.say, stage.accuracy))
+    stumps = boost_stumps(_basic_cases(read_table(spark, source, "passengers_train")), rounds=200, rate=0.05)
+    trace = [
+        (number, BASIC_FEATURES[feature], int(threshold), *figures)
+        for number, (feature, threshold, *figures) in enumerate(stumps, 1)
+    ]
     split = "feature string, threshold int, left_label int, right_label int"
     return local_table(spark, trace, f"round_no int, {split}, error double, alpha double, accuracy double")

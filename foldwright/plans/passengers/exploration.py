@@ -13,7 +13,7 @@ from foldwright.operators.frames import stack_splits, tagged_union
 from foldwright.operators.profiling import crosstab, describe_categories, missing_profile, null_patterns, ranked_values
 from foldwright.operators.summaries import describe, moments, value_counts
 from foldwright.plans.passengers.coding import is_female, relatives
-from foldwright.plans.passengers.features import BANDED_FEATURES, passenger_banded_features
+from foldwright.plans.passengers.features import BANDED_FEATURES, passenger_banded_features, with_typical_ages
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import read_both, read_pair, read_table
 
@@ -63,6 +63,15 @@ def passenger_correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
     return correlation_matrix(passenger_banded_features(spark, source), ["survived", *BANDED_FEATURES])
 
 
+def passenger_raw_correlations(spark: SparkSession, source: str) -> DataFrame:
+    """Correlate the numeric columns before any banding, each pair over the passengers that have both values."""
+    passengers = read_table(spark, source, "passengers_train")
+    # Counting ids from the smallest keeps large ones apart as floating-point numbers.
+    counted = F.col("passengerid").cast("decimal(20)") - passengers.select(F.min("passengerid")).first()[0]
+    columns = ["passengerid", "survived", "pclass", "age", "sibsp", "parch", "fare", "age_filled"]
+    return correlation_matrix(with_typical_ages(passengers).withColumn("passengerid", counted), columns)
+
+
 def passenger_cumulative_survival(spark: SparkSession, source: str) -> DataFrame:
     """Trace the survival rate of everyone younger than each age, which shows how far children were favoured."""
     return _survival_below_age(read_table(spark, source, "passengers_train"))

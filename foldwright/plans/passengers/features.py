@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foldwright.functions import text
 from foldwright.functions.numeric import band, flag, log_or_zero, recode
 from foldwright.operators.encoding import Indicators
-from foldwright.operators.frames import split_of, stack_splits
+from foldwright.operators.frames import split_of, stack_splits, vector_of
 from foldwright.operators.imputation import Fills, fill_at_random
 from foldwright.plans.passengers.cleaning import fill_age_from_similar, mark_outliers
 from foldwright.plans.passengers.coding import AGE_EDGES, FARE_EDGES, is_female, port_code, relatives
@@ -25,8 +25,8 @@ STACKING_FEATURES = (
     "pclass", "sex", "age_band", "parch", "fare_band", "embarked",
     "name_length", "has_cabin", "family_size", "is_alone", "title",
 )
-_WIDE_NUMBERS = ("sex", "age", "sibsp", "parch", "log_fare", "fsize", "single", "smallf", "medf", "largef")
-_WIDE_CATEGORIES = ("Title", "Em", "Cabin", "T", "Pc")
+WIDE_NUMBERS = ("sex", "age", "sibsp", "parch", "log_fare", "fsize", "single", "smallf", "medf", "largef")
+WIDE_CATEGORIES = ("Title", "Em", "Cabin", "T", "Pc")
 
 # How each feature set groups the titles in passengers' names, by code.
 _BANDED_TITLES = {
@@ -62,15 +62,20 @@ def passenger_text_tokens(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def with_banded_features(passengers: DataFrame) -> DataFrame:
-    """Code the ten ``BANDED_FEATURES``. Nothing is fitted and no feature is ever null."""
+def with_typical_ages(passengers: DataFrame) -> DataFrame:
+    """Add the title's code as ``initial``, and ``age_filled``: the age, or else the typical one for the title."""
     titled = passengers.withColumn("initial", text.dotted_word(F.col("name")))
     titled = titled.withColumn("initial", recode(F.col("initial"), _BANDED_TITLES, len(_BANDED_TITLES)))
-    return titled.withColumns(
+    return titled.withColumn("age_filled", F.coalesce("age", F.get(F.lit(_TYPICAL_AGES), "initial")))
+
+
+def with_banded_features(passengers: DataFrame) -> DataFrame:
+    """Code the ten ``BANDED_FEATURES``. Nothing is fitted and no feature is ever null."""
+    return with_typical_ages(passengers).withColumns(
         {
             "sex": is_female(),
             "embarked": port_code(),
-            "age_band": band(F.coalesce("age", F.get(F.lit(_TYPICAL_AGES), "initial")), AGE_EDGES),
+            "age_band": band(F.col("age_filled"), AGE_EDGES),
             "family_size": relatives(),
             "alone": flag(relatives() == 0),
             "fare_cat": F.coalesce(band(F.col("fare"), FARE_EDGES), F.lit(0)),
@@ -104,29 +109,34 @@ class WideFeatures:
             lambda: fill_age_from_similar(passengers),
             lambda: Fills.fit(passengers, median=["fare"]),
         )
-        titled = fares.transform(aged).withColumn("name", text.phrase_after_comma(F.col("name")))
-        columns = [column.alias(name) for name, column in _wide_columns().items()]
-        compact = checkpoint(titled.select("split", "passengerid", "survived", *columns))
-        vocabulary = Indicators.fit(compact, _WIDE_CATEGORIES, "string")
+        coded = with_wide_columns(fares.transform(aged))
+        compact = checkpoint(coded.select("split", "passengerid", "survived", *WIDE_NUMBERS, *WIDE_CATEGORIES))
+        vocabulary = Indicators.fit(compact, WIDE_CATEGORIES, "string")
         return cls(compact, vocabulary, marked.where("outlier").select(*train.columns))
 
     @property
     def names(self) -> list[str]:
-        return [*_WIDE_NUMBERS, *self.vocabulary.names]
+        return [*WIDE_NUMBERS, *self.vocabulary.names]
+
+    @property
+    def features(self) -> Column:
+        """The values for ``names`` as one array, over ``compact``."""
+        return F.concat(vector_of(WIDE_NUMBERS), self.vocabulary.vector())
 
     @property
     def matrix(self) -> DataFrame:
         """Split, id, label and one numeric column for each of ``names``."""
-        return self.vocabulary.transform(self.compact).drop(*_WIDE_CATEGORIES)
+        return self.vocabulary.transform(self.compact).drop(*WIDE_CATEGORIES)
 
     @property
     def train(self) -> DataFrame:
         return split_of(self.matrix, "train")
 
 
-def _wide_columns() -> dict[str, Column]:
+def with_wide_columns(passengers: DataFrame) -> DataFrame:
+    """Code ``WIDE_NUMBERS`` and ``WIDE_CATEGORIES`` for passengers whose ages and fares are filled."""
     size = relatives() + 1
-    return {
+    columns = {
         "sex": is_female(),
         "age": F.col("age"),
         "sibsp": F.col("sibsp"),
@@ -143,6 +153,7 @@ def _wide_columns() -> dict[str, Column]:
         "T": text.code_prefix(F.col("ticket")),
         "Pc": F.col("pclass").cast("string"),
     }
+    return passengers.withColumn("name", text.phrase_after_comma(F.col("name"))).withColumns(columns)
 
 
 def passenger_onehot_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -157,9 +168,9 @@ def passenger_onehot_features(spark: SparkSession, source: str, output: str | No
         test_matrix=split_of(wide.matrix, "test").drop("survived"),
         vocabulary=wide.vocabulary.to_table(spark),
     )
-    indicators = F.array(*[F.concat(F.lit(f"{name}_"), name) for name in _WIDE_CATEGORIES]).alias("indicators")
+    indicators = F.array(*[F.concat(F.lit(f"{name}_"), name) for name in WIDE_CATEGORIES]).alias("indicators")
     width = F.lit(len(wide.vocabulary.entries)).alias("width")
-    return wide.compact.select("split", "passengerid", *_WIDE_NUMBERS, indicators, width)
+    return wide.compact.select("split", "passengerid", *WIDE_NUMBERS, indicators, width)
 
 
 def stacking_features(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -170,8 +181,13 @@ def stacking_features(train: DataFrame, test: DataFrame) -> DataFrame:
         lambda: fill_at_random(train, "age", "passengerid", "train ages"),
         lambda: fill_at_random(test, "age", "passengerid", "test ages"),
     )
-    titled = fares.transform(stack_splits(*aged)).withColumn("title", text.spaced_dotted_word(F.col("name")))
-    coded = titled.withColumns(
+    coded = with_stacking_codes(fares.transform(stack_splits(*aged)))
+    return coded.select("split", "passengerid", "survived", *STACKING_FEATURES[:2], "age", *STACKING_FEATURES[2:])
+
+
+def with_stacking_codes(passengers: DataFrame) -> DataFrame:
+    """Code the ``STACKING_FEATURES`` for passengers whose ages and fares are filled."""
+    return passengers.withColumn("title", text.spaced_dotted_word(F.col("name"))).withColumns(
         {
             "sex": 1 - is_female(),
             "age_band": band(F.col("age"), AGE_EDGES),
@@ -184,7 +200,6 @@ def stacking_features(train: DataFrame, test: DataFrame) -> DataFrame:
             "title": recode(F.col("title"), _STACKING_TITLES, 0),
         }
     )
-    return coded.select("split", "passengerid", "survived", *STACKING_FEATURES[:2], "age", *STACKING_FEATURES[2:])
 
 
 def passenger_stacking_features(spark: SparkSession, source: str) -> DataFrame:

@@ -22,9 +22,11 @@ from foldwright.plans.policies.profiles import (
     policy_sentinel_profile,
 )
 from foldwright.plans.policies.samples import policy_random_sample, policy_shuffled_folds, policy_undersample
+from foldwright.plans.policies.saved_claims import fit_claim_model, policy_saved_claim_scoring, score_claims
 from foldwright.plans.policies.selection import policy_forest_feature_selection, policy_model_input
 
 __all__ = [
+    "fit_claim_model",
     "load_policy_files",
     "policy_approximate_profile",
     "policy_boosted_cv_submission",
@@ -42,6 +44,7 @@ __all__ = [
     "policy_numeric_summary",
     "policy_polynomial_features",
     "policy_random_sample",
+    "policy_saved_claim_scoring",
     "policy_sentinel_impute",
     "policy_sentinel_profile",
     "policy_shuffled_folds",
@@ -49,4 +52,5 @@ __all__ = [
     "policy_target_encoding",
     "policy_undersample",
     "policy_variance_screen",
+    "score_claims",
 ]

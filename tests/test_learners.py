@@ -7,11 +7,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from foldwright.learning import trees as tree_growing
 from foldwright.learning.adaboost import AdaBoost
 from foldwright.learning.binning import Binning
 from foldwright.learning.boosting import GradientBoosting, RegularisedBoosting
 from foldwright.learning.contributions import contributions, used_features
 from foldwright.learning.dense_network import DenseNetwork
+from foldwright.learning.draws import Draws
 from foldwright.learning.forests import Forest, bagged_trees, decision_tree, extra_trees
 from foldwright.learning.learners import Rows, Space, sigmoid
 from foldwright.learning.linear import Logistic, SupportVectors
@@ -37,10 +39,14 @@ TREE_LEARNERS = [
 ]
 
 
+def block(keys, x, y, weights):
+    return Rows(0, x[keys], y[keys], weights[keys], Draws(keys, weights[keys], np.arange(len(keys)), len(keys)))
+
+
 def fit(learner, y, rows=slice(None), blocks=2):
     x, classes = X if learner.bins else X.astype(float), max(2, y.max() + 1)
     pieces = np.array_split(np.arange(len(X))[rows], blocks)
-    held = [Rows(number, x[piece], y[piece], W[piece]) for number, piece in enumerate(pieces)]
+    held = [block(piece, x, y, W) for piece in pieces]
     return train_on(learner.train(Space(4, classes, BINNING if learner.bins else None)), held)
 
 
@@ -70,6 +76,44 @@ def test_a_tree_takes_the_best_gini_splits():
         np.testing.assert_allclose(scores[leaf], np.average(SLOPED[leaf], weights=W[leaf]), atol=1e-12)
 
 
+def test_the_smallest_split_holds_on_a_large_table_within_the_histogram_budget(monkeypatch):
+    random, names = np.random.default_rng(3), range(6)
+    x, y = random.integers(0, 32, (400_000, 6), dtype=np.uint8), random.integers(0, 2, 400_000)
+    space = Space(6, 2, Binning(6, [(feature, 0.0, np.arange(32.0)) for feature in names]))
+    rows = block(np.arange(len(y)), x, y, np.ones(len(y)))
+    rows.x = np.asfortranarray(rows.x)
+    sizes, count = [], tree_growing._histograms
+
+    def measured(*arguments):
+        histograms = count(*arguments)
+        sizes.append(histograms.nbytes)
+        return histograms
+
+    monkeypatch.setattr(tree_growing, "_histograms", measured)
+    monkeypatch.setattr(tree_growing, "HISTOGRAM_BYTES", 8 << 20)
+    models = [train_on(decision_tree(smallest_split=n).train(space), [replace(rows, cache={})]) for n in (2, 3, 10)]
+    nodes = [len(model.batches[0].left) for model in models]
+    assert nodes[0] > nodes[1] > nodes[2] and (models[0].predict(rows.x)[:, 0] == y).mean() > 0.999
+    assert max(sizes) <= 8 << 20
+
+
+@pytest.mark.parametrize("learner", [Forest(trees=5), extra_trees(trees=5), RegularisedBoosting(rounds=3, depth=5)])
+def test_counting_a_level_in_several_passes_changes_nothing(learner, monkeypatch):
+    at_once = fit(learner, SLOPED).predict(X)
+    monkeypatch.setattr(tree_growing, "HISTOGRAM_BYTES", 2000)
+    np.testing.assert_allclose(fit(learner, SLOPED).predict(X), at_once)
+
+
+@pytest.mark.parametrize("weight", [1, 7, 10**6])
+def test_draws_have_the_right_mean_and_variance(weight):
+    keys = np.arange(40_000)
+    draws = Draws(keys, np.full(len(keys), weight), keys, len(keys))
+    resampled, thinned = draws.resampled((1,), 2), draws.thinned((1,), 0.8)
+    assert [resampled.mean(), resampled.var()] == pytest.approx([weight, weight], rel=0.03)
+    assert [thinned.mean(), thinned.var()] == pytest.approx([0.8 * weight, 0.16 * weight], rel=0.03)
+    assert abs(np.corrcoef(resampled)[0, 1]) < 0.02 and (draws.dealt((1,), 5).sum(axis=1) == weight).all()
+
+
 @pytest.mark.parametrize("regularised", [False, True])
 def test_boosting_takes_newton_steps_on_exhaustive_trees(regularised):
     weights = W * np.where(SLOPED, 1.6 if regularised else 1, 1)

@@ -169,3 +169,11 @@ def test_many_partial_sums_are_added_in_a_tree(spark):
 def test_a_large_table_is_refused_and_not_cut_short(spark):
     with pytest.raises(ValueError, match="more than 5 levels"):
         collect_small(spark.range(6), "levels", 5)
+
+
+def test_twenty_thousand_indicators_need_no_larger_plan_than_two(spark):
+    tickets = spark.range(20_001).selectExpr("id", "concat('é,', lpad(id, 5, '0')) AS prefix")
+    few, many = (Indicators.fit(tickets.where(f"id < {levels}"), ["prefix"], "string") for levels in (2, 20_000))
+    assert str(few.vector()).count("(") == str(many.vector()).count("(")
+    vectors = np.stack(local(tickets.where("id IN (0, 777, 20000)").select("id", many.vector().alias("x")), "id").x)
+    assert vectors.shape == (3, 20_000) and np.argwhere(vectors).tolist() == [[0, 0], [1, 777]]

@@ -16,6 +16,7 @@ from foldwright.learning.early_stopping import gini_until_stop, stopping_round
 from foldwright.learning.forests import Forest, extra_trees
 from foldwright.learning.gaussian import LinearDiscriminant, NaiveBayes
 from foldwright.learning.linear import Logistic, SupportVectors
+from foldwright.learning.linear_tables import HingeSvm, NarrowLogistic
 from foldwright.learning.neighbour_votes import BaggedNeighbours, Neighbours
 from foldwright.learning.tuning import grid_search, learning_curves
 from foldwright.learning.validation import Classifier, cross_fit, fold_report
@@ -74,6 +75,34 @@ def test_no_label_reaches_the_scores_of_its_own_fold(table):
     assert same[FOLD == 0].all() and not same[FOLD != 0].all(axis=0).any()
 
 
+def test_scores_depend_neither_on_other_held_out_rows_nor_on_the_block_size(spark, table):
+    learners = {
+        "forest": Forest(trees=10, bins=8),
+        "extra_trees": extra_trees(trees=10, bins=8),
+        "boosting": RegularisedBoosting(rounds=10, row_share=0.7, bins=8),
+        "svm": SupportVectors("linear", calibrated=True),
+        "network": DenseNetwork(hidden=5, epochs=10),
+    }
+    many_valued = table.withColumn("a", F.col("a") + F.sin("id"))
+    before = row_scores(many_valued, learners)
+    with settings(spark, {VALUES_PER_BLOCK: 200}):
+        after = row_scores(many_valued.withColumn("a", F.expr("IF(id % 6 = 0, a + 50, a)")), learners)
+    np.testing.assert_allclose(after[3::6], before[3::6], atol=1e-7)
+
+
+def test_linear_table_learners_reach_their_optima(table):
+    scores = row_scores(table, {"blocks": Logistic(c=0.3), "aggregates": NarrowLogistic(c=0.3)})
+    np.testing.assert_allclose(scores.aggregates, scores.blocks, atol=1e-9)
+
+    def objective(coefficients):
+        margins = ((2 * Y - 1) * (X @ coefficients[:-1] + coefficients[-1]))[FOLD != 0]
+        return 0.1 * np.maximum(1 - margins, 0).sum() + coefficients[:-1] @ coefficients[:-1] / 2
+
+    found = HingeSvm(c=0.1).models(cases_of(table), fold_fits(3)[:1])[0].coefficients
+    nearby = found + np.random.default_rng(1).normal(0, 0.02, (3000, 4))
+    assert objective(found) < 1.0005 * min(map(objective, nearby))
+
+
 def test_training_survives_the_loss_of_a_task_in_every_pass(spark, table):
     def failing_once(request):
         def answer(rows):
@@ -132,7 +161,8 @@ def test_trees_can_send_nulls_with_the_high_values(spark):
 
 
 def test_a_many_valued_feature_gets_bins_of_similar_size(spark, as_if_huge):
-    binning = Binning.fit(Cases.of(spark.range(3100).selectExpr("id", "sqrt(id) AS x", "0 AS y"), "id", ["x"], "y"), 32)
+    cases = Cases.of(spark.range(3100).selectExpr("id", "sqrt(id) AS x", "0 AS y"), "id", ["x"], "y")
+    (binning,) = Binning.fit(cases, 32, [[0]])
     sizes = np.bincount(binning.apply(np.sqrt(np.arange(3100.0))[:, None]).ravel())
     assert len(sizes) == 32 and sizes.max() < 130
 
