@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder, measured while they are written, and lookups in them."""
+"""Intermediate tables in the shared folder, their measured sizes, and lookups in them."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ import uuid
 from collections.abc import Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.llm.text import number_array
@@ -24,6 +25,7 @@ _WHILE_WRITING = {
 # A key outside the largest 1,000 holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
 _SAMPLED_PER_TASK = 100
+_BYTES_FOR_ONE_TASK = 128 << 10
 
 
 def private_name() -> str:
@@ -52,26 +54,33 @@ class Match:
 
 @dataclass(frozen=True)
 class Stored:
-    """A written table. It outlives any executor, and ``totals`` holds its rows, its bytes and any further sums."""
+    """A written table, which outlives any executor. ``amounts`` are summed along with its rows and bytes."""
 
     frame: DataFrame
-    totals: Mapping[str, int]
     folder: ScratchFolder
+    amounts: Mapping[str, Column]
 
     @classmethod
     def of(cls, frame: DataFrame, **amounts: Column) -> Stored:
-        spark, observation = frame.sparkSession, Observation()
-        amounts = {"rows": F.lit(1), "bytes": row_bytes(frame), **amounts}
-        observed = frame.observe(observation, *[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        folder = ScratchFolder(spark, "corpus")
-        with settings(spark, _WHILE_WRITING):
-            written = folder.store(observed)
-        return cls(written, {name: total or 0 for name, total in observation.get.items()}, folder)
+        folder = ScratchFolder(frame.sparkSession, "corpus")
+        with settings(frame.sparkSession, _WHILE_WRITING):
+            return cls(folder.store(frame), folder, amounts)
+
+    @cached_property
+    def totals(self) -> dict[str, int]:
+        amounts = {"rows": F.lit(1), "bytes": row_bytes(self.frame), **self.amounts}
+        rows = self.frame.coalesce(1) if self.folder.size() <= _BYTES_FOR_ONE_TASK else self.frame
+        return {name: total or 0 for name, total in zip(amounts, rows.select(*map(F.sum, amounts.values())).first())}
 
     @property
     def rows(self) -> int:
         return self.totals["rows"]
 
+    @cached_property
+    def is_small(self) -> bool:
+        limit = small_table_bytes(self.frame.sparkSession)
+        return self.folder.size() <= limit and self.totals["bytes"] <= limit
+
     def lookup(
         self, rows: DataFrame, keys: Mapping[str, Column | str], hot_keys: bool = True
     ) -> tuple[DataFrame, Match]:
@@ -87,7 +96,7 @@ class Stored:
         values = {key: F.col(value) if isinstance(value, str) else value for key, value in keys.items()}
         rows = rows.withColumns({f"{found.prefix}:{key}": value for key, value in values.items()})
         sought, held = [found.key(key) for key in keys], [found[key] for key in keys]
-        if self.totals["bytes"] <= small_table_bytes(rows.sparkSession):
+        if self.is_small:
             table = F.broadcast(table)
         elif hot_keys and (pieces := _hot_key_pieces(rows, sought)):
             by_hash = F.map_from_arrays(number_array(pieces), number_array(pieces.values()))

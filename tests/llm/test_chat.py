@@ -46,12 +46,14 @@ def test_each_reply_becomes_an_example_with_its_context(spark):
 
 def test_the_template_and_the_mask(spark):
     # Made-up turns.
-    (example,) = expand_replies(local_table(spark, [(1, 0, "user", "a<|b"), (1, 1, "assistant", "ñ!")], SCHEMA)).collect()
+    turns = local_table(spark, [(1, 0, "user", "a<|b"), (1, 1, "assistant", "ñ!")], SCHEMA)
+    (example,) = expand_replies(turns).collect()
     assert example.text == "<|im_start|>user\na<\\|b<|im_end|>\n<|im_start|>assistant\nñ!<|im_end|>\n"
     assert example.text[example.loss_start :][: example.loss_length] == "ñ!"
 
 
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     texts = local_table(spark, [("".join(letters),) for letters in product("<|\\x", repeat=5)], "text string")
-    for text, escaped, restored in texts.select("text", escape(F.col("text")), unescape(escape(F.col("text")))).collect():
+    safe = escape(F.col("text"))
+    for text, escaped, restored in texts.select("text", safe, unescape(safe)).collect():
         assert "<|" not in escaped and restored == text

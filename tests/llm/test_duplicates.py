@@ -65,7 +65,8 @@ def test_one_crowded_bucket_loses_no_link_and_compares_few_pairs(spark, monkeypa
     texts = [f"{template} {prose(number, 8)}" for number in range(150)]
     texts += [edited(other, number, 1) for number in range(150)] + [f"{texts[5]}!", edited(texts[9], 0, 1)]
     table = Stored.of(local_table(spark, enumerate(texts), "node bigint, text string"))
-    postings = Stored.of(table.frame.selectExpr("1L AS bucket", "node", f"{len(texts)} AS members", "-node AS priority"))
+    members = f"{len(texts)} AS members"
+    postings = Stored.of(table.frame.selectExpr("1L AS bucket", "node", members, "-node AS priority"))
     compared, jaccard = [], CharacterJaccard(8, 0.8)
     monkeypatch.setattr(jaccard, "plausible", lambda pairs: compared.append(pairs.count()) or pairs)
     with Scratch() as scratch:

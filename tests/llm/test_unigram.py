@@ -41,8 +41,8 @@ def unigram_model_bytes(scores):
 def test_trie_finds_every_key(keys, text):
     values, places = {key: number for number, key in enumerate(keys)}, np.arange(len(text))
     found = DoubleArrayTrie.build(values).matches(np.frombuffer(text, np.uint8), places, np.full(len(text), len(text)))
-    ranges = [(start, end) for end in range(len(text) + 1) for start in range(end)]
-    assert set(zip(*found)) == {(start, end, values[text[start:end]]) for start, end in ranges if text[start:end] in keys}
+    ranges = [(start, end) for end in range(len(text) + 1) for start in range(end) if text[start:end] in keys]
+    assert set(zip(*found)) == {(start, end, values[text[start:end]]) for start, end in ranges}
 
 
 @pytest.mark.parametrize("across_words", [[], ["a▁b", "b▁"]])

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from foldwright.llm.stored import Stored
 from foldwright.llm.url_filter import ALLOW, BLOCK, Rule, UrlClassifier, judge_urls
 from foldwright.operators.frames import local_table
 from tests.llm.corpus import prose
@@ -38,6 +39,8 @@ def test_the_classifier_learns_from_hosts_and_paths(spark):
         host, path = ("-casino" if number % 10 == 0 else ""), ("cheap-pills/" if number % 10 == 1 else "")
         return f"https://{prose(number, 1)}{host}.example.org/{path}{prose(-number, 1)}"
 
+    # Storing a table must leave the session fit for pyspark.ml.
+    assert Stored.of(spark.range(3)).rows == 3
     rows = [(url(number), number % 10 < 2) for number in range(1000)]
     classifier = UrlClassifier.fit(local_table(spark, [*rows[:500], (None, True), ("x", None)], LABELLED), 300, 4096)
     held_out = local_table(spark, [*rows[500:], (None, False), (f"http://a/{'b' * 100_000}", False)], LABELLED)
