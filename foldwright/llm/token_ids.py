@@ -4,19 +4,27 @@ from __future__ import annotations
 
 import json
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from foldwright.llm.batches import binary_array, list_array, with_computed
+from foldwright.llm.batches import binary_array, with_computed
 from foldwright.llm.text import text_or_empty
 from foldwright.llm.wordwise import WordwiseEncoder
 
 ID_TYPE = np.dtype("<u4")
+_ID_LISTS = pa.list_(pa.int32())
+# How byte-level tokenizers split a text before merging.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Short words in Latin, Greek or Cyrillic script, whose character classes are the same in all recent Unicode versions.
+_PLAIN_WORD = r"^[\n\x20-\x7E\x{A1}-\x{4FF}]{1,100}$"
 
 
 def with_token_ids(documents: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
@@ -40,21 +48,54 @@ class _Encoder:
     """Built once in each Python worker."""
 
     def __init__(self, definition: str):
-        self._definition = definition
+        parsed = json.loads(definition)
+        self._definition, self._cut_words = definition, _splits_at_word_ends(parsed)
+        self._ranks = _merge_ranks(parsed["model"]) if self._cut_words else None
+        self._added = [token["content"] for token in parsed["added_tokens"]]
 
     @cached_property
     def encode(self) -> WordwiseEncoder:
+        return WordwiseEncoder(self._by_ranks_where_plain if self._ranks else self._by_tokenizer, self._cut_words)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        return tokenizer
 
-        def encode_words(words: pa.Array) -> pa.ListArray:
-            strings = words.cast(pa.large_string()).to_pylist()
-            encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
-            return list_array(np.array(encoding.ids, np.int32), offsets)
-
-        return WordwiseEncoder(encode_words, _splits_at_word_ends(json.loads(self._definition)))
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+
+    def _by_tokenizer(self, words: pa.Array) -> pa.ListArray:
+        strings = words.cast(pa.large_string()).to_pylist()
+        return pa.array([self._tokenizer.encode(word, add_special_tokens=False).ids for word in strings], _ID_LISTS)
+
+    def _by_ranks_where_plain(self, words: pa.Array) -> pa.ListArray:
+        """Apply the file's merges with tiktoken, which is four times as fast, to words that both split alike."""
+        strings = words.cast(pa.large_string())
+        is_plain = np.asarray(pc.match_substring_regex(strings, _PLAIN_WORD))
+        for token in self._added:
+            is_plain = is_plain & ~np.asarray(pc.match_substring(strings, token))
+        plain = pa.array(map(self._merger.encode_ordinary, strings.filter(is_plain).to_pylist()), _ID_LISTS)
+        both = pa.concat_arrays([plain, self._by_tokenizer(words.filter(~is_plain))])
+        return both.take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+
+def _merge_ranks(model: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if this is a plain byte-level BPE whose ids follow the order of its merges."""
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if model.get("type") != "BPE" or any(model.get(option) for option in options):
+        return None
+    # A visible Latin-1 character stands for its own byte; the other bytes are numbered from U+0100.
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20]
+    byte_of = {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = model["vocab"]
+    if not byte_of.keys() <= ids.keys() or any(ids[a] >= ids[b] for a, b in pairwise(merged)):
+        return None
+    return {bytes(map(byte_of.get, token)): ids[token] for token in [*byte_of, *merged]}
 
 
 def _splits_at_word_ends(definition: dict) -> bool:

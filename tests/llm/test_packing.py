@@ -34,16 +34,20 @@ def test_a_piece_goes_to_the_emptiest_pack():
 @pytest.mark.parametrize("name", [BYTE_LEVEL_TOKENIZER, "word_bpe_49k.json"])
 def test_ids_are_those_of_the_whole_text(spark, name):
     spaced = [f"{a}x{a}{b} y {a}{b}z{b}\n" for a in SPACES for b in SPACES]
-    rows = with_odd_rows([*spaced, "a <|endoftext|> b<|endoftext|>", prose("long", 30_000)])
-    table = documents(spark, rows).withColumn("original", F.col("text"))
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    every_token = "\n".join(tokenizer.decode_batch([[number] for number in range(tokenizer.get_vocab_size())]))
+    every_character = " ".join(f"{letter}a{letter}1{letter}!" for letter in map(chr, range(0x600)))
+    special = "a <|endoftext|> b<|endoftext|>"
+    rows = with_odd_rows([*spaced, special, every_token, every_character, prose("long", 30_000)])
+    table = documents(spark, rows).withColumn("original", F.col("text"))
     for row in collected(with_token_ids(table, tokenizer_file(name), end_id=7), rows):
         expected = tokenizer.encode(row.original or "", add_special_tokens=False).ids
         assert np.frombuffer(row.ids, "<u4").tolist() == [*expected, 7]
 
 
 def test_sequences_are_gapless_and_hold_every_token_once(spark):
-    rows, path = with_odd_rows(prose(number, 1 + number % 70) for number in range(400)), tokenizer_file(BYTE_LEVEL_TOKENIZER)
+    rows = with_odd_rows(prose(number, 1 + number % 70) for number in range(400))
+    path = tokenizer_file(BYTE_LEVEL_TOKENIZER)
     packed = pack(cut_into_pieces(documents(spark, rows), path, capacity=128).withColumn("lane", F.lit("mine")), 128)
     pieces, tokenizer, expected = packed.collect(), Tokenizer.from_file(path), Counter()
     for doc_id, text in rows:
