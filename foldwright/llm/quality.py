@@ -119,8 +119,8 @@ def _figures(found: Column, model: LikelihoodRatio) -> Column:
 
 
 def _repeated_words(found: Column) -> Column:
-    last_words = F.slice(found, REPEAT_WINDOW, F.size(found))
-    windows = F.transform(last_words, lambda _, start: F.concat_ws(" ", F.slice(found, start + 1, REPEAT_WINDOW)))
+    window = " ".join([r"\S++"] * REPEAT_WINDOW)
+    windows = F.regexp_extract_all(F.concat_ws(" ", found), F.lit(rf"(?<!\S)(?=({window}))\S++ "), 1)
 
     def repeated_starts(ordered: Column) -> Column:
         def equals_a_neighbour(entry: Column, place: Column) -> Column:
