@@ -44,8 +44,10 @@ class LikelihoodRatio:
         with Scratch() as scratch:
             trusted = scratch.store(trusted_ids.select("doc_id").distinct())
             joined, found = trusted.lookup(documents.select("doc_id", "text"), {"doc_id": "doc_id"})
-            listed = joined.select(found.exists.alias("trusted"), _hashed_ngrams(buckets).alias("ngrams"))
-            ngrams = listed.select("trusted", F.explode_outer("ngrams").alias("bucket")).where("bucket IS NOT NULL")
+            listed = joined.select(found.exists.alias("trusted"), _tokens().alias("tokens"))
+            neighbours = F.inline(F.arrays_zip("tokens", _following(F.col("tokens")))).alias("token", "next")
+            hashed = F.explode(F.array(*_buckets(F.col("token"), F.col("next"), buckets))).alias("bucket")
+            ngrams = listed.select("trusted", neighbours).select("trusted", hashed).where("bucket IS NOT NULL")
             counts = ngrams.groupBy("bucket").agg(F.count("*"), F.count_if("trusted")).collect()
 
         raw_total, target_total = (sum(row[column] for row in counts) for column in (1, 2))
@@ -57,13 +59,17 @@ class LikelihoodRatio:
 
     def score(self) -> Column:
         """The mean log ratio of the n-grams of ``text``, or 0 if it has none."""
-        weights = number_array(self.weights)
+        weights, zero = number_array(self.weights), F.lit(0).cast("bigint")
 
-        def mean(ngrams: Column) -> Column:
-            total = F.aggregate(ngrams, F.lit(0).cast("bigint"), lambda so_far, bucket: so_far + weights[bucket])
-            return total * _UNIT / F.greatest(F.size(ngrams), F.lit(1))
+        def weigh(token: Column, following: Column) -> Column:
+            unigram, bigram = _buckets(token, following, len(self.weights))
+            return weights[unigram] + F.coalesce(weights[bigram], zero)
 
-        return bind(_hashed_ngrams(len(self.weights)), mean)
+        def mean(tokens: Column) -> Column:
+            total = F.aggregate(F.zip_with(tokens, _following(tokens), weigh), zero, lambda so_far, more: so_far + more)
+            return total * _UNIT / F.greatest(2 * F.size(tokens) - 1, F.lit(1))
+
+        return bind(_tokens(), mean)
 
 
 def judge_quality(documents: DataFrame, model: LikelihoodRatio, threshold: float = -0.25) -> DataFrame:
@@ -72,7 +78,7 @@ def judge_quality(documents: DataFrame, model: LikelihoodRatio, threshold: float
     * ``n_words``, and ``word_chars``, the code points in them
     * ``n_symbols``: characters of ``SYMBOLS``
     * ``n_dup_lines``: lines with a word that equal an earlier line
-    * ``n_repeat_words``: words in five-word windows that occur more than once in the text
+    * ``n_repeat_words``: words in five-word windows that occur more than once in the text, by a 64-bit hash
     * ``base_failed``: fewer than ten words, or over a fifth of them in repeated windows
     * ``log_ratio``: the model's score, in nats per n-gram
     * ``kept``: the base rules pass and the score is at least the threshold
@@ -92,16 +98,17 @@ def judge_quality(documents: DataFrame, model: LikelihoodRatio, threshold: float
     return measured.select(*beside(documents, **results, **verdict))
 
 
-def _hashed_ngrams(buckets: int) -> Column:
-    def bucket(ngram: Column) -> Column:
-        return (F.crc32(ngram) % F.lit(buckets).cast("bigint")).cast("int")
+def _tokens() -> Column:
+    return F.regexp_extract_all(text_or_empty(), F.lit(_TOKEN), 0)
+
+
+def _following(tokens: Column) -> Column:
+    return F.slice(tokens, 2, F.size(tokens))
 
-    def hashed(tokens: Column) -> Column:
-        seconds = F.slice(tokens, 2, F.size(tokens))
-        bigrams = F.transform(seconds, lambda second, place: bucket(F.concat(tokens[place], F.lit(" "), second)))
-        return F.concat(F.transform(tokens, bucket), bigrams)
 
-    return bind(F.regexp_extract_all(text_or_empty(), F.lit(_TOKEN), 0), hashed)
+def _buckets(token: Column, following: Column, buckets: int) -> list[Column]:
+    """The buckets of the unigram and the bigram that start at a token. The last token's bigram is null."""
+    return [F.crc32(ngram) % buckets for ngram in (token, F.concat(token, F.lit(" "), following))]
 
 
 def _figures(found: Column, model: LikelihoodRatio) -> Column:
@@ -119,8 +126,8 @@ def _figures(found: Column, model: LikelihoodRatio) -> Column:
 
 
 def _repeated_words(found: Column) -> Column:
-    window = " ".join([r"\S++"] * REPEAT_WINDOW)
-    windows = F.regexp_extract_all(F.concat_ws(" ", found), F.lit(rf"(?<!\S)(?=({window}))\S++ "), 1)
+    def window(last: Column, start: Column) -> Column:
+        return F.xxhash64(*[found[start + step] for step in range(REPEAT_WINDOW - 1)], last)
 
     def repeated_starts(ordered: Column) -> Column:
         def equals_a_neighbour(entry: Column, place: Column) -> Column:
@@ -133,8 +140,8 @@ def _repeated_words(found: Column) -> Column:
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
     def count(listed: Column) -> Column:
-        entries = F.transform(listed, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
+        entries = F.transform(listed, lambda hashed, start: F.struct(hashed.alias("window"), start.alias("start")))
         any_repeat = F.size(F.array_distinct(listed)) < F.size(listed)
         return F.when(any_repeat, bind(bind(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
 
-    return bind(windows, count)
+    return bind(F.transform(F.slice(found, REPEAT_WINDOW, F.size(found)), window), count)
