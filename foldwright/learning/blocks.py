@@ -101,6 +101,7 @@ class Blocks:
 
     table: DataFrame
     labelled: int
+    tasks: int
     size_in_bytes: int
     views: Mapping[frozenset[int], View]
     score_schema: str
@@ -136,14 +137,14 @@ class Blocks:
         size = table.select(F.sum(F.octet_length("block"))).first()[0]
         case_type = dict(cases.table.dtypes)["case"]
         schema = f"job int, case {case_type}, part int, label int, weight bigint, scores array<double>, note binary"
-        return cls(table, labelled, size, views, schema)
+        return cls(table, labelled, tasks, size, views, schema)
 
     def view(self, fit: Fit) -> View:
         return self.views[frozenset(fit.train)]
 
     @property
     def for_training(self) -> DataFrame:
-        return self.table.where(F.col("number") < self.labelled).select("block")
+        return self.table.where(F.col("number") < self.labelled)
 
 
 def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Block, pa.RecordBatch]]:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -46,10 +47,11 @@ def run_jobs(blocks: Blocks, jobs: Sequence[Job], note: Note | None = None) -> t
     if blocks.size_in_bytes <= small_table_bytes(blocks.table.sparkSession):
         return _run_side_by_side(blocks, jobs, note)
     scores, notes = [], {}
-    for wave in _waves(jobs):
-        models = _train_in_shared_passes(blocks, wave)
-        scores.append(_score(blocks, wave, models))
-        notes |= {number: note(model) for number, model in models.items() if note}
+    with _TrainingTable(blocks) as table:
+        for wave in _waves(jobs):
+            models = _train_in_shared_passes(table, wave)
+            scores.append(_score(blocks, wave, models))
+            notes |= {number: note(model) for number, model in models.items() if note}
     return union_all(scores).drop("note"), notes
 
 
@@ -80,11 +82,53 @@ class _Margins(NamedTuple):
             yield number, rows
 
 
-def _train_in_shared_passes(blocks: Blocks, jobs: Mapping[int, Job]) -> dict[int, Model]:
+class _TrainingTable(AbstractContextManager):
+    """The training blocks, cached, beside the margins that were last saved for them.
+
+    Only margins are ever written. Both tables are laid out by block number, so no pass shuffles to join them, and
+    a lost partition of either is rebuilt from the shared folder.
+    """
+
+    def __init__(self, blocks: Blocks):
+        self.blocks = blocks
+        self._features = self._cached(blocks.for_training)
+        self._margins: DataFrame | None = None
+        self._folder: ScratchFolder | None = None
+
+    @property
+    def frame(self) -> DataFrame:
+        return self._features if self._margins is None else self._features.join(self._margins.hint("merge"), "number")
+
+    def save(self, margins: _Margins) -> None:
+        folder = ScratchFolder(self._features.sparkSession, "margins")
+        saved = folder.store(_current_margins(self.frame, margins), large_rows=True)
+        self.forget_margins()
+        self._margins, self._folder = self._cached(saved), folder
+
+    def forget_margins(self) -> None:
+        if self._folder:
+            self._margins.unpersist()
+            self._folder.discard()
+        self._margins = self._folder = None
+
+    def __exit__(self, *error: object) -> None:
+        self.forget_margins()
+        self._features.unpersist()
+
+    def _cached(self, table: DataFrame) -> DataFrame:
+        tasks = min(self.blocks.tasks, self.blocks.labelled)
+        cached = table.repartitionById(tasks, "number").sortWithinPartitions("number").persist()
+        # The planner learns the layout of a cache only once it is filled.
+        cached.count()
+        return cached
+
+
+def _train_in_shared_passes(table: _TrainingTable, jobs: Mapping[int, Job]) -> dict[int, Model]:
     """Advance all fits in step. Tasks keep no state, so a lost one is simply run again."""
+    blocks = table.blocks
     trainings = {number: job.learner.train(blocks.view(job.fit).space) for number, job in jobs.items()}
     margins = _Margins({n: (job.fit.train, blocks.view(job.fit)) for n, job in jobs.items()}, {n: [] for n in jobs})
-    table, folder, answers, models = blocks.for_training, None, dict.fromkeys(jobs), {}
+    answers, models = dict.fromkeys(jobs), {}
     while answers:
         requests = {}
         for number, answer in answers.items():
@@ -97,16 +141,12 @@ def _train_in_shared_passes(blocks: Blocks, jobs: Mapping[int, Job]) -> dict[int
                 models[number] = finished.value
                 del margins.additions[number]
         if any(len(additions) >= _ADDITIONS_BETWEEN_SAVES for additions in margins.additions.values()):
-            outdated, folder = folder, ScratchFolder(table.sparkSession, "margins")
-            table = folder.store(_with_current_margins(table, margins), large_rows=True)
+            table.save(margins)
             margins = margins._replace(additions={number: [] for number in margins.additions})
-            if outdated:
-                outdated.discard()
         # From one level of a tree to the next, the sums can at most double in size.
         size = 2 * sum(answer.nbytes for answer in answers.values() if answer is not None)
-        answers = add_up(_partial_totals(table, margins, requests), blocks.labelled, size) if requests else {}
-    if folder:
-        folder.discard()
+        answers = add_up(_partial_totals(table.frame, margins, requests), blocks.labelled, size) if requests else {}
+    table.forget_margins()
     return models
 
 
@@ -122,13 +162,13 @@ def _partial_totals(table: DataFrame, margins: _Margins, requests: Mapping[int,
     return table.mapInArrow(answer, PARTIAL_SUMS)
 
 
-def _with_current_margins(table: DataFrame, margins: _Margins) -> DataFrame:
+def _current_margins(table: DataFrame, margins: _Margins) -> DataFrame:
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, stored in unpacked(batches):
             current = {number: rows.margin for number, rows in margins.restore(block, stored)}
-            yield pa.record_batch({"block": stored["block"], "margins": [pickle.dumps(current)]})
+            yield pa.record_batch({"number": stored["number"], "margins": [pickle.dumps(current)]})
 
-    return table.mapInArrow(update, "block binary, margins binary")
+    return table.mapInArrow(update, "number int, margins binary")
 
 
 def _score(blocks: Blocks, jobs: Mapping[int, Job], models: Mapping[int, Model]) -> DataFrame:
