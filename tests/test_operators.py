@@ -149,6 +149,21 @@ def test_neighbours_agree_with_brute_force_across_cells(spark, task_rows):
         assert list(zip(result.distances, result.ids)) == expected
 
 
+def test_a_short_probe_misses_few_neighbours_across_many_cells(spark):
+    points, queries = np.split(np.random.default_rng(0).normal(0, 1, (20_500, 4)), [20_000])
+    point_rows = [(number, point, 0, 0) for number, point in enumerate(points.tolist())]
+    query_rows = [(number, query, 0) for number, query in enumerate(queries.tolist())]
+    point_table = local_table(spark, point_rows, "id bigint, features array<double>, label int, part int")
+    query_table = local_table(spark, query_rows, "query bigint, features array<double>, pool int")
+    nearest = [np.argpartition(np.square(points - query).sum(axis=1), 5)[:5] for query in queries]
+
+    def recall(probe):
+        found = local(nearest_neighbours(point_table, query_table, k=5, probe=probe), "query")
+        return np.mean([np.isin(true, ids) for true, ids in zip(nearest, found.ids, strict=True)])
+
+    assert recall(0.3) > max(recall(0.01), 0.95)
+
+
 def test_group_function_condenses_a_large_group_or_refuses_it(spark, as_if_huge):
     def mean(values: np.ndarray, counts: np.ndarray) -> float:
         return np.average(values, weights=counts)

@@ -7,6 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from foldwright.learning import early_stopping
 from foldwright.learning.adaboost import AdaBoost
 from foldwright.learning.binning import Binning
 from foldwright.learning.boosting import GradientBoosting, RegularisedBoosting
@@ -22,7 +23,7 @@ from foldwright.learning.tuning import grid_search, learning_curves
 from foldwright.learning.validation import Classifier, cross_fit, fold_report
 from foldwright.operators.frames import local_table
 from foldwright.session import SMALL_TABLE_BYTES, VALUES_PER_BLOCK
-from foldwright.workspace import settings
+from foldwright.workspace import ScratchFolder, settings
 from tests.support import auc, local
 
 RANDOM = np.random.default_rng(0)
@@ -68,6 +69,36 @@ def test_shared_passes_give_the_same_models_as_side_by_side_fits(spark, table):
     np.testing.assert_allclose(shared, side_by_side, atol=1e-6)
 
 
+def test_shared_passes_write_only_margins_and_take_one_job_a_level_for_all_folds(spark, table, monkeypatch):
+    written, store = [], ScratchFolder.store
+
+    def record(folder, frame, **options):
+        written.append(frame.columns)
+        return store(folder, frame, **options)
+
+    def jobs_for(rounds):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := f"boosting for {rounds} rounds")
+        cross_fit(cases, {"stumps": RegularisedBoosting(rounds=rounds, depth=1)}, fold_fits(3))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    cases = cases_of(table)
+    monkeypatch.setattr(ScratchFolder, "store", record)
+    with settings(spark, {VALUES_PER_BLOCK: 300, SMALL_TABLE_BYTES: 0}):
+        further_jobs = jobs_for(21) - jobs_for(1)
+    assert written == [["number", "margins"]]
+    # Saving takes a few jobs. A shuffle to join the margins would add at least one to each of the last nine rounds.
+    assert 20 <= further_jobs <= 26
+
+
+def test_held_out_gini_is_the_same_when_merged_in_a_tree(spark, table, monkeypatch):
+    cases, learner = cases_of(table), RegularisedBoosting(rounds=3, depth=1)
+    with settings(spark, {VALUES_PER_BLOCK: 200}):
+        at_once = gini_until_stop(cases, learner, folds=3, patience=5)
+        monkeypatch.setattr(early_stopping, "_PIECES_PER_MERGE", 2)
+        assert gini_until_stop(cases, learner, folds=3, patience=5) == at_once
+
+
 def test_no_label_reaches_the_scores_of_its_own_fold(table):
     learners = {"forest": Forest(5), "boosting": RegularisedBoosting(5), "logistic": Logistic(), "knn": Neighbours()}
     flipped = table.withColumn("y", F.expr("IF(fold = 0, 1 - y, y)"))
