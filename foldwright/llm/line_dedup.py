@@ -14,6 +14,7 @@ from foldwright.workspace import settings
 
 _BYTES_PER_CHARACTER = 4
 _SHINGLES_PER_STRETCH = 512
+_BITMAP_WORDS = 32
 # Spark's fast aggregation table should hold all the lines of a task.
 _WHILE_SIGNING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": 20}
 
@@ -29,6 +30,26 @@ class CharacterJaccard(Jaccard):
         return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{self.width}}}|\A.+))"), 1))
 
 
+class ScreenedJaccard(CharacterJaccard):
+    """Rules out pairs by the :func:`shingle_bitmaps` of their lines, and loses no link (Sandes et al. 2020).
+
+    Each bit that only one of two bitmaps has stands for a shingle that only one of the lines has. At a similarity
+    of t, those are at most ``(1 - t) / (1 + t)`` of the shingles of both.
+    """
+
+    def __init__(self, width: int, threshold: float, bitmaps: Stored):
+        super().__init__(width, threshold)
+        self.bitmaps = bitmaps
+
+    def plausible(self, pairs: DataFrame) -> DataFrame:
+        joined, left = self.bitmaps.lookup(pairs, {"node": "left"})
+        joined, right = self.bitmaps.lookup(joined, {"node": "right"}, hot_keys=False)
+        differing = sum(F.bit_count(left["bits"][at].bitwiseXOR(right["bits"][at])) for at in range(_BITMAP_WORDS))
+        part, whole = self.threshold.as_integer_ratio()
+        close = differing * (whole + part) <= (left["shingles"] + right["shingles"]) * (whole - part)
+        return joined.where(close).select(*pairs.columns)
+
+
 def drop_repeated_lines(
     documents: DataFrame, threshold: float = 0.8, shingle_chars: int = 8, bands: int = 12, band_rows: int = 4
 ) -> DataFrame:
@@ -57,7 +78,8 @@ def drop_repeated_lines(
         joined, found = texts.lookup(shared.frame, {"node": "node"}, hot_keys=False)
         postings = scratch.store(joined.select(*shared.frame.columns, found["copies"].alias("priority")))
 
-        components = link(postings, texts, CharacterJaccard(shingle_chars, threshold), scratch)
+        bitmaps = scratch.store(shingle_bitmaps(texts.frame, shingle_chars))
+        components = link(postings, texts, ScreenedJaccard(shingle_chars, threshold, bitmaps), scratch)
         removals = Stored.of(_later_lines(components.find(places.drop("text")), scratch))
 
     joined, removed = removals.lookup(documents, document_key(), hot_keys=False)
@@ -75,11 +97,34 @@ def band_signatures(lines: DataFrame, shingle_chars: int, bands: int, band_rows:
     """
     if bands < 2 or bands % 2:
         raise ValueError("the number of bands must be even")
-    orders, step = bands // 2, _BYTES_PER_CHARACTER
-    width = shingle_chars * step
+    orders, hashes = bands // 2, _shingle_hashes(lines, shingle_chars)
     # Flipping bits reorders the hashes; evenly spread leading bits make the orders favour different shingles.
     flips = [((order << 64) + random.Random(order).getrandbits(64)) // orders - 2**63 for order in range(orders)]
 
+    bin_number = F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * (2 * band_rows), 16).alias("bin")
+    minima = [F.min(F.col("hash").bitwiseXOR(flip)).alias(f"order{order}") for order, flip in enumerate(flips)]
+    keys = [
+        F.bit_xor(F.when(F.col("bin").bitwiseAND(1) == half, F.xxhash64(f"order{order}")))
+        for order in range(orders)
+        for half in (0, 1)
+    ]
+    return hashes.groupBy("node", bin_number).agg(*minima).groupBy("node").agg(F.array(*keys).alias("bands"))
+
+
+def shingle_bitmaps(lines: DataFrame, shingle_chars: int) -> DataFrame:
+    """For each distinct (node, text), its number of ``shingles``, repeats included, and the ``bits`` they hash to."""
+    word = F.shiftright("hash", 6).bitwiseAND(_BITMAP_WORDS - 1).alias("word")
+    by_word = _shingle_hashes(lines, shingle_chars).groupBy("node", word)
+    words = by_word.agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits"), F.count("*").alias("shingles"))
+    bits = [F.bit_or(F.when(F.col("word") == at, F.col("bits")).otherwise(0)) for at in range(_BITMAP_WORDS)]
+    return words.groupBy("node").agg(F.sum("shingles").alias("shingles"), F.array(*bits).alias("bits"))
+
+
+def _shingle_hashes(lines: DataFrame, shingle_chars: int) -> DataFrame:
+    """The ``hash`` of every shingle of each distinct line, partitioned by ``node``."""
+    step = _BYTES_PER_CHARACTER
+    width = shingle_chars * step
+
     def cut(rows: DataFrame, shingles: int) -> DataFrame:
         last = F.greatest(F.length("characters") - width + 1, F.lit(1))
         starts = rows.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(shingles * step))))
@@ -89,16 +134,7 @@ def band_signatures(lines: DataFrame, shingle_chars: int, bands: int, band_rows:
     distinct = lines.groupBy("node").agg(F.encode(F.first("text"), "UTF-32").alias("characters"))
     # Cutting in two steps keeps a very long line from being carried along with each of its shingles.
     shingles = cut(cut(distinct, _SHINGLES_PER_STRETCH), 1)
-    hashes = shingles.select("node", F.xxhash64("characters").alias("hash"))
-
-    bin_number = F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * (2 * band_rows), 16).alias("bin")
-    minima = [F.min(F.col("hash").bitwiseXOR(flip)).alias(f"order{order}") for order, flip in enumerate(flips)]
-    keys = [
-        F.bit_xor(F.when(F.col("bin").bitwiseAND(1) == half, F.xxhash64(f"order{order}")))
-        for order in range(orders)
-        for half in (0, 1)
-    ]
-    return hashes.groupBy("node", bin_number).agg(*minima).groupBy("node").agg(F.array(*keys).alias("bands"))
+    return shingles.select("node", F.xxhash64("characters").alias("hash"))
 
 
 def _lines(documents: DataFrame) -> DataFrame:

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from foldwright.llm import linking
 from foldwright.llm.components import Components
-from foldwright.llm.line_dedup import CharacterJaccard, band_signatures, drop_repeated_lines
+from foldwright.llm.line_dedup import (
+    CharacterJaccard,
+    ScreenedJaccard,
+    band_signatures,
+    drop_repeated_lines,
+    shingle_bitmaps,
+)
 from foldwright.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, shingle_hashes
 from foldwright.llm.stored import Scratch, Stored
 from foldwright.operators.frames import local_table
@@ -132,6 +138,20 @@ def test_line_dedup_matches_brute_force(spark):
     assert_no_python(result)
 
 
+def test_bitmaps_keep_every_link_and_rule_out_unlike_lines(spark):
+    pairs = [(line := prose(number, 10 + number % 70), edited(line, number, 1 + number % 9)) for number in range(1500)]
+    pairs += [("short", "short"), ("ab" * 5, "ab" * 900), (long := prose("long", 3000), edited(long, 0, 50))]
+    lines = local_table(spark, enumerate(line for pair in pairs for line in pair), "node bigint, text string")
+    candidates = spark.range(len(pairs)).selectExpr("2 * id AS left", "2 * id + 1 AS right")
+    with Scratch() as scratch:
+        screen = ScreenedJaccard(8, 0.8, scratch.store(shingle_bitmaps(lines, 8)))
+        passed = {row.left // 2 for row in screen.plausible(candidates).collect()}
+    similarities = [len(a & b) / len(a | b) for a, b in (map(character_shingles, pair) for pair in pairs)]
+    links = {number for number, similarity in enumerate(similarities) if similarity >= 0.8}
+    assert len(links) > 300 and links <= passed
+    assert min(similarities) < 0.3 and min(similarities[number] for number in passed) > 0.7
+
+
 def test_bands_find_pairs_at_the_threshold_and_few_others(spark):
     pairs = [(line := prose(number, 16 + number % 30), edited(line, number, 1 + number % 3)) for number in range(3000)]
     sets = [list(map(character_shingles, pair)) for pair in pairs]
