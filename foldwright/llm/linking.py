@@ -27,6 +27,7 @@ SMALL_BUCKET = 8
 _AFFORDABLE_PARTNERS = 64
 _MEMBERS_PER_BLOCK = 2000
 _PAIRS_PER_TASK = 20_000
+_TEXT_BYTES_PER_TASK = 1 << 20
 
 
 class Jaccard(ABC):
@@ -115,7 +116,10 @@ class _Linker:
 
         If it is, the other text has at most ``widest`` shingles.
         """
-        sets = texts.frame.select("node", F.explode(F.array(self.jaccard.shingles(F.col("text")))).alias("set"))
+        cores = texts.frame.sparkSession.sparkContext.defaultParallelism
+        # Dealt out by node, the texts need not have their many shingles shuffled again to rank them.
+        dealt = texts.frame.repartition(max(cores, texts.totals["bytes"] // _TEXT_BYTES_PER_TASK), "node")
+        sets = dealt.select("node", F.explode(F.array(self.jaccard.shingles(F.col("text")))).alias("set"))
         listed = sets.select("node", "set", F.size("set").alias("size")).withColumn("shingle", F.explode("set"))
         shared = shared_postings(listed.select("node", "size", F.xxhash64("shingle").alias("bucket")), self.scratch)
         most_shared = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("members"), "bucket"))
@@ -164,7 +168,8 @@ class _Linker:
 
 
 def _most_typical() -> Column:
-    return F.max_by("node", F.struct("priority", "node"))
+    """The node of the highest priority. The tie-break is folded into a number, as a struct would force a sort."""
+    return F.max_by("node", F.col("priority") * (1 + F.col("node").bitwiseAND(2**30 - 1) * 2.0**-50))
 
 
 def _small_bucket_pairs(postings: DataFrame) -> DataFrame:
