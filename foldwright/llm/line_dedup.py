@@ -16,7 +16,9 @@ _BYTES_PER_CHARACTER = 4
 _SHINGLES_PER_STRETCH = 512
 _BITMAP_WORDS = 32
 # Spark's fast aggregation table should hold all the lines of a task.
-_WHILE_SIGNING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": 20}
+_WHILE_HASHING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": 20}
+# A minimum costs less than the call of a generated method that computes it.
+_WHILE_SIGNING = {**_WHILE_HASHING, "spark.sql.codegen.aggregate.splitAggregateFunc.enabled": "false"}
 
 
 class CharacterJaccard(Jaccard):
@@ -27,7 +29,22 @@ class CharacterJaccard(Jaccard):
         self.width = width
 
     def shingles(self, text: Column) -> Column:
-        return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{self.width}}}|\A.+))"), 1))
+        return F.array_distinct(self._in_order(text))
+
+    def overlap(self, left: Column, right: Column) -> Column:
+        def sizes(sets: Column) -> Column:
+            union = F.size(sets[0]) - 1
+            intersection = F.array_position(sets[0], "") - 1 + F.size(sets[1]) - union
+            return F.struct(intersection.alias("intersection"), union.alias("union"))
+
+        # No shingle is empty, so an empty divider shows where those of the left line end within the union.
+        divided = F.array_append(self._in_order(left), "")
+        sets = bind(self.shingles(right), lambda own: F.array(F.array_distinct(F.concat(divided, own)), own))
+        return bind(sets, sizes)
+
+    def _in_order(self, text: Column) -> Column:
+        # Each match takes a code point. After an empty one, the search would go on inside a surrogate pair.
+        return F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{self.width}}}|\A.+))."), 1)
 
 
 class ScreenedJaccard(CharacterJaccard):
@@ -78,7 +95,8 @@ def drop_repeated_lines(
         joined, found = texts.lookup(shared.frame, {"node": "node"}, hot_keys=False)
         postings = scratch.store(joined.select(*shared.frame.columns, found["copies"].alias("priority")))
 
-        bitmaps = scratch.store(shingle_bitmaps(texts.frame, shingle_chars))
+        with settings(documents.sparkSession, _WHILE_HASHING):
+            bitmaps = scratch.store(shingle_bitmaps(texts.frame, shingle_chars))
         components = link(postings, texts, ScreenedJaccard(shingle_chars, threshold, bitmaps), scratch)
         removals = Stored.of(_later_lines(components.find(places.drop("text")), scratch))
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from foldwright.llm.components import Components
 from foldwright.llm.stored import Scratch, Stored
-from foldwright.llm.text import bind
 
 SMALL_BUCKET = 8
 _AFFORDABLE_PARTNERS = 64
@@ -42,16 +41,10 @@ class Jaccard(ABC):
     def shingles(self, text: Column) -> Column:
         """An array with one element for each distinct shingle."""
 
+    @abstractmethod
     def overlap(self, left: Column, right: Column) -> Column:
         """A struct with the sizes of the ``intersection`` and the ``union`` of two texts' shingles."""
 
-        def sizes(sets: Column) -> Column:
-            only_left = F.size(F.array_except(sets[0], sets[1]))
-            intersection, union = F.size(sets[0]) - only_left, F.size(sets[1]) + only_left
-            return F.struct(intersection.alias("intersection"), union.alias("union"))
-
-        return bind(F.array(self.shingles(left), self.shingles(right)), sizes)
-
     def plausible(self, pairs: DataFrame) -> DataFrame:
         """The pairs that are worth an exact comparison."""
         return pairs

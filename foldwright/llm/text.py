@@ -23,7 +23,8 @@ def words(text: Column) -> Column:
 
 
 def has_word(text: Column) -> Column:
-    return text.rlike(r"\S")
+    # Most texts start with a word, and the comparison spares them the regular expression.
+    return (text >= "!") | text.rlike(r"\S")
 
 
 def document_key() -> dict[str, Column]:

@@ -138,6 +138,14 @@ def test_line_dedup_matches_brute_force(spark):
     assert_no_python(result)
 
 
+def test_line_overlaps_are_exact(spark):
+    lines = ["a", "short", "eight ch", "ab" * 5, "ab" * 90, "é🙂" * 7 + "x", line := prose(1, 40), edited(line, 1, 2)]
+    pairs = local_table(spark, [(a, b) for a in lines for b in lines], "left string, right string")
+    for left, right, sizes in pairs.select("*", CharacterJaccard(8, 0.8).overlap(pairs.left, pairs.right)).collect():
+        a, b = character_shingles(left), character_shingles(right)
+        assert (sizes.intersection, sizes.union) == (len(a & b), len(a | b))
+
+
 def test_bitmaps_keep_every_link_and_rule_out_unlike_lines(spark):
     pairs = [(line := prose(number, 10 + number % 70), edited(line, number, 1 + number % 9)) for number in range(1500)]
     pairs += [("short", "short"), ("ab" * 5, "ab" * 900), (long := prose("long", 3000), edited(long, 0, 50))]
