@@ -74,6 +74,16 @@ def stage(frame: DataFrame) -> DataFrame:
     return ScratchFolder(frame.sparkSession, "stage").store(frame)
 
 
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """A :func:`stage` that is deleted at the end of the block, for a table that no lazy result reads later."""
+    folder = ScratchFolder(frame.sparkSession, "stage")
+    try:
+        yield folder.store(frame)
+    finally:
+        folder.discard()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists on any file system that Spark can read."""
     file_system, path = _hadoop_path(spark, location)

@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from foldwright.workspace import ScratchFolder, checkpoint, shared_folder
+from foldwright.workspace import ScratchFolder, checkpoint, shared_folder, staged
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
@@ -21,6 +21,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_stage_is_deleted_even_if_its_block_fails(spark):
+    with pytest.raises(RuntimeError, match="stopped"), staged(spark.range(5)) as table:
+        files = [Path(urlparse(uri).path) for uri in table.inputFiles()]
+        assert table.count() == 5 and all(file.exists() for file in files)
+        raise RuntimeError("stopped")
+    assert files and not any(file.exists() for file in files)
+
+
 def test_large_rows_are_stored_one_per_row_group(spark):
     scratch = ScratchFolder(spark, "test")
     assert scratch.store(spark.range(0, 3, 1, 1), large_rows=True).count() == 3
