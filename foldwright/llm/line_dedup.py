@@ -17,8 +17,6 @@ _SHINGLES_PER_STRETCH = 512
 _BITMAP_WORDS = 32
 # Spark's fast aggregation table should hold all the lines of a task.
 _WHILE_HASHING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": 20}
-# A minimum costs less than the call of a generated method that computes it.
-_WHILE_SIGNING = {**_WHILE_HASHING, "spark.sql.codegen.aggregate.splitAggregateFunc.enabled": "false"}
 
 
 class CharacterJaccard(Jaccard):
@@ -82,9 +80,9 @@ def drop_repeated_lines(
     """
     lines = _lines(documents)
     with Scratch() as scratch:
-        with settings(documents.sparkSession, _WHILE_SIGNING):
+        with settings(documents.sparkSession, _WHILE_HASHING):
             signed = scratch.store(band_signatures(lines, shingle_chars, bands, band_rows))
-        banded = signed.frame.select("node", F.explode("bands").alias("bucket")).where("bucket IS NOT NULL")
+        banded = signed.frame.select("node", F.explode("bands").alias("bucket"))
         shared = scratch.store(shared_postings(banded, scratch))
 
         joined, candidate = scratch.store(shared.frame.select("node").distinct()).lookup(lines, {"node": "node"})
@@ -109,24 +107,16 @@ def drop_repeated_lines(
 def band_signatures(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
     """For each distinct (node, text), the keys of its MinHash bands.
 
-    A shingle's hash deals it into one of ``2 * band_rows`` bins, and each bin yields its minimum under
-    ``bands / 2`` orders, so a shingle costs only that many comparisons. A band joins the minima of half of the bins
-    under one order. It is null if a very short line has nothing in that half.
+    Every row of every band is the minimum of all the line's shingles under an order of its own. Sharing work
+    between rows would make the bands of a line with few distinct shingles fail together.
     """
-    if bands < 2 or bands % 2:
-        raise ValueError("the number of bands must be even")
-    orders, hashes = bands // 2, _shingle_hashes(lines, shingle_chars)
-    # Flipping bits reorders the hashes; evenly spread leading bits make the orders favour different shingles.
-    flips = [((order << 64) + random.Random(order).getrandbits(64)) // orders - 2**63 for order in range(orders)]
-
-    bin_number = F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * (2 * band_rows), 16).alias("bin")
-    minima = [F.min(F.col("hash").bitwiseXOR(flip)).alias(f"order{order}") for order, flip in enumerate(flips)]
-    keys = [
-        F.bit_xor(F.when(F.col("bin").bitwiseAND(1) == half, F.xxhash64(f"order{order}")))
-        for order in range(orders)
-        for half in (0, 1)
-    ]
-    return hashes.groupBy("node", bin_number).agg(*minima).groupBy("node").agg(F.array(*keys).alias("bands"))
+    choose = random.Random(0)
+    hashes = _shingle_hashes(lines, shingle_chars).select("node", F.shiftrightunsigned("hash", 32).alias("hash"))
+    # An odd factor reorders the 32-bit hashes by the lower half of the product, which is too small to overflow.
+    factors = [choose.getrandbits(31) | 1 for _ in range(bands * band_rows)]
+    minima = [F.min(F.shiftleft(F.col("hash") * factor, 32)) for factor in factors]
+    keys = [F.xxhash64(F.lit(band), *minima[band::bands]) for band in range(bands)]
+    return hashes.groupBy("node").agg(F.array(*keys).alias("bands"))
 
 
 def shingle_bitmaps(lines: DataFrame, shingle_chars: int) -> DataFrame:

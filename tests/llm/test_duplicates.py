@@ -171,3 +171,20 @@ def test_bands_find_pairs_at_the_threshold_and_few_others(spark):
     assert sum(bool(a & b) for a, b in zip(bands[::2], bands[1::2])) >= 0.99 * len(pairs)
     assert not any(a & b for a, b in zip(bands[1::2], bands[2::2]))
     assert_no_python(signatures)
+
+
+def barely_similar_lines(length, count):
+    """Made-up lines of random letters, each with its shortest beginning that has a similarity of at least 0.8."""
+    choose = random.Random(length)
+    lines = ["".join(choose.choices("abcdefghijklmnopqrstuvwxyzé🙂", k=length)) for _ in range(count)]
+    return [(line, line[: length - (length - 7) // 5]) for line in lines]
+
+
+@pytest.mark.parametrize("length", [12, 17, 22, 27, 32, 37, 45])
+def test_bands_find_short_lines_at_the_threshold(spark, length):
+    pairs = barely_similar_lines(length, 5000)
+    lines = local_table(spark, enumerate(line for pair in pairs for line in pair), "node bigint, text string")
+    bands = [set(keys) - {None} for _, keys in sorted(band_signatures(lines, 8, 12, 4).collect())]
+    missed = sum(not a & b for a, b in zip(bands[::2], bands[1::2]))
+    # Independent bands miss 0.18% at the threshold.
+    assert missed <= 0.004 * len(pairs)
