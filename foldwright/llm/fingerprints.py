@@ -5,47 +5,82 @@ Uses built-in functions only.
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.llm.stored import Stored
+from foldwright.llm.stored import Scratch, Stored
 from foldwright.llm.text import beside, document_key, named, text_or_empty
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 # How often each subset halves the lexicon. Large subsets tell near copies; small ones still agree after heavy edits.
 HALVINGS = tuple(halvings for halvings in range(1, 9) for _ in range(4))
 _SEPARATOR = "."
+# A text is swamped if more than this share of its terms is too common for the band.
+_SWAMPED_SHARE = 0.75
 
 
-def fit_lexicon(documents: DataFrame, idf_band: tuple[float, float] = (2.0, 10.0), min_documents: int = 3) -> Stored:
-    """The hashes of the terms whose ``ln(rows / rows with the term)`` lies in the band.
+@dataclass(frozen=True)
+class Lexicon:
+    """Hashes of terms with a ``rank``: 0 for primary terms, and for secondary ones the number of rows with them."""
+
+    terms: Stored
+
+    @property
+    def rows(self) -> int:
+        """The number of primary terms."""
+        return self.terms.frame.where("rank = 0").count()
+
+
+def fit_lexicon(documents: DataFrame, idf_band: tuple[float, float] = (2.0, 10.0), min_documents: int = 3) -> Lexicon:
+    """Terms whose ``ln(rows / rows with the term)`` lies in the band are primary, and commoner ones secondary.
 
     Terms are lower-cased runs of letters and digits. The band leaves out words that all texts have and rare ones
     such as typing errors; in a small corpus ``min_documents`` does the latter. Every row counts, null texts as empty.
+
+    A large group of exact or near copies makes all its own words common. So a term is also primary if it is too
+    common only on account of swamped texts, which have little else than common terms.
     """
-    rows = documents.count()
-    terms = documents.select(F.explode(_distinct_terms()).alias("term")).select(F.xxhash64("term").alias("term"))
-    in_band = F.log(F.lit(rows) / F.col("count")).between(*idf_band) & (F.col("count") >= min_documents)
-    return Stored.of(terms.groupBy("term").count().where(in_band).select("term"))
+    rows, (lowest, highest) = documents.count(), idf_band
+    idf = F.log(F.lit(rows) / F.col("count"))
+    with Scratch() as scratch:
+        counts = _terms(documents).groupBy("term").count()
+        known = scratch.store(counts.where((idf <= highest) & (F.col("count") >= min_documents))).frame
+        swamped = _swamped_documents(documents, scratch.store(known.where(idf < lowest)), scratch)
+        joined, found = swamped.lookup(documents, document_key(), hot_keys=False)
+        swamped_counts = scratch.store(_terms(joined.where(found.exists)).groupBy("term").count())
+
+        joined, in_swamped = swamped_counts.lookup(known, {"term": "term"}, hot_keys=False)
+        elsewhere = F.col("count") - F.coalesce(in_swamped["count"], F.lit(0))
+        primary = (idf >= lowest) | (elsewhere <= (rows - swamped.totals["copies"]) * math.exp(-lowest))
+        return Lexicon(Stored.of(joined.select("term", F.when(primary, 0).otherwise(F.col("count")).alias("rank"))))
 
 
 def with_fingerprints(
-    documents: DataFrame, lexicon: Stored, halvings: Sequence[int] = HALVINGS, seed: int = 0
+    documents: DataFrame, lexicon: Lexicon, halvings: Sequence[int] = HALVINGS, seed: int = 0, min_terms: int = 5
 ) -> DataFrame:
-    """Add a ``fingerprint`` to every row: hashes of the text's sorted terms in the lexicon and in random subsets.
+    """Add a ``fingerprint`` to every row: hashes of the text's sorted primary terms and of random subsets of them.
 
-    The hashes are hexadecimal and joined by dots; that of a subset without any of the terms is left empty. A text
-    with no term of the lexicon gets only the hash of the text itself. Null counts as empty. Under one lexicon, equal
-    texts have equal fingerprints.
+    A text with fewer than ``min_terms`` of them fills up with its rarest secondary terms, and one with neither kind
+    uses all its terms. Only a text without any term gets just the hash of the text itself. Null counts as empty.
+
+    The hashes are hexadecimal and joined by dots; that of a subset without any of the terms is left empty. Under one
+    lexicon, equal texts have equal fingerprints.
     """
-    keyed = documents.select(*named(document_key()), "text")
-    terms = keyed.select("doc", "variant", F.explode(_distinct_terms()).alias("term"))
-    joined, entry = lexicon.lookup(terms.withColumn("term", F.xxhash64("term")), {"term": "term"})
-    kept = joined.where(entry.exists).groupBy("doc", "variant")
-    listed = kept.agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    joined, entry = lexicon.terms.lookup(_terms(documents), {"term": "term"})
+    kinds = joined.groupBy("doc", "variant").agg(
+        F.collect_set(F.when(entry["rank"] == 0, F.col("term"))).alias("primary"),
+        F.collect_set(F.when(entry["rank"] > 0, F.struct(entry["rank"], "term"))).alias("secondary"),
+        F.collect_set(F.when(~entry.exists, F.col("term"))).alias("unknown"),
+    )
+    lacking = F.greatest(min_terms - F.size("primary"), F.lit(0))
+    filled = F.concat("primary", F.slice(F.sort_array("secondary")["term"], 1, lacking))
+    chosen = F.when(F.size("primary") + F.size("secondary") == 0, F.col("unknown")).when(lacking > 0, filled)
+    listed = kinds.select("doc", "variant", F.sort_array(chosen.otherwise(F.col("primary"))).alias("terms"))
     signed = Stored.of(listed.select("doc", "variant", _subset_hashes(halvings, seed).alias("hashes")))
 
     joined, found = signed.lookup(documents, document_key(), hot_keys=False)
@@ -61,8 +96,21 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.try_divide(F.array_size(F.array_remove(compared, False)), F.array_size(compared))
 
 
-def _distinct_terms() -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(TERM), 0))
+def _terms(documents: DataFrame) -> DataFrame:
+    """The hash of each distinct ``term`` of every row, with its ``place`` among them and the document's key."""
+    distinct = F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(TERM), 0))
+    keyed = documents.select(*named(document_key()), "text")
+    terms = keyed.select("doc", "variant", F.posexplode(distinct).alias("place", "term"))
+    return terms.withColumn("term", F.xxhash64("term"))
+
+
+def _swamped_documents(documents: DataFrame, common: Stored, scratch: Scratch) -> Stored:
+    """The keys of the documents that consist mostly of common terms. ``copies`` counts their rows."""
+    joined, entry = common.lookup(_terms(documents), {"term": "term"})
+    shares = joined.groupBy("doc", "variant").agg(
+        F.avg(entry.exists.cast("int")).alias("share"), F.count_if(F.col("place") == 0).alias("copies")
+    )
+    return scratch.store(shares.where(F.col("share") > _SWAMPED_SHARE).drop("share"), copies=F.col("copies"))
 
 
 def _subset_hashes(halvings: Sequence[int], seed: int) -> Column:

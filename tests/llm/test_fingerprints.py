@@ -45,5 +45,47 @@ def test_fingerprints_follow_the_terms_in_the_band(spark):
     assert_no_python(result)
 
 
+def mean_likeness(spark, texts, pairs):
+    """By kind, for pairs of (kind, text, text) under the lexicon of ``texts``."""
+    lexicon = fit_lexicon(documents(spark, list(enumerate(texts))))
+    compared = documents(spark, list(enumerate({text for _, *pair in pairs for text in pair})))
+    prints = dict(with_fingerprints(compared, lexicon).select("text", "fingerprint").collect())
+    printed = [(kind, prints[a], prints[b]) for kind, a, b in pairs]
+    table = local_table(spark, printed, "kind string, a string, b string")
+    return dict(table.groupBy("kind").agg(F.avg(likeness("a", "b"))).collect())
+
+
+def test_near_copies_stay_alike_when_they_are_a_third_of_the_rows(spark):
+    # Made-up words and edits.
+    choose = random.Random(1)
+    base, *others = [["the", "of", *(f"w{choose.randrange(2000)}" for _ in range(100))] for _ in range(201)]
+    copies = [[*base[:place], f"w{choose.randrange(2000)}", *base[place + 1 :]] for place in range(2, 102)]
+    kinds = {
+        "recased": [[f"{word.upper()}," for word in base]],
+        "without_common_words": [base[2:]],
+        "touched": copies,
+        "halved": [base[:52] + other[:52] for other in others[:40]],
+        "unrelated": others[:40],
+    }
+    pairs = [(kind, " ".join(base), " ".join(words)) for kind, texts in kinds.items() for words in texts]
+    means = mean_likeness(spark, map(" ".join, copies + others), pairs)
+    assert means["recased"] == means["without_common_words"] == 1
+    assert means["touched"] > 0.7 and 0.2 > means["halved"] > 0.02 > means["unrelated"]
+
+
+def test_texts_without_primary_terms_go_by_their_other_terms(spark):
+    # Made-up words: the first are in every text, the second in none.
+    common, unknown = "a b c d e f g h", "q r s t u v x y"
+    texts = [f"{common} {' '.join(f'w{(number + step) % 100}' for step in range(8))}" for number in range(100)]
+    pairs = [
+        ("common", common, f"{common.upper()}! typo"),
+        ("unknown", unknown, f"{unknown.upper()}!"),
+        ("touched", common, f"{common} w1"),
+        ("unrelated", common, unknown),
+    ]
+    means = mean_likeness(spark, texts, pairs)
+    assert means["common"] == means["unknown"] == 1 > means["touched"] > 0.2 and means["unrelated"] == 0
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     assert with_fingerprints(documents(spark, []), fit_lexicon(documents(spark, []))).count() == 0
