@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldwright.llm.stored import Stored
 from foldwright.llm.text import bind, text_or_empty
+from foldwright.operators.ordering import running_totals
+from foldwright.session import rows_per_task
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
+_MOST_TASKS = 20_000
 
 
 def escape(text: Column) -> Column:
@@ -32,26 +37,23 @@ def expand_replies(turns: DataFrame, trainable_role: str = "assistant", keep_una
 
     Null roles and texts count as empty. Turns go by number, null last, then by role and text; repeated rows stay.
     Rows without ``conv_id`` are one conversation. Since its last example holds all of it, a conversation must fit
-    in one value, and its examples grow with the square of its length.
+    in one value, and its examples grow with the square of its length; those of a long one are made by many tasks.
     """
     role, text = text_or_empty("role").alias("role"), text_or_empty().alias("text")
-    header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
-    parts = turns.select("conv_id", "turn", role, text).withColumns({"header": header, "body": escape(F.col("text"))})
-
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    placed = parts.select(
-        "conv_id",
-        F.count("*").over(so_far).alias("n_turns"),
-        F.sum(F.length("header") + F.length("body") + len(TURN_END)).over(so_far).alias("end"),
-        F.when(F.col("role") == trainable_role, F.length("body").cast("bigint")).alias("reply_length"),
-        F.concat("header", "body", F.lit(TURN_END)).alias("formatted"),
-    )
-    conversations = placed.groupBy("conv_id").agg(
-        F.concat_ws("", F.sort_array(F.collect_list(F.struct("n_turns", "formatted")))["formatted"]).alias("whole"),
-        F.collect_list(F.struct("n_turns", "end", "reply_length")).alias("cuts"),
-        F.count("*").alias("all_turns"),
-    )
+    parts = turns.select("conv_id", "turn", role, text).withColumn("is_reply", F.col("role") == trainable_role)
+    limit, key = rows_per_task(turns.sparkSession), F.xxhash64("conv_id")
+    # The hash also stands for a null id, and decides only which plan a conversation takes.
+    sizes = parts.groupBy(key.alias("key")).count()
+    long = Stored.of(sizes.where(F.col("count") > math.isqrt(limit)), work=F.pow("count", 2))
+    if long.rows:
+        joined, found = long.lookup(parts, {"key": key})
+        cores = turns.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, min(_MOST_TASKS, int(long.totals["work"] / limit)))
+        in_blocks = _beginnings(joined.where(found.exists).select(*parts.columns), tasks)
+        conversations = _whole_conversations(joined.where(~found.exists)).unionByName(in_blocks)
+    else:
+        conversations = _whole_conversations(parts)
+
     is_last = F.col("n_turns") == F.col("all_turns")
     loss_length = F.coalesce("reply_length", F.lit(0))
     return (
@@ -68,6 +70,59 @@ def expand_replies(turns: DataFrame, trainable_role: str = "assistant", keep_una
     )
 
 
+def _whole_conversations(turns: DataFrame) -> DataFrame:
+    """A row per conversation: its ``whole`` formatted text, the ``cuts`` after its turns, and their number."""
+    so_far = Window.partitionBy("conv_id").orderBy(*_turn_order()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = _formatted(turns).withColumns({"n_turns": F.count("*").over(so_far), "end": F.sum("length").over(so_far)})
+    return placed.groupBy("conv_id").agg(*_text_and_cuts(), F.count("*").alias("all_turns"))
+
+
+def _beginnings(turns: DataFrame, tasks: int) -> DataFrame:
+    """As :func:`_whole_conversations`, but a row per block of turns, with its own cuts and all the text to its end."""
+    order = [*_turn_order(), "row"]
+    rows = turns.withColumn("row", F.monotonically_increasing_id())
+    totals = running_totals(_formatted(rows), ["conv_id"], order, {"turns": F.lit(1), "chars": F.col("length")})
+    placed = totals.withColumns(
+        {
+            "n_turns": F.col("turns_before") + 1,
+            "end": F.col("chars_before") + F.col("length"),
+            # With blocks of this size, copying each to all later ones makes no more rows than there are turns.
+            "block": F.expr("turns_before DIV ceil(sqrt(turns_total))"),
+            "last_block": F.expr("(turns_total - 1) DIV ceil(sqrt(turns_total))"),
+        }
+    )
+    by_block = placed.repartition(tasks, "conv_id", "block").groupBy("conv_id", "block", "last_block", "turns_total")
+    copies = by_block.agg(*_text_and_cuts()).withColumn("target", F.explode(F.sequence("block", "last_block")))
+    copies = copies.withColumn("cuts", F.when(F.col("block") == F.col("target"), F.col("cuts")))
+    by_target = copies.repartition(tasks, "conv_id", "target").groupBy("conv_id", "target")
+    return by_target.agg(
+        _concatenated("block", "whole").alias("whole"),
+        F.flatten(F.collect_list("cuts")).alias("cuts"),
+        F.max("turns_total").alias("all_turns"),
+    ).drop("target")
+
+
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
+
+
+def _formatted(turns: DataFrame) -> DataFrame:
+    formatted = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "body", F.lit(TURN_END))
+    reply_length = F.when(F.col("is_reply"), F.length("body").cast("bigint"))
+    escaped = turns.withColumn("body", escape(F.col("text")))
+    parts = escaped.withColumns({"formatted": formatted, "reply_length": reply_length}).drop("body")
+    return parts.withColumn("length", F.length("formatted"))
+
+
+def _text_and_cuts() -> list[Column]:
+    cuts = F.collect_list(F.struct("n_turns", "end", "reply_length"))
+    return [_concatenated("n_turns", "formatted").alias("whole"), cuts.alias("cuts")]
+
+
+def _concatenated(order: str, text: str) -> Column:
+    return F.concat_ws("", F.sort_array(F.collect_list(F.struct(order, text)))[text])
+
+
 def trainable_text() -> Column:
     """The unescaped text under an example's loss mask."""
     return unescape(F.substring("text", (F.col("loss_start") + 1).cast("int"), F.col("loss_length").cast("int")))

@@ -1,5 +1,6 @@
 """Chat examples: their exact form, and reading hostile turns back."""
 
+from collections import Counter
 from itertools import product
 
 from pyspark.sql import functions as F
@@ -44,6 +45,28 @@ def test_each_reply_becomes_an_example_with_its_context(spark):
     assert_no_python(examples)
 
 
+def test_the_examples_of_a_long_conversation_are_made_by_many_tasks(spark, as_if_huge):
+    # Made-up turns, with repeated rows, repeated numbers and no reply at the end.
+    said = [(number // 3, ("assistant", "user")[number % 3 // 2], f"é🙂 <|{number // 3}") for number in range(150)]
+    rows = [(conv_id, *turn) for conv_id in (7, None) for turn in [*said, (None, "user", "last")]] + [(8, *said[0])]
+    examples = expand_replies(local_table(spark, reversed(rows), SCHEMA), keep_unanswered=True)
+    read_back = ["conv_id", "n_turns", "is_last", parse_turns(F.col("text")), trainable_text(), F.spark_partition_id()]
+    found = examples.select(*read_back).collect()
+
+    expected = {}
+    for conv_id in (7, 8, None):
+        turns = [(role, text) for owner, _, role, text in rows if owner == conv_id]
+        for count, (role, text) in enumerate(turns, 1):
+            if role == "assistant" or count == len(turns):
+                expected[conv_id, count] = (count == len(turns), turns[:count], text if role == "assistant" else "")
+    assert {(row[0], row[1]): (row[2], list(map(tuple, row[3])), row[4]) for row in found} == expected
+    assert len(found) == len(expected)
+    for conv_id in (7, None):
+        by_task = Counter(row[5] for row in found if row.conv_id == conv_id)
+        assert max(by_task.values()) < 0.8 * by_task.total()
+    assert_no_python(examples)
+
+
 def test_the_template_and_the_mask(spark):
     # Made-up turns.
     turns = local_table(spark, [(1, 0, "user", "a<|b"), (1, 1, "assistant", "ñ!")], SCHEMA)
