@@ -47,10 +47,13 @@ class ScratchFolder:
     def path(self) -> str:
         return self._path
 
-    def store(self, frame: DataFrame, large_rows: bool = False) -> DataFrame:
-        """Write a table here and return a scan of it. Rows of megabytes are laid out to be read one at a time."""
+    def store(self, frame: DataFrame, large_rows: bool = False, partition_by: str | None = None) -> DataFrame:
+        """Write a table here and return a scan of it. Rows of megabytes are laid out to be read one at a time.
+
+        A filter on the column ``partition_by`` opens only the files that match it.
+        """
         writer = frame.write.option("parquet.block.row.count.limit", 1) if large_rows else frame.write
-        writer.parquet(self._path)
+        writer.parquet(self._path, partitionBy=partition_by)
         return self._spark.read.schema(frame.schema).parquet(self._path)
 
     def size(self) -> int:
