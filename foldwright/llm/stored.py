@@ -61,10 +61,10 @@ class Stored:
     amounts: Mapping[str, Column]
 
     @classmethod
-    def of(cls, frame: DataFrame, **amounts: Column) -> Stored:
+    def of(cls, frame: DataFrame, partition_by: str | None = None, **amounts: Column) -> Stored:
         folder = ScratchFolder(frame.sparkSession, "corpus")
         with settings(frame.sparkSession, _WHILE_WRITING):
-            return cls(folder.store(frame), folder, amounts)
+            return cls(folder.store(frame, partition_by=partition_by), folder, amounts)
 
     @cached_property
     def totals(self) -> dict[str, int]:
@@ -124,7 +124,7 @@ def _hot_key_pieces(rows: DataFrame, key: list[Column]) -> dict[int, int]:
 class Scratch(ExitStack):
     """Stores tables that are deleted at the end of a ``with`` block."""
 
-    def store(self, frame: DataFrame, **amounts: Column) -> Stored:
-        table = Stored.of(frame, **amounts)
+    def store(self, frame: DataFrame, partition_by: str | None = None, **amounts: Column) -> Stored:
+        table = Stored.of(frame, partition_by, **amounts)
         self.callback(table.folder.discard)
         return table
