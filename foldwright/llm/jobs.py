@@ -13,6 +13,7 @@ from foldwright.llm.near_duplicates import near_duplicate_groups
 from foldwright.llm.packing import cut_into_pieces, pack
 from foldwright.llm.quality import LikelihoodRatio, judge_quality
 from foldwright.llm.repeats import remove_repeats
+from foldwright.llm.simhash import simhash_groups, with_simhash
 from foldwright.llm.text import text_or_empty
 from foldwright.llm.warc import index_archives, read_pages, write_archives
 from foldwright.operators.frames import spread
@@ -55,6 +56,12 @@ def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
     return near_duplicate_groups(read_texts(spark, source), shingle_words=4).drop("text")
 
 
+def simhash_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents whose SimHash fingerprints differ in at most three bits, and mark the first of each group."""
+    groups = simhash_groups(with_simhash(read_texts(spark, source), into="text").toDF("doc_id", "fingerprint"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """Say how much of every document repeats earlier passages of 100 bytes or more, and digest the rest."""
     size = F.octet_length(text_or_empty()).cast("bigint")
