@@ -37,7 +37,8 @@ def components(spark, fingerprints, **options):
 
 def test_fingerprints_and_groups_of_awkward_documents(spark, few_tasks):
     base = prose("base", 3000)
-    rows = with_odd_rows([base, base.replace("k", "K"), edited(base, 1, 2), prose(2, 60_000), "ÉA b\x1fc d", "a b c d"])
+    copies = [base, base.replace("k", "K"), edited(base, 1, 2)]
+    rows = with_odd_rows([*copies, prose(2, 60_000), "ÉA b\x1fc d", "a b c d"])
     found = collected(simhash_groups(with_simhash(documents(spark, rows))), rows)
     assert all(row.fingerprint % 2**64 == simhash(row.text) for row in found)
     component = {row.text: row.component_id for row in found}
