@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,18 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
 
 
+def runs_of(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each run of rows with equal integer keys, as its key and a stream of batches. No run is held whole."""
+
+    def pieces() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            changes = np.any([np.diff(batch[name].fill_null(0).to_numpy()) for name in key], axis=0)
+            for start, end in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]):
+                yield tuple(batch[name][start].as_py() for name in key), batch[start:end]
+
+    return ((values, map(itemgetter(1), run)) for values, run in groupby(pieces(), itemgetter(0)))
+
+
 def to_bytes(array: np.ndarray) -> bytes:
     buffer = io.BytesIO()
     np.save(buffer, array, allow_pickle=False)

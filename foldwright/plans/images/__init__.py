@@ -8,7 +8,12 @@ from foldwright.plans.images.digit_networks import (
     digit_network_scoring,
 )
 from foldwright.plans.images.digits import digit_image_load, digit_principal_components, digit_shuffled_batches
-from foldwright.plans.images.radar import load_scene_documents, radar_array_selection, radar_channel_stack
+from foldwright.plans.images.radar import (
+    load_scene_deliveries,
+    load_scene_documents,
+    radar_array_selection,
+    radar_channel_stack,
+)
 from foldwright.plans.images.radar_network import radar_iceberg_classifier, score_radar_scenes
 
 __all__ = [
@@ -20,6 +25,7 @@ __all__ = [
     "digit_network_scoring",
     "digit_principal_components",
     "digit_shuffled_batches",
+    "load_scene_deliveries",
     "load_scene_documents",
     "radar_array_selection",
     "radar_channel_stack",

@@ -1,18 +1,57 @@
-"""JSON files that each hold one document: a list of records."""
+"""JSON files that hold one list of records, or records one after another as in JSON Lines.
+
+Spark's own reader parses a list in a single task. Here a file of either layout is split by bytes like any text.
+A task cannot tell whether its split begins inside a string or a record, so a first pass notes what each split would
+do in either case, and running sums over these notes give every split's true first state. The second pass then cuts
+at the records' starts, and Spark parses them. Only the few records that straddle an edge are shuffled.
+"""
 
 from __future__ import annotations
 
 import math
+import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foldwright.operators.joins import Lookup
+from foldwright.sources.json_boundaries import SPLIT, STRETCHES, SUMMARY, cut_splits, summarise_splits
 from foldwright.sources.schemas import Schema, ddl
+from foldwright.workspace import checkpoint, settings, ship_package, stage
+
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+_SPLITS_HELD = threading.Lock()
+# File name endings of the compression formats that Spark unpacks while reading.
+_COMPRESSED = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
+_BYTE_ORDER_MARK = 3
+_FILES_NAMED = 10
+
 
+class MalformedJson(ValueError):
+    """A file is cut off, is not JSON records, or has a value that does not fit the schema."""
 
-def read_documents(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read the records of every document; a value that does not fit the schema is an error."""
-    return spark.read.json(path, schema=ddl(schema), multiLine=True, mode="FAILFAST")
+
+def read_json(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Read every record of a file or folder, recognising each file's layout from its content.
+
+    The records are parsed at once into a table in the shared folder. So a faulty file is reported here, by name,
+    and later passes read columns instead of text. A field that a record lacks is null; an empty list or file has no
+    rows. Only a single record has to fit in a task's memory.
+    """
+    ship_package(spark)
+    # Both passes must see the same splits, even if the cluster grows in between.
+    held = {_FEWEST_SPLITS: spark.conf.get(_FEWEST_SPLITS, None) or spark.sparkContext.defaultParallelism}
+    with _SPLITS_HELD, settings(spark, held):
+        fragments = _fragments(spark, path)
+        splits = checkpoint(_with_first_states(fragments.drop("path").mapInArrow(summarise_splits, SUMMARY)))
+        _reject(_unfinished_files(splits), fragments, "cut off, or not a list or sequence of records")
+        stretches = _in_order_with_states(fragments, splits).mapInArrow(cut_splits, STRETCHES)
+        piece = F.when(~F.col("whole"), F.col("text").cast("string")).alias("piece")
+        cut = stage(_parsed(stretches, F.expr("IF(whole, text, NULL)"), schema).select("*", piece).drop("text"))
+    stitched = stage(_stitched(cut.where("NOT whole"), schema))
+    records = cut.where("whole").select(*stitched.columns).union(stitched)
+    _reject(records.where("faulty"), fragments, "a record is malformed or does not fit the schema")
+    return records.select("record.*")
 
 
 def write_documents(
@@ -20,7 +59,7 @@ def write_documents(
 ) -> None:
     """Write a table as documents of about equal size, dealt out by the hash of a unique key.
 
-    A document cannot be split between tasks, so a larger table gets more documents, not longer ones.
+    A document is written by one task, so a larger table gets more documents, not longer ones.
     """
     documents = max(1, math.ceil(frame.count() / records_per_document))
     tasks = min(documents, max(frame.sparkSession.sparkContext.defaultParallelism, documents // 100))
@@ -28,3 +67,75 @@ def write_documents(
     records = frame.select(document, F.struct("*").alias("record")).repartitionById(tasks, "document")
     texts = records.groupBy("document").agg(F.to_json(F.collect_list("record"))).drop("document")
     texts.write.option("maxRecordsPerFile", 1).mode(mode).text(path)
+
+
+def _fragments(spark: SparkSession, path: str) -> DataFrame:
+    """The text from each opening brace to the next. What precedes a file's first brace is given one too."""
+    compressed = F.substring_index("_metadata.file_name", ".", -1).isin(*_COMPRESSED)
+    return spark.read.text(path, lineSep="{").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.when(compressed, -1).otherwise(F.col("_metadata.file_size")).alias("size"),
+        F.concat(F.lit("{"), "value").cast("binary").alias("text"),
+    )
+
+
+def _with_first_states(summaries: DataFrame) -> DataFrame:
+    """Add whether each split begins ``in_string``, at which ``depth`` within a record, and its file's layout."""
+    file = Window.partitionBy("file")
+    earlier = file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        summaries.withColumn("in_string", F.coalesce(F.sum("flips").over(earlier), F.lit(0)) % 2)
+        .withColumn("climb", F.expr("climbs[int(in_string)]"))
+        .withColumn("depth", F.coalesce(F.sum("climb").over(earlier), F.lit(0)))
+        .withColumn("is_list", F.max("opening").over(file).startswith("["))
+    )
+
+
+def _unfinished_files(splits: DataFrame) -> DataFrame:
+    """Files that begin wrongly, end within a string, record or list, or have bytes that are in no fragment."""
+    closed = "CASE WHEN max(opening) = '[{' THEN -1 WHEN max(opening) IN ('{', '[]', '') THEN 0 END <=> sum(climb)"
+    all_read = f"max(size) = -1 OR max(size) - sum(bytes) IN (0, {_BYTE_ORDER_MARK})"
+    sound = F.expr(f"sum(flips) % 2 = 0 AND ({closed}) AND ({all_read})").alias("sound")
+    return splits.groupBy("file").agg(sound).where("NOT sound")
+
+
+def _in_order_with_states(fragments: DataFrame, splits: DataFrame) -> DataFrame:
+    states = Lookup.of_stored(splits.select(*SPLIT, "is_list", "in_string", "depth"))
+    fragments = fragments.select(*SPLIT, "text")
+    if states.small:
+        return fragments.join(F.broadcast(states.table), list(SPLIT), "left")
+    dealt = fragments.withColumn("place", F.monotonically_increasing_id()).repartition(*SPLIT)
+    return dealt.join(states.table, list(SPLIT), "left").sortWithinPartitions(*SPLIT, "place")
+
+
+def _parsed(stretches: DataFrame, text: Column, schema: Schema) -> DataFrame:
+    """Add the ``record`` in a text, and whether that or the separator after it is ``faulty``.
+
+    The parser ignores whatever follows a value. So the text is put in a list before an empty record, and that list
+    must come out with two elements.
+    """
+    listed = F.concat(F.lit('{"pair":['), text.cast("string"), F.expr("IF(is_list, '{}]}', ',{}]}')"))
+    options = {"columnNameOfCorruptRecord": "fault", "allowSingleQuotes": "false"}
+    layout = f"pair array<struct<{ddl(schema)}>>, fault string"
+    parsed = stretches.withColumn("json", F.from_json(listed, layout, options))
+    faulty = "json.fault IS NOT NULL OR NOT array_size(json.pair) <=> 2 AS faulty"
+    return parsed.selectExpr(*stretches.columns, "get(json.pair, 0) AS record", faulty)
+
+
+def _stitched(pieces: DataFrame, schema: Schema) -> DataFrame:
+    """The records that were cut at an edge, and each file's last one. Pieces are numbered without their text."""
+    place, file = [*SPLIT, "number"], Window.partitionBy("file")
+    labels = pieces.select(*place, F.count_if("opens").over(file.orderBy("start", "number")).alias("stretch"))
+    labels = labels.withColumn("is_last", F.col("stretch") == F.max("stretch").over(file))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("start", "number", "piece")))["piece"], "").alias("text")
+    stretches = pieces.join(labels, place).groupBy("file", "stretch", "is_list", "is_last").agg(text)
+    unclosed = F.when(F.expr("is_list AND is_last"), F.regexp_replace("text", r"\]\s*\z", ",")).otherwise(F.col("text"))
+    return _parsed(stretches, unclosed, schema).select("file", "record", "faulty")
+
+
+def _reject(faults: DataFrame, fragments: DataFrame, reason: str) -> None:
+    if files := [row.file for row in faults.select("file").distinct().take(_FILES_NAMED)]:
+        paths = fragments.where(F.col("file").isin(files)).select("path").distinct().collect()
+        raise MalformedJson(f"{reason}: {', '.join(sorted(row.path for row in paths))}")

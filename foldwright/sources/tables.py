@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwright.operators.frames import stack_splits
 from foldwright.operators.imputation import non_finite_to_null
 from foldwright.sources.csv_files import read_csv
-from foldwright.sources.json_documents import read_documents
+from foldwright.sources.json_documents import read_json
 from foldwright.sources.schemas import TABLES, Schema, ddl
 from foldwright.workspace import concurrently, exists
 
@@ -46,7 +46,7 @@ def read_table(spark: SparkSession, source: str, table: str, checked: bool = Tru
         doubles = [name for name, kind in schema.items() if kind == "double"]
         return non_finite_to_null(read_csv(spark, f"{stem}.csv", schema), doubles)
     if exists(spark, f"{stem}.json"):
-        return read_documents(spark, f"{stem}.json", schema)
+        return read_json(spark, f"{stem}.json", schema)
     raise FileNotFoundError(f"{source} has no {table}.parquet, {table}.csv or {table}.json")
 
 
