@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +98,6 @@ class WideFeatures:
     """
 
     compact: DataFrame
-    vocabulary: Indicators
     outliers: DataFrame
 
     @classmethod
@@ -111,8 +111,11 @@ class WideFeatures:
         )
         coded = with_wide_columns(fares.transform(aged))
         compact = checkpoint(coded.select("split", "passengerid", "survived", *WIDE_NUMBERS, *WIDE_CATEGORIES))
-        vocabulary = Indicators.fit(compact, WIDE_CATEGORIES, "string")
-        return cls(compact, vocabulary, marked.where("outlier").select(*train.columns))
+        return cls(compact, marked.where("outlier").select(*train.columns))
+
+    @cached_property
+    def vocabulary(self) -> Indicators:
+        return Indicators.fit(self.compact, WIDE_CATEGORIES, "string")
 
     @property
     def names(self) -> list[str]:

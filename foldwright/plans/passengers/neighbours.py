@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.learning.cases import Cases
-from foldwright.operators.frames import local_table, vector_of
+from foldwright.operators.frames import local_table, split_of, vector_of
+from foldwright.operators.hashed_neighbours import HashedNeighbours
 from foldwright.operators.imputation import Fills
 from foldwright.operators.neighbours import attach_neighbours, nearest_neighbours
 from foldwright.operators.ordering import running_totals
 from foldwright.plans.passengers.coding import BASIC_FEATURES, is_female, with_basic_features
+from foldwright.plans.passengers.features import WIDE_CATEGORIES, WIDE_NUMBERS, WideFeatures
+from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import read_pair, read_table
 
 _NEIGHBOURS = 5
@@ -57,6 +60,25 @@ def passenger_approximate_neighbours(spark: SparkSession, source: str) -> DataFr
     )
 
 
+def passenger_wide_neighbours(
+    spark: SparkSession, source: str, output: str | None = None, recall: float = 0.95
+) -> DataFrame:
+    """Classify each test passenger by five near training passengers in the wide matrix, found by hashing.
+
+    Writes the ``recall_audit``: how many of a sample's listed neighbours are within their true fifth distance.
+    """
+    wide = WideFeatures.build(*read_pair(spark, source, "passengers"))
+    placed = wide.compact.withColumns({"features": vector_of(WIDE_NUMBERS), "indicators": F.array(*WIDE_CATEGORIES)})
+    # An age stays null only if nobody has one, and then it sets nobody apart.
+    placed = placed.withColumn("features", F.transform("features", lambda x: F.coalesce(x, F.lit(0.0))))
+    points = split_of(placed, "train").withColumnsRenamed({"passengerid": "id", "survived": "label"})
+    queries = split_of(placed, "test").select("passengerid", "features", "indicators")
+    found, *audit = HashedNeighbours(_NEIGHBOURS, recall).attach(queries, "passengerid", points)
+    Outputs(spark, output).table("recall_audit", local_table(spark, [audit], "recall double, audited int, tables int"))
+    lists = "ids AS neighbour_ids", "distances AS squared_distances"
+    return found.selectExpr("passengerid", *lists, f"{_VOTES} AS votes", f"{_MAJORITY} AS predicted")
+
+
 def passenger_neighbour_sweep(spark: SparkSession, source: str) -> DataFrame:
     """Measure the accuracy of one to ten neighbours on three in ten passengers of each label, with one search."""
     passengers = with_basic_features(read_table(spark, source, "passengers_train"))
