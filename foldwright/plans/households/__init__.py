@@ -2,6 +2,7 @@
 
 from foldwright.plans.households.aggregates import (
     household_aggregates,
+    household_correlation_matrix,
     household_region_aggregates,
     household_user_functions,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "household_aggregates",
     "household_column_audit",
     "household_contribution_selection",
+    "household_correlation_matrix",
     "household_count_agreement",
     "household_flag_products",
     "household_head_feature_ranking",
