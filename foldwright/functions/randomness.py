@@ -6,6 +6,7 @@ Unlike ``rand()``, they do not change with partitioning, row order or task retri
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,17 @@ def normal(seed: str, *key: str | Column) -> Column:
     return radius * F.cos(2.0 * math.pi * uniform(f"{seed}:angle", *key))
 
 
+def unit_poisson(uniform_draw: Column) -> Column:
+    """A Poisson count with mean 1. The chance of one above 17 is less than a uniform draw can resolve."""
+    chances = accumulate(math.exp(-1) / math.factorial(count) for count in range(17))
+    return F.coalesce(*[F.when(uniform_draw <= chance, count) for count, chance in enumerate(chances)], F.lit(17))
+
+
+def large_poisson(mean: Column, normal_draw: Column) -> Column:
+    """A Poisson count for a mean above about 10: a rounded normal one, corrected for skew (Cornish and Fisher)."""
+    return F.greatest(F.floor(mean + F.sqrt(mean) * normal_draw + (normal_draw * normal_draw - 1) / 6 + 0.5), F.lit(0))
+
+
 def random_integer(low: Column, high: Column, seed: str, *key: str | Column) -> Column:
     """A whole number from ``low`` up to but excluding ``high``; ``low`` if the two are equal."""
     return low + F.floor(uniform(seed, *key) * (high - low))

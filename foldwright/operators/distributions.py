@@ -114,7 +114,7 @@ def rate_intervals(
     """Each group's ``rate`` of a 0/1 label with a percentile bootstrap interval from ``lo`` to ``hi``.
 
     The positives in a resample of 0/1 values are binomial, so they are drawn from the group's two counts and no
-    row is ever resampled. The draws are seeded by the group's key.
+    row is ever resampled. The draws are seeded by the group's key. For other values use ``mean_intervals``.
     """
 
     @F.pandas_udf("lo double, hi double")
@@ -126,7 +126,8 @@ def rate_intervals(
         ]
         return pd.DataFrame(ends, columns=["lo", "hi"])
 
-    groups = frame.dropna(subset=[*by, label]).groupBy(*by).agg(F.count("*").alias("n"), F.avg(label).alias("rate"))
+    checked = F.when(F.col(label).isin(0, 1), F.col(label)).otherwise(F.raise_error(f"{label} must be 0 or 1"))
+    groups = frame.dropna(subset=[*by, label]).groupBy(*by).agg(F.count("*").alias("n"), F.avg(checked).alias("rate"))
     drawn = groups.withColumn("ends", interval("n", "rate", F.shiftrightunsigned(F.xxhash64(*by), 1)))
     ends = F.least("ends.lo", "rate").alias("lo"), F.greatest("ends.hi", "rate").alias("hi")
     return drawn.select(*by, "n", "rate", *ends)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwright.functions.numeric import band
 from foldwright.operators import distributions
+from foldwright.operators.bootstrap import mean_intervals
 from foldwright.operators.summaries import QUARTILES, describe, value_counts
 from foldwright.plans.passengers.coding import AGE_EDGES, FARE_EDGES, is_female, port_code, relatives
 from foldwright.plans.passengers.features import BANDED_FEATURES, passenger_banded_features
@@ -19,6 +22,13 @@ def passenger_survival_intervals(spark: SparkSession, source: str) -> DataFrame:
     return distributions.rate_intervals(passengers, "survived", ["embarked", "pclass", "sex"])
 
 
+def passenger_mean_intervals(
+    spark: SparkSession, source: str, columns: Sequence[str] = ("fare", "age"), by: Sequence[str] = ("pclass", "sex")
+) -> DataFrame:
+    """Give the mean fare and age by class and sex, or any other group means, with 95% bootstrap intervals."""
+    return mean_intervals(read_table(spark, source, "passengers_train"), columns, by)
+
+
 def passenger_age_histogram(spark: SparkSession, source: str) -> DataFrame:
     """Count ages in twenty equal-width bins, for survivors and for the others."""
     passengers = read_table(spark, source, "passengers_train")
