@@ -7,7 +7,7 @@ cuts and random draws depend only on a fit's own cases, not on how these are lai
   of a whole wave of fits, and only the sums are collected.
 * A table within ``spark.foldwright.smallTableBytes`` takes less time to scan than a job takes to start, and a
   tuning grid needs hundreds of thousands of scans. So the fits run side by side instead: they are dealt into
-  lanes, and the table is shuffled to each lane.
+  lanes, and the table is shuffled to each lane. Callers that need few scans rule this out by ``may_copy=False``.
 """
 
 from __future__ import annotations
@@ -42,9 +42,11 @@ class Job(NamedTuple):
     fit: Fit
 
 
-def run_jobs(blocks: Blocks, jobs: Sequence[Job], note: Note | None = None) -> tuple[DataFrame, dict[int, Any]]:
+def run_jobs(
+    blocks: Blocks, jobs: Sequence[Job], note: Note | None = None, may_copy: bool = True
+) -> tuple[DataFrame, dict[int, Any]]:
     """Train and score every job. Returns the scores by ``job`` number, and what ``note`` says of each model."""
-    if blocks.size_in_bytes <= small_table_bytes(blocks.table.sparkSession):
+    if may_copy and blocks.size_in_bytes <= small_table_bytes(blocks.table.sparkSession):
         return _run_side_by_side(blocks, jobs, note)
     scores, notes = [], {}
     with _TrainingTable(blocks) as table:

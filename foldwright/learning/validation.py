@@ -73,8 +73,10 @@ class Classifier:
     binning: Binning | None
 
     @classmethod
-    def fit(cls, cases: Cases, learner: SummingLearner, parts: Sequence[int] = (0,)) -> Classifier:
-        return fit_classifiers(cases, [Job(learner, Fit(parts))])[0]
+    def fit(
+        cls, cases: Cases, learner: SummingLearner, parts: Sequence[int] = (0,), may_copy: bool = True
+    ) -> Classifier:
+        return fit_classifiers(cases, [Job(learner, Fit(parts))], may_copy)[0]
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         return self.model.predict(self.binning.apply(features) if self.binning else features)
@@ -94,7 +96,7 @@ class Classifier:
         return frame.mapInArrow(score, StructType(fields))
 
 
-def fit_classifiers(cases: Cases, jobs: Sequence[Job]) -> list[Classifier]:
+def fit_classifiers(cases: Cases, jobs: Sequence[Job], may_copy: bool = True) -> list[Classifier]:
     """Train every job and keep its model, to score other tables with later."""
 
     def run(group: ModelLearner | int | None, numbers: list[int]) -> dict[int, Classifier]:
@@ -102,7 +104,8 @@ def fit_classifiers(cases: Cases, jobs: Sequence[Job]) -> list[Classifier]:
         if isinstance(group, ModelLearner):
             return {number: Classifier(model, None) for number, model in zip(numbers, group.models(cases, fits))}
         blocks = Blocks.pack(cases, group, fits)
-        _, models = run_jobs(blocks, [Job(jobs[n].learner, fit) for n, fit in zip(numbers, fits)], lambda model: model)
+        unscored = [Job(jobs[number].learner, fit) for number, fit in zip(numbers, fits)]
+        _, models = run_jobs(blocks, unscored, lambda model: model, may_copy)
         return {n: Classifier(models[at], blocks.view(fits[at]).space.binning) for at, n in enumerate(numbers)}
 
     groups = defaultdict(list)
@@ -113,7 +116,7 @@ def fit_classifiers(cases: Cases, jobs: Sequence[Job]) -> list[Classifier]:
     return [results[number] for number in range(len(jobs))]
 
 
-def with_probabilities(frame: DataFrame, groups: Mapping[str, Sequence[Classifier]]) -> DataFrame:
+def with_probabilities(frame: DataFrame, groups: Mapping[str, Sequence[Model]]) -> DataFrame:
     """Replace ``features`` by an array for each named group: its classifiers' probabilities of label 1."""
     ship_package(frame.sparkSession)
 

@@ -20,7 +20,8 @@ from foldwright.workspace import checkpoint
 class Indicators:
     """A vocabulary of (column, level) pairs, each of which becomes a 0/1 feature.
 
-    Null and unseen levels set no indicator. For columns with very many levels use :class:`TargetEncoding`.
+    Null and unseen levels set no indicator. For columns with very many levels use the sparse
+    ``vocabulary.Vocabulary`` or :class:`TargetEncoding`.
     """
 
     entries: Sequence[tuple[str, int | str]]
@@ -82,6 +83,11 @@ class Indicators:
         records = [(number, column, str(level), name) for number, ((column, level), name) in enumerate(named)]
         return local_table(spark, records, "number int, column_name string, level string, name string")
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Indicators:
+        """The indicators of text columns, as :meth:`to_table` lists them."""
+        return cls([(row.column_name, row.level) for row in sorted(table.collect())])
+
 
 def _literal_map(numbers: Mapping[str, int]) -> Column:
     """The numbers by the hexadecimal spelling of their keys."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +117,16 @@ class GroupFill:
         filled = {self.column: F.coalesce(own, fill, F.lit(self.overall)), f"{self.column}_source": source}
         return self.groups.attach(frame, self.keys, row_key).withColumns(filled).drop("_fill")
 
+    def to_table(self) -> DataFrame:
+        """Each group's keys and ``fill``, with the ``overall`` one beside it."""
+        groups = self.groups.table.withColumnRenamed("_fill", "fill")
+        return groups.withColumn("overall", F.lit(self.overall).cast("double"))
+
+    @classmethod
+    def from_table(cls, table: DataFrame, column: str) -> GroupFill:
+        groups = Lookup.of_stored(table.drop("overall").withColumnRenamed("fill", "_fill"))
+        return cls(column, table.drop("fill", "overall").columns, groups, table.select(F.max("overall")).first()[0])
+
 
 @dataclass(frozen=True)
 class RandomFill:
@@ -136,6 +146,13 @@ class RandomFill:
         draw = random_integer(F.lit(self.low).cast("int"), F.lit(self.high).cast("int"), self.seed, key).cast("int")
         return frame.withColumn(self.column, F.coalesce(F.col(self.column).cast("int"), draw))
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        return local_table(spark, [astuple(self)], "column_name string, seed string, low int, high int")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> RandomFill:
+        return cls(*table.first())
+
 
 def fill_at_random(frame: DataFrame, column: str, key: str, seed: str) -> DataFrame:
     """Apply a :class:`RandomFill` that is learned from the same table."""

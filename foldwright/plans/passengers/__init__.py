@@ -7,6 +7,7 @@ from foldwright.plans.passengers.charts import (
     passenger_age_violins,
     passenger_facet_counts,
     passenger_fare_density_histogram,
+    passenger_mean_intervals,
     passenger_pair_grid,
     passenger_quantile_and_width_bins,
     passenger_survival_intervals,
@@ -51,6 +52,7 @@ from foldwright.plans.passengers.neighbours import (
     passenger_approximate_neighbours,
     passenger_nearest_neighbours,
     passenger_neighbour_sweep,
+    passenger_wide_neighbours,
 )
 from foldwright.plans.passengers.saved_ensembles import (
     fit_passenger_stack,
@@ -60,6 +62,7 @@ from foldwright.plans.passengers.saved_ensembles import (
     score_passenger_stack,
     score_passenger_vote,
 )
+from foldwright.plans.passengers.saved_forest import passenger_forest_export, score_passenger_forest
 from foldwright.plans.passengers.saved_model import passenger_saved_model_scoring, score_saved_model
 from foldwright.plans.passengers.splits import (
     passenger_ordered_folds,
@@ -71,6 +74,7 @@ from foldwright.plans.passengers.stacking import (
     passenger_out_of_fold_features,
     passenger_stacking_submission,
 )
+from foldwright.plans.passengers.text_indicators import passenger_text_indicator_submission
 from foldwright.plans.passengers.tuning import (
     passenger_banded_tuning,
     passenger_grid_search,
@@ -103,11 +107,13 @@ __all__ = [
     "passenger_fare_density_histogram",
     "passenger_feature_importance",
     "passenger_fitted_fills",
+    "passenger_forest_export",
     "passenger_grid_search",
     "passenger_grouped_summary",
     "passenger_learning_curves",
     "passenger_linear_discriminant",
     "passenger_logistic_regression",
+    "passenger_mean_intervals",
     "passenger_model_comparison",
     "passenger_naive_bayes_cv",
     "passenger_nearest_neighbours",
@@ -128,11 +134,14 @@ __all__ = [
     "passenger_stacking_submission",
     "passenger_stratified_split",
     "passenger_survival_intervals",
+    "passenger_text_indicator_submission",
     "passenger_text_summary",
     "passenger_text_tokens",
     "passenger_title_profile",
     "passenger_value_counts",
     "passenger_voting_submission",
+    "passenger_wide_neighbours",
+    "score_passenger_forest",
     "score_passenger_stack",
     "score_passenger_vote",
     "score_saved_model",

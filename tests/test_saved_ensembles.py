@@ -1,14 +1,28 @@
 """The vote, the stack and the claim model score the same after saving, without any training data."""
 
 import shutil
+import subprocess
+import sys
 from math import prod
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from foldwright.learning.saving import SavedModel, save_model
+from foldwright.arrow import to_lists
+from foldwright.learning import saving
+from foldwright.learning.adaboost import AdaBoost
+from foldwright.learning.boosting import RegularisedBoosting
+from foldwright.learning.cases import Cases, Fit
+from foldwright.learning.forests import Forest, extra_trees
+from foldwright.learning.linear import Logistic, SupportVectors
+from foldwright.learning.model_tables import Group, load_models, model_tables
+from foldwright.learning.saving import SavedModel, UnreadableModel, save_model
+from foldwright.learning.training import Job
+from foldwright.learning.validation import fit_classifiers
 from foldwright.plans import passengers, policies
+from foldwright.plans.passengers.features import with_banded_features
 from foldwright.plans.passengers.stacking import MEMBERS
 from foldwright.plans.passengers.tuning import BOOSTING_GRID, VOTING_SEARCHES
 from foldwright.plans.policies.saved_claims import ClaimModel
@@ -73,7 +87,88 @@ def test_a_saved_claim_model_ranks_held_out_policies(spark, larger_source, tmp_p
 
 
 def test_only_a_finished_save_replaces_the_one_before(spark, tmp_path):
-    for name in ("first", "second", "cut short"):
-        save_model(spark, str(tmp_path), name)
-    (tmp_path / "version=3/parameters/_SUCCESS").unlink()
-    assert SavedModel.newest(spark, str(tmp_path)).parameters() == "second"
+    for rows in (1, 2, 3):
+        save_model(spark, str(tmp_path), numbers=spark.range(rows))
+    (tmp_path / "version=3/manifest/_SUCCESS").unlink()
+    assert SavedModel.newest(spark, str(tmp_path)).table("numbers").count() == 2
+
+
+def test_an_unknown_format_and_a_damaged_copy_are_rejected(spark, tmp_path, monkeypatch):
+    save_model(spark, str(tmp_path), numbers=spark.range(0, 10, 1, 2))
+    with pytest.raises(UnreadableModel, match="another kind"):
+        SavedModel.newest(spark, str(tmp_path)).table("nodes")
+    for part in (tmp_path / "version=1/numbers").glob("part-*"):
+        part.unlink()
+        with pytest.raises(UnreadableModel, match="incomplete"):
+            SavedModel.newest(spark, str(tmp_path))
+    monkeypatch.setattr(saving, "FORMAT_VERSION", 2)
+    with pytest.raises(UnreadableModel, match="format version"):
+        SavedModel.newest(spark, str(tmp_path))
+
+
+@pytest.fixture(scope="module")
+def exported(spark, odd_source, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("forest")
+    return folder / "model", local(passengers.passenger_forest_export(spark, odd_source, str(folder)))
+
+
+def walked(nodes, banded):
+    """Send passengers down the listed trees. Gives those who reach each node, and their mean leaf probabilities."""
+    by_key, reached = {(node.tree, node.node): node for node in nodes.itertuples()}, {}
+    pending, total = [((tree, 0), np.arange(len(banded))) for tree in range(100)], np.zeros(len(banded))
+    values = {name: column.to_numpy() for name, column in banded.items()}
+    for key, rows in pending:
+        assert key not in reached
+        node, reached[key] = by_key[key], rows
+        if np.isnan(node.probability):
+            left = values[node.feature][rows] <= node.threshold
+            pending += [((node.tree, node.left_node), rows[left]), ((node.tree, node.right_node), rows[~left])]
+        else:
+            total[rows] += node.probability
+    return reached, total / 100
+
+
+def test_exported_nodes_form_trees_that_predict_survival(spark, odd_source, exported):
+    nodes, banded = exported[1], local(passengers.passenger_banded_features(spark, odd_source))
+    reached, probability = walked(nodes, banded)
+    counts = {key: (len(rows), banded.survived.to_numpy()[rows].sum()) for key, rows in reached.items()}
+    assert counts == {(node.tree, node.node): (node.n, node.survivors) for node in nodes.itertuples()}
+    assert nodes.n.min() > 0 and nodes.groupby("tree").size().nunique() > 1
+    is_leaf = nodes.probability.between(0, 1)
+    assert nodes[["feature", "threshold", "left_node", "right_node"]].isna().eq(is_leaf, axis=0).all(axis=None)
+    assert ((probability > 0.5) == banded.survived).mean() > majority_share(banded.survived) + 0.08
+
+
+def test_a_new_process_scores_from_the_tables_alone(spark, odd_source, exported, tmp_path):
+    model, nodes = exported
+    assert not any("binary" in columns for columns in stored(model / "version=1", "manifest")["columns"])
+    shutil.copy(Path(odd_source) / "passengers_test.parquet", tmp_path)
+    locations = ["--source", tmp_path, "--model", model, "--output", tmp_path / "out"]
+    command = [sys.executable, "-m", "foldwright", "score_passenger_forest", *locations]
+    subprocess.run(command, check=True, cwd=Path(saving.__file__).parents[2], timeout=600)
+    banded = local(with_banded_features(read_table(spark, odd_source, "passengers_test")), "passengerid")
+    scored = stored(tmp_path / "out", "result").sort_values("passengerid")
+    np.testing.assert_allclose(scored.probability, walked(nodes, banded)[1], rtol=0, atol=1e-12)
+
+
+def test_every_kind_of_model_scores_alike_from_its_tables(spark, tmp_path):
+    random, names = np.random.default_rng(0), ["a", "b.c", "flat"]
+    whole = np.column_stack([random.normal(0, 2, (400, 2)).round(1), np.ones(400)])
+    labels, gappy = (whole[:, 0] * whole[:, 1] > 0).astype(int), np.where(random.random((400, 3)) < 0.2, np.nan, whole)
+    trees = [Forest(7), extra_trees(trees=3), AdaBoost(9), AdaBoost(3, depth=4, real=True), RegularisedBoosting(9)]
+    trees.append(Forest(2, smallest_split=999))
+    inputs = {"trees": (gappy, trees), "lines": (whole, [Logistic(), SupportVectors()])}
+    groups = {}
+    for name, (x, learners) in inputs.items():
+        table = spark.createDataFrame(pa.table({"id": range(300), "x": to_lists(x[:300]), "y": labels[:300]}))
+        cases = Cases.of(table, "id", names, "y", features=table.x)
+        groups[name] = Group(names, fit_classifiers(cases, [Job(learner, Fit([0])) for learner in learners]))
+    save_model(spark, str(tmp_path), **model_tables(spark, groups))
+
+    saved = SavedModel.newest(spark, str(tmp_path))
+    for name, members in load_models(saved, dict.fromkeys(groups, names)).items():
+        for loaded, fitted in zip(members, groups[name].members, strict=True):
+            x = inputs[name][0]
+            np.testing.assert_allclose(loaded.predict(x), fitted.predict(x), rtol=0, atol=1e-13)
+    with pytest.raises(UnreadableModel, match="other features"):
+        load_models(saved, {"trees": names[::-1]})
