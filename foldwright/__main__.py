@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 
@@ -18,20 +19,37 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--source", help="folder that holds the input tables")
     parser.add_argument("--output", help="folder for the job's outputs and for its rows, the table 'result'")
     parser.add_argument("--model", help="folder of a saved model, for the jobs that score with one")
+    parser.add_argument(
+        "--set", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="another argument of the job"
+    )
     options = parser.parse_args(arguments)
     if options.job is None:
         print("".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs().items()), end="")
         return
 
     job = jobs()[options.job]
-    locations = [name for name in ("source", "output", "model") if name in inspect.signature(job).parameters]
+    parameters = dict(list(inspect.signature(job).parameters.items())[1:])
+    locations = {name: getattr(options, name) for name in ("source", "output", "model") if name in parameters}
     if missing := [f"--{name}" for name in dict.fromkeys([*locations, "output"]) if not getattr(options, name)]:
         parser.error(f"{options.job} needs {' and '.join(missing)}")
+    given = locations | dict(options.set)
+    try:
+        inspect.Signature(list(parameters.values())).bind(**given)
+    except TypeError as error:
+        parser.error(f"{options.job}: {error}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("foldwright").setLevel(logging.INFO)
     spark = build_session()
-    result = job(spark, **{name: getattr(options, name) for name in locations})
-    Outputs(spark, options.output).table("result", result)
+    Outputs(spark, options.output).table("result", job(spark, **given))
+
+
+def _setting(text: str) -> tuple[str, object]:
+    """A value is read as JSON if it can be, such as a number or a list, and as text otherwise."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
 
 
 if __name__ == "__main__":

@@ -8,9 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from foldwright import streaming
-from foldwright.plans import households, images, missing_values, passengers, policies, scores
+from foldwright.plans import households, id_lists, images, missing_values, passengers, policies, scores
 
-SUBJECTS = (missing_values, passengers, policies, households, images, scores, streaming)
+SUBJECTS = (missing_values, id_lists, passengers, policies, households, images, scores, streaming)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -54,6 +54,20 @@ def write_all(folder: Path) -> None:
     }
     for table, rows in tables.items():
         write(folder / f"{table}.parquet", table, rows)
+    for table, columns in shop_tables().items():
+        pq.write_table(pa.table(columns), folder / f"{table}.parquet")
+
+
+def shop_tables() -> dict[str, dict[str, list]]:
+    """Two tables and the lists of their ids, with nulls, a much repeated id and ids that no row has."""
+    items = [None, 9999, *range(300), *[5] * 200]
+    flags = ["R", "R", *["R", "r", "R ", None, "N"] * 100]
+    return {
+        "orders": {"o_orderkey": list(range(-5, 400)), "o_totalprice": [None, 1.5, 2.5] * 135},
+        "lineitem": {"l_orderkey": items, "l_returnflag": flags},
+        "customer": {"c_custkey": list(range(50)), "c_name": ["", None] * 25},
+        "events": {"user_id": [None, None, *range(20, 900, 3), *[20] * 90]},
+    }
 
 
 _ODD_PASSENGERS = [

@@ -14,16 +14,13 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from foldwright.sources.schemas import TABLES
-
 
 def run_sql(sql: str, source: str | Path) -> pa.Table:
     """Run a query in DuckDB with the source folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(source) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(source).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
