@@ -107,7 +107,7 @@ class SummingLearner(Learner):
     """
 
     nested: ClassVar[Mapping[str, Callable]] = {}
-    fits_per_pass: int = 20
+    fits_per_pass: int = 50
 
     @abstractmethod
     def train(self, space: Space) -> Training: ...

@@ -4,7 +4,7 @@ There are two plans, chosen by the table's measured size as a join strategy woul
 cuts and random draws depend only on a fit's own cases, not on how these are laid out.
 
 * Shared passes work at any size. The blocks stay in their partitions. Each Spark job answers the current request
-  of a whole wave of fits, and only the sums are collected.
+  of as many fits as a byte budget allows, and only the sums are collected.
 * A table within ``spark.foldwright.smallTableBytes`` takes less time to scan than a job takes to start, and a
   tuning grid needs hundreds of thousands of scans. So the fits run side by side instead: they are dealt into
   lanes, and the table is shuffled to each lane. Callers that need few scans rule this out by ``may_copy=False``.
@@ -32,6 +32,7 @@ from foldwright.session import small_table_bytes
 from foldwright.workspace import ScratchFolder, checkpoint
 
 _ADDITIONS_BETWEEN_SAVES = 12
+_BYTES_PER_PASS = 256 << 20
 _LANES_PER_CORE = 3
 
 Note = Callable[[Model], Any]
@@ -58,7 +59,7 @@ def run_jobs(
 
 
 def _waves(jobs: Sequence[Job]) -> Iterator[dict[int, Job]]:
-    """Consecutive jobs, as many at a time as their learners' sums and models leave room for."""
+    """Consecutive jobs, as many at a time as their learners' models leave room for."""
     wave, load = {}, 0.0
     for number, job in enumerate(jobs):
         wave[number] = job
@@ -74,6 +75,9 @@ class _Margins(NamedTuple):
     fits: Mapping[int, tuple[Collection[int], View]]
     additions: Mapping[int, list[AddToMargin]]
 
+    def only(self, numbers: Collection[int]) -> _Margins:
+        return _Margins(*({number: by_fit[number] for number in numbers} for by_fit in self))
+
     def restore(self, block: Block, stored: pa.RecordBatch) -> Iterator[tuple[int, Rows]]:
         saved = pickle.loads(stored["margins"][0].as_buffer()) if "margins" in stored.column_names else {}
         for number, additions in self.additions.items():
@@ -130,28 +134,40 @@ def _train_in_shared_passes(table: _TrainingTable, jobs: Mapping[int, Job]) -> d
     blocks = table.blocks
     trainings = {number: job.learner.train(blocks.view(job.fit).space) for number, job in jobs.items()}
     margins = _Margins({n: (job.fit.train, blocks.view(job.fit)) for n, job in jobs.items()}, {n: [] for n in jobs})
-    answers, models = dict.fromkeys(jobs), {}
+    answers, waiting, models = dict.fromkeys(jobs), {}, {}
     while answers:
-        requests = {}
         for number, answer in answers.items():
+            # From one level of a tree to the next, the sums can at most double in size.
+            size = 0 if answer is None else 2 * answer.nbytes
             try:
                 while isinstance(request := trainings[number].send(answer), AddToMargin):
                     margins.additions[number].append(request)
                     answer = None
-                requests[number] = request
+                waiting[number] = request, size
             except StopIteration as finished:
                 models[number] = finished.value
                 del margins.additions[number]
         if any(len(additions) >= _ADDITIONS_BETWEEN_SAVES for additions in margins.additions.values()):
             table.save(margins)
             margins = margins._replace(additions={number: [] for number in margins.additions})
-        # From one level of a tree to the next, the sums can at most double in size.
-        size = 2 * sum(answer.nbytes for answer in answers.values() if answer is not None)
-        answers = add_up(_partial_totals(table.frame, margins, requests), blocks.labelled, size) if requests else {}
+        requests, size = _admitted(waiting)
+        partials = _partial_totals(table.frame, margins.only(requests), requests)
+        answers = add_up(partials, blocks.labelled, size) if requests else {}
     table.forget_margins()
     return models
 
 
+def _admitted(waiting: dict[int, tuple[Total, int]]) -> tuple[dict[int, Total], int]:
+    """Take the requests for one pass, and their sums' size. Earlier fits go first, so later ones wait while small."""
+    requests, total = {}, 0
+    for number, (request, size) in sorted(waiting.items()):
+        if requests and total + size > _BYTES_PER_PASS:
+            break
+        requests[number], total = request, total + size
+        del waiting[number]
+    return requests, total
+
+
 def _partial_totals(table: DataFrame, margins: _Margins, requests: Mapping[int, Total]) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}

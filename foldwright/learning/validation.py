@@ -37,16 +37,19 @@ class Fitted(NamedTuple):
     notes: dict[tuple[str, int], Any]
 
 
-def cross_fit(cases: Cases, learners: Mapping[str, Learner], fits: Sequence[Fit], note: Note | None = None) -> Fitted:
+def cross_fit(
+    cases: Cases, learners: Mapping[str, Learner], fits: Sequence[Fit], note: Note | None = None, may_copy: bool = True
+) -> Fitted:
     """Make every fit with every learner, each afresh.
 
     Models are dropped once they have scored. ``note`` picks what to keep of each summing learner's model.
+    Without ``may_copy``, even a small table is never copied to one task per fit, so every size runs the same plan.
     """
 
     def run_summing(bins: int | None, names: list[str]) -> Fitted:
         labels = list(product(names, range(len(fits))))
         jobs = [Job(learners[name], fits[number]) for name, number in labels]
-        scores, notes = run_jobs(Blocks.pack(cases, bins, fits), jobs, note)
+        scores, notes = run_jobs(Blocks.pack(cases, bins, fits), jobs, note, may_copy)
         origin = {"model": name_at(names, F.expr(f"int(job DIV {len(fits)})")), "fit": F.col("job") % len(fits)}
         return Fitted(scores.withColumns(origin).drop("job"), {labels[job]: value for job, value in notes.items()})
 

@@ -34,7 +34,7 @@ def passenger_forest_export(
     copy scores every passenger as the fitted forest does.
     """
     cases = Cases.of(passenger_banded_features(spark, source), "passengerid", BANDED_FEATURES, "survived")
-    fitted = Classifier.fit(cases, Forest(trees=trees, bins=bins), may_copy=False)
+    fitted = Classifier.fit(cases, Forest(trees=trees, bins=bins, trees_per_pass=100), may_copy=False)
     folder = Outputs(spark, output).claim("model")
     save_model(spark, folder, **model_tables(spark, {_NAME: Group(BANDED_FEATURES, [fitted])}))
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from foldwright.learning import early_stopping
+from foldwright.learning import early_stopping, training
 from foldwright.learning.adaboost import AdaBoost
 from foldwright.learning.binning import Binning
 from foldwright.learning.boosting import GradientBoosting, RegularisedBoosting
@@ -91,6 +91,21 @@ def test_shared_passes_write_only_margins_and_take_one_job_a_level_for_all_folds
     assert 20 <= further_jobs <= 26
 
 
+def test_a_table_that_may_not_be_copied_takes_a_pass_a_level_within_the_byte_budget(table, monkeypatch):
+    passes, add_up = [], training.add_up
+    monkeypatch.delattr(training, "_run_side_by_side")
+    monkeypatch.setattr(training, "add_up", lambda *given: passes.append(add_up(*given)) or passes[-1])
+    cases, learners = cases_of(table), {"forest": Forest(trees=60, depth=3, trees_per_pass=60)}
+
+    def scores():
+        return np.stack(local(cross_fit(cases, learners, fold_fits(3), may_copy=False).scores, "case").scores)
+
+    together = scores()
+    assert list(map(len, passes)) == [3] * 4
+    monkeypatch.setattr(training, "_BYTES_PER_PASS", 1)
+    assert (scores() == together).all() and list(map(len, passes[5:])) == [1] * 9
+
+
 def test_held_out_gini_is_the_same_when_merged_in_a_tree(spark, table, monkeypatch):
     cases, learner = cases_of(table), RegularisedBoosting(rounds=3, depth=1)
     with settings(spark, {VALUES_PER_BLOCK: 200}):
