@@ -93,6 +93,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as Spark reads it: one without a scheme is on the cluster's default file system."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = _hadoop_path(spark, location)
     file_system.mkdirs(path)
