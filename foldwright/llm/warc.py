@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from foldwright.llm.stored import Stored
 from foldwright.llm.text import text_or_empty
-from foldwright.workspace import ship_package
+from foldwright.workspace import qualified, ship_package
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _LINE_END = "\r\n"
@@ -47,6 +47,7 @@ def write_archives(
     never damages anything. Only the returned files belong to the result.
     """
     ship_package(pages.sparkSession)
+    folder = qualified(pages.sparkSession, folder).removeprefix("file:")
     payload = text_or_empty("html").cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     large = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
