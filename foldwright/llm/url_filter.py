@@ -106,7 +106,8 @@ def _with_features(pages: DataFrame, features: int, into: str) -> DataFrame:
 
     def ngrams(tag: str, part: Column) -> Column:
         marked = F.concat(F.lit("^"), part, F.lit("$"))
-        found = [F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{length}}}))"), 1) for length in NGRAM_LENGTHS]
+        # Each match takes a code point, so that the next cannot begin inside a surrogate pair.
+        found = [F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{length}}}))."), 1) for length in NGRAM_LENGTHS]
         return F.transform(F.concat(*found), lambda ngram: F.concat(F.lit(tag), ngram))
 
     url, listed, hashed = text_or_empty("url"), private_name(), private_name()

@@ -1,8 +1,10 @@
 """URL rules on hand-made cases, and the classifier on URLs that it has not seen."""
 
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
+from foldwright.llm import url_filter
 from foldwright.llm.stored import Stored
 from foldwright.llm.url_filter import ALLOW, BLOCK, Rule, UrlClassifier, judge_urls
 from foldwright.operators.frames import local_table
@@ -52,3 +54,11 @@ def test_the_classifier_learns_from_hosts_and_paths(spark):
 def test_a_single_class_is_always_predicted(spark):
     labelled = local_table(spark, [("http://a.example/", True)], LABELLED)
     assert judge_urls(labelled, UrlClassifier.fit(labelled)).first().verdict == BLOCK
+
+
+def test_features_are_the_hashed_ngrams_of_whole_code_points(spark):
+    pages = local_table(spark, [("http://A🙂bc/🙂x?y",)], "url string")
+    hashing, parts = HashingTF(numFeatures=1 << 20), {"h": "^a🙂bc$", "p": "^/🙂x$"}
+    ngrams = [tag + s[at : at + n] for tag, s in parts.items() for n in (3, 4, 5) for at in range(len(s) - n + 1)]
+    found = url_filter._with_features(pages, 1 << 20, "features").first().features
+    assert found.indices.tolist() == sorted(set(map(hashing.indexOf, ngrams)))
