@@ -126,7 +126,8 @@ def _ranked(pieces: Stored, histogram: Mapping[int, int], rank: str) -> DataFram
     lanes = (math.ceil(histogram.get(length, 1) / lane_rows) for length in range(max(histogram, default=0) + 1))
 
     order, lane = private_name(), private_name()
-    dealt = pieces.frame.withColumn(order, F.xxhash64(*beside(pieces.frame)))
+    hashable = pieces.frame.drop(*[name for name, kind in pieces.frame.dtypes if "map<" in kind or "variant" in kind])
+    dealt = pieces.frame.withColumn(order, F.xxhash64(*beside(hashable)))
     dealt = dealt.withColumn(lane, F.pmod(order, number_array(lanes)[F.col("length").cast("int")]))
     sizes = dealt.groupBy("length", F.col(lane).alias("lane")).count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")

@@ -68,3 +68,8 @@ def test_sequences_are_gapless_and_hold_every_token_once(spark):
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         pack(spark.range(10).toDF("length"), capacity=8)
+
+
+def test_a_map_column_is_carried_along(spark):
+    packed = pack(spark.range(3).selectExpr("id + 500 AS length", "map('id', id) AS details")).collect()
+    assert sorted((row.length, row.details) for row in packed) == [(500 + n, {"id": n}) for n in range(3)]
