@@ -14,12 +14,15 @@ from foldwright.llm.jobs import BYTE_LEVEL_TOKENIZER, read_trusted_ids, tokenize
 from foldwright.llm.line_dedup import drop_repeated_lines
 from foldwright.llm.near_duplicates import drop_near_duplicates
 from foldwright.llm.packing import cut_into_pieces, pack
-from foldwright.llm.quality import LikelihoodRatio, judge_quality
+from foldwright.llm.quality import MIN_WORDS, LikelihoodRatio, judge_quality
 from foldwright.llm.repeats import remove_repeats
-from foldwright.llm.text import has_word, named
+from foldwright.llm.stored import swept
+from foldwright.llm.text import WORD, named
 from foldwright.operators.frames import spread
 from foldwright.workspace import ScratchFolder
 
+SCRAP_SHARE = 0.2
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or are unlike the trusted ones."""
@@ -28,8 +31,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of every group of similar lines. A document that loses all its words goes."""
-    return _rewritten(docs, drop_repeated_lines(_wrapped(docs)), F.col("text"), F.col("n_lines_removed") > 0)
+    """Keep one of every group of similar lines. A document that is cut to under ten words goes.
+
+    So does one that loses four fifths of its text: it is a near copy, and its scraps would no longer look like one.
+    """
+    result = drop_repeated_lines(_wrapped(docs).withColumn("size_before", F.octet_length("text")))
+    return _rewritten(docs, result, F.col("text"), F.col("n_lines_removed") > 0, F.col("size_before") * SCRAP_SHARE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +45,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 100 bytes or more that occur earlier. A document that loses all its words goes."""
+    """Cut passages of 100 bytes or more that occur earlier. A document that is cut to under ten words goes."""
     return _rewritten(docs, remove_repeats(_wrapped(docs)), F.col("kept_text"), F.size("removed_spans") > 0)
 
 
@@ -61,7 +68,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = spread(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id"), None
     for name, stage in STAGES:
         folder = ScratchFolder(spark, name)
-        docs = folder.store(stage(spark, docs, sf_dir))
+        with swept():
+            docs = folder.store(stage(spark, docs, sf_dir))
         if previous:
             previous.discard()
         previous = folder
@@ -81,13 +89,19 @@ def _alias(place: int, name: str) -> str:
     return name if name in ("doc_id", "text") else f"column{place}"
 
 
-def _rewritten(docs: DataFrame, result: DataFrame, text: Column, was_cut: Column) -> DataFrame:
-    """The wrapped rows with their new text and, where it was cut, its length in ``n_chars``."""
+def _rewritten(
+    docs: DataFrame, result: DataFrame, text: Column, was_cut: Column, scrap_size: Column | int = 0
+) -> DataFrame:
+    """The wrapped rows with their new text and, where it was cut, its length in ``n_chars``.
+
+    A cut text stays only if it has enough words and more than ``scrap_size`` bytes.
+    """
     columns = _unwrapped(docs)
     # Generating the text keeps the filter from building it a second time.
-    outcome = F.inline(F.array(F.struct(text.alias("text"), was_cut.alias("was_cut"))))
+    outcome = F.inline(F.array(F.struct(*named({"text": text, "was_cut": was_cut, "scrap_size": F.lit(scrap_size)}))))
     cut = result.select(*[column for name, column in columns.items() if name != "text"], outcome)
     if "n_chars" in columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(F.col("was_cut"), length).otherwise(columns["n_chars"])
-    return cut.where(~F.col("was_cut") | has_word(F.col("text"))).select(*named(columns))
+    enough = (F.octet_length("text") > F.col("scrap_size")) & F.col("text").rlike(rf"\A(?:\s*+{WORD}+){{{MIN_WORDS}}}")
+    return cut.where(~F.col("was_cut") | enough).select(*named(columns))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Mapping
-from contextlib import ExitStack
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -26,6 +27,7 @@ _WHILE_WRITING = {
 _MOST_HOT_KEYS = 1000
 _SAMPLED_PER_TASK = 100
 _BYTES_FOR_ONE_TASK = 128 << 10
+_SWEEP: ContextVar[ExitStack | None] = ContextVar("sweep", default=None)
 
 
 def private_name() -> str:
@@ -63,6 +65,8 @@ class Stored:
     @classmethod
     def of(cls, frame: DataFrame, partition_by: str | None = None, **amounts: Column) -> Stored:
         folder = ScratchFolder(frame.sparkSession, "corpus")
+        if sweep := _SWEEP.get():
+            sweep.callback(folder.discard)
         with settings(frame.sparkSession, _WHILE_WRITING):
             return cls(folder.store(frame, partition_by=partition_by), folder, amounts)
 
@@ -128,3 +132,11 @@ class Scratch(ExitStack):
         table = Stored.of(frame, partition_by, **amounts)
         self.callback(table.folder.discard)
         return table
+
+
+@contextmanager
+def swept() -> Iterator[None]:
+    """Delete every table that operators store within a block, for a caller that has written their results by then."""
+    with ExitStack() as sweep:
+        sweep.callback(_SWEEP.reset, _SWEEP.set(sweep))
+        yield

@@ -1,11 +1,15 @@
 """Each stage removes the case planted for it, and nothing else."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from foldwright.workspace import shared_folder
 from tests.llm.corpus import CLASHING, documents, prose
 
 pytestmark = pytest.mark.usefixtures("few_tasks")
@@ -19,6 +23,7 @@ def write_labels(folder, ids):
 def test_every_stage_takes_effect(spark, tmp_path):
     clean, fresh = [prose(number, 120) for number in range(60)], prose("fresh", 100)
     # Made-up cases: junk, a copy, a copied line, a copy with other line breaks and a quoted passage.
+    # The last two leave only scraps: a copy with one line of its own, and a quotation with three words before it.
     planted = {
         100: prose("junk", 600).replace(" ", "$$$ "),
         101: clean[1],
@@ -26,6 +31,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         103: "\n".join(" ".join(clean[3].split()[start : start + 10]) for start in range(0, 120, 10)),
         104: f"{fresh}:{clean[4][:300]}",
         105: None,
+        106: f"{clean[6]}\n{prose('edited line', 15)}",
+        107: f"a few words:{clean[7][:300]}",
     }
     rows = [*enumerate(clean), *planted.items(), (5, clean[5]), (None, prose("no id", 120))]
     write_labels(tmp_path, list(range(40)))
@@ -38,13 +45,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
         assert docs.dtypes == columns
         assert all(row.n_chars == len(row.text) and {row[c] for c in [*CLASHING, "kept"]} == {"mine"} for row in found)
         remaining.append({row.doc_id for row in found} - {*range(60), None})
-    assert remaining == [{101, 102, 103, 104}, {102, 103, 104}, {102, 104}, {102, 104}]
+    assert remaining == [{101, 102, 103, 104, 106, 107}, {102, 103, 104, 107}, {102, 104, 107}, {102, 104}]
     expected = {**dict(enumerate(clean)), 102: prose("own line", 50), 104: f"{fresh}:", None: prose("no id", 120)}
     assert {row.doc_id: row.text for row in found} == expected and len(found) == len(expected)
     assert {row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, "").collect()} == set(expected)
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
+def test_an_empty_corpus_gives_no_sequences_and_only_the_result_stays_stored(spark, tmp_path):
     write_labels(tmp_path, [1])
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.glob("corpus-*"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0 and set(shared.glob("corpus-*")) == before
