@@ -20,8 +20,6 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 # How often each subset halves the lexicon. Large subsets tell near copies; small ones still agree after heavy edits.
 HALVINGS = tuple(halvings for halvings in range(1, 9) for _ in range(4))
 _SEPARATOR = "."
-# A text is swamped if more than this share of its terms is too common for the band.
-_SWAMPED_SHARE = 0.75
 
 
 @dataclass(frozen=True)
@@ -36,21 +34,27 @@ class Lexicon:
         return self.terms.frame.where("rank = 0").count()
 
 
-def fit_lexicon(documents: DataFrame, idf_band: tuple[float, float] = (2.0, 10.0), min_documents: int = 3) -> Lexicon:
+def fit_lexicon(
+    documents: DataFrame,
+    idf_band: tuple[float, float] = (2.0, 10.0),
+    min_documents: int = 3,
+    swamped_share: float = 0.75,
+) -> Lexicon:
     """Terms whose ``ln(rows / rows with the term)`` lies in the band are primary, and commoner ones secondary.
 
     Terms are lower-cased runs of letters and digits. The band leaves out words that all texts have and rare ones
     such as typing errors; in a small corpus ``min_documents`` does the latter. Every row counts, null texts as empty.
 
     A large group of exact or near copies makes all its own words common. So a term is also primary if it is too
-    common only on account of swamped texts, which have little else than common terms.
+    common only on account of texts in which over ``swamped_share`` of the terms are too common. At 1, the band
+    alone decides.
     """
     rows, (lowest, highest) = documents.count(), idf_band
     idf = F.log(F.lit(rows) / F.col("count"))
     with Scratch() as scratch:
         counts = _terms(documents).groupBy("term").count()
         known = scratch.store(counts.where((idf <= highest) & (F.col("count") >= min_documents))).frame
-        swamped = _swamped_documents(documents, scratch.store(known.where(idf < lowest)), scratch)
+        swamped = _swamped_documents(documents, scratch.store(known.where(idf < lowest)), swamped_share, scratch)
         joined, found = swamped.lookup(documents, document_key(), hot_keys=False)
         swamped_counts = scratch.store(_terms(joined.where(found.exists)).groupBy("term").count())
 
@@ -71,22 +75,32 @@ def with_fingerprints(
     The hashes are hexadecimal and joined by dots; that of a subset without any of the terms is left empty. Under one
     lexicon, equal texts have equal fingerprints.
     """
+    signed = subset_hashes(documents, lexicon, halvings, seed, min_terms)
+    joined, found = signed.lookup(documents, document_key(), hot_keys=False)
+    return joined.select(*beside(documents, fingerprint=spelt(found["hashes"], found.key("variant"), halvings)))
+
+
+def subset_hashes(
+    documents: DataFrame, lexicon: Lexicon, halvings: Sequence[int] = HALVINGS, seed: int = 0, min_terms: int = 5
+) -> Stored:
+    """The compact form of the fingerprints: the ``hashes`` of each text with a term, by its :func:`document_key`."""
+    hashes = _hash_subsets(halvings, seed).alias("hashes")
     joined, entry = lexicon.terms.lookup(_terms(documents), {"term": "term"})
-    kinds = joined.groupBy("doc", "variant").agg(
-        F.collect_set(F.when(entry["rank"] == 0, F.col("term"))).alias("primary"),
-        F.collect_set(F.when(entry["rank"] > 0, F.struct(entry["rank"], "term"))).alias("secondary"),
-        F.collect_set(F.when(~entry.exists, F.col("term"))).alias("unknown"),
-    )
-    lacking = F.greatest(min_terms - F.size("primary"), F.lit(0))
-    filled = F.concat("primary", F.slice(F.sort_array("secondary")["term"], 1, lacking))
-    chosen = F.when(F.size("primary") + F.size("secondary") == 0, F.col("unknown")).when(lacking > 0, filled)
-    listed = kinds.select("doc", "variant", F.sort_array(chosen.otherwise(F.col("primary"))).alias("terms"))
-    signed = Stored.of(listed.select("doc", "variant", _subset_hashes(halvings, seed).alias("hashes")))
+    primary = F.sort_array(F.collect_set(F.when(entry["rank"] == 0, F.col("term")))).alias("terms")
+    is_short = (F.size("terms") < max(min_terms, 1)).alias("is_short")
+    with Scratch() as scratch:
+        # Few texts need other terms than their primary ones, so only theirs are gathered, in a second pass.
+        plain = scratch.store(joined.groupBy("doc", "variant").agg(primary).select("doc", "variant", is_short, hashes))
+        short = scratch.store(plain.frame.where("is_short").select("doc", "variant"))
+        joined, listed = short.lookup(documents, document_key(), hot_keys=False)
+        filled = _filled_terms(joined.where(listed.exists), lexicon, min_terms).select("doc", "variant", hashes)
+        return Stored.of(plain.frame.where("NOT is_short").drop("is_short").union(filled))
 
-    joined, found = signed.lookup(documents, document_key(), hot_keys=False)
-    only_text = F.array(found.key("variant"), *[F.lit(None)] * len(halvings))
-    digits = F.transform(F.coalesce(found["hashes"], only_text), lambda value: F.lower(F.hex(value)))
-    return joined.select(*beside(documents, fingerprint=F.array_join(digits, _SEPARATOR, "")))
+
+def spelt(hashes: Column, variant: Column, halvings: Sequence[int] = HALVINGS) -> Column:
+    """The fingerprint of a text from its :func:`subset_hashes`, or from its key's ``variant`` if it has none."""
+    only_text = F.array(variant, *[F.lit(None)] * len(halvings))
+    return F.array_join(F.transform(F.coalesce(hashes, only_text), lambda value: F.lower(F.hex(value))), _SEPARATOR, "")
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -104,16 +118,29 @@ def _terms(documents: DataFrame) -> DataFrame:
     return terms.withColumn("term", F.xxhash64("term"))
 
 
-def _swamped_documents(documents: DataFrame, common: Stored, scratch: Scratch) -> Stored:
+def _filled_terms(documents: DataFrame, lexicon: Lexicon, min_terms: int) -> DataFrame:
+    """The sorted ``terms`` of texts that have too few primary ones."""
+    joined, entry = lexicon.terms.lookup(_terms(documents), {"term": "term"})
+    kinds = joined.groupBy("doc", "variant").agg(
+        F.collect_set(F.when(entry["rank"] == 0, F.col("term"))).alias("primary"),
+        F.collect_set(F.when(entry["rank"] > 0, F.struct(entry["rank"], "term"))).alias("secondary"),
+        F.collect_set(F.when(~entry.exists, F.col("term"))).alias("unknown"),
+    )
+    filled = F.concat("primary", F.slice(F.sort_array("secondary")["term"], 1, min_terms - F.size("primary")))
+    chosen = F.when(F.size("primary") + F.size("secondary") == 0, F.col("unknown")).otherwise(filled)
+    return kinds.select("doc", "variant", F.sort_array(chosen).alias("terms"))
+
+
+def _swamped_documents(documents: DataFrame, common: Stored, swamped_share: float, scratch: Scratch) -> Stored:
     """The keys of the documents that consist mostly of common terms. ``copies`` counts their rows."""
     joined, entry = common.lookup(_terms(documents), {"term": "term"})
     shares = joined.groupBy("doc", "variant").agg(
         F.avg(entry.exists.cast("int")).alias("share"), F.count_if(F.col("place") == 0).alias("copies")
     )
-    return scratch.store(shares.where(F.col("share") > _SWAMPED_SHARE).drop("share"), copies=F.col("copies"))
+    return scratch.store(shares.where(F.col("share") > swamped_share).drop("share"), copies=F.col("copies"))
 
 
-def _subset_hashes(halvings: Sequence[int], seed: int) -> Column:
+def _hash_subsets(halvings: Sequence[int], seed: int) -> Column:
     """A subset holds the terms whose hash has random values at randomly chosen bits."""
     choose = random.Random(seed)
 
