@@ -1,23 +1,32 @@
-"""AdaBoost over one-split trees as one aggregate per round, for features with few distinct values."""
+"""AdaBoost over one-split trees by aggregates, for features with few distinct values.
+
+Boosting keeps returning to the same few splits. So a scan also groups its sums by the sides of the latest splits: a
+round that takes one of them again reweights whole groups, and the next round follows exactly from the same sums.
+"""
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from foldwright.functions.sql_text import array_of, literal
+from foldwright.functions.sql_text import literal
 from foldwright.learning.cases import UNLABELLED, Cases
 from foldwright.operators.frames import collect_small
 from foldwright.session import rows_per_task
 
 _EQUAL_IMPURITY = 1e-12
 _EQUAL_WEIGHT = 1e-13
+_SUMS_PER_SCAN = 1 << 15
 
+# A feature's number and a threshold.
+Split = tuple[int, float]
 # The weights of labels 0 and 1, by feature and value.
 Counts = Mapping[int, Mapping[float, tuple[float, float]]]
 
@@ -33,6 +42,64 @@ class Stump(NamedTuple):
     say: float = 0.0
     accuracy: float = 0.0
 
+    @property
+    def split(self) -> Split:
+        return self.feature, self.threshold
+
+    @property
+    def votes(self) -> np.ndarray:
+        """What the left and the right side add to the margin in favour of label 1."""
+        return self.say * (2 * np.array([self.left_label, self.right_label]) - 1)
+
+
+@dataclass(frozen=True)
+class _Sums:
+    """Boosted weights that sum to 1, by group, cell and label. A cell is a feature with one of its values.
+
+    Bit n of a group's number tells on which side of the n-th ``tracked`` split its cases lie.
+    """
+
+    weights: np.ndarray
+    cells: Sequence[tuple[int, float]]
+    tracked: Sequence[Split]
+    log_scale: float
+
+    @classmethod
+    def scan(cls, table: DataFrame, stumps: Sequence[Stump], tracked: Sequence[Split], log_scale: float) -> _Sums:
+        """Aggregate the cases under the stumps' votes. ``log_scale`` estimates the log of their total weight."""
+        group = " + ".join(f"shiftleft({_side(split)}, {bit})" for bit, split in enumerate(tracked)) or "0"
+        margin = " + ".join(f"{_doubles(votes[-1])}[{_side(split)}]" for split, votes in _running_votes(stumps).items())
+        boosted = f"weight * exp((0.5D - label) * ({margin or '0D'}) - {literal(log_scale)}) AS boosted"
+        weighted = table.selectExpr("features", "label", f"{group} AS sides", boosted)
+        by_cell = weighted.selectExpr("*", "posexplode(features) AS (feature, value)")
+        rows = collect_small(by_cell.groupBy("feature", "value", "sides", "label").sum("boosted"), "feature values")
+        cells = {cell: place for place, cell in enumerate(sorted({row[:2] for row in rows}))}
+        weights = np.zeros((1 << len(tracked), len(cells), 2))
+        for feature, value, sides, label, weight in rows:
+            weights[sides, cells[feature, value], label] = weight
+        return cls(weights, list(cells), tracked, log_scale)._times(1.0)
+
+    def after(self, table: DataFrame, stumps: Sequence[Stump]) -> _Sums:
+        """The sums once the last stump has voted. Only a split that is not tracked needs a new scan."""
+        last = stumps[-1]
+        if last.split in self.tracked:
+            sides = np.arange(len(self.weights)) >> self.tracked.index(last.split) & 1
+            return self._times(np.exp(np.outer(last.votes[sides], [0.5, -0.5]))[:, None])
+        latest_first = list(dict.fromkeys(stump.split for stump in reversed(stumps)))
+        room = max(0, (_SUMS_PER_SCAN // (2 * len(self.cells))).bit_length() - 1)
+        return self.scan(table, stumps, latest_first[:room], self.log_scale)
+
+    def by_value(self) -> Counts:
+        counts = defaultdict(dict)
+        for (feature, value), by_label in zip(self.cells, self.weights.sum(axis=0).tolist()):
+            counts[feature][value] = tuple(by_label)
+        return counts
+
+    def _times(self, factors: np.ndarray | float) -> _Sums:
+        weights = self.weights * factors
+        total = weights.sum() or 1.0
+        return replace(self, weights=weights / total, log_scale=self.log_scale + math.log(total))
+
 
 def boost_stumps(cases: Cases, rounds: int, rate: float) -> list[Stump]:
     """Each round takes the split with the lowest weighted Gini impurity; ties go to the earlier feature and value.
@@ -43,43 +110,39 @@ def boost_stumps(cases: Cases, rounds: int, rate: float) -> list[Stump]:
     cases.check_complete()
     tasks = cases.labelled // rows_per_task(cases.table.sparkSession) + 1
     table, stumps = cases.table.where(f"part != {UNLABELLED}").coalesce(tasks), []
-    counts, _, log_scale = _weighted_counts(table, stumps, 0.0)
-    while len(stumps) < rounds and (stump := _best_stump(counts)) and stump.error:
-        stump = stump._replace(say=rate * math.log((1 - stump.error) / stump.error))
-        counts, accuracy, log_scale = _weighted_counts(table, [*stumps, stump], log_scale)
-        stumps.append(stump._replace(accuracy=accuracy))
-    return stumps
-
-
-def _weighted_counts(table: DataFrame, stumps: Sequence[Stump], log_scale: float) -> tuple[Counts, float, float]:
-    """The counts under the stumps' votes, their accuracy, and the log of the total weight."""
-    votes = defaultdict(lambda: np.zeros(2))
-    for stump in stumps:
-        votes[stump.feature, stump.threshold] += stump.say * (2 * np.array([stump.left_label, stump.right_label]) - 1)
-    # With the changing numbers in arrays, rounds that add no new split share their generated code.
-    terms = [
-        f"{array_of(map(literal, sides.tolist()))}[int(features[{feature}] > {literal(threshold)})]"
-        for (feature, threshold), sides in votes.items()
-    ]
-    sums = table.sparkSession.sql(
-        f"""
-        SELECT feature, value, sum(boosted * (1 - label)), sum(boosted * label), sum(correct), sum(weight)
-        FROM (
-            SELECT features, label, weight, weight * int(int(margin > {literal(_EQUAL_WEIGHT)}) = label) AS correct,
-                weight * exp((0.5D - label) * margin - {array_of([literal(log_scale)] * 2)}[label]) AS boosted
-            FROM (SELECT *, {" + ".join(terms) or "0D"} AS margin FROM {{cases}})
-        ) LATERAL VIEW posexplode(features) AS feature, value
-        GROUP BY feature, value
-        """,
-        cases=table,
-    )
-    counts, totals = defaultdict(dict), np.zeros(3)
-    for feature, value, zeros, ones, correct, weight in sorted(collect_small(sums, "distinct feature values")):
-        counts[feature][value] = zeros, ones
-        if feature == 0:
-            totals += zeros + ones, correct, weight
-    boosted, correct, weight = totals.tolist()
-    return counts, correct / (weight or 1), log_scale + math.log(boosted or 1)
+    sums = _Sums.scan(table, stumps, [], 0.0)
+    while len(stumps) < rounds and (stump := _best_stump(sums.by_value())) and stump.error:
+        stumps.append(stump._replace(say=rate * math.log((1 - stump.error) / stump.error)))
+        sums = sums.after(table, stumps)
+    return _with_accuracies(table, stumps) if stumps else []
+
+
+def _with_accuracies(table: DataFrame, stumps: Sequence[Stump]) -> list[Stump]:
+    """Measure the vote after every round, in one scan."""
+    running = _running_votes(stumps).items()
+    margin = " + ".join(f"{_doubles(votes)}[2 * step + {_side(split)}]" for split, votes in running)
+    correct = F.expr(f"sum(weight * int(int({margin} > {literal(_EQUAL_WEIGHT)}) = label)) / sum(weight)")
+    steps = table.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(len(stumps) - 1))))
+    accuracies = dict(steps.groupBy("step").agg(correct).collect())
+    return [stump._replace(accuracy=accuracies[step]) for step, stump in enumerate(stumps)]
+
+
+def _running_votes(stumps: Sequence[Stump]) -> dict[Split, np.ndarray]:
+    """For each distinct split, what its two sides have added to the margin up to each round."""
+    votes = defaultdict(lambda: np.zeros((len(stumps), 2)))
+    for step, stump in enumerate(stumps):
+        votes[stump.split][step:] += stump.votes
+    return votes
+
+
+def _side(split: Split) -> str:
+    feature, threshold = split
+    return f"int(features[{feature}] > {literal(threshold)})"
+
+
+def _doubles(values: np.ndarray) -> str:
+    """A flat array that is parsed as one token."""
+    return f"CAST(split('{','.join(map(repr, values.ravel().tolist()))}', ',') AS ARRAY<DOUBLE>)"
 
 
 def _best_stump(counts: Counts) -> Stump | None:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -12,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(sql: str, source: str | Path) -> pa.Table:
@@ -81,3 +83,13 @@ def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
+
+
+def counted_jobs(spark: SparkSession, action: Callable[[], object]) -> tuple:
+    """The result of an action and the number of Spark jobs that it took."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        return action(), len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
