@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 from pyspark.sql import Column, DataFrame
@@ -73,13 +74,14 @@ def drop_repeated_lines(
     Lines end at ``\\n``. Two are linked if their MinHash signatures share a band and the exact Jaccard similarity
     of their character shingles reaches the threshold; a group is everything linked directly or indirectly. A pair
     of similarity s shares a band with a probability of about ``1 - (1 - s ** band_rows) ** bands``: by default
-    99.8% at 0.8. Equal lines are recognised by a 64-bit hash and always found.
+    99.8% at 0.8. Equal lines are recognised by 128 bits of hashes and always found.
 
     Returns every row with ``text`` rewritten, and with ``n_lines_removed``. Blank lines stay, a null text stays
     null, and a text that loses all its lines becomes empty. See :func:`document_key` for null and repeated ids.
+    Lines of any length are compared whole, an empty table stays empty, and a column ``n_lines_removed`` is replaced.
     """
-    lines = _lines(documents)
     with Scratch() as scratch:
+        lines = numbered_lines(documents, scratch)
         with settings(documents.sparkSession, _WHILE_HASHING):
             signed = scratch.store(band_signatures(lines, shingle_chars, bands, band_rows))
         banded = signed.frame.select("node", F.explode("bands").alias("bucket"))
@@ -104,6 +106,24 @@ def drop_repeated_lines(
     return joined.select(*beside(documents, text=text, n_lines_removed=count))
 
 
+def numbered_lines(documents: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every line that has a word, with its place and a ``node`` that it shares only with equal lines.
+
+    A node is a 64-bit hash, which some of billions of different lines share by chance. A second hash exposes such
+    nodes, and their lines draw new ones until none is left.
+    """
+    keyed = documents.select(*named(document_key()), "text")
+    lines = keyed.select("doc", "variant", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = lines.where(has_word(F.col("text"))).withColumn("node", _line_hash(0))
+    for attempt in itertools.count(1):
+        by_node = lines.select("node", F.xxhash64("text").alias("witness")).groupBy("node")
+        clashes = scratch.store(by_node.agg(F.expr("min(witness) < max(witness) AS mixed")).where("mixed"))
+        if not clashes.rows:
+            return lines
+        joined, clash = clashes.lookup(lines, {"node": "node"})
+        lines = joined.select(*beside(lines, node=F.when(clash.exists, _line_hash(attempt)).otherwise(F.col("node"))))
+
+
 def band_signatures(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
     """For each distinct (node, text), the keys of its MinHash bands.
 
@@ -145,10 +165,8 @@ def _shingle_hashes(lines: DataFrame, shingle_chars: int) -> DataFrame:
     return shingles.select("node", F.xxhash64("characters").alias("hash"))
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    keyed = documents.select(*named(document_key()), "text")
-    lines = keyed.select("doc", "variant", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    return lines.where(has_word(F.col("text"))).withColumn("node", F.xxhash64("text"))
+def _line_hash(attempt: int) -> Column:
+    return F.xxhash64(F.lit(attempt), "text")
 
 
 def _later_lines(places: DataFrame, scratch: Scratch) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from foldwright.llm import linking
+from foldwright.llm import line_dedup, linking
 from foldwright.llm.components import Components
 from foldwright.llm.line_dedup import (
     CharacterJaccard,
@@ -138,6 +138,21 @@ def test_line_dedup_matches_brute_force(spark):
     assert_no_python(result)
 
 
+def test_different_lines_with_one_hash_both_stay(spark, monkeypatch):
+    def narrow_hash(attempt):
+        return F.pmod(F.xxhash64(F.lit(attempt), "text"), F.lit(4 << 40 * attempt))
+
+    monkeypatch.setattr(line_dedup, "_line_hash", narrow_hash)
+    texts = [prose(number, 10) for number in range(30)]
+    result = drop_repeated_lines(documents(spark, list(enumerate(texts + texts[:5]))))
+    assert [row.text for row in result.orderBy("doc_id").collect()] == texts + [""] * 5
+
+
+@pytest.mark.parametrize("operator", [drop_repeated_lines, near_duplicate_groups])
+def test_an_empty_table_stays_empty(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
+
+
 def test_line_overlaps_are_exact(spark):
     lines = ["a", "short", "eight ch", "ab" * 5, "ab" * 90, "é🙂" * 7 + "x", line := prose(1, 40), edited(line, 1, 2)]
     pairs = local_table(spark, [(a, b) for a in lines for b in lines], "left string, right string")

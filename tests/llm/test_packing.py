@@ -27,6 +27,20 @@ def test_patterns_hold_every_piece_once(histogram):
     assert placed == histogram and len(patterns) <= 3 * len(histogram)
 
 
+@given(st.dictionaries(st.integers(1, 32), st.integers(1, 12)))
+def test_patterns_equal_those_of_placing_piece_by_piece(histogram):
+    packs = []
+    for length, waiting in sorted(histogram.items(), reverse=True):
+        while waiting and (roomy := [pack for pack in packs if sum(pack) + length <= 32]):
+            min(roomy, key=lambda pack: (sum(pack), pack)).append(length)
+            waiting -= 1
+        while waiting:
+            packs.append([length] * min(waiting, 32 // length))
+            waiting -= len(packs[-1])
+    found = [pattern for pattern, count in shortest_pack_first(histogram, 32) for _ in range(count)]
+    assert sorted(found) == sorted(map(tuple, packs))
+
+
 def test_a_piece_goes_to_the_emptiest_pack():
     assert sorted(shortest_pack_first({7: 1, 6: 1, 3: 1}, 10)) == [((6, 3), 1), ((7,), 1)]
 

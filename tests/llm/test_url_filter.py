@@ -1,5 +1,8 @@
 """URL rules on hand-made cases, and the classifier on URLs that it has not seen."""
 
+import re
+from itertools import product
+
 import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
@@ -35,6 +38,21 @@ def test_the_longest_fitting_rule_decides(spark):
         judge_urls(pages, UrlClassifier(None), [Rule("maybe", "net")])
 
 
+def test_rules_match_brute_force_and_the_first_of_equal_length_wins(spark):
+    # Made-up addresses. The last two rules are as long as "org/fr/" and fit some of the same URLs.
+    rules = [*RULES, Rule(ALLOW, "org", "/fr/"), Rule(BLOCK, "a.org", "/f"), Rule(BLOCK, "ab.org", "/")]
+    hosts = ["org", "a.org", "AB.org", "borg", "x.example.net", "xexample.net", "example.com", "net.example", ""]
+    urls = map("".join, product(["http://", "x"], hosts, ["", "/", "/fr", "/fr/x", "/en/", "/de/1"], ["", "?/fr/"]))
+    judged = judge_urls(local_table(spark, [(url,) for url in urls], "url string"), UrlClassifier(None), rules)
+    for row in judged.collect():
+        parts = re.search("://([^/?#]*)([^?#]*)", row.url)
+        host, path = (parts[1].lower(), parts[2]) if parts else ("", "")
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        best = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+        expected = (best.host + best.path, best.verdict) if best else (None, ALLOW)
+        assert (row.host, row.path, row.rule, row.verdict) == (host, path, *expected)
+
+
 def test_the_classifier_learns_from_hosts_and_paths(spark):
     # Made-up addresses; a fifth have a telling word in the host or in the path.
     def url(number):
