@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,14 @@ from foldwright.workspace import settings
 
 _BYTES_PER_CHARACTER = 4
 _SHINGLES_PER_STRETCH = 512
+_SHINGLES_PER_UPDATE = 8
 _BITMAP_WORDS = 32
-# Spark's fast aggregation table should hold all the lines of a task.
-_WHILE_HASHING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": 20}
+_WHILE_HASHING = {
+    # Spark's fast aggregation table should hold all the lines of a task.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": 20,
+    # No product can overflow, so none needs to be checked.
+    "spark.sql.ansi.enabled": "false",
+}
 
 
 class CharacterJaccard(Jaccard):
@@ -131,10 +137,14 @@ def band_signatures(lines: DataFrame, shingle_chars: int, bands: int, band_rows:
     between rows would make the bands of a line with few distinct shingles fail together.
     """
     choose = random.Random(0)
-    hashes = _shingle_hashes(lines, shingle_chars).select("node", F.shiftrightunsigned("hash", 32).alias("hash"))
+    # Updating an aggregate costs more than a comparison, so each update takes the least of several shingles.
+    names = [f"hash_{place}" for place in range(_SHINGLES_PER_UPDATE)]
+    halves = {name: F.shiftrightunsigned(name, 32) for name in names}
+    hashes = _shingle_hashes(lines, shingle_chars, names).withColumns(halves)
     # An odd factor reorders the 32-bit hashes by the lower half of the product, which is too small to overflow.
     factors = [choose.getrandbits(31) | 1 for _ in range(bands * band_rows)]
-    minima = [F.min(F.shiftleft(F.col("hash") * factor, 32)) for factor in factors]
+    orders = [", ".join(f"shiftleft({name} * {factor}L, 32)" for name in names) for factor in factors]
+    minima = [F.expr(f"min(least({order}))") for order in orders]
     keys = [F.xxhash64(F.lit(band), *minima[band::bands]) for band in range(bands)]
     return hashes.groupBy("node").agg(F.array(*keys).alias("bands"))
 
@@ -142,27 +152,33 @@ def band_signatures(lines: DataFrame, shingle_chars: int, bands: int, band_rows:
 def shingle_bitmaps(lines: DataFrame, shingle_chars: int) -> DataFrame:
     """For each distinct (node, text), its number of ``shingles``, repeats included, and the ``bits`` they hash to."""
     word = F.shiftright("hash", 6).bitwiseAND(_BITMAP_WORDS - 1).alias("word")
-    by_word = _shingle_hashes(lines, shingle_chars).groupBy("node", word)
+    by_word = _shingle_hashes(lines, shingle_chars, ["hash"]).groupBy("node", word)
     words = by_word.agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits"), F.count("*").alias("shingles"))
     bits = [F.bit_or(F.when(F.col("word") == at, F.col("bits")).otherwise(0)) for at in range(_BITMAP_WORDS)]
     return words.groupBy("node").agg(F.sum("shingles").alias("shingles"), F.array(*bits).alias("bits"))
 
 
-def _shingle_hashes(lines: DataFrame, shingle_chars: int) -> DataFrame:
-    """The ``hash`` of every shingle of each distinct line, partitioned by ``node``."""
+def _shingle_hashes(lines: DataFrame, shingle_chars: int, names: Sequence[str]) -> DataFrame:
+    """The hashes of all shingles of each distinct line, partitioned by ``node``.
+
+    A row holds consecutive shingles in the columns ``names``. The last shingle of a line fills up its row.
+    """
     step = _BYTES_PER_CHARACTER
     width = shingle_chars * step
 
-    def cut(rows: DataFrame, shingles: int) -> DataFrame:
-        last = F.greatest(F.length("characters") - width + 1, F.lit(1))
-        starts = rows.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(shingles * step))))
-        stretch = F.substring("characters", F.col("start"), F.lit(width + (shingles - 1) * step))
-        return starts.select("node", stretch.alias("characters"))
+    def with_starts(rows: DataFrame, shingles: int) -> DataFrame:
+        measured = rows.withColumn("last", F.greatest(F.length("characters") - width + 1, F.lit(1)))
+        return measured.withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(shingles * step))))
+
+    def shingle(place: int) -> Column:
+        return F.substring("characters", F.least(F.col("start") + place * step, "last"), F.lit(width))
 
     distinct = lines.groupBy("node").agg(F.encode(F.first("text"), "UTF-32").alias("characters"))
     # Cutting in two steps keeps a very long line from being carried along with each of its shingles.
-    shingles = cut(cut(distinct, _SHINGLES_PER_STRETCH), 1)
-    return shingles.select("node", F.xxhash64("characters").alias("hash"))
+    stretch = F.substring("characters", F.col("start"), F.lit(width + (_SHINGLES_PER_STRETCH - 1) * step))
+    stretches = with_starts(distinct, _SHINGLES_PER_STRETCH).select("node", stretch.alias("characters"))
+    hashes = [F.xxhash64(shingle(place)).alias(name) for place, name in enumerate(names)]
+    return with_starts(stretches, len(names)).select("node", *hashes)
 
 
 def _line_hash(attempt: int) -> Column:
