@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from foldwright.llm.linking import Jaccard, link, shared_postings
 from foldwright.llm.stored import Scratch, Stored
 from foldwright.llm.text import beside, bind, document_key, has_word, named
+from foldwright.operators.frames import union_all
 from foldwright.workspace import settings
 
 _BYTES_PER_CHARACTER = 4
 _SHINGLES_PER_STRETCH = 512
 _SHINGLES_PER_UPDATE = 8
 _BITMAP_WORDS = 32
+# Signing shuffles the text of every distinct line. In sweeps, only a part of that is on disk at a time.
+_SWEEPS = 2
 _WHILE_HASHING = {
     # Spark's fast aggregation table should hold all the lines of a task.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": 20,
@@ -88,10 +91,12 @@ def drop_repeated_lines(
     """
     with Scratch() as scratch:
         lines = numbered_lines(documents, scratch)
-        with settings(documents.sparkSession, _WHILE_HASHING):
-            signed = scratch.store(band_signatures(lines, shingle_chars, bands, band_rows))
-        banded = signed.frame.select("node", F.explode("bands").alias("bucket"))
-        shared = scratch.store(shared_postings(banded, scratch))
+        with Scratch() as signing:
+            with settings(documents.sparkSession, _WHILE_HASHING):
+                sweeps = [lines.where(F.pmod("node", F.lit(_SWEEPS)) == sweep) for sweep in range(_SWEEPS)]
+                signed = [signing.store(band_signatures(part, shingle_chars, bands, band_rows)) for part in sweeps]
+            banded = union_all(part.frame for part in signed).select("node", F.explode("bands").alias("bucket"))
+            shared = scratch.store(shared_postings(banded, signing))
 
         joined, candidate = scratch.store(shared.frame.select("node").distinct()).lookup(lines, {"node": "node"})
         needed_text = F.when(candidate.exists, F.col("text")).alias("text")
