@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from foldwright.llm.stored import Scratch, Stored
 from foldwright.llm.text import beside, document_key, named, text_or_empty
+from foldwright.workspace import settings
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 # How often each subset halves the lexicon. Large subsets tell near copies; small ones still agree after heavy edits.
 HALVINGS = tuple(halvings for halvings in range(1, 9) for _ in range(4))
 _SEPARATOR = "."
+# As rows, terms take some twenty times the bytes of their compressed texts. A task should sort them without a spill.
+_WHILE_GATHERING = {"spark.sql.files.maxPartitionBytes": 16 << 20}
 
 
 @dataclass(frozen=True)
@@ -73,7 +76,8 @@ def with_fingerprints(
     uses all its terms. Only a text without any term gets just the hash of the text itself. Null counts as empty.
 
     The hashes are hexadecimal and joined by dots; that of a subset without any of the terms is left empty. Under one
-    lexicon, equal texts have equal fingerprints.
+    lexicon, equal texts have equal fingerprints, whatever their ids. Texts of any length are read whole, an empty
+    table stays empty, and a column ``fingerprint`` is replaced.
     """
     signed = subset_hashes(documents, lexicon, halvings, seed, min_terms)
     joined, found = signed.lookup(documents, document_key(), hot_keys=False)
@@ -88,9 +92,11 @@ def subset_hashes(
     joined, entry = lexicon.terms.lookup(_terms(documents), {"term": "term"})
     primary = F.sort_array(F.collect_set(F.when(entry["rank"] == 0, F.col("term")))).alias("terms")
     is_short = (F.size("terms") < max(min_terms, 1)).alias("is_short")
-    with Scratch() as scratch:
+    # The aggregate sorts its input, so other terms go before it. The first stays, to show a text that has only those.
+    gathered = joined.where((entry["rank"] == 0) | (F.col("place") == 0)).groupBy("doc", "variant").agg(primary)
+    with Scratch() as scratch, settings(documents.sparkSession, _WHILE_GATHERING):
         # Few texts need other terms than their primary ones, so only theirs are gathered, in a second pass.
-        plain = scratch.store(joined.groupBy("doc", "variant").agg(primary).select("doc", "variant", is_short, hashes))
+        plain = scratch.store(gathered.select("doc", "variant", is_short, hashes))
         short = scratch.store(plain.frame.where("is_short").select("doc", "variant"))
         joined, listed = short.lookup(documents, document_key(), hot_keys=False)
         filled = _filled_terms(joined.where(listed.exists), lexicon, min_terms).select("doc", "variant", hashes)

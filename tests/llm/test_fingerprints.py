@@ -4,11 +4,13 @@ import math
 import random
 import re
 from collections import Counter
+from functools import reduce
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from foldwright.llm.fingerprints import fit_lexicon, likeness, with_fingerprints
+from foldwright.llm.fingerprints import HALVINGS, fit_lexicon, likeness, with_fingerprints
 from foldwright.operators.frames import local_table
 from tests.llm.corpus import assert_no_python, collected, documents, prose, with_odd_rows
 
@@ -45,6 +47,37 @@ def test_fingerprints_follow_the_terms_in_the_band(spark):
     assert_no_python(result)
 
 
+def plain_subset_hashes(terms):
+    """Spark hashes an array by seeding each element's hash with that of the elements before it."""
+    hashes = sorted((xxhash.xxh64_intdigest(term.encode(), 42) for term in terms), key=lambda value: value ^ 1 << 63)
+    choose, subsets = random.Random(0), [hashes]
+    for bits in HALVINGS:
+        mask = sum(1 << bit for bit in choose.sample(range(63), bits))
+        wanted = choose.getrandbits(63) & mask
+        subsets.append([value for value in hashes if value & mask == wanted])
+
+    def chained(seed, value):
+        return xxhash.xxh64_intdigest(value.to_bytes(8, "little"), seed)
+
+    return [f"{reduce(chained, subset, 42):x}" if subset else "" for subset in subsets]
+
+
+def test_large_scale_plan_matches_plainly_computed_hashes_and_likeness(spark, as_if_huge):
+    # Made-up words. Neighbouring texts share most of theirs, and one word is in every text.
+    texts = [["the", *(f"w{3 * number + step}" for step in range(24))] for number in range(80)]
+    table = documents(spark, list(enumerate(map(" ".join, texts))))
+    prints = dict(with_fingerprints(table, fit_lexicon(table)).select("doc_id", "fingerprint").collect())
+
+    frequencies = Counter(term for words in texts for term in words)
+    band = {term for term, count in frequencies.items() if count >= 3 and math.log(len(texts) / count) >= 2}
+    expected = [plain_subset_hashes(band.intersection(words)) for words in texts]
+    assert prints == dict(enumerate(map(".".join, expected)))
+    pairs = local_table(spark, [(other, prints[40], prints[other]) for other in prints], "id int, a string, b string")
+    for other, found in pairs.select("id", likeness("a", "b")).collect():
+        agreed = [a == b for a, b in zip(expected[40], expected[other]) if a or b]
+        assert found == pytest.approx(sum(agreed) / len(agreed))
+
+
 def mean_likeness(spark, texts, pairs):
     """By kind, for pairs of (kind, text, text) under the lexicon of ``texts``."""
     lexicon = fit_lexicon(documents(spark, list(enumerate(texts))))
