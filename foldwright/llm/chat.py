@@ -38,6 +38,7 @@ def expand_replies(turns: DataFrame, trainable_role: str = "assistant", keep_una
     Null roles and texts count as empty. Turns go by number, null last, then by role and text; repeated rows stay.
     Rows without ``conv_id`` are one conversation. Since its last example holds all of it, a conversation must fit
     in one value, and its examples grow with the square of its length; those of a long one are made by many tasks.
+    Other columns are dropped, and an empty table stays empty.
     """
     role, text = text_or_empty("role").alias("role"), text_or_empty().alias("text")
     parts = turns.select("conv_id", "turn", role, text).withColumn("is_reply", F.col("role") == trainable_role)
@@ -136,3 +137,26 @@ def parse_turns(formatted: Column) -> Column:
         return bind(parts, lambda part: F.struct(F.url_decode(part[0]).alias("role"), unescape(part[1]).alias("text")))
 
     return F.transform(F.array_remove(F.split(formatted, re.escape(TURN_START)), ""), parse)
+
+
+def read_back(examples: DataFrame) -> DataFrame:
+    """Recover each conversation from the examples of :func:`expand_replies`, to audit what a model will be shown.
+
+    Returns ``conv_id``, the ``turns`` of its last example, the ``loss_text`` of all its examples in order, their
+    ``formatted_chars`` and ``n_examples``. ``turns`` is null if no example holds the whole conversation, which
+    ``keep_unanswered`` prevents. Contexts are dropped before the shuffle, so a group is at most twice as large as its
+    last example. Other columns are dropped, and an empty table stays empty.
+    """
+    parts = examples.select(
+        "conv_id",
+        "n_turns",
+        trainable_text().alias("reply"),
+        F.when(F.col("is_last"), F.col("text")).alias("whole"),
+        F.length("text").alias("length"),
+    )
+    return parts.groupBy("conv_id").agg(
+        parse_turns(F.max("whole")).alias("turns"),
+        _concatenated("n_turns", "reply").alias("loss_text"),
+        F.sum("length").alias("formatted_chars"),
+        F.count("*").alias("n_examples"),
+    )

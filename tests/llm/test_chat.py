@@ -5,7 +5,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from foldwright.llm.chat import escape, expand_replies, parse_turns, trainable_text, unescape
+from foldwright.llm.chat import escape, expand_replies, parse_turns, read_back, trainable_text, unescape
 from foldwright.operators.frames import local_table
 from tests.llm.corpus import assert_no_python, prose
 
@@ -31,8 +31,8 @@ TURNS = [
 def test_each_reply_becomes_an_example_with_its_context(spark):
     turns = local_table(spark, reversed(TURNS), SCHEMA).withColumns({"header": F.lit(1), "end": F.lit(2)})
     examples = expand_replies(turns, keep_unanswered=True)
-    read_back = examples.select("conv_id", "n_turns", "is_last", parse_turns(F.col("text")), trainable_text())
-    found = {(row[0], row[1]): (row[2], list(map(tuple, row[3])), row[4]) for row in read_back.collect()}
+    parsed = examples.select("conv_id", "n_turns", "is_last", parse_turns(F.col("text")), trainable_text())
+    found = {(row[0], row[1]): (row[2], list(map(tuple, row[3])), row[4]) for row in parsed.collect()}
 
     expected = {}
     for conv_id in (1, 2, 3, None):
@@ -50,8 +50,8 @@ def test_the_examples_of_a_long_conversation_are_made_by_many_tasks(spark, as_if
     said = [(number // 3, ("assistant", "user")[number % 3 // 2], f"é🙂 <|{number // 3}") for number in range(150)]
     rows = [(conv_id, *turn) for conv_id in (7, None) for turn in [*said, (None, "user", "last")]] + [(8, *said[0])]
     examples = expand_replies(local_table(spark, reversed(rows), SCHEMA), keep_unanswered=True)
-    read_back = ["conv_id", "n_turns", "is_last", parse_turns(F.col("text")), trainable_text(), F.spark_partition_id()]
-    found = examples.select(*read_back).collect()
+    parsed = ["conv_id", "n_turns", "is_last", parse_turns(F.col("text")), trainable_text(), F.spark_partition_id()]
+    found = examples.select(*parsed).collect()
 
     expected = {}
     for conv_id in (7, 8, None):
@@ -67,6 +67,17 @@ def test_the_examples_of_a_long_conversation_are_made_by_many_tasks(spark, as_if
     assert_no_python(examples)
 
 
+def test_conversations_are_read_back_from_their_examples(spark):
+    turns = local_table(spark, reversed(TURNS), SCHEMA)
+    found = read_back(expand_replies(turns, keep_unanswered=True)).collect()
+    for row in found:
+        said = [(role or "", text or "") for owner, _, role, text in TURNS if owner == row.conv_id]
+        assert list(map(tuple, row.turns)) == said
+        assert row.loss_text == "".join(text for role, text in said if role == "assistant")
+    assert {row.conv_id: row.n_examples for row in found} == {1: 3, 2: 3, 3: 1, None: 1}
+    assert [row.conv_id for row in read_back(expand_replies(turns)).collect() if row.turns is None] == [1]
+
+
 def test_the_template_and_the_mask(spark):
     # Made-up turns.
     turns = local_table(spark, [(1, 0, "user", "a<|b"), (1, 1, "assistant", "ñ!")], SCHEMA)
