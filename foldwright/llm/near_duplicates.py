@@ -35,7 +35,8 @@ def near_duplicate_groups(
     that the sketches hide a link right at the threshold.
 
     Every row is returned, and ``kept`` says whether its id is the component's. Repeated rows get the same result.
-    A null id names a component only if all its ids are null.
+    A null id names a component only if all its ids are null. Texts of any length are compared whole, an empty table
+    stays empty, and a column that has the name of an added one is replaced.
     """
     joined, group = _grouped(documents, shingle_words, threshold, sketch_size, risk)
     component_id = F.when(~group.exists, F.col("doc_id")).otherwise(group["component_id"])

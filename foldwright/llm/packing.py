@@ -29,7 +29,8 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 1
     """Tokenise documents and cut each into full sequences and a remainder.
 
     Returns doc_id, start, length, doc_tokens and ids, as in :func:`with_token_ids`. A null or empty text gives one
-    piece that holds only ``end_id``. Every row is cut, whether or not its id is null or repeated.
+    piece that holds only ``end_id``. Every row is cut, whether or not its id is null or repeated. A long text is
+    tokenised whole and only gives more pieces. Other columns are dropped, and an empty table stays empty.
     """
     size = ID_TYPE.itemsize
     encoded = with_token_ids(documents.select("doc_id", "text"), tokenizer_file, end_id)
@@ -46,6 +47,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     Only the histogram of lengths, at most ``capacity`` counts, is collected. The patterns planned from it are joined
     back by each piece's rank among those of its length. Pieces of equal length go by a hash of their columns, so the
     result doesn't depend on the partitioning. A length that is null or not from 1 to ``capacity`` is an error.
+    An empty table stays empty, and a column that has the name of an added one is replaced.
     """
     spark, stored = pieces.sparkSession, Stored.of(pieces)
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))

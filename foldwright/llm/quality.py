@@ -84,7 +84,8 @@ def judge_quality(documents: DataFrame, model: LikelihoodRatio, threshold: float
     * ``kept``: the base rules pass and the score is at least the threshold
 
     Text like the trusted text scores 0 or a little more, by how much junk the corpus holds; the default threshold
-    leaves room for chance in short documents.
+    leaves room for chance in short documents. Texts of any length are judged whole, and repeated rows alike. An
+    empty table stays empty, and a column that has the name of an added one is replaced.
     """
     name = private_name()
     # Generating the figures keeps a later filter from computing them again for each condition.

@@ -40,6 +40,7 @@ def remove_repeats(
 
     Adds ``removed_spans``, the maximal removed runs as (start, end) byte offsets; ``kept_bytes``, all that remains;
     and ``kept_text``, the same without the fragments of characters that a cut went through, null for a null text.
+    Columns of these names are replaced. Texts of any length are searched whole, and an empty table stays empty.
 
     A task sorts the suffixes of about ``bucket_bytes`` of text in some twenty times that much memory. At most
     ``most_buckets`` splitters are broadcast; a corpus that needs more is sorted in several sweeps.

@@ -103,6 +103,9 @@ def encode(documents: DataFrame, model: PieceModel, text: str = "text", into: st
     A space is put before the text, and spaces match the marker in pieces. Characters without a piece, the marker
     itself among them, become byte pieces, so decoding restores any text. Of equally probable segmentations, the one
     with the longer last piece wins.
+
+    Texts of any length are encoded whole, but a run without spaces takes a step per character, some seconds for a
+    megabyte. An empty table stays empty, and a column named ``into`` is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     spaced = F.when(F.col(text) != "", F.concat(F.lit(" "), F.make_valid_utf8(text))).otherwise("")

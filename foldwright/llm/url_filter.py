@@ -85,6 +85,8 @@ def judge_urls(
 
     The longest fitting rule decides, and of equally long ones the first listed. Where none fits, ``rule`` is null
     and the URL is blocked if its probability exceeds the threshold. A null URL has an empty host and path.
+    URLs of any length are judged whole, and repeated rows alike. An empty table stays empty, and a column that has
+    the name of an added one is replaced.
     """
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"unknown verdicts: {', '.join(sorted(unknown))}")

@@ -41,7 +41,8 @@ def write_archives(
 
     The payload is the html in UTF-8, empty if null. Of equal payloads of at least ``min_revisit_bytes``, the rows
     with the smallest id are responses and the others revisit them; a null id counts as the largest. A null url or
-    id leaves its field out, and white space and control characters in a url are percent-encoded.
+    id leaves its field out, and white space and control characters in a url are percent-encoded. A page of any length
+    is one record, other columns are ignored, and an empty table gives no file.
 
     A file appears under its name only when whole, and the name holds a digest of its content, so a repeated task
     never damages anything. Only the returned files belong to the result.

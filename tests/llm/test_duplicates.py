@@ -109,6 +109,15 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert [len(groups[texts.index(text), text]) for text in [*at_threshold, chain[0]]] == [2, 2, 1, 5]
 
 
+def test_large_scale_plan_matches_brute_force_on_four_word_shingles(spark, as_if_huge):
+    base = prose("base", 150)
+    rows = list(enumerate([*(edited(base, number, 1 + number) for number in range(6)), *[base] * 30, *ODD_TEXTS]))
+    groups = brute_force_groups({doc_id: word_shingles(text, 4) for doc_id, text in rows})
+    found = collected(near_duplicate_groups(documents(spark, rows), shingle_words=4), rows)
+    assert {row.doc_id: row.component_id for row in found} == {doc_id: min(group) for doc_id, group in groups.items()}
+    assert 30 < len(groups[0]) < 36
+
+
 def test_one_row_of_each_group_stays(spark):
     first, second, third = (prose(number, 100) for number in range(3))
     rows = [(2, first), (1, first), (1, first), (None, first), (1, second), (None, third), (None, third), (4, None)]
@@ -120,8 +129,18 @@ def test_line_dedup_matches_brute_force(spark):
     footer, passage, long = prose("footer", 12), prose("passage", 60), prose("long", 20_000)
     texts = [f"{prose(n, 20)}\n\n{edited(passage, n, n % 3)}\n{footer}\n{prose(n, 20)}" for n in range(30)]
     rows = with_odd_rows([*texts, footer, "One\n", long, f"{long} end", edited(passage, "far", 12)])
-    result = drop_repeated_lines(documents(spark, rows).withColumn("original", F.col("text")))
+    assert len(assert_lines_match_brute_force(spark, rows)) > 90
+
 
+def test_large_scale_plan_removes_the_same_lines(spark, as_if_huge):
+    footer, passage = prose("footer", 12), prose("passage", 60)
+    rows = with_odd_rows(f"{prose(n, 20)}\n{edited(passage, n % 3, n % 3)}\n{footer}" for n in range(30))
+    assert len(assert_lines_match_brute_force(spark, rows)) == 58
+
+
+def assert_lines_match_brute_force(spark, rows):
+    """Returns the places of the removed lines."""
+    result = drop_repeated_lines(documents(spark, rows).withColumn("original", F.col("text")))
     places = {
         (float("inf") if doc_id is None else doc_id, text, number): line
         for doc_id, text in rows
@@ -134,8 +153,8 @@ def test_line_dedup_matches_brute_force(spark):
         lines = (row.original or "").split("\n")
         kept = [line for number, line in enumerate(lines) if (row.doc_id, row.original, number) not in removed]
         assert (row.text, row.n_lines_removed) == (row.original and "\n".join(kept), len(lines) - len(kept))
-    assert len(removed) > 90
     assert_no_python(result)
+    return removed
 
 
 def test_different_lines_with_one_hash_both_stay(spark, monkeypatch):

@@ -69,6 +69,11 @@ def test_repeats_match_brute_force(spark):
     assert_matches_brute_force(spark, with_odd_rows([*texts, long, edited(long, 1, 300), "spam " * 500]), 100)
 
 
+def test_large_scale_plan_matches_brute_force(spark, as_if_huge):
+    passage = prose("passage", 60)
+    assert_matches_brute_force(spark, with_odd_rows(edited(passage, n, n % 4) for n in range(40)), 100)
+
+
 def test_one_frequent_string_is_found_across_buckets_and_sweeps(spark):
     rows = [(number, f"{number:03}a line that every text has{number:03}") for number in range(300)]
     assert_matches_brute_force(spark, rows, 24, bucket_bytes=500, most_buckets=10)

@@ -54,6 +54,13 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
     assert heads[5]["WARC-Refers-To"] == heads[2]["WARC-Record-ID"] != heads[5]["WARC-Record-ID"]
 
 
+def test_large_scale_plan_revisits_a_payload_that_most_pages_share(spark, tmp_path, as_if_huge):
+    pages = [(number, "https://a.example/", SHARED if number % 3 else prose(number, 30)) for number in range(90)]
+    index = index_archives(write_archives(local_table(spark, pages, SCHEMA).coalesce(3), str(tmp_path)))
+    found = sorted((row.page_id, row.payload.decode(), row.refers_to) for row in read_pages(index).collect())
+    assert found == [(number, html, 1 if html == SHARED and number > 1 else None) for number, _, html in pages]
+
+
 def test_writing_again_adds_no_file(spark, tmp_path):
     pages = local_table(spark, PAGES, SCHEMA).coalesce(2)
     first, second = ({row.file for row in write_archives(pages, str(tmp_path)).collect()} for _ in range(2))
