@@ -1,4 +1,4 @@
-"""Random counts for resampling that depend only on each case's key, not on the block or place that it is in."""
+"""Random draws that depend only on the key of a case or node, not on the block or batch that it is in."""
 
 from __future__ import annotations
 
@@ -13,6 +13,22 @@ _MIXERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
 _DEVIATIONS_COVERED = 9
 
 
+def seeded_keys(seed: tuple[int, ...], count: int, first: int = 0) -> np.ndarray:
+    """The keys from number ``first`` on in the endless series that a seed stands for."""
+    return np.random.SeedSequence(seed).generate_state(first + count, np.uint64)[first:]
+
+
+def mixed(keys: np.ndarray) -> np.ndarray:
+    for mixer in _MIXERS:
+        keys = (keys ^ (keys >> 30)) * mixer
+    return keys
+
+
+def uniform(keys: np.ndarray) -> np.ndarray:
+    """A number from 0 to below 1 for each 64-bit key."""
+    return (mixed(keys) >> 11).view(np.int64) * 2.0**-53
+
+
 @dataclass(frozen=True)
 class Draws:
     """Cases with the hash of their key, their weight, and their ``row`` among the ``rows`` of a block."""
@@ -26,9 +42,9 @@ class Draws:
     def cases(self) -> int:
         return len(self.row)
 
-    def resampled(self, seed: tuple[int, ...], samples: int) -> np.ndarray:
-        """By bootstrap sample and row, a Poisson count around the row's weight."""
-        return self._by_row(self._counts(self._uniform(seed, samples), None))
+    def resampled(self, seed: tuple[int, ...], samples: int, first: int = 0) -> np.ndarray:
+        """By bootstrap sample, numbered from ``first``, and by row, a Poisson count around the row's weight."""
+        return self._by_row(self._counts(self._uniform(seed, samples, first), None))
 
     def thinned(self, seed: tuple[int, ...], share: float) -> np.ndarray:
         """By row, how many of the rows behind it are kept, each with the probability ``share``."""
@@ -39,17 +55,14 @@ class Draws:
         turns = (np.arange(hands)[:, None] + (self._uniform(seed, 1) * hands).astype(int)) % hands
         return self._by_row((self.weight + turns) // hands).T
 
-    def _uniform(self, seed: tuple[int, ...], samples: int) -> np.ndarray:
-        bits = self.key_hash.view(np.uint64) + np.random.SeedSequence(seed).generate_state(samples, np.uint64)[:, None]
-        for mixer in _MIXERS:
-            bits = (bits ^ (bits >> 30)) * mixer
-        return (bits >> 11).view(np.int64) * 2.0**-53
+    def _uniform(self, seed: tuple[int, ...], samples: int, first: int = 0) -> np.ndarray:
+        return uniform(self.key_hash.view(np.uint64) + seeded_keys(seed, samples, first)[:, None])
 
-    def _counts(self, uniform: np.ndarray, share: float | None) -> np.ndarray:
-        counts = np.empty(uniform.shape)
+    def _counts(self, drawn: np.ndarray, share: float | None) -> np.ndarray:
+        counts = np.empty(drawn.shape)
         for weight, cases in self._by_weight:
             lowest, chances = _cumulative_chances(weight, share)
-            counts[:, cases] = lowest + np.searchsorted(chances, uniform[:, cases])
+            counts[:, cases] = lowest + np.searchsorted(chances, drawn[:, cases])
         return counts
 
     def _by_row(self, counts: np.ndarray) -> np.ndarray:

@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 from foldwright.learning.binning import Binning
+from foldwright.learning.draws import mixed, seeded_keys, uniform
 from foldwright.learning.learners import Rows, Total
 
 # One request counts histograms of at most this size; a wider level takes several.
@@ -22,6 +23,8 @@ HISTOGRAM_BYTES = 32 << 20
 _TIE = 0.5e-12
 _FEW_NODES = 64
 _ADDITIONS_AT_ONCE = 2048
+# The increment of SplitMix64, which spaces the draws that derive from one key.
+_KEY_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 Targets = Callable[[Rows], np.ndarray]
 
@@ -143,26 +146,30 @@ class _Level(NamedTuple):
     threshold: np.ndarray
 
 
-def grow(binning: Binning, rules: TreeRules, targets: Targets, seed: tuple) -> Generator[Total, np.ndarray, Trees]:
+def grow(
+    binning: Binning, rules: TreeRules, targets: Targets, seed: tuple, first: int = 0
+) -> Generator[Total, np.ndarray, Trees]:
     """Grow several trees at once, with one request per level, or several if its histograms are too large for one.
 
-    ``targets`` gives a block's :func:`paired` sums. ``seed`` must differ between the calls of one fit.
+    ``targets`` gives a block's :func:`paired` sums. The trees are numbered from ``first``; that or ``seed`` must
+    differ between the calls of one fit. A node draws by its tree's number and its path from the root, so a tree is
+    the same whichever others grow beside it.
     """
-    draws, levels, gains = np.random.default_rng(seed).spawn(2), [], np.zeros(len(binning.values))
+    levels, gains = [], np.zeros(len(binning.values))
     at_once = max(1, HISTOGRAM_BYTES // (np.dtype(complex).itemsize * (len(binning.column_of_cut) + 1)))
 
     def count(nodes: np.ndarray) -> Generator[Total, np.ndarray, np.ndarray]:
-        histograms = yield Total(partial(_histograms, binning, targets, seed, tuple(levels), nodes))
+        histograms = yield Total(partial(_histograms, binning, targets, (seed, first), tuple(levels), nodes))
         return _sums_above_cuts(histograms, binning)
 
     def splits(nodes: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
-        chosen, cut, gain = _best_cuts(sums, binning, rules, whole, *draws)
+        chosen, cut, gain = _best_cuts(sums, binning, rules, whole, keys[nodes])
         return chosen, nodes[chosen], cut, gain, sums[chosen, 0], sums[chosen, cut + 1]
 
     sums = yield from count(np.empty(0, np.intp))
     totals, whole = [sums[:, 0].astype(complex)], float(sums[:, 0].imag.max())
     (frontier,) = rules.may_split(totals[0], whole).nonzero()
-    sums = sums[frontier]
+    keys, sums = seeded_keys(seed, len(sums), first), sums[frontier]
     while len(frontier):
         if sums is None:
             found = []
@@ -179,6 +186,7 @@ def grow(binning: Binning, rules: TreeRules, targets: Targets, seed: tuple) -> G
         gains += np.bincount(binning.column_of_cut[cut], gain, len(gains))
         levels.append(level)
         totals.append(children)
+        keys = mixed(keys[parent, None] + np.array([1, 2], np.uint64)).ravel()
 
         is_open = rules.may_split(children, whole)
         (going,) = (is_open[0::2] | is_open[1::2]).nonzero()
@@ -212,12 +220,7 @@ def _assemble(levels: Sequence[_Level], totals: Sequence[np.ndarray], rules: Tre
 
 
 def _best_cuts(
-    sums: np.ndarray,
-    binning: Binning,
-    rules: TreeRules,
-    whole: float,
-    feature_draws: np.random.Generator,
-    cut_draws: np.random.Generator,
+    sums: np.ndarray, binning: Binning, rules: TreeRules, whole: float, keys: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nodes worth splitting with their cuts and gains. Ties go to the earlier column, then the lower cut."""
     total, above = sums[:, 0].copy(), sums.imag[:, 1:].copy()
@@ -228,7 +231,7 @@ def _best_cuts(
     cut = divides - node * above.shape[1]
     if rules.features_per_split and rules.features_per_split < binning.features:
         # Features are drawn in random order: the agreed number, and more until one of them varies in the node.
-        order, starts = feature_draws.random((len(total), binning.features), dtype=np.float32), _run_starts(node)
+        order, starts = _draw(keys[:, None], np.arange(binning.features)), _run_starts(node)
         drawn = order.ravel()[node * binning.features + binning.feature_of_cut[cut]]
         order.partition(rules.features_per_split - 1)
         last = order[:, rules.features_per_split - 1].copy()
@@ -237,7 +240,8 @@ def _best_cuts(
         node, cut = node[tried], cut[tried]
     if rules.random_cuts:
         starts = _run_starts(node * len(binning.values) + binning.column_of_cut[cut])
-        tried = starts + (cut_draws.random(len(starts)) * (np.append(starts[1:], len(node)) - starts)).astype(np.intp)
+        shares = _draw(keys[node[starts]], binning.features + binning.column_of_cut[cut[starts]])
+        tried = starts + (shares * (np.append(starts[1:], len(node)) - starts)).astype(np.intp)
         node, cut = node[tried], cut[tried]
 
     both, right = total.astype(complex)[node], sums[node, cut + 1].astype(complex)
@@ -251,6 +255,11 @@ def _best_cuts(
     return node[winner], cut[winner], gain[winner]
 
 
+def _draw(keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The uniform draws with the given numbers of the nodes with the given keys."""
+    return uniform(keys + numbers.astype(np.uint64) * _KEY_STEP)
+
+
 def _run_starts(keys: np.ndarray) -> np.ndarray:
     changes = np.empty(len(keys), dtype=bool)
     changes[:1], changes[1:] = True, keys[1:] != keys[:-1]

@@ -227,3 +227,13 @@ def test_backpropagation_agrees_with_finite_differences(loss, outputs):
 
     slopes = [(mean_loss(before + nudge) - mean_loss(before - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(network.size)]
     np.testing.assert_allclose(before - after, slopes, atol=1e-7)
+
+
+@pytest.mark.parametrize("forest", [Forest(trees=12), extra_trees(trees=12), bagged_trees(trees=12)])
+def test_a_forest_is_the_same_however_its_trees_are_batched(forest):
+    def held_out_scores(**settings):
+        return fit(replace(forest, **settings), SLOPED, slice(600)).predict(X[600:])
+
+    for at_once in (1, 5):
+        np.testing.assert_allclose(held_out_scores(trees_per_pass=at_once), held_out_scores())
+    assert not np.allclose(held_out_scores(seed=1), held_out_scores())
