@@ -5,6 +5,7 @@ from __future__ import annotations
 import copy
 from collections import defaultdict
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -16,6 +17,14 @@ from foldwright.operators.ordering import running_totals
 _BEYOND_ALL_VALUES = 1e300
 
 
+class Layout(NamedTuple):
+    """All that a task needs to fill a histogram of ``width`` places: the ``columns`` to count, and their ``starts``."""
+
+    width: int
+    columns: np.ndarray
+    starts: np.ndarray
+
+
 class Binning:
     """Turns features into columns of small integers, the number of a column's cuts that lie below the value.
 
@@ -35,12 +44,13 @@ class Binning:
         self.feature_of_cut = self.feature_of_column[self.column_of_cut]
         self.bin_of_cut = np.arange(cuts.sum()) - self.first_cut[self.column_of_cut]
         self.end_of_column = np.cumsum(cuts)[self.column_of_cut]
-        self.usable = np.arange(len(columns))
+        self.layout = Layout(len(self.column_of_cut) + 1, np.arange(len(columns)), self.first_cut)
 
     def limited_to(self, features: Sequence[int]) -> Binning:
         """The same layout, in which only the columns of the given features are counted and cut."""
         limited = copy.copy(self)
-        limited.usable = np.flatnonzero(np.bincount(features, minlength=self.features)[self.feature_of_column])
+        usable = np.flatnonzero(np.bincount(features, minlength=self.features)[self.feature_of_column])
+        limited.layout = Layout(self.layout.width, usable, self.first_cut[usable])
         return limited
 
     @classmethod

@@ -3,18 +3,33 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Callable, Generator, Mapping, Sequence
+from collections import deque
+from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
+from itertools import count
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 
 from foldwright.learning.binning import Binning
-from foldwright.learning.learners import AddToMargin, Rows, Space, SummingLearner, Total, Training, sigmoid, softmax
+from foldwright.learning.learners import (
+    AddToMargin,
+    Answer,
+    Request,
+    Rows,
+    Space,
+    SummingLearner,
+    Total,
+    Totals,
+    Training,
+    sigmoid,
+    softmax,
+)
 from foldwright.learning.trees import TreeRules, Trees, feature_gains, grow, paired
 
 Growing = Generator[Total, np.ndarray, Trees]
+Boosting = Generator[Request, Answer, list[Trees]]
 
 
 def _probabilities(margins: np.ndarray, classes: int) -> np.ndarray:
@@ -37,7 +52,40 @@ def _derivatives(class_weights: np.ndarray, row_share: float, seed: tuple, rows:
         truth = rows.y if classes == 2 else rows.y == np.arange(classes)[:, None]
         return _Derivatives(weights * (truth - chances), weights * np.maximum(chances * (1 - chances), 1e-16), counts)
 
-    return rows.cached("derivatives", compute, seed)
+    return rows.cached("derivatives", compute, None if row_share == 1 else seed, rows.margin)
+
+
+def _targets(derivatives: Callable[[Rows], _Derivatives], by_curvature: bool, rows: Rows) -> np.ndarray:
+    found = derivatives(rows)
+    return paired(found.residual, found.curvature if by_curvature else found.count)
+
+
+def _leaf_sums(derivatives: Callable[[Rows], _Derivatives], trees: Trees, rows: Rows) -> np.ndarray:
+    """The :func:`paired` residual and curvature in every leaf."""
+    leaves, (residual, curvature, _) = trees.leaves_of(rows).ravel(), derivatives(rows)
+    return paired(*(np.bincount(leaves, amount.ravel(), len(trees.value)) for amount in (residual, curvature)))[0]
+
+
+def _steps(rates: np.ndarray, trees: Trees, rows: Rows) -> np.ndarray:
+    return rates[:, None] * trees.value[trees.leaves_of(rows)]
+
+
+class _Round(NamedTuple):
+    derivatives: Callable[[Rows], _Derivatives]
+    growing: Growing
+
+
+class _Pending:
+    """Work on a round that waits for the answer to its ``request``, until it has given its ``trees``."""
+
+    def __init__(self, work: Growing):
+        self._work, self.request, self.trees = work, next(work), None
+
+    def advance(self, answer: np.ndarray) -> None:
+        try:
+            self.request = self._work.send(answer)
+        except StopIteration as finished:
+            self.trees = finished.value
 
 
 @dataclass(frozen=True)
@@ -85,6 +133,11 @@ class _Boosting(SummingLearner):
     ``start`` is a model of fewer rounds with the same settings, from which training goes on.
     With two classes, ``rate`` may list several rates, whose trees are then grown together.
     A Newton step in a leaf of confidently misjudged rows is unbounded, so it is held to ``longest_step`` log-odds.
+
+    Rounds that follow one another take a pass over the table for each level. ``staggered`` rounds overlap instead:
+    every pass starts one, deepens those under way and sets the leaves of the oldest, so ``rounds + depth`` passes
+    do for all. Leaves still take their Newton step from all earlier trees, but a split is chosen without the latest
+    ``depth`` of them at most. That suits small rates. Rounds do not overlap with those of ``start``.
     """
 
     rounds: int = 100
@@ -96,15 +149,21 @@ class _Boosting(SummingLearner):
     features: Sequence[int] | None = None
     start: BoostedModel | None = None
     longest_step: float = 10.0
+    staggered: bool = False
     bins: int = 32
     seed: int = 0
 
     multiclass = True
     nested = {"rounds": max, "rate": lambda rates: sorted(set(rates))}
+    # Trees that weigh rows by curvature already have Newton steps in their leaves when they are grown.
+    by_curvature: ClassVar[bool]
 
     @abstractmethod
-    def _grow(self, binning: Binning, derivatives: Callable[[Rows], _Derivatives], seed: tuple) -> Growing:
-        """One round's trees, with a full Newton step in each leaf."""
+    def _rules(self, features: int) -> TreeRules: ...
+
+    @abstractmethod
+    def _with_steps(self, trees: Trees, sums: np.ndarray) -> Trees:
+        """The trees with a full Newton step in each node, from its paired residual and curvature."""
 
     def train(self, space: Space) -> Training:
         counts = yield Total(lambda rows: np.bincount(rows.y, rows.w, space.classes))
@@ -113,17 +172,57 @@ class _Boosting(SummingLearner):
         base, rates = map(np.array, np.broadcast_arrays(np.diff(priors) if space.classes == 2 else priors, self.rate))
         model = self.start or BoostedModel(space.binning, space.classes, base, rates)
         yield AddToMargin(lambda rows: model.margins(rows.x))
-        features, stages = self.features or range(space.features), list(model.stages)
+        boost = self._overlapping if self.staggered else self._one_by_one
+        stages = yield from boost(self._rounds(space, weights, len(model.stages)), rates)
+        return replace(model, stages=[*model.stages, *stages])
+
+    def _rounds(self, space: Space, weights: np.ndarray, first: int) -> Iterator[_Round]:
+        features, rules = self.features or range(space.features), self._rules(space.features)
         binning = space.binning.limited_to(features)
-        for number in range(len(stages), self.rounds):
+        for number in range(first, self.rounds):
             seed = (self.seed, number)
             if self.column_share < 1:
                 shuffled = np.random.default_rng([*seed, 1]).permutation(features)
                 binning = space.binning.limited_to(shuffled[: max(1, int(self.column_share * len(features)))])
-            trees = yield from self._grow(binning, partial(_derivatives, weights, self.row_share, seed), seed)
-            stages.append(replace(trees, value=trees.value.clip(-self.longest_step, self.longest_step)))
-            yield AddToMargin(lambda rows, latest=stages[-1]: rates[:, None] * latest.value[latest.leaves_of(rows)])
-        return replace(model, stages=stages)
+            derivatives = partial(_derivatives, weights, self.row_share, seed)
+            targets = partial(_targets, derivatives, self.by_curvature)
+            yield _Round(derivatives, grow(binning, rules, targets, seed, drifting=self.staggered))
+
+    def _one_by_one(self, rounds: Iterator[_Round], rates: np.ndarray) -> Boosting:
+        stages = []
+        for derivatives, growing in rounds:
+            trees = yield from growing
+            if not self.by_curvature:
+                trees = yield from self._weighed(derivatives, trees)
+            stages.append(self._held_back(trees))
+            yield AddToMargin(partial(_steps, rates, stages[-1]))
+        return stages
+
+    def _overlapping(self, rounds: Iterator[_Round], rates: np.ndarray) -> Boosting:
+        """A round ends once it is grown, the oldest, and ``depth`` passes old; so trees join the margin in order."""
+        stages, under_way = [], deque()
+        for now in count():
+            if len(under_way) <= self.depth and (starting := next(rounds, None)):
+                under_way.append((now, starting.derivatives, _Pending(starting.growing)))
+            if not under_way:
+                return stages
+            started, derivatives, oldest = under_way[0]
+            asking = [pending for _, _, pending in under_way if not pending.trees]
+            if ending := oldest.trees and now - started >= self.depth:
+                asking.append(_Pending(self._weighed(derivatives, oldest.trees)))
+            answers = (yield Totals([pending.request for pending in asking])) if asking else []
+            for pending, answer in zip(asking, answers):
+                pending.advance(answer)
+            if ending:
+                under_way.popleft()
+                stages.append(self._held_back(asking[-1].trees))
+                yield AddToMargin(partial(_steps, rates, stages[-1]))
+
+    def _weighed(self, derivatives: Callable[[Rows], _Derivatives], trees: Trees) -> Growing:
+        return self._with_steps(trees, trees.subtree_sums((yield Total(partial(_leaf_sums, derivatives, trees)))))
+
+    def _held_back(self, trees: Trees) -> Trees:
+        return replace(trees, value=trees.value.clip(-self.longest_step, self.longest_step))
 
     def _weights(self, counts: np.ndarray) -> np.ndarray:
         if self.class_weights == "balanced":
@@ -141,18 +240,14 @@ class GradientBoosting(_Boosting):
     smallest_leaf: int = 1
     feature_share: float = 1.0
 
-    def _grow(self, binning: Binning, derivatives: Callable[[Rows], _Derivatives], seed: tuple) -> Growing:
-        def residuals(rows: Rows) -> np.ndarray:
-            found = derivatives(rows)
-            return paired(found.residual, found.count)
+    by_curvature = False
 
-        def curvatures(rows: Rows) -> np.ndarray:
-            return np.bincount(trees.leaves_of(rows).ravel(), derivatives(rows).curvature.ravel(), len(trees.value))
+    def _rules(self, features: int) -> TreeRules:
+        tried = max(1, int(self.feature_share * features))
+        return TreeRules("squares", self.depth, self.smallest_leaf, features_per_split=tried)
 
-        tried = max(1, int(self.feature_share * binning.features))
-        rules = TreeRules("squares", self.depth, self.smallest_leaf, features_per_split=tried)
-        trees = yield from grow(binning, rules, residuals, seed)
-        return replace(trees, value=trees.value * trees.size / np.maximum((yield Total(curvatures)), 1e-9))
+    def _with_steps(self, trees: Trees, sums: np.ndarray) -> Trees:
+        return replace(trees, value=sums.real / np.maximum(sums.imag, 1e-9))
 
 
 @dataclass(frozen=True)
@@ -167,11 +262,11 @@ class RegularisedBoosting(_Boosting):
     l1: float = 0.0
     l2: float = 1.0
 
-    def _grow(self, binning: Binning, derivatives: Callable[[Rows], _Derivatives], seed: tuple) -> Growing:
-        def gradients(rows: Rows) -> np.ndarray:
-            found = derivatives(rows)
-            return paired(found.residual, found.curvature)
+    by_curvature = True
 
+    def _rules(self, features: int) -> TreeRules:
         gain = max(self.smallest_gain, 1e-6)
-        rules = TreeRules("squares", self.depth, self.smallest_child_weight, smallest_gain=gain, l1=self.l1, l2=self.l2)
-        return grow(binning, rules, gradients, seed)
+        return TreeRules("squares", self.depth, self.smallest_child_weight, smallest_gain=gain, l1=self.l1, l2=self.l2)
+
+    def _with_steps(self, trees: Trees, sums: np.ndarray) -> Trees:
+        return replace(trees, value=TreeRules(l1=self.l1, l2=self.l2).value(sums), size=sums.imag.astype(np.float32))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Generator, Mapping, Sequence
 from dataclasses import dataclass, field
+from operator import is_not
 from typing import Any, ClassVar, NamedTuple, Protocol
 
 import numpy as np
@@ -61,10 +62,10 @@ class Rows:
     margin: np.ndarray | float = 0.0
     cache: dict = field(default_factory=dict)
 
-    def cached(self, name: str, compute: Callable[[], Any], owner: object = None) -> Any:
-        """Compute a value once, and again whenever it is asked for on behalf of another object."""
-        if name not in self.cache or self.cache[name][0] is not owner:
-            self.cache[name] = owner, compute()
+    def cached(self, name: str, compute: Callable[[], Any], *owners: object) -> Any:
+        """Compute a value once, and again whenever it is asked for on behalf of other objects."""
+        if name not in self.cache or any(map(is_not, self.cache[name][0], owners)):
+            self.cache[name] = owners, compute()
         return self.cache[name][1]
 
 
@@ -74,6 +75,12 @@ class Total(NamedTuple):
     of: Callable[[Rows], np.ndarray]
 
 
+class Totals(NamedTuple):
+    """Asks for several sums from the same pass, and is answered with a list."""
+
+    each: Sequence[Total]
+
+
 class AddToMargin(NamedTuple):
     """Asks for an array to be added to every block's running margin."""
 
@@ -93,7 +100,9 @@ class Model(Protocol):
         """One row of scores per row: the probability of label 1, or of every class if there are more than two."""
 
 
-Training = Generator[Total | AddToMargin, np.ndarray | None, Model]
+Request = Total | Totals | AddToMargin
+Answer = np.ndarray | list[np.ndarray] | None
+Training = Generator[Request, Answer, Model]
 
 
 class SummingLearner(Learner):

@@ -19,14 +19,14 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.arrow import PARTIAL_SUMS, add_up, partial_sums
 from foldwright.learning.blocks import Block, Blocks, View, unpacked
 from foldwright.learning.cases import Fit
-from foldwright.learning.learners import AddToMargin, Model, Rows, SummingLearner, Total, Training
+from foldwright.learning.learners import AddToMargin, Answer, Model, Rows, SummingLearner, Total, Totals, Training
 from foldwright.operators.frames import union_all
 from foldwright.session import small_table_bytes
 from foldwright.workspace import ScratchFolder, checkpoint
@@ -70,18 +70,21 @@ def _waves(jobs: Sequence[Job]) -> Iterator[dict[int, Job]]:
 
 
 class _Margins(NamedTuple):
-    """How to rebuild each fit's rows in a task: their saved margins plus the additions made since."""
+    """How to rebuild each fit's rows in a task: their saved margins plus the additions made since.
 
-    fits: Mapping[int, tuple[Collection[int], View]]
+    The fits' parts and cuts, whose size follows the bins and not the rows, are sent to the executors only once.
+    """
+
+    fits: Broadcast[Mapping[int, tuple[Collection[int], View]]]
     additions: Mapping[int, list[AddToMargin]]
 
     def only(self, numbers: Collection[int]) -> _Margins:
-        return _Margins(*({number: by_fit[number] for number in numbers} for by_fit in self))
+        return self._replace(additions={number: self.additions[number] for number in numbers})
 
     def restore(self, block: Block, stored: pa.RecordBatch) -> Iterator[tuple[int, Rows]]:
         saved = pickle.loads(stored["margins"][0].as_buffer()) if "margins" in stored.column_names else {}
         for number, additions in self.additions.items():
-            rows = block.rows(*self.fits[number])
+            rows = block.rows(*self.fits.value[number])
             rows.margin = saved.get(number, 0.0)
             for addition in additions:
                 rows.margin = rows.margin + addition.of(rows)
@@ -100,22 +103,20 @@ class _TrainingTable(AbstractContextManager):
         self._features = self._cached(blocks.for_training)
         self._margins: DataFrame | None = None
         self._folder: ScratchFolder | None = None
-
-    @property
-    def frame(self) -> DataFrame:
-        return self._features if self._margins is None else self._features.join(self._margins.hint("merge"), "number")
+        self.frame = self._features
 
     def save(self, margins: _Margins) -> None:
         folder = ScratchFolder(self._features.sparkSession, "margins")
         saved = folder.store(_current_margins(self.frame, margins), large_rows=True)
         self.forget_margins()
         self._margins, self._folder = self._cached(saved), folder
+        self.frame = self._features.join(self._margins.hint("merge"), "number")
 
     def forget_margins(self) -> None:
         if self._folder:
             self._margins.unpersist()
             self._folder.discard()
-        self._margins = self._folder = None
+        self._margins, self._folder, self.frame = None, None, self._features
 
     def __exit__(self, *error: object) -> None:
         self.forget_margins()
@@ -133,12 +134,13 @@ def _train_in_shared_passes(table: _TrainingTable, jobs: Mapping[int, Job]) -> d
     """Advance all fits in step. Tasks keep no state, so a lost one is simply run again."""
     blocks = table.blocks
     trainings = {number: job.learner.train(blocks.view(job.fit).space) for number, job in jobs.items()}
-    margins = _Margins({n: (job.fit.train, blocks.view(job.fit)) for n, job in jobs.items()}, {n: [] for n in jobs})
+    fits = {number: (job.fit.train, blocks.view(job.fit)) for number, job in jobs.items()}
+    margins = _Margins(blocks.table.sparkSession.sparkContext.broadcast(fits), {number: [] for number in jobs})
     answers, waiting, models = dict.fromkeys(jobs), {}, {}
     while answers:
         for number, answer in answers.items():
             # From one level of a tree to the next, the sums can at most double in size.
-            size = 0 if answer is None else 2 * answer.nbytes
+            size = 2 * _bytes_in(answer)
             try:
                 while isinstance(request := trainings[number].send(answer), AddToMargin):
                     margins.additions[number].append(request)
@@ -151,13 +153,17 @@ def _train_in_shared_passes(table: _TrainingTable, jobs: Mapping[int, Job]) -> d
             table.save(margins)
             margins = margins._replace(additions={number: [] for number in margins.additions})
         requests, size = _admitted(waiting)
-        partials = _partial_totals(table.frame, margins.only(requests), requests)
-        answers = add_up(partials, blocks.labelled, size) if requests else {}
+        answers = _one_pass(table, margins.only(requests), requests, size) if requests else {}
     table.forget_margins()
+    margins.fits.destroy()
     return models
 
 
-def _admitted(waiting: dict[int, tuple[Total, int]]) -> tuple[dict[int, Total], int]:
+def _bytes_in(answer: Answer) -> int:
+    return answer.nbytes if isinstance(answer, np.ndarray | np.generic) else sum(map(_bytes_in, answer or ()))
+
+
+def _admitted(waiting: dict[int, tuple[Total | Totals, int]]) -> tuple[dict[int, Total | Totals], int]:
     """Take the requests for one pass, and their sums' size. Earlier fits go first, so later ones wait while small."""
     requests, total = {}, 0
     for number, (request, size) in sorted(waiting.items()):
@@ -168,12 +174,26 @@ def _admitted(waiting: dict[int, tuple[Total, int]]) -> tuple[dict[int, Total],
     return requests, total
 
 
-def _partial_totals(table: DataFrame, margins: _Margins, requests: Mapping[int, Total]) -> DataFrame:
+def _one_pass(
+    table: _TrainingTable, margins: _Margins, requests: Mapping[int, Total | Totals], size: int
+) -> dict[int, Answer]:
+    """Answer the requests of several fits with one Spark job, in which every sum has a key of its own."""
+    keyed, used = {}, 0
+    for number, request in requests.items():
+        keyed[number] = dict(enumerate(request.each if isinstance(request, Totals) else [request], used))
+        used += len(keyed[number])
+    sums = add_up(_partial_totals(table.frame, margins, keyed), table.blocks.labelled, size)
+    found = {number: [sums[key] for key in keys] for number, keys in keyed.items()}
+    return {number: own if isinstance(requests[number], Totals) else own[0] for number, own in found.items()}
+
+
+def _partial_totals(table: DataFrame, margins: _Margins, totals: Mapping[int, Mapping[int, Total]]) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for block, stored in unpacked(batches):
             for number, rows in margins.restore(block, stored):
-                sums[number] = sums.get(number, 0) + requests[number].of(rows)
+                for key, total in totals[number].items():
+                    sums[key] = sums.get(key, 0) + total.of(rows)
         if sums:
             yield partial_sums(block.number, sums)
 
@@ -225,14 +245,18 @@ def _run_side_by_side(blocks: Blocks, jobs: Sequence[Job], note: Note | None) ->
 
 def train_on(training: Training, blocks: Sequence[Rows]) -> Model:
     """Answer a training's requests from blocks that are at hand."""
+
+    def summed(total: Total) -> np.ndarray:
+        return sum(map(total.of, blocks[1:]), total.of(blocks[0]))
+
     answer = None
     try:
         while True:
             request, answer = training.send(answer), None
             if isinstance(request, Total):
-                answer = request.of(blocks[0])
-                for rows in blocks[1:]:
-                    answer = answer + request.of(rows)
+                answer = summed(request)
+            elif isinstance(request, Totals):
+                answer = list(map(summed, request.each))
             else:
                 for rows in blocks:
                     rows.margin = rows.margin + request.of(rows)

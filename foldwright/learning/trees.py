@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from foldwright.learning.binning import Binning
+from foldwright.learning.binning import Binning, Layout
 from foldwright.learning.draws import mixed, seeded_keys, uniform
 from foldwright.learning.learners import Rows, Total
 
@@ -124,6 +124,13 @@ class Trees:
     def predict(self, x: np.ndarray) -> np.ndarray:
         return self.value[self.leaves(x)]
 
+    def subtree_sums(self, leaf_sums: np.ndarray) -> np.ndarray:
+        """For every node, the sum of the amounts in the leaves below it."""
+        sums, (inner,) = leaf_sums.copy(), self.is_split.nonzero()
+        for _ in range(self.depth):
+            sums[inner] = sums[self.left[inner]] + sums[self.left[inner] + 1]
+        return sums
+
     def pruned_values(self, smallest_split: float) -> np.ndarray:
         """The node values with which the trees predict as if no node below ``smallest_split`` had been split."""
         value, undone = self.value.copy(), np.flatnonzero(self.is_split & (self.size < smallest_split))
@@ -147,19 +154,20 @@ class _Level(NamedTuple):
 
 
 def grow(
-    binning: Binning, rules: TreeRules, targets: Targets, seed: tuple, first: int = 0
+    binning: Binning, rules: TreeRules, targets: Targets, seed: tuple, first: int = 0, drifting: bool = False
 ) -> Generator[Total, np.ndarray, Trees]:
     """Grow several trees at once, with one request per level, or several if its histograms are too large for one.
 
     ``targets`` gives a block's :func:`paired` sums. The trees are numbered from ``first``; that or ``seed`` must
     differ between the calls of one fit. A node draws by its tree's number and its path from the root, so a tree is
-    the same whichever others grow beside it.
+    the same whichever others grow beside it. ``drifting`` targets change between levels, so no sum is reused.
     """
     levels, gains = [], np.zeros(len(binning.values))
-    at_once = max(1, HISTOGRAM_BYTES // (np.dtype(complex).itemsize * (len(binning.column_of_cut) + 1)))
+    at_once = max(1, HISTOGRAM_BYTES // (np.dtype(complex).itemsize * binning.layout.width))
 
     def count(nodes: np.ndarray) -> Generator[Total, np.ndarray, np.ndarray]:
-        histograms = yield Total(partial(_histograms, binning, targets, (seed, first), tuple(levels), nodes))
+        descent = (seed, first, len(levels) if drifting else 0)
+        histograms = yield Total(partial(_histograms, binning.layout, targets, descent, tuple(levels), nodes))
         return _sums_above_cuts(histograms, binning)
 
     def splits(nodes: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -195,7 +203,7 @@ def grow(
         smaller = (left + (children.imag[1::2] < children.imag[0::2]))[going]
         small, large = is_open[smaller], is_open[smaller ^ 1]
         frontier = np.concatenate([smaller[small], smaller[large] ^ 1])
-        if len(frontier) > at_once:
+        if drifting or len(frontier) > at_once:
             sums = None
         elif sums is None:
             sums = yield from count(frontier)
@@ -274,7 +282,7 @@ def _sums_above_cuts(histograms: np.ndarray, binning: Binning) -> np.ndarray:
 
 
 def _histograms(
-    binning: Binning, targets: Targets, seed: tuple, levels: Sequence[_Level], wanted: np.ndarray, rows: Rows
+    layout: Layout, targets: Targets, seed: tuple, levels: Sequence[_Level], wanted: np.ndarray, rows: Rows
 ) -> np.ndarray:
     """One block's sums by bin for the roots, or for the wanted nodes below the levels. Resumes a cached descent."""
     if rows.cache.get("seed") == seed:
@@ -298,8 +306,8 @@ def _histograms(
         nodes, node = len(wanted), numbers[node]
         (counted,) = (node >= 0).nonzero()
         sums, row, node = sums[counted], row[counted], node[counted]
-    width, together = len(binning.column_of_cut) + 1, _ADDITIONS_AT_ONCE // max(1, len(row)) + 1
-    places = rows.cached("places", lambda: _occupied_places(rows.x, binning), binning)
+    width, together = layout.width, _ADDITIONS_AT_ONCE // max(1, len(row)) + 1
+    places = rows.cached("places", lambda: _occupied_places(rows.x, layout), layout)
     histograms = np.zeros(nodes * width, dtype=sums.dtype)
     starts, repeated = node * width, sums[None].repeat(min(together, len(places)), axis=0).ravel()
     for first in range(0, len(places), together):
@@ -310,14 +318,14 @@ def _histograms(
     return histograms.reshape(nodes, width)
 
 
-def _occupied_places(x: np.ndarray, binning: Binning) -> np.ndarray:
+def _occupied_places(x: np.ndarray, layout: Layout) -> np.ndarray:
     """The rows' histogram places, a row per column, padded with 0.
 
     Lowest bins are never needed, so with sparse indicators a row has far fewer places than there are features.
     """
-    bins, place_type = x.T[binning.usable], np.min_scalar_type(len(binning.column_of_cut))
+    bins, place_type = x.T[layout.columns], np.min_scalar_type(layout.width - 1)
     places, occupied = bins.astype(place_type), bins > 0
-    places += binning.first_cut[binning.usable, None].astype(place_type)
+    places += layout.starts[:, None].astype(place_type)
     places *= occupied
     if 2 * np.count_nonzero(occupied) >= bins.size:
         return places

@@ -15,7 +15,7 @@ from foldwright.learning.contributions import contributions, used_features
 from foldwright.learning.dense_network import DenseNetwork
 from foldwright.learning.draws import Draws
 from foldwright.learning.forests import Forest, bagged_trees, decision_tree, extra_trees
-from foldwright.learning.learners import Rows, Space, sigmoid
+from foldwright.learning.learners import AddToMargin, Rows, Space, sigmoid
 from foldwright.learning.linear import Logistic, SupportVectors
 from foldwright.learning.training import train_on
 from foldwright.networks.layers import Convolution, MaxPool, Rectify, dense_stack
@@ -237,3 +237,88 @@ def test_a_forest_is_the_same_however_its_trees_are_batched(forest):
     for at_once in (1, 5):
         np.testing.assert_allclose(held_out_scores(trees_per_pass=at_once), held_out_scores())
     assert not np.allclose(held_out_scores(seed=1), held_out_scores())
+
+
+def passes_of(learner, y):
+    """The model, and how many passes its training took."""
+    passes = 0
+
+    def counted(training):
+        nonlocal passes
+        answer = None
+        try:
+            while True:
+                request = training.send(answer)
+                passes += not isinstance(request, AddToMargin)
+                answer = yield request
+        except StopIteration as finished:
+            return finished.value
+
+    training = learner.train(Space(4, max(2, y.max() + 1), BINNING))
+    return train_on(counted(training), [block(np.arange(len(X)), X, y, W)]), passes
+
+
+@pytest.mark.parametrize("kind", [GradientBoosting, RegularisedBoosting])
+@pytest.mark.parametrize("y", [RING, SLOPED + RING], ids=["two_classes", "three_classes"])
+def test_staggered_rounds_take_one_pass_each_and_learn_as_well(kind, y):
+    def loss(model):
+        chances = model.predict(X)
+        chances = np.hstack([1 - chances, chances]) if chances.shape[1] == 1 else chances
+        return -np.average(np.log(chances[np.arange(len(X)), y]), weights=W)
+
+    plain, many = passes_of(kind(rounds=60, depth=4, row_share=0.8), y)
+    staggered, few = passes_of(kind(rounds=60, depth=4, row_share=0.8, staggered=True), y)
+    assert few == 1 + 60 + 4 and many > 3 * few
+    assert len(staggered.stages) == 60 and loss(staggered) < loss(plain) + 0.01
+
+
+def test_staggered_trees_split_and_step_at_the_margins_of_their_pass():
+    depth, l2 = 3, 1.5
+    model = fit(RegularisedBoosting(rounds=8, depth=depth, rate=0.3, l2=l2, staggered=True), SLOPED, blocks=3)
+
+    def sums(rounds, rows):
+        chances = sigmoid(model.margins(X, max(0, rounds))[0])
+        return (W * (SLOPED - chances))[rows].sum(), (W * chances * (1 - chances))[rows].sum()
+
+    def merit(rounds, rows, column, threshold):
+        sides = [sums(rounds, rows & side) for side in (X[:, column] <= threshold, X[:, column] > threshold)]
+        return sum(residual**2 / (weight + l2) if weight >= 1 else -np.inf for residual, weight in sides)
+
+    def check(number, tree, node, rows, level):
+        if not tree.is_split[node]:
+            residual, weight = sums(number, rows)
+            assert tree.value[node] == pytest.approx(residual / (weight + l2))
+            return
+        known, column, threshold = number + level - depth, tree.column[node], tree.threshold[node]
+        best = max(merit(known, rows, other, cut) for other in range(4) for cut in range(5))
+        assert merit(known, rows, column, threshold) == pytest.approx(best)
+        check(number, tree, tree.left[node], rows & (X[:, column] <= threshold), level + 1)
+        check(number, tree, tree.left[node] + 1, rows & (X[:, column] > threshold), level + 1)
+
+    for number, tree in enumerate(model.stages):
+        assert tree.depth == depth
+        check(number, tree, 0, np.ones(len(X), bool), 0)
+
+
+def test_staggered_settings_are_read_off_a_larger_model():
+    larger = fit(GradientBoosting(rounds=20, rate=[0.05, 0.2], staggered=True), RING)
+    alone = fit(GradientBoosting(rounds=7, rate=0.2, staggered=True), RING, blocks=5)
+    np.testing.assert_allclose(larger.predict_variants(X, [{"rounds": 7, "rate": 0.2}]), alone.predict(X))
+
+
+@pytest.mark.parametrize("rounds", [0, 1, 9])
+def test_staggered_rounds_all_end_without_splits_and_with_wide_levels(rounds, monkeypatch):
+    bare = fit(RegularisedBoosting(rounds=rounds, smallest_gain=1e9, staggered=True), RING)
+    monkeypatch.setattr(tree_growing, "HISTOGRAM_BYTES", 1)
+    wide = fit(RegularisedBoosting(rounds=rounds, staggered=True), SLOPED)
+    assert [tree.depth for tree in [*bare.stages, *wide.stages]] == [0] * rounds + [3] * rounds
+
+
+def test_adaboost_takes_one_pass_a_stump_and_gives_each_the_say_of_its_error():
+    model, passes = passes_of(AdaBoost(rounds=30, rate=0.75), SLOPED)
+    weights = W.copy()
+    for tree, say in model.stages:
+        missed = (tree.predict(X)[0] > 0) != SLOPED
+        assert say == pytest.approx(0.75 * math.log(weights[~missed].sum() / weights[missed].sum()), rel=1e-5)
+        weights *= np.exp(say * missed)
+    assert passes == len(model.stages) == 30
