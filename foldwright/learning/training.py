@@ -29,11 +29,17 @@ from foldwright.learning.cases import Fit
 from foldwright.learning.learners import AddToMargin, Answer, Model, Rows, SummingLearner, Total, Totals, Training
 from foldwright.operators.frames import union_all
 from foldwright.session import small_table_bytes
-from foldwright.workspace import ScratchFolder, checkpoint
+from foldwright.workspace import ScratchFolder, checkpoint, under_settings
 
 _ADDITIONS_BETWEEN_SAVES = 12
 _BYTES_PER_PASS = 256 << 20
 _LANES_PER_CORE = 3
+# A pass hands a few large rows to Python. Re-planning it or compiling it would take longer than running it.
+_WHILE_TRAINING = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 Note = Callable[[Model], Any]
 
@@ -100,7 +106,7 @@ class _TrainingTable(AbstractContextManager):
 
     def __init__(self, blocks: Blocks):
         self.blocks = blocks
-        self._features = self._cached(blocks.for_training)
+        self._features = self._cached(under_settings(blocks.for_training, _WHILE_TRAINING))
         self._margins: DataFrame | None = None
         self._folder: ScratchFolder | None = None
         self.frame = self._features

@@ -11,6 +11,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache
 from pathlib import Path
 from typing import Any
 from urllib.parse import unquote
@@ -134,6 +135,26 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def under_settings(frame: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """The same table in a session with other settings. Unlike :func:`settings`, this touches no concurrent work."""
+    spark, view = frame.sparkSession, f"table_{uuid.uuid4().hex}"
+    with _SETUP:
+        side = _side_session(spark, frozenset(values.items()))
+        for name, value in {**spark.conf.getAll, **values}.items() - side.conf.getAll.items():
+            side.conf.set(name, value)
+    frame.createGlobalTempView(view)
+    try:
+        return side.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+@lru_cache(maxsize=4)
+def _side_session(spark: SparkSession, values: frozenset) -> SparkSession:
+    """One session for each choice of settings, since every session starts Python workers of its own."""
+    return spark.newSession()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:

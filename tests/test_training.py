@@ -58,6 +58,8 @@ def test_shared_passes_give_the_same_models_as_side_by_side_fits(spark, table):
         "adaboost": AdaBoost(rounds=4),
         "boosting": GradientBoosting(rounds=3, depth=2),
         "past_two_saves": RegularisedBoosting(rounds=25, depth=2, row_share=0.8, column_share=0.7),
+        "staggered": RegularisedBoosting(rounds=25, row_share=0.8, column_share=0.7, staggered=True),
+        "staggered_on_all_rows": GradientBoosting(rounds=15, staggered=True),
         "logistic": Logistic(),
         "svm": SupportVectors(waves=10),
         "network": DenseNetwork(hidden=5, epochs=3),
@@ -106,6 +108,15 @@ def test_a_table_that_may_not_be_copied_takes_a_pass_a_level_within_the_byte_bud
     assert (scores() == together).all() and list(map(len, passes[5:])) == [1] * 9
 
 
+def test_staggered_boosting_and_stumps_share_one_pass_a_round_for_all_folds(spark, table, monkeypatch):
+    passes, add_up = [], training.add_up
+    monkeypatch.setattr(training, "add_up", lambda *given: passes.append(add_up(*given)) or passes[-1])
+    learners = {"trees": GradientBoosting(rounds=8, depth=3, staggered=True), "stumps": AdaBoost(rounds=8)}
+    with settings(spark, {VALUES_PER_BLOCK: 300}):
+        cross_fit(cases_of(table), learners, fold_fits(3), may_copy=False)
+    assert len(passes) == 1 + 8 + 3
+
+
 def test_held_out_gini_is_the_same_when_merged_in_a_tree(spark, table, monkeypatch):
     cases, learner = cases_of(table), RegularisedBoosting(rounds=3, depth=1)
     with settings(spark, {VALUES_PER_BLOCK: 200}):

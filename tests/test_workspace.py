@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from foldwright.workspace import ScratchFolder, checkpoint, shared_folder, staged
+from foldwright.workspace import ScratchFolder, checkpoint, settings, shared_folder, staged, under_settings
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
@@ -36,3 +36,12 @@ def test_large_rows_are_stored_one_per_row_group(spark):
     assert pq.read_metadata(file).num_row_groups == 3
     scratch.discard()
     assert not file.exists()
+
+
+def test_a_table_under_other_settings_leaves_its_own_session_alone(spark):
+    name, views = "spark.sql.adaptive.enabled", spark.catalog.listTables("global_temp")
+    with settings(spark, {"made.up.option": "passed on"}):
+        moved, again = (under_settings(spark.range(5), {name: "false"}) for _ in range(2))
+    assert moved.count() == 5 and moved.sparkSession is again.sparkSession
+    assert [moved.sparkSession.conf.get(key) for key in (name, "made.up.option")] == ["false", "passed on"]
+    assert spark.conf.get(name) == "true" and spark.catalog.listTables("global_temp") == views
