@@ -24,7 +24,11 @@ def first_level(cases: Cases, scores: DataFrame, members: Sequence[str]) -> Data
 
 
 def second_level(frame: DataFrame, key: str, members: Sequence[str], label: str, learner: Learner) -> DataFrame:
-    """Fit a learner on the labelled rows' member columns, and add its ``probability`` to all rows."""
+    """Fit a learner on the labelled rows' member columns, and add its ``probability`` to all rows.
+
+    The members' held-out labels are 0 or 1, so Spark reduces any number of rows to ``2 ** (members + 1)`` counts.
+    The learner sees only those.
+    """
     cases = Cases.of(frame, key, members, label)
     scores = cross_fit(cases, {"second_level": learner}, [Fit([0], [0, UNLABELLED])]).scores
     return cases.attach(scores.select("case", "part", F.col("scores")[0].alias("probability")))

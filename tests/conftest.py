@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from foldwright.learning import training
 from foldwright.session import ROWS_PER_TASK, SMALL_TABLE_BYTES, VALUES_PER_BLOCK, build_session
 from foldwright.workspace import settings
 from tests import made_up
@@ -50,6 +51,12 @@ def odd_source(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def shared_passes_only(monkeypatch):
+    """Fails a job that would copy its training table to one task per fit."""
+    monkeypatch.delattr(training, "_run_side_by_side")
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Settings under which even tiny tables take the plans that are meant for huge ones."""

@@ -179,6 +179,7 @@ def test_ensemble_comparison(spark, odd_source, tmp_path, train, good_accuracy):
     assert stored(tmp_path, "adaboost_confusion_matrix").n.sum() == len(train)
 
 
+@pytest.mark.usefixtures("shared_passes_only")
 def test_importance_finds_the_planted_features(spark, odd_source):
     ranking = local(jobs.passenger_feature_importance(spark, odd_source))
     assert ranking.groupby("model").importance.sum().tolist() == pytest.approx([1] * 4) and len(ranking) == 40

@@ -68,6 +68,7 @@ def test_a_saved_stack_scores_like_the_fitted_one(spark, odd_source, tmp_path):
     assert scored.groupby(list(MEMBERS)).probability.nunique().max() == 1
 
 
+@pytest.mark.usefixtures("shared_passes_only")
 def test_a_saved_claim_model_ranks_held_out_policies(spark, larger_source, tmp_path):
     scored = local(policies.policy_saved_claim_scoring(spark, larger_source, str(tmp_path)), "id")
     np.testing.assert_allclose(scored.probability, scored.original_probability, atol=1e-12)
