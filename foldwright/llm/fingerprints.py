@@ -74,20 +74,23 @@ def with_fingerprints(
 
     A text with fewer than ``min_terms`` of them fills up with its rarest secondary terms, and one with neither kind
     uses all its terms. Only a text without any term gets just the hash of the text itself. Null counts as empty.
+    ``fingerprint_basis`` tells these cases apart: 'primary', 'secondary', 'unlisted' or 'text'.
 
     The hashes are hexadecimal and joined by dots; that of a subset without any of the terms is left empty. Under one
     lexicon, equal texts have equal fingerprints, whatever their ids. Texts of any length are read whole, an empty
-    table stays empty, and a column ``fingerprint`` is replaced.
+    table stays empty, and columns that have a result's name are replaced.
     """
     signed = subset_hashes(documents, lexicon, halvings, seed, min_terms)
     joined, found = signed.lookup(documents, document_key(), hot_keys=False)
-    return joined.select(*beside(documents, fingerprint=spelt(found["hashes"], found.key("variant"), halvings)))
+    fingerprint = spelt(found["hashes"], found.key("variant"), halvings)
+    basis = F.coalesce(found["basis"], F.lit("text"))
+    return joined.select(*beside(documents, fingerprint=fingerprint, fingerprint_basis=basis))
 
 
 def subset_hashes(
     documents: DataFrame, lexicon: Lexicon, halvings: Sequence[int] = HALVINGS, seed: int = 0, min_terms: int = 5
 ) -> Stored:
-    """The compact form of the fingerprints: the ``hashes`` of each text with a term, by its :func:`document_key`."""
+    """Compact fingerprints: the ``hashes`` and ``basis`` of each text with a term, by its :func:`document_key`."""
     hashes = _hash_subsets(halvings, seed).alias("hashes")
     joined, entry = lexicon.terms.lookup(_terms(documents), {"term": "term"})
     primary = F.sort_array(F.collect_set(F.when(entry["rank"] == 0, F.col("term")))).alias("terms")
@@ -99,8 +102,9 @@ def subset_hashes(
         plain = scratch.store(gathered.select("doc", "variant", is_short, hashes))
         short = scratch.store(plain.frame.where("is_short").select("doc", "variant"))
         joined, listed = short.lookup(documents, document_key(), hot_keys=False)
-        filled = _filled_terms(joined.where(listed.exists), lexicon, min_terms).select("doc", "variant", hashes)
-        return Stored.of(plain.frame.where("NOT is_short").drop("is_short").union(filled))
+        filled = _filled_terms(joined.where(listed.exists), lexicon, min_terms)
+        enough = plain.frame.where("NOT is_short").drop("is_short").withColumn("basis", F.lit("primary"))
+        return Stored.of(enough.union(filled.select("doc", "variant", hashes, "basis")))
 
 
 def spelt(hashes: Column, variant: Column, halvings: Sequence[int] = HALVINGS) -> Column:
@@ -125,7 +129,7 @@ def _terms(documents: DataFrame) -> DataFrame:
 
 
 def _filled_terms(documents: DataFrame, lexicon: Lexicon, min_terms: int) -> DataFrame:
-    """The sorted ``terms`` of texts that have too few primary ones."""
+    """The sorted ``terms`` of texts that have too few primary ones, and as ``basis`` the last kind drawn on."""
     joined, entry = lexicon.terms.lookup(_terms(documents), {"term": "term"})
     kinds = joined.groupBy("doc", "variant").agg(
         F.collect_set(F.when(entry["rank"] == 0, F.col("term"))).alias("primary"),
@@ -134,7 +138,8 @@ def _filled_terms(documents: DataFrame, lexicon: Lexicon, min_terms: int) -> Dat
     )
     filled = F.concat("primary", F.slice(F.sort_array("secondary")["term"], 1, min_terms - F.size("primary")))
     chosen = F.when(F.size("primary") + F.size("secondary") == 0, F.col("unknown")).otherwise(filled)
-    return kinds.select("doc", "variant", F.sort_array(chosen).alias("terms"))
+    basis = F.when(F.size("secondary") > 0, "secondary").when(F.size("primary") > 0, "primary").otherwise("unlisted")
+    return kinds.select("doc", "variant", F.sort_array(chosen).alias("terms"), basis.alias("basis"))
 
 
 def _swamped_documents(documents: DataFrame, common: Stored, swamped_share: float, scratch: Scratch) -> Stored:

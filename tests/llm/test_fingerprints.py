@@ -120,5 +120,21 @@ def test_texts_without_primary_terms_go_by_their_other_terms(spark):
     assert means["common"] == means["unknown"] == 1 > means["touched"] > 0.2 and means["unrelated"] == 0
 
 
+def test_every_row_says_which_kind_of_terms_it_used(spark):
+    corpus = [*["one two three four five the"] * 3, *[f"the rare{number}" for number in range(40)]]
+    lexicon = fit_lexicon(documents(spark, list(enumerate(corpus))))
+    expected = {
+        "one two three four five the": "primary",
+        "one rare1": "primary",
+        "one the": "secondary",
+        "the rare1": "secondary",
+        "rare1 unseen": "unlisted",
+        "?!": "text",
+        None: "text",
+    }
+    result = with_fingerprints(documents(spark, list(enumerate(expected))), lexicon)
+    assert dict(result.select("text", "fingerprint_basis").collect()) == expected
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     assert with_fingerprints(documents(spark, []), fit_lexicon(documents(spark, []))).count() == 0
