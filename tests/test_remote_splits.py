@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwright.learning import training
+from foldwright.learning.adaboost import AdaBoost
 from foldwright.learning.cases import Cases, fold_fits
 from foldwright.learning.forests import Forest
 from foldwright.learning.validation import cross_fit, note_gains
@@ -56,3 +57,7 @@ def test_fewer_deep_forests_are_held_at_once_the_more_cases_there_are():
     jobs = [training.Job(Forest(trees=100), fit) for fit in fold_fits(10)]
     widest = [max(map(len, training._waves(jobs, cases))) for cases in (1_000, 40_000, 400_000)]
     assert widest == [10, 4, 1]
+
+
+def test_adaboost_collects_no_histograms(spark, cases, collected):
+    assert_same_model_without_histograms(spark, cases, collected, AdaBoost(rounds=3, rate=0.75))
