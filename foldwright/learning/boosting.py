@@ -179,6 +179,8 @@ class _Boosting(SummingLearner):
     def _rounds(self, space: Space, weights: np.ndarray, first: int) -> Iterator[_Round]:
         features, rules = self.features or range(space.features), self._rules(space.features)
         binning = space.binning.limited_to(features)
+        # Rounds that follow one another count only half of each level, for which they need the histograms at hand.
+        remote = space.remote and self.staggered
         for number in range(first, self.rounds):
             seed = (self.seed, number)
             if self.column_share < 1:
@@ -186,7 +188,7 @@ class _Boosting(SummingLearner):
                 binning = space.binning.limited_to(shuffled[: max(1, int(self.column_share * len(features)))])
             derivatives = partial(_derivatives, weights, self.row_share, seed)
             targets = partial(_targets, derivatives, self.by_curvature)
-            yield _Round(derivatives, grow(binning, rules, targets, seed, drifting=self.staggered))
+            yield _Round(derivatives, grow(binning, rules, targets, seed, drifting=self.staggered, remote=remote))
 
     def _one_by_one(self, rounds: Iterator[_Round], rates: np.ndarray) -> Boosting:
         stages = []

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from foldwright.learning import training
 from foldwright.learning.adaboost import AdaBoost
+from foldwright.learning.boosting import GradientBoosting
 from foldwright.learning.cases import Cases, fold_fits
 from foldwright.learning.forests import Forest
 from foldwright.learning.validation import cross_fit, note_gains
@@ -61,3 +62,8 @@ def test_fewer_deep_forests_are_held_at_once_the_more_cases_there_are():
 
 def test_adaboost_collects_no_histograms(spark, cases, collected):
     assert_same_model_without_histograms(spark, cases, collected, AdaBoost(rounds=3, rate=0.75))
+
+
+def test_staggered_boosting_collects_no_histograms(spark, cases, collected):
+    learner = GradientBoosting(rounds=3, depth=2, smallest_leaf=2, staggered=True)
+    assert_same_model_without_histograms(spark, cases, collected, learner)
