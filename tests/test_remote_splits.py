@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from foldwright.learning import training
 from foldwright.learning.adaboost import AdaBoost
-from foldwright.learning.boosting import GradientBoosting
+from foldwright.learning.boosting import GradientBoosting, RegularisedBoosting
 from foldwright.learning.cases import Cases, fold_fits
 from foldwright.learning.forests import Forest
 from foldwright.learning.validation import cross_fit, note_gains
@@ -67,3 +67,8 @@ def test_adaboost_collects_no_histograms(spark, cases, collected):
 def test_staggered_boosting_collects_no_histograms(spark, cases, collected):
     learner = GradientBoosting(rounds=3, depth=2, smallest_leaf=2, staggered=True)
     assert_same_model_without_histograms(spark, cases, collected, learner)
+
+
+def test_regularised_boosting_has_the_same_gains_without_collecting_histograms(spark, cases, collected):
+    learner = RegularisedBoosting(rounds=3, depth=2, column_share=0.5, staggered=True)
+    assert_same_model_without_histograms(spark, cases, collected, learner)
