@@ -43,7 +43,8 @@ def passenger_forest_export(
     scored = with_probabilities(cases.table, {"both": [fitted, loaded]})
     if differing := scored.where(F.abs(F.col("both")[0] - F.col("both")[1]) > _ROUNDING).count():
         raise RuntimeError(f"the saved forest scores {differing} kinds of passenger otherwise than the fitted one")
-    nodes = saved.table("nodes").join(_arrivals(cases, loaded), ["tree", "node"])
+    # Both sides have a row per node, so neither is worth collecting for a broadcast.
+    nodes = saved.table("nodes").hint("merge").join(_arrivals(cases, loaded), ["tree", "node"])
     splits = "feature", "threshold", "left_node", "right_node"
     return nodes.select("tree", "node", *splits, F.col("value").alias("probability"), "n", "survivors")
 
