@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from foldwright.arrow import PARTIAL_SUMS, add_up, partial_sums, to_lists, to_matrix
 from foldwright.workspace import ship_package
 
+_VALUES_AT_ONCE = 500_000
+
 
 @dataclass(frozen=True)
 class PrincipalComponents:
@@ -27,7 +29,7 @@ class PrincipalComponents:
 
         def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = None
-            for batch in batches:
+            for batch in _pieces(batches, column):
                 x = np.column_stack([to_matrix(batch[column]), np.ones(len(batch))])
                 total = x.T @ x if total is None else total + x.T @ x
             if total is not None:
@@ -47,7 +49,7 @@ class PrincipalComponents:
         """Replace the column by its ``components`` and the mean ``squared_error`` of rebuilding it from them."""
 
         def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _pieces(batches, column):
                 centred = to_matrix(batch[column]) - self.mean
                 components = centred @ self.directions.T
                 errors = np.square(centred - components @ self.directions).mean(axis=1)
@@ -56,3 +58,10 @@ class PrincipalComponents:
 
         kept = frame.drop(column).schema.toDDL()
         return frame.mapInArrow(project, f"{kept}, components array<double>, squared_error double")
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Batches cut to a bounded number of values, as each step makes several copies of them in double precision."""
+    for batch in filter(len, batches):
+        rows = max(1, _VALUES_AT_ONCE // max(1, len(batch[column][0])))
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
