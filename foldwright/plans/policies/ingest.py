@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.operators.frames import spread, stack_splits
+from foldwright.operators.repeated_rows import distinct_rows
 from foldwright.plans.policies.tables import FEATURES, MISSING
 from foldwright.sources.csv_files import read_csv_header, read_csv_with_marker
 from foldwright.sources.outputs import Outputs
@@ -42,7 +43,7 @@ def load_policy_files(spark: SparkSession, source: str) -> DataFrame:
 def policy_duplicate_rows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count the training policies by how often their whole row is stored. Writes ``distinct_policies``."""
     policies = read_table(spark, source, "policies_train")
-    Outputs(spark, output).table("distinct_policies", policies.distinct())
+    Outputs(spark, output).table("distinct_policies", distinct_rows(policies, "id"))
     # To count copies, the id and a hash of the row are shuffled in place of all 59 columns.
     counted = policies.groupBy("id", F.xxhash64(*policies.columns)).agg(F.count("*").alias("copies"))
     return counted.groupBy("copies").agg(
