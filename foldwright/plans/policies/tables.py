@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwright.operators.repeated_rows import distinct_rows
 from foldwright.sources.schemas import POLICY_FEATURES
 from foldwright.sources.tables import read_pair, read_table
 
@@ -27,8 +28,8 @@ SHORTLIST = [name for name in FEATURES if "_calc_" not in name and name not in _
 
 
 def once_each(policies: DataFrame, features: Iterable[str] = FEATURES) -> DataFrame:
-    """One row per training policy. Only the given features are read and shuffled, as equal ids mean equal rows."""
-    return policies.select("id", "target", *features).distinct()
+    """One row per training policy. Only the given features are read and compared, as equal ids mean equal rows."""
+    return distinct_rows(policies.select("id", "target", *features), "id")
 
 
 def training_policies(spark: SparkSession, source: str, features: Iterable[str] = FEATURES) -> DataFrame:

@@ -41,3 +41,8 @@ def test_only_whole_copies_are_removed_whatever_the_keys(spark, small_table_byte
 def test_counting_copies_compares_only_policies_whose_id_repeats(spark, odd_source, compared):
     jobs.policy_duplicate_rows(spark, odd_source)
     assert compared == [rows_with_repeated_ids(odd_source)]
+
+
+def test_the_marker_profile_compares_only_policies_whose_id_repeats(spark, odd_source, compared):
+    jobs.policy_sentinel_profile(spark, odd_source)
+    assert compared == [rows_with_repeated_ids(odd_source)]
