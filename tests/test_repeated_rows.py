@@ -46,3 +46,9 @@ def test_counting_copies_compares_only_policies_whose_id_repeats(spark, odd_sour
 def test_the_marker_profile_compares_only_policies_whose_id_repeats(spark, odd_source, compared):
     jobs.policy_sentinel_profile(spark, odd_source)
     assert compared == [rows_with_repeated_ids(odd_source)]
+
+
+def test_scaling_compares_only_policies_whose_id_repeats(spark, odd_source, compared):
+    scaled = jobs.policy_standard_scaling(spark, odd_source)
+    assert compared == [rows_with_repeated_ids(odd_source)]
+    assert scaled.where("split = 'train'").count() == stored(odd_source, "policies_train").id.nunique()
