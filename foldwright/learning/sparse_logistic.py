@@ -3,12 +3,14 @@
 The intercept and each field's commonest levels are the head of the model, a vector of bounded length. The other
 levels of a field are its tail, whose weights are a column of the training table. A row has one level per field, so a
 tail's part of the Hessian is diagonal and can be eliminated level by level. One step of Newton's method on the head
-and a whole tail is then a few aggregates, a small linear system and a join. Several tails take turns.
+and a whole tail is then a few aggregates, a small linear system and a join. Several tails take turns, which needs
+many more steps, so the head also takes in as much of all tails but the longest as it has room for.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -52,7 +54,8 @@ class SparseModel:
 class SparseLogistic:
     """Minimises ``c`` times the summed log loss plus half the squared weights; the intercept is not penalised.
 
-    ``head_levels`` of each field are in the head. That changes how fast the one optimum is reached, not where it is.
+    At least ``head_levels`` of each field are in the head, which grows further while its Hessian is a small table.
+    That changes how fast the one optimum is reached, not where it is.
     The fit has converged when no tail's step moves any row's log-odds by more than ``tolerance``.
     """
 
@@ -65,7 +68,8 @@ class SparseLogistic:
         """Learn from the rows with a 0/1 label, giving every value of every field an indicator of its own."""
         labelled = frame.where(F.col(label).isNotNull())
         vocabulary = Vocabulary.fit(labelled, fields)
-        layout = _Layout.of(vocabulary, self.head_levels)
+        room = math.isqrt(max(0, small_table_bytes(frame.sparkSession)) // np.dtype(float).itemsize)
+        layout = _Layout.of(vocabulary, self.head_levels, room)
         alike = vocabulary.transform(labelled, row_key).groupBy("indices")
         cases = checkpoint(layout.arrange(alike.agg(F.count("*").alias("n"), F.sum(label).alias("positives"))))
         rows, positives = cases.select(F.sum("n"), F.sum("positives")).first()
@@ -116,10 +120,14 @@ class _Layout(NamedTuple):
     tails: Sequence[range]
 
     @classmethod
-    def of(cls, vocabulary: Vocabulary, head_levels: int) -> _Layout:
-        fields = vocabulary.fields.values()
-        tails = [indices[head_levels:] for indices in fields if len(indices) > head_levels]
-        return cls([indices[:head_levels] for indices in fields], tails or [range(0)])
+    def of(cls, vocabulary: Vocabulary, head_levels: int, room: int) -> _Layout:
+        """The head is filled up to ``room`` levels from the shorter tails, the shortest first."""
+        fields = list(vocabulary.fields.values())
+        sizes = [min(len(indices), head_levels) for indices in fields]
+        for place in sorted(range(len(fields)), key=lambda place: len(fields[place]))[:-1]:
+            sizes[place] = min(len(fields[place]), sizes[place] + max(0, room - sum(sizes)))
+        tails = [indices[size:] for indices, size in zip(fields, sizes) if len(indices) > size]
+        return cls([indices[:size] for indices, size in zip(fields, sizes)], tails or [range(0)])
 
     @property
     def head(self) -> list[int]:

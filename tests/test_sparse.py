@@ -55,6 +55,14 @@ def test_several_tails_take_turns_in_the_large_scale_plan(spark, as_if_huge):
     assert model.converged and largest_gradient(rows, ["a", "b"], "y", local(model.weights), model.intercept) < 1e-3
 
 
+def test_a_second_field_with_hundreds_of_levels_takes_no_more_steps(spark):
+    columns = "id DIV 2 AS item", "pmod(hash(id, 1), 400) AS kind", "int(pmod(hash(id), 3) = 0) AS y"
+    table = spark.range(3000).selectExpr("id", *columns)
+    model = SparseLogistic(most_steps=7).fit(table, ["item", "kind"], "y", "id")
+    assert model.converged
+    assert largest_gradient(local(table), ["item", "kind"], "y", local(model.weights), model.intercept) < 1e-9
+
+
 def test_one_label_gives_no_probabilities(spark):
     table = spark.range(6).selectExpr("id", "id % 2 AS a", "1 AS y")
     scored = SparseLogistic().fit(table, ["a"], "y", "id").transform(table, "id")
