@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwright.functions import arrays, numeric, randomness, text
-from foldwright.functions.sql_text import literal, quoted
+from foldwright.functions.sql_text import literal, quoted, transform_each_once
 from foldwright.operators.frames import local_table
+from foldwright.operators.joins import measured_bytes
 
 
 @pytest.fixture
@@ -87,3 +88,17 @@ def test_draws_have_their_distributions_and_ignore_partitioning(spark):
 @pytest.mark.parametrize("value", ["it's", "a\\b", "${spark.app.name}", "𠮷", "", 0.1 + 0.2, -7, None])
 def test_literals_read_back_exactly(spark, value):
     assert spark.range(1).selectExpr(f"{literal(value)} AS {quoted('a.b `c`')}").first()["a.b `c`"] == value
+
+
+def test_equal_elements_share_one_evaluation(apply):
+    once = F.expr(transform_each_once("x", "pair", "struct(pair.a * 2 AS doubled, rand(0) AS draw)"))
+    pairs = [{"a": 1, "b": None}, {"a": 2, "b": 0.5}, {"a": 1, "b": None}, {"a": 1, "b": 0.5}]
+    found, empty, null = apply(lambda _: once, [pairs, [], None], "array<struct<a: int, b: double>>")
+    assert [result.doubled for result in found] == [2, 4, 2, 2] and empty == [] and null is None
+    assert found[0].draw == found[2].draw and len({result.draw for result in found}) == 3
+
+
+def test_nested_fields_count_towards_the_size_of_a_lookup(spark):
+    flat, nested = "struct(id, id AS a, id AS b, id AS c)", "struct(id, struct(id AS a, id AS b, id AS c) AS rest)"
+    sizes = [measured_bytes(spark.range(3).selectExpr(f"array({entry}, {entry}) AS list")) for entry in (flat, nested)]
+    assert sizes == [3 * (8 + 2 * 4 * 8)] * 2
