@@ -16,19 +16,21 @@ _NARROW_COLUMNS = 8
 def distinct_rows(frame: DataFrame, key: str) -> DataFrame:
     """The rows of ``frame.distinct()``, for a table in which ``key`` is nearly unique. It may be null.
 
-    A row whose key occurs once has no copy, so it is passed on as it is. The others are compared in all columns, in
-    tasks of a bounded number of rows. If too many keys repeat to tell every task of them, all rows are compared.
+    A row whose key occurs once has no copy, so it is passed on as it is. The others are compared in all columns. If
+    too many keys repeat to tell every task of them, all rows are compared. Keys are counted and rows are compared in
+    tasks of a bounded number of rows, however few shuffle partitions the session has.
     """
     if len(frame.columns) <= _NARROW_COLUMNS:
         return frame.distinct()
-    hashed = F.xxhash64(key)
-    repeated = Lookup.of(frame.groupBy(hashed.alias("_key")).agg(F.count("*").alias("_rows")).where("_rows > 1"))
 
-    def compared(rows: DataFrame, count: int) -> DataFrame:
-        return rows.repartition(math.ceil((count or 1) / rows_per_task(frame.sparkSession)), key).distinct()
+    def dealt(rows: DataFrame, count: int, by: str) -> DataFrame:
+        return rows.repartition(math.ceil((count or 1) / rows_per_task(frame.sparkSession)), by)
 
+    hashed, total = F.xxhash64(key), frame.count()
+    by_key = dealt(frame.select(hashed.alias("_key")), total, "_key").groupBy("_key")
+    repeated = Lookup.of(by_key.agg(F.count("*").alias("_rows")).where("_rows > 1"))
     if not repeated.small:
-        return compared(frame, frame.count())
+        return dealt(frame, total, key).distinct()
     keys, matches = F.broadcast(repeated.table.select("_key")), hashed == F.col("_key")
     count = repeated.table.select(F.sum("_rows")).first()[0]
-    return frame.join(keys, matches, "anti").union(compared(frame.join(keys, matches, "semi"), count))
+    return frame.join(keys, matches, "anti").union(dealt(frame.join(keys, matches, "semi"), count, key).distinct())

@@ -2,6 +2,7 @@
 
 import pytest
 
+from foldwright.operators.joins import Lookup
 from foldwright.operators.repeated_rows import distinct_rows
 from foldwright.plans import policies as jobs
 from foldwright.session import ROWS_PER_TASK, SMALL_TABLE_BYTES
@@ -38,6 +39,21 @@ def test_only_whole_copies_are_removed_whatever_the_keys(spark, small_table_byte
     assert len(found) == 60 and set(found) == set(rows.collect())
 
 
+@pytest.mark.parametrize("count", [60, 240])
+def test_more_keys_are_counted_in_more_tasks(spark, monkeypatch, count):
+    tasks, store = [], Lookup.of
+
+    def record(table):
+        tasks.append(table.rdd.getNumPartitions())
+        return store(table)
+
+    monkeypatch.setattr(Lookup, "of", record)
+    rows = spark.range(count).selectExpr("id", *[f"id + {place} AS value_{place}" for place in range(9)])
+    with settings(spark, {ROWS_PER_TASK: 20}):
+        assert distinct_rows(rows, "id").count() == count
+    assert tasks == [count // 20]
+
+
 def test_counting_copies_compares_only_policies_whose_id_repeats(spark, odd_source, compared):
     jobs.policy_duplicate_rows(spark, odd_source)
     assert compared == [rows_with_repeated_ids(odd_source)]
